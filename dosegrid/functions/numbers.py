@@ -3,6 +3,7 @@
 from dosegrid.functions.sql import literal
 
 _INTEGER = literal(r"\A[+-]?[0-9]+\z")
+_PLAINLY_WHOLE = literal(r"\A[+-]?[0-9]++(?:\.0*+)?\z")
 _DECIMAL = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
 
 
@@ -44,7 +45,7 @@ def parse_whole_number(text: str) -> str:
     digits_before_point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
     last_nonzero_digit = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.')))"
     return f"""CASE
-        WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS bigint)
+        WHEN {text} RLIKE {_PLAINLY_WHOLE} THEN try_cast(substring_index({text}, '.', 1) AS bigint)
         WHEN {text} IS NULL OR {text} NOT RLIKE {_DECIMAL} THEN NULL
         WHEN {last_nonzero_digit} = 0 THEN 0
         WHEN {last_nonzero_digit} <= {digits_before_point}

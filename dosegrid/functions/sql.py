@@ -76,4 +76,4 @@ def derive_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
     Spark copies an ordinary projection into every later filter on it, but not a generator.
     """
     fields = ", ".join(f"{literal(name)}, {expression}" for name, expression in expressions.items())
-    return frame.selectExpr("*", f"inline(array(named_struct({fields})))")
+    return frame.selectExpr("*", f"inline(array(named_struct({fields})))") if expressions else frame

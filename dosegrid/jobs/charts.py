@@ -8,7 +8,7 @@ from dosegrid.functions.sql import project
 from dosegrid.operators.boxes import BOX, BOX_COLUMNS, add_whiskers, outliers
 from dosegrid.operators.columns import stack
 from dosegrid.operators.groups import largest_groups, median_matrix
-from dosegrid.plans.quantiles import describe_groups
+from dosegrid.plans.quantiles import FOR_DOZENS_OF_GROUPS, describe_groups
 from dosegrid.plans.sized import pin
 from dosegrid.screen import CANCER_NAME, CANCER_TYPE, CURVE, TARGET, with_cancer_names
 from dosegrid.sources.files import Source
@@ -47,7 +47,8 @@ def box_plots(
     """Write box statistics of the most frequent cancer types and pathways, and every outlying curve."""
     fits, codes = open_table(spark, curve_fits, "curve_fits"), open_table(spark, cancer_codes, "cancer_codes")
     rows = by_cancer_and_pathway(fits, codes)
-    boxes = pin(largest_groups(describe_groups(rows, GROUP, TARGET, BOX).frame, "category", groups, ["dimension"]))
+    quartiles = describe_groups(rows, GROUP, TARGET, BOX, resolution=FOR_DOZENS_OF_GROUPS).frame
+    boxes = pin(largest_groups(quartiles, "category", groups, ["dimension"]))
     with new_run(spark, output) as run:
         written = run.write_each(
             box_stats=lambda: project(add_whiskers(rows, boxes, GROUP, TARGET), *GROUP, *BOX_COLUMNS),

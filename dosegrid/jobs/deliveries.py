@@ -20,7 +20,7 @@ from dosegrid.plans.sized import Sized, pin
 from dosegrid.sources.archives import archives_of, open_archives, with_layouts
 from dosegrid.sources.csv_files import open_csv_files, read_csv
 from dosegrid.sources.files import Source, open_files
-from dosegrid.sources.layouts import ARCHIVE_LAYOUTS, CELL_LINE_SHEETS, RESPONSE_FILES, Layout
+from dosegrid.sources.layouts import ARCHIVE_LAYOUTS, CELL_LINE_SHEETS, RESPONSE_FILES, Layout, ddl, file_layout
 from dosegrid.sources.outputs import finished_runs, new_run
 from dosegrid.sources.records import BAD, GOOD, READABLE, UNREADABLE
 from dosegrid.sources.workbooks import open_sheets, read_sheets
@@ -73,7 +73,14 @@ def read_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame:
     """All records loaded into `table` so far. Filter on `status` for the good ones or those set aside."""
-    return union_tables(spark, [run.read(table) for run in finished_runs(spark, output) if table in run.schemas])
+    position = {"sheet_row": "bigint"} if table == CELL_LINE_SHEETS.name else {"member": "string", "record_no": "bigint"}
+    origin = {"source": "string", "file_id": "bigint", "file_name": "string"} | position
+    schema = ddl({**origin, **file_layout(table).types, "reason": "string", "fields": "array<string>"})
+    parts = [run.path(table) for run in finished_runs(spark, output) if table in run.schemas]
+    if not parts:
+        return union_tables(spark, [], f"{schema}, status string")
+    records = spark.read.schema(schema).parquet(*parts, recursiveFileLookup=True)
+    return derive(records, status="regexp_extract(_metadata.file_path, '/status=([^/]+)/[^/]+$', 1)")
 
 
 def _read_archives(layout: Layout, files: DataFrame) -> DataFrame:
@@ -85,7 +92,8 @@ def _pending_files(files: DataFrame, done: DataFrame) -> Sized:
     identity = ["file_name", "digest"]
     listed = project(files, "file_id", "file_name", digest="sha2(file_bytes, 256)")
     new = checkpoint(listed.join(done, "file_id", "left_anti"))
-    firsts = aggregate(new, identity, file_id="min(file_id)").join(done, identity, "left_anti")
+    originals = done.where(f"status != '{RESENT}'")
+    firsts = aggregate(new, identity, file_id="min(file_id)").join(originals, identity, "left_anti")
     return pin(new.join(project(firsts, "file_id", is_first="true"), "file_id", "left"))
 
 

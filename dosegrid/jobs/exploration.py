@@ -71,7 +71,7 @@ def _write_target_and_gaps(run: Run, fits: DataFrame) -> None:
 
 def _write_groups(run: Run, fits: DataFrame, cancer_codes: DataFrame) -> None:
     rows = by_cancer_and_pathway(fits, cancer_codes)
-    groups = pin(summarize_groups(rows, GROUP, TARGET, BOX).frame.drop("sum_squares"))
+    groups = pin(summarize_groups(rows, GROUP, TARGET, BOX).frame)
     cancers, pathways = (groups.frame.where(f"dimension = '{name}'").drop("dimension") for name in ("cancer", "pathway"))
     boxes = groups.subset(lambda df: largest_groups(df, "category", 15, ["dimension"]))
     run.write_each(
@@ -85,7 +85,7 @@ def _write_groups(run: Run, fits: DataFrame, cancer_codes: DataFrame) -> None:
 def _write_categories(run: Run, wide: DataFrame, features: Sequence[str]) -> None:
     profile = pin(categories.category_medians(wide, features, TARGET, MISSING).frame)
     run.write_each(
-        category_overview=lambda: categories.categorical_overview(profile),
+        category_overview=lambda: categories.categorical_overview(profile, features),
         top_categories=lambda: categories.top_categories(profile, k=25),
         rare_categories=lambda: categories.rare_categories(profile),
         rarest_categories=lambda: categories.rarest_categories(profile, k=10),

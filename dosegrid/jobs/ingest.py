@@ -11,7 +11,7 @@ from dosegrid.screen import CANCER_TYPE, DRUG_FEATURES, LINE_FEATURES, PAIR, TAR
 from dosegrid.sources.archives import archives_of, open_archives, with_layouts
 from dosegrid.sources.csv_files import open_csv_files, read_csv
 from dosegrid.sources.files import Source, open_files
-from dosegrid.sources.layouts import ARCHIVE_LAYOUTS, CELL_LINE_SHEETS, CURVE_FIT_FILES, RESPONSE_FILES, Layout
+from dosegrid.sources.layouts import ARCHIVE_LAYOUTS, CELL_LINE_SHEETS, RESPONSE_FILES, Layout, file_layout
 from dosegrid.sources.outputs import Run, new_run
 from dosegrid.sources.records import BAD, GOOD, READABLE, good_records
 from dosegrid.sources.workbooks import open_sheets, read_sheets, read_sheets_by_position
@@ -53,12 +53,13 @@ def load_csv_files(spark: SparkSession, csv_files: Source, output: str | None =
 
 
 def load_archives(
-    spark: SparkSession, archives: Source, output: str | None = None, layout: Layout = CURVE_FIT_FILES
+    spark: SparkSession, archives: Source, output: str | None = None, layout: str = "curve_fits"
 ) -> DataFrame:
-    """Load zipped CSV exports of one layout into one typed table."""
-    records = read_csv(open_archives(archives_of(open_files(spark, archives, "zip"), layout)), layout)
+    """Load zipped CSV exports of one `layout`, `responses` or `curve_fits`, into one typed table."""
+    columns = file_layout(layout)
+    records = read_csv(open_archives(archives_of(open_files(spark, archives, "zip"), columns)), columns)
     with new_run(spark, output) as run:
-        return good_records(store_records(run, layout.name, records))
+        return good_records(store_records(run, layout, records))
 
 
 def load_workbooks(spark: SparkSession, workbooks: Source, output: str | None = None) -> DataFrame:

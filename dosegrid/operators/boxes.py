@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from dosegrid.functions.missing import number_or_null
 from dosegrid.functions.sql import aggregate, project
 from dosegrid.plans.joins import lookup
-from dosegrid.plans.quantiles import Quantiles, describe_groups
+from dosegrid.plans.quantiles import FOR_DOZENS_OF_GROUPS, Quantiles, describe_groups
 from dosegrid.plans.sized import Sized, pin
 
 BOX: Quantiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -17,9 +17,9 @@ BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outl
 _REACH = "(1.5d * (q3 - q1) + 1e-9)"
 
 
-def box_stats(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def box_stats(frame: DataFrame, keys: Sequence[str], value: str, resolution: int = FOR_DOZENS_OF_GROUPS) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers for every group."""
-    boxes = pin(describe_groups(frame, keys, value, BOX).frame)
+    boxes = pin(describe_groups(frame, keys, value, BOX, resolution=resolution).frame)
     return project(add_whiskers(frame, boxes, keys, value), *keys, *BOX_COLUMNS)
 
 

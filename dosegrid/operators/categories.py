@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dosegrid.functions.numbers import percent, round_half_even
 from dosegrid.functions.sql import aggregate, derive, literal, project
-from dosegrid.operators.columns import stack, union_labelled
+from dosegrid.operators.columns import stack, union_labelled, with_every_name
 from dosegrid.operators.filters import keep_values
 from dosegrid.operators.values import label_of
 from dosegrid.plans.quantiles import MEDIAN, describe_groups
@@ -89,17 +89,17 @@ def rare_categories(profile: Sized, rarity: Rarity = Rarity()) -> DataFrame:
     return profile.frame.where(rarity.condition).select(*CATEGORY, "n", "pct")
 
 
-def categorical_overview(profile: Sized, rarity: Rarity = Rarity()) -> DataFrame:
+def categorical_overview(profile: Sized, columns: Sequence[str], rarity: Rarity = Rarity()) -> DataFrame:
     """Per column: its number of categories and how much of the data lies in rare ones."""
     rare_rows = f"sum(IF({rarity.condition}, n, 0))"
     figures = {
-        "n_categories": "count(*)",
+        "n_categories": "count(category)",
         "rare_categories": f"count_if({rarity.condition})",
         "rare_rows": rare_rows,
         "rare_rows_pct": percent(rare_rows, "sum(n)"),
     }
-    overview = profile.then(lambda df: aggregate(df, COLUMN, **figures))
-    return ranked(overview, [], [F.desc("n_categories"), "column_name"]).frame
+    overview = aggregate(with_every_name(profile.frame, "column_name", columns), COLUMN, **figures)
+    return top_per_group(overview, [], [F.desc("n_categories"), "column_name"], len(columns))
 
 
 def category_signal(medians: Sized, rarity: Rarity = Rarity()) -> DataFrame:

@@ -84,11 +84,16 @@ def stack(frame: DataFrame, values: Mapping[str, str], name: str, value: str, ke
 
 
 def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
-    """A few names as a one-column table, to make sure that each has a row in a report."""
+    """A few names as a one-column table."""
     listed = f"CAST(array({', '.join(map(literal, names))}) AS array<string>)"
     return project(spark.range(0, 1, 1, 1), **{column: f"explode({listed})"})
 
 
+def with_every_name(frame: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    """Add a row of nulls for each name, so that grouping by `column` reports even a name without data."""
+    return frame.unionByName(name_table(frame.sparkSession, column, names), allowMissingColumns=True)
+
+
 def union_tables(spark: SparkSession, frames: Sequence[DataFrame], schema: str | None = None) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. No tables give an empty one with `schema`."""
     if frames:

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame
 from dosegrid.functions.missing import number_or_null, value_or_null
 from dosegrid.functions.sql import aggregate, derive, literal, project
 from dosegrid.functions.statistics import sample_excess_kurtosis, sample_skewness
-from dosegrid.operators.columns import categorical_columns, name_table, numeric_columns, stack, union_tables
+from dosegrid.operators.columns import categorical_columns, numeric_columns, stack, union_tables, with_every_name
 from dosegrid.operators.missingness import null_counts
-from dosegrid.plans.quantiles import QUARTILES, Quantiles, describe_groups
+from dosegrid.plans.quantiles import FOR_A_FEW_GROUPS, FOR_DOZENS_OF_GROUPS, QUARTILES, Quantiles, describe_groups
 from dosegrid.plans.sized import Sized
 
 PERCENTILES: Quantiles = {f"p{pct:02d}": pct / 100 for pct in (1, 5, 25, 50, 75, 95, 99)}
 
-SAMPLE_STD = "sqrt(try_divide(sum_squares, n - 1))"
-
 
 def table_shape(frame: DataFrame) -> DataFrame:
     """One row with the numbers of rows and columns."""
@@ -45,16 +43,18 @@ def stack_numbers(frame: DataFrame, columns: Sequence[str], name: str = "column_
     return stack(frame, {column: number_or_null(column) for column in columns}, name, "value")
 
 
-def summarize_groups(frame: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles = QUARTILES) -> Sized:
+def summarize_groups(
+    frame: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, resolution: int = FOR_DOZENS_OF_GROUPS
+) -> Sized:
     """Per group: `n_rows`, and the count `n`, mean, sample deviation, range and exact quantiles of `value`."""
-    return describe_groups(frame, keys, value, quantiles, moments=True).then(lambda df: derive(df, std=SAMPLE_STD))
+    described = describe_groups(frame, keys, value, quantiles, moments=True, resolution=resolution)
+    return described.then(lambda df: derive(df, std="sqrt(try_divide(sum_squares, n - 1))").drop("sum_squares"))
 
 
 def describe_columns(frame: DataFrame, columns: Sequence[str], quantiles: Quantiles = QUARTILES) -> DataFrame:
     """Count, mean, sample deviation, range and exact quantiles of each numeric column."""
-    every_column = name_table(frame.sparkSession, "column_name", columns)
-    values = stack_numbers(frame, columns).unionByName(every_column, allowMissingColumns=True)
-    described = summarize_groups(values, ["column_name"], "value", quantiles).frame
+    values = with_every_name(stack_numbers(frame, columns), "column_name", columns)
+    described = summarize_groups(values, ["column_name"], "value", quantiles, FOR_A_FEW_GROUPS).frame
     return project(described, "column_name", "n", "mean", "std", "min_value", *quantiles, "max_value")
 
 
@@ -89,9 +89,9 @@ def cardinality(frame: DataFrame) -> DataFrame:
     by_type: dict[str, dict[str, str]] = {}
     for column in frame.schema:
         by_type.setdefault(column.dataType.simpleString(), {})[column.name] = value_or_null(column)
-    counts = [name_table(frame.sparkSession, "column_name", frame.columns)]
+    counts = []
     for values in by_type.values():
         present = stack(frame, values, "column_name", "value").where("value IS NOT NULL")
         counts.append(aggregate(present, ["column_name", "value"], n="count(*)").drop("value"))
-    per_value = union_tables(frame.sparkSession, counts)
+    per_value = with_every_name(union_tables(frame.sparkSession, counts), "column_name", frame.columns)
     return aggregate(per_value, ["column_name"], n_present="coalesce(sum(n), 0)", n_distinct="count(n)")

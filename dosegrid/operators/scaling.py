@@ -14,7 +14,7 @@ from dosegrid.operators.distributions import histogram
 from dosegrid.operators.profile import stack_numbers
 from dosegrid.operators.values import fill_missing
 from dosegrid.plans.parallel import concurrently
-from dosegrid.plans.quantiles import MEDIAN, describe_groups
+from dosegrid.plans.quantiles import FOR_A_FEW_GROUPS, MEDIAN, describe_groups
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ def fit_scalings(frame: DataFrame, columns: Sequence[str]) -> Scalings:
     """
     if not columns:
         return {}
-    described = describe_groups(stack_numbers(frame, columns), ["column_name"], "value", MEDIAN, moments=True)
+    numbers = stack_numbers(frame, columns)
+    described = describe_groups(numbers, ["column_name"], "value", MEDIAN, moments=True, resolution=FOR_A_FEW_GROUPS)
     gaps = derive(described.frame.where("n > 0"), _gap_share="(n_rows - n) / n_rows")
     variance = "(sum_squares + n * _gap_share * pow(median - mean, 2)) / n_rows"
     fitted = project(
@@ -90,7 +91,7 @@ def scaling_stages(frame: DataFrame, columns: Sequence[str], scalings: Scalings)
 
 def scaling_box_stats(frame: DataFrame, columns: Sequence[str], scalings: Scalings) -> DataFrame:
     """Box statistics of each feature before and after filling and scaling."""
-    return box_stats(scaling_stages(frame, columns, scalings), ["feature", "stage"], "value")
+    return box_stats(scaling_stages(frame, columns, scalings), ["feature", "stage"], "value", FOR_A_FEW_GROUPS)
 
 
 def scaling_histograms(frame: DataFrame, columns: Sequence[str], scalings: Scalings, bins: int = 30) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import all_present, number_or_null
 from dosegrid.functions.sql import aggregate, literal, name_list, project
-from dosegrid.plans.limits import session_settings
 from dosegrid.plans.quantiles import Quantiles
 from dosegrid.plans.scratch import checkpoint
+from dosegrid.plans.settings import default_settings
 
 # By default Spark sorts a task's whole input once it has met 128 groups with sketches.
 _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
@@ -32,7 +32,7 @@ def estimate_quantiles(
         name: f"IF(n = 0, NULL, kll_sketch_get_quantile_double(_sketch, {literal(float(fraction))}))"
         for name, fraction in quantiles.items()
     }
-    with session_settings(frame.sparkSession, _SKETCHES_IN_MEMORY):
+    with default_settings(frame.sparkSession, _SKETCHES_IN_MEMORY):
         return checkpoint(project(sketches, *keys, "n", **estimates))
 
 

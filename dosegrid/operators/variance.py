@@ -13,7 +13,7 @@ from dosegrid.functions.missing import number_or_null
 from dosegrid.functions.sql import aggregate, derive, project, quote
 from dosegrid.functions.statistics import f_upper_tail
 from dosegrid.operators.categories import stack_categories
-from dosegrid.operators.columns import name_table
+from dosegrid.operators.columns import with_every_name
 from dosegrid.operators.filters import drop_missing
 from dosegrid.plans.joins import lookup
 from dosegrid.plans.quantiles import MEDIAN, describe_groups
@@ -88,9 +88,8 @@ def eta_squared(frame: DataFrame, features: Sequence[str], value: str) -> DataFr
     """Features ranked by the share of the variance of `value` that each explains alone."""
     rows = stack_categories(frame, features, [value], name="feature")
     shares = analyse_variance(pin(cell_moments(rows, ["feature", "category"], value)), ["feature"]).frame
-    every_feature = name_table(frame.sparkSession, "feature", features)
     complete = aggregate(
-        shares.unionByName(every_feature, allowMissingColumns=True),
+        with_every_name(shares, "feature", features),
         ["feature"],
         n="coalesce(max(n), 0)",
         k_categories="coalesce(max(k_categories), 0)",

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, LongType
 
-from dosegrid.functions.sql import aggregate, all_of, derive, project, quote
+from dosegrid.functions.sql import aggregate, all_of, derive, name_list, project, quote
 from dosegrid.plans import limits
 from dosegrid.plans.sized import Sized, pin
 
@@ -24,7 +24,7 @@ def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "left"
     if table.max_bytes is None:
         table = pin(table.frame)
     if table.fits_broadcast or rows.isStreaming:
-        return _join(rows, table.join_side(), keys, how, nulls_match=False)
+        return _join(rows, table.join_side(), keys, how, nulls_match=False, by_hash=True)
     return salted_join(rows, table.join_side(), keys, how)
 
 
@@ -48,10 +48,20 @@ def salted_join(
     return _join(left, right, [*keys, *cell], how, nulls_match).drop(*cell)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, by_hash: bool = False
+) -> DataFrame:
+    """An equi-join that keeps the left side's keys.
+
+    Spark probes a broadcast table about three times faster with one bigint than with text or
+    several keys. So `by_hash` joins on the keys' hash, and checks the keys themselves on each hit.
+    """
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     equals = "<=>" if nulls_match else "="
     condition = all_of(f"{quote(key)} {equals} {alias}" for key, alias in aliases.items())
+    left_types, right_types = ([side.schema[key].dataType for key in keys] for side in (left, right))
+    if by_hash and left_types == right_types != [LongType()]:
+        condition = f"xxhash64({name_list(keys)}) = xxhash64({name_list(aliases.values())}) AND nvl({condition}, false)"
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
@@ -78,7 +88,7 @@ def _deal(side: DataFrame, grids: Sized, keys: Sequence[str], dealt_over: str, c
     """
     values = [quote(column.name) for column in side.schema if isinstance(column.dataType, AtomicType)]
     draw = f"xxhash64(spark_partition_id(), {', '.join(values)})"
-    tagged = _join(side, grids.join_side(), keys, "left", nulls_match=True)
+    tagged = _join(side, grids.join_side(), keys, "left", nulls_match=True, by_hash=True)
     dealt = derive(tagged, **{dealt_over: f"IF({dealt_over}s > 1, pmod({draw}, {dealt_over}s), 0)"})
     copies = f"explode(sequence(0, coalesce({copied_over}s, 1) - 1))"
     return project(dealt, *side.columns, dealt_over, **{copied_over: copies})

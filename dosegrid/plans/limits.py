@@ -3,9 +3,6 @@
 Both plans give the same result, so the limits are tuning knobs, read from the session.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.dosegrid.broadcastBytes"
@@ -25,16 +22,3 @@ def task_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def session_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, use `defaults` for those settings that the session has left unset."""
-    added = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

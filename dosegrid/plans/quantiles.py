@@ -28,16 +28,24 @@ Quantiles = Mapping[str, float]
 MEDIAN: Quantiles = {"median": 0.5}
 QUARTILES: Quantiles = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
-# Maps all doubles onto 513 ordered buckets, roughly even in the logarithm, without knowing their
-# range. Each operation is correctly rounded, so a larger value never gets a smaller bucket.
-_MAGNITUDE_BUCKET = "int(signum(_value) * (256 - 256 / (1 + sqrt(sqrt(abs(_value))))))"
+# Buckets on each side of zero. More of them leave fewer rows to sort, but each task keeps a counter
+# per group and bucket, so the best number falls with the number of groups. Results never depend on it.
+FOR_A_FEW_GROUPS = 16_384
+FOR_DOZENS_OF_GROUPS = 2048
+FOR_HUNDREDS_OF_GROUPS = 256
+
 _MAX_CUTS = 1024
 _BRACKET = ("_bucket", "_low", "_high", "_count", "_before", "n")
 _OPEN_ROWS = "IF(_low < _high, _count, 0)"
 
 
 def describe_groups(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Quantiles, moments: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Quantiles,
+    moments: bool = False,
+    resolution: int = FOR_HUNDREDS_OF_GROUPS,
 ) -> Sized:
     """Summarise `value` per group in two scans. Suits groups that are mostly large.
 
@@ -45,7 +53,7 @@ def describe_groups(
     `max_value` and a column per quantile; with `moments` also `mean` and `sum_squares`, the sum of
     squared deviations from it. Rows with a missing key form no group.
     """
-    values = _bucketed(rows, keys, value, _MAGNITUDE_BUCKET)
+    values = _bucketed(rows, keys, value, _magnitude_bucket(resolution))
     per_bucket = {"_rows": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
     if moments:
         per_bucket |= {"_sum": "sum(_value)", "_variance": "var_pop(_value)"}
@@ -84,6 +92,14 @@ def describe_small_groups(
     return _select(values, brackets, keys, ["n", *aggregates], quantiles, open_rows=_OPEN_ROWS)
 
 
+def _magnitude_bucket(resolution: int) -> str:
+    """Maps all doubles onto ordered buckets, roughly even in the logarithm, without knowing their range.
+
+    Each operation is correctly rounded, so a larger value never gets a smaller bucket.
+    """
+    return f"int(signum(_value) * ({resolution} - {resolution} / (1 + sqrt(sqrt(abs(_value))))))"
+
+
 def _bucketed(rows: DataFrame, keys: Sequence[str], value: str, bucket: str) -> DataFrame:
     if not keys:
         raise ValueError("quantiles need a key; stack the column to describe a whole table")
@@ -98,6 +114,8 @@ def _position(fraction: float) -> str:
 
 def _holds_wanted_rank(quantiles: Quantiles) -> str:
     """True for a range next to a quantile's position, and for the only range of a group without values."""
+    if not quantiles:
+        raise ValueError("ask for at least one quantile; a plain aggregate does the rest in one scan")
     positions = [_position(fraction) for fraction in quantiles.values()]
     touches = any_of(f"_before <= ceil({at}) AND floor({at}) < _before + _count" for at in positions)
     return f"n = 0 OR (_count > 0 AND {touches})"

@@ -45,8 +45,10 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str =
     before it stop. The checkpoint fixes the slices, whose bounds Spark would draw anew each time.
     The result is in rank order.
     """
-    sort_keys = [*quote_all(keys), *order]
-    slices = frame.repartitionByRange(limits.shuffle_partitions(frame.sparkSession), *sort_keys)
+    # Ties are broken by the partition that a row comes from, so even copies of one row spread out.
+    sort_keys = [*quote_all(keys), *order, "_origin"]
+    marked = derive(frame, _origin="spark_partition_id()")
+    slices = marked.repartitionByRange(limits.shuffle_partitions(frame.sparkSession), *sort_keys)
     stored = checkpoint(derive(slices.sortWithinPartitions(*sort_keys), _id="monotonically_increasing_id()"))
     rows = derive(stored, _slice=f"shiftright(_id, {_POSITION_BITS})")
 

@@ -87,7 +87,8 @@ RAREST_CATEGORIES_SQL = f"""
 
 def categorical_overview(spark: SparkSession, data_dir: str, min_rows: int = 50, min_pct: float = 0.5) -> DataFrame:
     """Each model feature's number of categories and how much of the data lies in rare ones."""
-    return categories.categorical_overview(_feature_counts(spark, data_dir), categories.Rarity(min_rows, min_pct))
+    rarity = categories.Rarity(min_rows, min_pct)
+    return categories.categorical_overview(_feature_counts(spark, data_dir), MODEL_FEATURES, rarity)
 
 
 CATEGORICAL_OVERVIEW_SQL = f"""

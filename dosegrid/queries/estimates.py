@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dosegrid.operators.categories import CATEGORY, stack_categories
-from dosegrid.operators.columns import name_table, stack
+from dosegrid.operators.columns import stack, with_every_name
 from dosegrid.operators.distributions import ROUGH_TERMS, density_curves
 from dosegrid.operators.filters import drop_missing
 from dosegrid.operators.profile import PERCENTILES, stack_numbers
@@ -18,7 +18,7 @@ def approx_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0
     """Seven percentiles of each measured column of the curve fits, each within `rank_error` of its true rank."""
     measured = [TARGET, "auc", "rmse", "z_score"]
     values = stack_numbers(read_table(spark, data_dir, "curve_fits"), measured)
-    every_column = values.unionByName(name_table(spark, "column_name", measured), allowMissingColumns=True)
+    every_column = with_every_name(values, "column_name", measured)
     estimates = estimate_quantiles(every_column, ["column_name"], "value", PERCENTILES, rank_error)
     listed = stack(estimates, {name: name for name in PERCENTILES}, "percentile", "estimate", ["column_name", "n"])
     return listed.selectExpr("column_name", "int(substring(percentile, 2)) AS pct", "n", "estimate")

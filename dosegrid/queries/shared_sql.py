@@ -8,8 +8,8 @@ TEXT_COLUMNS = (
 
 
 def without_nan(table: str, *columns: str) -> str:
-    """A table with NaN read as null in `columns`."""
-    replaced = ", ".join(f"if(isnan({column}), NULL, {column}) AS {column}" for column in columns)
+    """A table with NaN read as null in `columns`. DuckDB may optimise `isnan` away on Parquet statistics."""
+    replaced = ", ".join(f"if({column}::VARCHAR LIKE '%nan', NULL, {column}) AS {column}" for column in columns)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from dosegrid.functions.sql import named, project
 from dosegrid.plans.parallel import concurrently
 from dosegrid.plans.scratch import scratch_location
+from dosegrid.plans.settings import default_settings
 from dosegrid.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 _MANIFEST = "_run.json"
 _RUN_FOLDERS = "run-" + "[0-9]" * 8 + "-*"
 
+# With a file open for each of its few partitions, a task need not sort its rows before writing them.
+_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 @dataclass
 class Run:
@@ -44,7 +48,8 @@ class Run:
 
     def write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return the written copy."""
-        frame.write.partitionBy(*partition_by).parquet(self.path(table))
+        with default_settings(self.spark, _UNSORTED_PARTITIONS if partition_by else {}):
+            frame.write.partitionBy(*partition_by).parquet(self.path(table))
         self.schemas[table] = frame.schema.jsonValue()
         return self.read(table)
 

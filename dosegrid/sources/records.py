@@ -62,20 +62,24 @@ def type_records(records: DataFrame, layout: Layout, refuse_long_records: bool)
 
     A bad record also has a `reason` and keeps its raw `fields`, so that it can be repaired.
     """
-    texts = {column: f"_text_{index}" for index, column in enumerate(layout.columns)}
-    numbers = {column: f"_number{text}" for column, text in texts.items() if layout.types[column] in PARSERS}
-    picked = derive(records, **{text: f"get(fields, _positions[{index}])" for index, text in enumerate(texts.values())})
-    parsed = derive_once(picked, **{numbers[name]: PARSERS[layout.types[name]](texts[name]) for name in numbers})
+    matched = derive_once(records, _texts=f"transform(_positions, at -> {text_or_null('get(fields, at)')})")
+    texts = {column: f"_texts[{index}]" for index, column in enumerate(layout.columns)}
 
+    # One loop per type keeps the generated code small enough for the JVM to compile, for any layout.
+    loops, values = {}, dict(texts)
     faults = {"array_size(fields) > _width": "more fields than the header"} if refuse_long_records else {}
-    for column, number in numbers.items():
-        is_no_number = f"{number} IS NULL AND {text_or_null(texts[column])} IS NOT NULL"
-        faults[is_no_number] = f"{column} is no {_EXPECTED[layout.types[column]]}"
-    cases = " ".join(f"WHEN {condition} THEN {literal(fault)}" for condition, fault in faults.items())
+    for kind, parse in PARSERS.items():
+        columns = [column for column in layout.columns if layout.types[column] == kind]
+        if columns:
+            loops[f"_{kind}s"] = f"transform(array({', '.join(map(texts.get, columns))}), text -> {parse('text')})"
+        for index, column in enumerate(columns):
+            values[column] = f"_{kind}s[{index}]"
+            faults[f"{values[column]} IS NULL AND {texts[column]} IS NOT NULL"] = f"{column} is no {_EXPECTED[kind]}"
+    first_fault = "".join(f"IF({condition}, {literal(fault)}, NULL), " for condition, fault in faults.items())
     return project(
-        derive(parsed, _fault=f"CASE {cases} END"),
+        derive(derive_once(matched, **loops), _fault=f"coalesce({first_fault}string(NULL))"),
         *(column for column in records.columns if column not in _WORKING_COLUMNS),
-        **{column: numbers.get(column) or text_or_null(text) for column, text in texts.items()},
+        **values,
         status=f"IF(fields IS NULL, coalesce(status, '{READABLE}'), IF(_fault IS NULL, '{GOOD}', '{BAD}'))",
         reason="coalesce(reason, _fault)",
         fields="IF(_fault IS NULL, NULL, fields)",

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dosegrid.functions.sql import derive
-from dosegrid.plans.limits import session_settings
+from dosegrid.plans.settings import default_settings
 from dosegrid.sources.layouts import TABLES, ddl
 from dosegrid.sources.storage import Folder
 from dosegrid.streaming.keyed_table import KeyedTable
@@ -61,7 +62,7 @@ def start(
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     # Adaptive execution cannot resize a stream's state, so the default is one partition per core.
     defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, defaults | (_STATE_ON_DISK if large_state else {})):
+    with default_settings(spark, defaults | (_STATE_ON_DISK if large_state else {})):
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
@@ -70,11 +71,19 @@ def keep_current(
 ) -> LiveTable:
     """Keep a table of a streaming aggregation, writing in each batch only the groups that changed."""
     spark = aggregates.sparkSession
-    schema = derive(aggregates, batch_id="0L").schema
-    table = KeyedTable(spark, f"{output}/table", schema, keys, ["batch_id"], pacing.batches_per_snapshot)
+    store, read = newest_rows_table(spark, aggregates.schema, keys, output, pacing)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
+    return LiveTable(start(spark, writer, output, pacing, large_state), read)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(derive(changed, batch_id=f"{batch_id}L"), batch_id)
 
-    query = start(spark, aggregates.writeStream.outputMode("update").foreachBatch(store), output, pacing, large_state)
-    return LiveTable(query, lambda: table.read().drop("batch_id"))
+def newest_rows_table(
+    spark: SparkSession, schema: StructType, keys: Sequence[str], output: str, pacing: Pacing
+) -> tuple[Callable[[DataFrame, int], None], Callable[[], DataFrame]]:
+    """A function that stores a batch's rows, and one that reads each key's row from the newest batch that has it."""
+    versioned = StructType([*schema, StructField("batch_id", LongType())])
+    table = KeyedTable(spark, f"{output}/table", versioned, keys, ["batch_id"], pacing.batches_per_snapshot)
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        table.upsert(derive(rows, batch_id=f"{batch_id}L"), batch_id)
+
+    return store, lambda: table.read().drop("batch_id")

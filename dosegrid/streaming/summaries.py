@@ -4,6 +4,7 @@ None uses a watermark: a late or repeated row must count exactly once, however l
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dosegrid.functions.sql import project
 from dosegrid.operators.missingness import null_counts
@@ -13,9 +14,8 @@ from dosegrid.operators.variance import Support, analyse_variance, cell_moments,
 from dosegrid.plans.sized import pin
 from dosegrid.screen import CANCER_TYPE, CURVE, LINE_FEATURES, TARGET, with_cancer_names
 from dosegrid.sources.files import Source
-from dosegrid.sources.outputs import current_run, new_run
 from dosegrid.sources.tables import open_table
-from dosegrid.streaming.runner import LiveTable, Pacing, keep_current, read_stream, start
+from dosegrid.streaming.runner import LiveTable, Pacing, keep_current, newest_rows_table, read_stream, start
 
 
 def missing_rates(spark: SparkSession, curve_fits: str, output: str, pacing: Pacing = Pacing()) -> LiveTable:
@@ -46,13 +46,12 @@ def effect_sizes(
     """
     strata = ["feature", CANCER_TYPE]
     rows = stack_features(read_stream(spark, responses, "responses", pacing), CANCER_TYPE, LINE_FEATURES, TARGET)
+    schema = StructType.fromDDL(f"feature string, {CANCER_TYPE} string, n_used bigint, k_categories bigint, eta2 double")
+    store, read = newest_rows_table(spark, schema, strata, output, pacing)
 
     def publish(cells: DataFrame, batch_id: int) -> None:
         tests = analyse_variance(supported_cells(pin(cells), strata, support), strata).frame
-        with new_run(spark, f"{output}/table") as run:
-            run.write("effect_sizes", project(tests, *strata, n_used="n", k_categories="k_categories", eta2="eta2"))
-            run.report(batch_id=batch_id)
+        store(project(tests.withColumnRenamed("n", "n_used"), *schema.names), batch_id)
 
     writer = cell_moments(rows, [*strata, "category"], TARGET).writeStream.outputMode("complete").foreachBatch(publish)
-    query = start(spark, writer, output, pacing)
-    return LiveTable(query, lambda: current_run(spark, f"{output}/table").read("effect_sizes"))
+    return LiveTable(start(spark, writer, output, pacing), read)
