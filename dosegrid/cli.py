@@ -9,7 +9,18 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from dosegrid.jobs import charts, cleaning, curation, deliveries, exploration, features, gaps, ingest, merging, modelling
+from dosegrid.jobs import (
+    charts,
+    cleaning,
+    curation,
+    deliveries,
+    exploration,
+    features,
+    gaps,
+    ingest,
+    merging,
+    modelling,
+)
 from dosegrid.queries.catalog import all_queries
 from dosegrid.session import build_session
 from dosegrid.sources.outputs import new_run

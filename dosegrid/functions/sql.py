@@ -1,6 +1,6 @@
 """Quoting for names and values, and shorthands that apply named SQL expressions to a frame."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,17 @@ def literal(value: Scalar) -> str:
     raise TypeError(f"no SQL literal for a value of type {type(value).__name__}")
 
 
+def literal_list(values: Iterable[Scalar]) -> str:
+    """Several values as one comma-separated list of literals."""
+    return ", ".join(map(literal, values))
+
+
+def value_for(key: str, values: Mapping[str, Scalar]) -> str:
+    """The entry of a small mapping that the expression `key` names, or null."""
+    cases = " ".join(f"WHEN {literal(name)} THEN {literal(value)}" for name, value in values.items())
+    return f"CASE {key} {cases} END" if cases else "NULL"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of some conditions; true if there are none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
@@ -77,3 +88,12 @@ def derive_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """
     fields = ", ".join(f"{literal(name)}, {expression}" for name, expression in expressions.items())
     return frame.selectExpr("*", f"inline(array(named_struct({fields})))") if expressions else frame
+
+
+def unfused(frame: DataFrame) -> DataFrame:
+    """The same rows, with later steps compiled apart from earlier ones.
+
+    Spark fuses a long chain of steps into one method, which the JVM only interprets, several times
+    slower, once it exceeds 8000 bytes. A lambda cannot be fused, so it ends the method.
+    """
+    return derive_once(frame, _unfused="transform(array(0), zero -> zero)").drop("_unfused")

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.operators.columns import existing_columns, require_columns, select_features_target
+from dosegrid.functions.sql import project
+from dosegrid.operators.columns import existing_columns, require_columns
 from dosegrid.operators.encoding import ENCODED_SUFFIX, Codebook
 from dosegrid.operators.missingness import null_counts
 from dosegrid.operators.quality import apply_rules, audit_rules, require_complete
@@ -46,10 +47,11 @@ def clean_and_encode(
     encoded = [feature + ENCODED_SUFFIX for feature in present]
 
     with new_run(spark, output) as run:
-        run.report(coverage=coverage, target=target, skipped_features=[name for name in features if name not in present])
+        skipped = [feature for feature in features if feature not in present]
+        run.report(coverage=coverage, target=target, skipped_features=skipped)
         model_table, *_ = concurrently(
             spark,
-            lambda: run.write("model_table", select_features_target(codebook.encode(clean), TARGET, encoded, [ROW_KEY])),
+            lambda: run.write("model_table", project(codebook.encode(clean), ROW_KEY, *encoded, TARGET)),
             lambda: run.write("audit", audit_rules(wide, rules)),
             lambda: run.write("encoding_summary", codebook.summary()),
             lambda: codebook.save(run),

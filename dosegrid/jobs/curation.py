@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import aggregate, derive, project
+from dosegrid.functions.sql import aggregate, project
 from dosegrid.operators.filters import drop_missing
 from dosegrid.operators.joins import annotate, join_with_suffixes, latest_per_key
 from dosegrid.operators.ordering import rank_rows
@@ -74,11 +74,13 @@ def build_wide_table(
     lines = annotate(curves, open_table(spark, cell_lines, "cell_lines"), LINE, LINE_FEATURES, "line_found", UNKNOWN)
     both = annotate(lines, open_table(spark, compounds, "compounds"), DRUG, DRUG_FEATURES, "drug_found")
     with new_run(spark, output) as run:
-        wide = run.write("wide_table", both.select(*CURVE_COLUMNS, *LINE_FEATURES, *DRUG_FEATURES, "line_found", "drug_found"))
+        columns = [*CURVE_COLUMNS, *LINE_FEATURES, *DRUG_FEATURES, "line_found", "drug_found"]
+        wide = run.write("wide_table", both.select(columns))
         ids = f"stack(2, 'cell_lines', {LINE}, line_found, 'compounds', {DRUG}, drug_found) AS (dimension, id, found)"
+        absent = wide.selectExpr(ids).where("NOT found AND id IS NOT NULL")
         run.write_and_report(
             "absent_ids",
-            aggregate(wide.selectExpr(ids).where("NOT found AND id IS NOT NULL"), ["dimension", "id"], n_curves="count(*)"),
+            aggregate(absent, ["dimension", "id"], n_curves="count(*)"),
             cell_lines="count_if(dimension = 'cell_lines')",
             compounds="count_if(dimension = 'compounds')",
         )
@@ -98,9 +100,9 @@ def upsert_refits(spark: SparkSession, curve_fits: Source, refits: Source, outpu
     else:
         stored = project(open_table(spark, curve_fits, "curve_fits"), *CURVE_COLUMNS, is_original="true")
     changes = project(messages.where(USABLE_REFIT), *CURVE_COLUMNS, *REFIT_ORDER, "withdrawn", is_original="false")
-    versions = nan_to_null(stored.unionByName(changes, allowMissingColumns=True)).withColumnRenamed("is_original", "_seed")
-    merged = latest_per_key(versions, [CURVE], REFIT_ORDER, is_original="bool_or(_seed)").drop("_seed")
+    versions = nan_to_null(stored.unionByName(changes, allowMissingColumns=True))
+    merged = latest_per_key(versions, [CURVE], REFIT_ORDER, is_original="bool_or(is_original)")
     with new_run(spark, output) as run:
         written = run.write_each(curves=lambda: merged, ignored_refits=lambda: messages.where(f"NOT ({USABLE_REFIT})"))
     outcome = "CASE WHEN refit_id IS NULL THEN 'kept' WHEN is_original THEN 'updated' ELSE 'inserted' END"
-    return derive(written["curves"].where("withdrawn IS NOT TRUE"), outcome=outcome).select(*CURVE_COLUMNS, "refit_id", "outcome")
+    return project(written["curves"].where("withdrawn IS NOT TRUE"), *CURVE_COLUMNS, "refit_id", outcome=outcome)

@@ -5,7 +5,7 @@ so they appear together or not at all. The loaded tables and the ledger are the
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -17,19 +17,23 @@ from dosegrid.operators.columns import union_tables
 from dosegrid.plans.parallel import concurrently
 from dosegrid.plans.scratch import checkpoint, scratch_location
 from dosegrid.plans.sized import Sized, pin
-from dosegrid.sources.archives import archives_of, open_archives, with_layouts
-from dosegrid.sources.csv_files import open_csv_files, read_csv
+from dosegrid.sources.archives import read_archives, with_layouts
+from dosegrid.sources.csv_files import read_csv_files
 from dosegrid.sources.files import Source, open_files
 from dosegrid.sources.layouts import ARCHIVE_LAYOUTS, CELL_LINE_SHEETS, RESPONSE_FILES, Layout, ddl, file_layout
 from dosegrid.sources.outputs import finished_runs, new_run
 from dosegrid.sources.records import BAD, GOOD, READABLE, UNREADABLE
-from dosegrid.sources.workbooks import open_sheets, read_sheets
-
-Reader = Callable[[DataFrame], DataFrame]
+from dosegrid.sources.workbooks import read_sheets
 
 LOADED = "loaded"
 RESENT = "resent"
 
+# For each kind of delivery, its reader and the layouts that it may hold.
+_READERS = {
+    "csv_files": (read_csv_files, [RESPONSE_FILES]),
+    "zip_files": (read_archives, ARCHIVE_LAYOUTS),
+    "xlsx_files": (read_sheets, [CELL_LINE_SHEETS]),
+}
 _LEDGER = "source string, file_id bigint, file_name string, digest string, status string, n_good bigint, n_bad bigint"
 
 
@@ -48,18 +52,13 @@ def load_deliveries(
         "zip_files": with_layouts(open_files(spark, archives, "zip")),
         "xlsx_files": open_files(spark, workbooks, "xlsx"),
     }
-    readers = {
-        "csv_files": {"responses": lambda new: read_csv(open_csv_files(new), RESPONSE_FILES)},
-        "zip_files": {layout.name: partial(_read_archives, layout) for layout in ARCHIVE_LAYOUTS},
-        "xlsx_files": {"cell_lines": lambda new: read_sheets(open_sheets(new), CELL_LINE_SHEETS)},
-    }
     ledger = read_ledger(spark, output)
 
     def load(source: str) -> None:
         pending = _pending_files(files[source], ledger.where(f"source = {literal(source)}"))
         for in_step in _id_ranges(pending, files_per_commit):
             step = pending.subset(lambda df, condition=in_step: df.where(condition))
-            _commit(source, files[source].where(in_step), step, readers[source], output)
+            _commit(source, files[source].where(in_step), step, output)
 
     concurrently(spark, *(partial(load, source) for source in files))
     return read_ledger(spark, output)
@@ -73,7 +72,8 @@ def read_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame:
     """All records loaded into `table` so far. Filter on `status` for the good ones or those set aside."""
-    position = {"sheet_row": "bigint"} if table == CELL_LINE_SHEETS.name else {"member": "string", "record_no": "bigint"}
+    from_sheets = table == CELL_LINE_SHEETS.name
+    position = {"sheet_row": "bigint"} if from_sheets else {"member": "string", "record_no": "bigint"}
     origin = {"source": "string", "file_id": "bigint", "file_name": "string"} | position
     schema = ddl({**origin, **file_layout(table).types, "reason": "string", "fields": "array<string>"})
     parts = [run.path(table) for run in finished_runs(spark, output) if table in run.schemas]
@@ -83,10 +83,6 @@ def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame:
     return derive(records, status="regexp_extract(_metadata.file_path, '/status=([^/]+)/[^/]+$', 1)")
 
 
-def _read_archives(layout: Layout, files: DataFrame) -> DataFrame:
-    return read_csv(open_archives(archives_of(files, layout)), layout)
-
-
 def _pending_files(files: DataFrame, done: DataFrame) -> Sized:
     """The files that are not `done`, each flagged `is_first` unless an earlier one has its name and bytes."""
     identity = ["file_name", "digest"]
@@ -110,18 +106,19 @@ def _id_ranges(pending: Sized, files_per_commit: int) -> Iterator[str]:
             yield " AND ".join(bounds) or "true"
 
 
-def _commit(source: str, files: DataFrame, pending: Sized, readers: Mapping[str, Reader], output: str) -> None:
+def _commit(source: str, files: DataFrame, pending: Sized, output: str) -> None:
     """Load one step's files and write its ledger. A file that no reader takes is unreadable."""
     spark = files.sparkSession
     firsts = pending.subset(lambda df: df.where("is_first").select("file_id"))
     new = files.join(firsts.join_side(), "file_id", "left_semi")
+    read, layouts = _READERS[source]
     with new_run(spark, output) as run:
 
-        def store(table: str) -> DataFrame:
-            records = derive(readers[table](new), source=literal(source))
-            return store_records(run, table, records).select("file_id", "status")
+        def store(layout: Layout) -> DataFrame:
+            records = derive(read(new, layout), source=literal(source))
+            return store_records(run, layout.name, records).select("file_id", "status")
 
-        stored = concurrently(spark, *(partial(store, table) for table in readers))
+        stored = concurrently(spark, *(partial(store, layout) for layout in layouts))
         statuses = aggregate(union_tables(spark, stored), ["file_id", "status"], n="count(*)")
         of_file = f"max(IF(status IN ('{GOOD}', '{BAD}'), NULL, IF(status = '{READABLE}', '{LOADED}', status)))"
         ledger = aggregate(

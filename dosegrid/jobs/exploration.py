@@ -72,7 +72,8 @@ def _write_target_and_gaps(run: Run, fits: DataFrame) -> None:
 def _write_groups(run: Run, fits: DataFrame, cancer_codes: DataFrame) -> None:
     rows = by_cancer_and_pathway(fits, cancer_codes)
     groups = pin(summarize_groups(rows, GROUP, TARGET, BOX).frame)
-    cancers, pathways = (groups.frame.where(f"dimension = '{name}'").drop("dimension") for name in ("cancer", "pathway"))
+    cancers = groups.frame.where("dimension = 'cancer'").drop("dimension")
+    pathways = groups.frame.where("dimension = 'pathway'").drop("dimension")
     boxes = groups.subset(lambda df: largest_groups(df, "category", 15, ["dimension"]))
     run.write_each(
         cancer_summary=lambda: largest_groups(cancers, "category", 20),
@@ -96,8 +97,12 @@ def _write_categories(run: Run, wide: DataFrame, features: Sequence[str]) -> Non
 def _write_signal(run: Run, wide: DataFrame, features: Sequence[str], support: Support) -> None:
     rows = signal.stack_features(wide, CANCER_TYPE, features, TARGET)
     cells = pin(signal.feature_cells(rows, CANCER_TYPE, TARGET, support, BOX).frame)
+
+    def write_and_summarize() -> DataFrame:
+        return signal.summarize_signal(run.write("signal", signal.signal_table(cells, CANCER_TYPE)))
+
     run.write_each(
-        signal_summary=lambda: signal.summarize_signal(run.write("signal", signal.signal_table(cells, CANCER_TYPE).frame)),
+        signal_summary=write_and_summarize,
         signal_drilldown=lambda: signal.strongest_signal_boxes(rows, cells, CANCER_TYPE, TARGET),
     )
 
@@ -109,10 +114,11 @@ def _key_figures(run: Run) -> DataFrame:
         as_doubles = {metric: f"double({figure})" for metric, figure in metrics.items()}
         return stack(derive(run.read(table), item=item), as_doubles, "metric", "figure", ["item"])
 
+    sizes = {"rows": "n + n_missing", "missing": "n_missing"}
     spread = {"mean": "mean", "std": "std"}
     extremes = {"min": "min_value", "median": "p50", "max": "max_value"}
     sections = {
-        "target": figures("target", literal(TARGET), {"rows": "n + n_missing", "missing": "n_missing"} | spread | extremes),
+        "target": figures("target", literal(TARGET), sizes | spread | extremes),
         "missing": figures("missing_values", "column_name", {"missing": "missing_count"}),
         "cancer": figures("cancer_summary", "category", {"rows": "n_rows", "median": "median"} | spread),
         "pathway": figures("pathway_summary", "category", {"rows": "n_rows", "median": "median"}),

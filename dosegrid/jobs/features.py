@@ -1,22 +1,33 @@
 """Jobs that split rows, fit feature transformations and apply saved ones."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosegrid.functions.sql import derive
 from dosegrid.jobs.ingest import store_records
 from dosegrid.operators.categories import top_categories
-from dosegrid.operators.columns import require_columns
+from dosegrid.operators.columns import categorical_columns, numeric_columns, require_columns
 from dosegrid.operators.distributions import density_overlay, histogram
 from dosegrid.operators.encoding import Codebook
 from dosegrid.operators.missingness import missing_summary
 from dosegrid.operators.preparation import Preparation
 from dosegrid.operators.profile import stack_numbers
-from dosegrid.operators.scaling import scaling_box_stats, scaling_histograms
+from dosegrid.operators.scaling_report import ScalingReport
 from dosegrid.operators.splitting import TEST, TRAIN, split_rows, training_rows
 from dosegrid.plans.parallel import concurrently
-from dosegrid.screen import CANCER_TYPE, DRUG, LINE, ROW_KEY, TARGET, feature_columns, split_responses
-from dosegrid.sources.csv_files import open_csv_files, read_csv
+from dosegrid.screen import (
+    CANCER_TYPE,
+    DRUG,
+    IDENTIFIERS,
+    LINE,
+    ROW_KEY,
+    TARGET,
+    feature_columns,
+    split_responses,
+    training_features,
+)
+from dosegrid.sources.csv_files import read_csv_files
 from dosegrid.sources.files import Source, open_files
 from dosegrid.sources.layouts import RESPONSE_FILES
 from dosegrid.sources.outputs import Run, current_run, new_run
@@ -43,42 +54,21 @@ def prepare_features(spark: SparkSession, responses: Source, output: str | None
     wide = open_table(spark, responses, "responses")
     require_columns(wide, [TARGET, ROW_KEY], "responses")
     rows = split_responses(wide)
-    train = feature_columns(training_rows(rows))
-    target = stack_numbers(wide, [TARGET])
-
-    def fit_and_apply(run: Run) -> DataFrame:
-        preparation = Preparation.fit(train)
-        run.report(n_feature_columns=len(train.columns), n_slots=preparation.n_slots)
-        sets, *_ = concurrently(
-            spark,
-            lambda: _write_sets(run, _feature_matrix(preparation, rows)),
-            lambda: preparation.save(run),
-            lambda: run.write_each(feature_names=preparation.feature_names, **_fit_diagnostics(preparation, train)),
-        )
-        return sets
-
-    def describe_input(run: Run) -> None:
-        run.write_each(
-            target_histogram=lambda: histogram(target, ["column_name"], "value", _TARGET_BINS),
-            target_density=lambda: density_overlay(target, ["column_name"], "value", _TARGET_BINS),
-            missing_values=lambda: missing_summary(wide.select(*train.columns, TARGET)),
-        )
-
     with new_run(spark, output) as run:
-        return concurrently(spark, lambda: fit_and_apply(run), lambda: describe_input(run))[0]
+        return concurrently(spark, partial(_fit_and_apply, run, rows), partial(_describe_input, run, wide))[0]
 
 
 def fit_preparation(spark: SparkSession, responses: Source, output: str) -> None:
     """Save only the fitted state that `prepare_features` would save."""
-    rows = split_responses(open_table(spark, responses, "responses"))
+    train = training_features(open_table(spark, responses, "responses"))
     with new_run(spark, output) as run:
-        Preparation.fit(feature_columns(training_rows(rows))).save(run)
+        Preparation.fit(train).save(run)
 
 
 def transform_files(spark: SparkSession, csv_files: Source, fitted: str, output: str | None = None) -> DataFrame:
     """Write the records of new CSV files as rows of the feature matrix that was fitted under `fitted`."""
     preparation = Preparation.load(current_run(spark, fitted))
-    records = read_csv(open_csv_files(open_files(spark, csv_files, "csv")), RESPONSE_FILES)
+    records = read_csv_files(open_files(spark, csv_files, "csv"), RESPONSE_FILES)
     matrix = preparation.transform(records, ["file_id", "file_name", "record_no", "status", "reason", "fields"])
     with new_run(spark, output) as run:
         return good_records(store_records(run, "features", matrix))
@@ -98,14 +88,33 @@ def _write_sets(run: Run, rows: DataFrame) -> DataFrame:
     return run.write_and_report("sets", rows, ["split"], **sizes)
 
 
-def _feature_matrix(preparation: Preparation, rows: DataFrame) -> DataFrame:
-    matrix = preparation.transform(rows, [ROW_KEY, "split", TARGET])
-    return matrix.selectExpr("* EXCEPT (n_unseen)", f"{preparation.n_slots}L AS n_slots")
+def _fit_and_apply(run: Run, rows: DataFrame) -> DataFrame:
+    """Fit as `Preparation.fit` does, but from the same scans that the scaling diagnostics need."""
+    train = feature_columns(training_rows(rows))
+    numeric = numeric_columns(train)
+    report, codebook = concurrently(
+        run.spark,
+        lambda: ScalingReport.of(train, numeric) if numeric else None,
+        lambda: Codebook.fit(train, categorical_columns(train)),
+    )
+    preparation = Preparation(numeric, report.scalings() if report else {}, codebook)
+    run.report(n_feature_columns=len(train.columns), n_slots=preparation.n_slots)
 
+    tables = {"feature_names": preparation.feature_names, "top_categories": lambda: top_categories(codebook.profile())}
+    if report:
+        tables |= {"scaling_histograms": report.histograms, "scaling_box_stats": report.box_stats}
 
-def _fit_diagnostics(preparation: Preparation, train: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    reports = {"top_categories": lambda: top_categories(preparation.codebook.profile())}
-    if preparation.scalings:
-        reports["scaling_histograms"] = lambda: scaling_histograms(train, preparation.numeric, preparation.scalings)
-        reports["scaling_box_stats"] = lambda: scaling_box_stats(train, preparation.numeric, preparation.scalings)
-    return reports
+    def write_matrix() -> DataFrame:
+        matrix = preparation.transform(rows, [ROW_KEY, "split", TARGET]).drop("n_unseen")
+        return _write_sets(run, derive(matrix, n_slots=f"{preparation.n_slots}L"))
+
+    return concurrently(run.spark, write_matrix, partial(preparation.save, run), partial(run.write_each, **tables))[0]
+
+
+def _describe_input(run: Run, wide: DataFrame) -> None:
+    target = stack_numbers(wide, [TARGET])
+    run.write_each(
+        target_histogram=lambda: histogram(target, ["column_name"], "value", _TARGET_BINS),
+        target_density=lambda: density_overlay(target, ["column_name"], "value", _TARGET_BINS),
+        missing_values=lambda: missing_summary(wide.drop(*IDENTIFIERS)),
+    )

@@ -11,12 +11,12 @@ from dosegrid.operators.columns import union_labelled
 from dosegrid.operators.missingness import missingness_correlation, null_counts
 from dosegrid.plans.parallel import concurrently
 from dosegrid.screen import GAP_SUFFIXES, LINE
-from dosegrid.sources.csv_files import open_csv_files, read_csv
+from dosegrid.sources.csv_files import read_csv_files
 from dosegrid.sources.files import Source, open_files
 from dosegrid.sources.layouts import CELL_LINE_SHEETS, RESPONSE_FILES, Layout
 from dosegrid.sources.outputs import Run, new_run
 from dosegrid.sources.records import GOOD, good_records
-from dosegrid.sources.workbooks import open_sheets, read_sheets
+from dosegrid.sources.workbooks import read_sheets
 
 
 def correlate_gaps(spark: SparkSession, csv_files: Source, workbooks: Source, output: str | None = None) -> DataFrame:
@@ -24,8 +24,8 @@ def correlate_gaps(spark: SparkSession, csv_files: Source, workbooks: Source, ou
 
     Each input's null counts, complete rows, bad records and unreadable files are reported with it.
     """
-    measurements = read_csv(open_csv_files(open_files(spark, csv_files, "csv")), RESPONSE_FILES)
-    details = read_sheets(open_sheets(open_files(spark, workbooks, "xlsx")), CELL_LINE_SHEETS)
+    measurements = read_csv_files(open_files(spark, csv_files, "csv"), RESPONSE_FILES)
+    details = read_sheets(open_files(spark, workbooks, "xlsx"), CELL_LINE_SHEETS)
     with new_run(spark, output) as run:
         responses, cell_lines = concurrently(
             spark, partial(_load, run, measurements, RESPONSE_FILES), partial(_load, run, details, CELL_LINE_SHEETS)

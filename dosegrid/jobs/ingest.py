@@ -8,13 +8,13 @@ from dosegrid.functions.sql import all_of, literal
 from dosegrid.operators.columns import MissingColumnError, union_labelled, union_tables
 from dosegrid.plans.scratch import stage
 from dosegrid.screen import CANCER_TYPE, DRUG_FEATURES, LINE_FEATURES, PAIR, TARGET, current_codes
-from dosegrid.sources.archives import archives_of, open_archives, with_layouts
-from dosegrid.sources.csv_files import open_csv_files, read_csv
+from dosegrid.sources.archives import archives_of, open_archives, read_archives, with_layouts
+from dosegrid.sources.csv_files import open_csv_files, read_csv_files
 from dosegrid.sources.files import Source, open_files
 from dosegrid.sources.layouts import ARCHIVE_LAYOUTS, CELL_LINE_SHEETS, RESPONSE_FILES, Layout, file_layout
 from dosegrid.sources.outputs import Run, new_run
 from dosegrid.sources.records import BAD, GOOD, READABLE, good_records
-from dosegrid.sources.workbooks import open_sheets, read_sheets, read_sheets_by_position
+from dosegrid.sources.workbooks import read_sheets, read_sheets_by_position
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def store_records(run: Run, table: str, records: DataFrame, /, **counts: str) ->
 
 def load_csv_files(spark: SparkSession, csv_files: Source, output: str | None = None) -> DataFrame:
     """Load delivered response CSV files into one typed table."""
-    records = read_csv(open_csv_files(open_files(spark, csv_files, "csv")), RESPONSE_FILES)
+    records = read_csv_files(open_files(spark, csv_files, "csv"), RESPONSE_FILES)
     with new_run(spark, output) as run:
         return good_records(store_records(run, "responses", records))
 
@@ -56,15 +56,14 @@ def load_archives(
     spark: SparkSession, archives: Source, output: str | None = None, layout: str = "curve_fits"
 ) -> DataFrame:
     """Load zipped CSV exports of one `layout`, `responses` or `curve_fits`, into one typed table."""
-    columns = file_layout(layout)
-    records = read_csv(open_archives(archives_of(open_files(spark, archives, "zip"), columns)), columns)
+    records = read_archives(open_files(spark, archives, "zip"), file_layout(layout))
     with new_run(spark, output) as run:
         return good_records(store_records(run, layout, records))
 
 
 def load_workbooks(spark: SparkSession, workbooks: Source, output: str | None = None) -> DataFrame:
     """Load the cell-line sheet of delivered workbooks into one typed table."""
-    records = read_sheets(open_sheets(open_files(spark, workbooks, "xlsx")), CELL_LINE_SHEETS)
+    records = read_sheets(open_files(spark, workbooks, "xlsx"), CELL_LINE_SHEETS)
     with new_run(spark, output) as run:
         return good_records(store_records(run, "cell_lines", records))
 
@@ -73,7 +72,7 @@ def load_code_sheets(
     spark: SparkSession, workbooks: Source, output: str | None = None, sheet: str = "Decode"
 ) -> DataFrame:
     """Read each workbook's own map from cancer code to name, naming the workbooks that lack the sheet."""
-    records = read_sheets_by_position(open_sheets(open_files(spark, workbooks, "xlsx"), sheet), "code", "full_name")
+    records = read_sheets_by_position(open_files(spark, workbooks, "xlsx"), ["code", "full_name"], sheet)
     with new_run(spark, output) as run:
         entries = good_records(store_records(run, "code_sheets", records))
         return current_codes(entries.select("file_id", "code", "full_name", "sheet_row"), "sheet_row", ["file_id"])

@@ -14,12 +14,11 @@ from dosegrid.operators.joins import join_with_suffixes
 from dosegrid.plans.parallel import concurrently
 from dosegrid.plans.sized import pin
 from dosegrid.screen import CANCER_TYPE, DRUG, MERGE_SUFFIXES, PAIR, TARGET
-from dosegrid.sources.archives import archives_of, list_members, open_archives
-from dosegrid.sources.csv_files import read_csv
+from dosegrid.sources.archives import archives_of, list_members, read_archives
 from dosegrid.sources.files import Source, open_files
 from dosegrid.sources.layouts import CURVE_FIT_FILES, RESPONSE_FILES, Layout
 from dosegrid.sources.outputs import Run, new_run
-from dosegrid.sources.records import GOOD, good_records, refuse_without
+from dosegrid.sources.records import GOOD, good_records
 
 _CODES = {CANCER_TYPE: "tcga_code", DRUG: "drug_code"}
 
@@ -69,7 +68,7 @@ def pair_responses(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _load_side(run: Run, files: DataFrame, layout: Layout) -> DataFrame:
-    records = read_csv(refuse_without(open_archives(files), layout, PAIR), layout)
+    records = read_archives(files, layout, required=PAIR)
     needed = records.drop(*(column for column in layout.columns if column not in (*PAIR, CANCER_TYPE, TARGET)))
     typed = f"count_if(status = '{GOOD}' AND {CANCER_TYPE} IS NOT NULL)"
     return good_records(store_records(run, layout.name, needed, with_cancer_type=typed))

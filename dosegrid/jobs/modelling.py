@@ -79,13 +79,16 @@ def separate_effects(spark: SparkSession, responses: Source, output: str | None
     """Write each drug's potency and each cell line's general sensitivity, each adjusted for the other."""
     fit = fit_additive(open_table(spark, responses, "responses"), LINE, DRUG, TARGET)
     both = union_labelled({"line": fit.rows, "drug": fit.columns}, "kind")
-    effects = both.selectExpr("kind", "key AS entity_id", "n", f"double({literal(fit.grand_mean)}) AS grand_mean", "effect")
+    grand_mean = f"double({literal(fit.grand_mean)})"
+    effects = project(both, "kind", entity_id="key", n="n", grand_mean=grand_mean, effect="effect")
     with new_run(spark, output) as run:
         run.report(iterations=fit.iterations, largest_mean_residual=fit.largest_mean_residual)
         return run.write("effects", effects)
 
 
-def cluster_cell_lines(spark: SparkSession, responses: Source, output: str | None = None, clusters: int = 5) -> DataFrame:
+def cluster_cell_lines(
+    spark: SparkSession, responses: Source, output: str | None = None, clusters: int = 5
+) -> DataFrame:
     """Group cell lines by their mean z-score per pathway, and write each group's size and mean profile."""
     clustering = cluster_profiles(open_table(spark, responses, "responses"), LINE, "pathway", "z_score", clusters)
     with new_run(spark, output) as run:

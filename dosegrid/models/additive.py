@@ -48,7 +48,8 @@ def fit_additive(
 ) -> AdditiveEffects:
     """Fit `value = grand mean + row effect + column effect` until no mean residual exceeds `tolerance`."""
     with cached(matrix_cells(frame, row, column, value)) as cells:
-        start = aggregate(_centred(cells, "mean"), ["column_key"], n="sum(n)", residual="sum(centred)", total="sum(n * mean)")
+        sums = {"n": "sum(n)", "residual": "sum(centred)", "total": "sum(n * mean)"}
+        start = aggregate(_centred(cells, "mean"), ["column_key"], **sums)
         state = pin(
             derive(start, effect="0d", direction="residual / n"),
             grand_mean="sum(total) / sum(n)",

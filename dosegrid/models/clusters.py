@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import aggregate, derive, derive_once, literal, project, quote
+from dosegrid.functions.sql import aggregate, derive, derive_once, literal_list, project, quote
 from dosegrid.models.additive import ConvergenceError
 from dosegrid.operators.encoding import Codebook
 from dosegrid.operators.filters import drop_missing
@@ -55,7 +55,8 @@ def cluster_profiles(
 
 def _profiles(rows: DataFrame, entity: str, axis: str, value: str, axes: Codebook) -> DataFrame:
     means = axes.encode(aggregate(rows, [entity, axis], _mean=f"avg({quote(value)})"), {axis: "_code"})
-    measured = aggregate(means, [entity], n_axes="count(*)", _means="map_from_entries(collect_list(struct(_code, _mean)))")
+    by_code = "map_from_entries(collect_list(struct(_code, _mean)))"
+    measured = aggregate(means, [entity], n_axes="count(*)", _means=by_code)
     codes = f"sequence(0, {axes.vocabularies[axis].n_categories} - 1)"
     return project(measured, entity, "n_axes", profile=f"transform({codes}, code -> coalesce(_means[code], 0))")
 
@@ -91,7 +92,7 @@ def _distances(centres: Centres) -> str:
     """An array of the profile's `distance` to each centre, with that centre's `cluster_no`."""
     entries = []
     for number, centre in centres.items():
-        point = f"CAST(array({', '.join(map(literal, centre))}) AS array<double>)"
+        point = f"CAST(array({literal_list(centre)}) AS array<double>)"
         squares = f"zip_with(profile, {point}, (own, other) -> (own - other) * (own - other))"
         distance = f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square))"
         entries.append(f"named_struct('distance', {distance}, 'cluster_no', {number})")

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import aggregate, derive, literal, project, quote
+from dosegrid.functions.sql import aggregate, derive, literal, name_list, project, quote
 from dosegrid.operators.values import as_labels, label_of
-from dosegrid.plans.joins import lookup
+from dosegrid.plans.joins import lookup_each
 from dosegrid.plans.sized import Sized
 from dosegrid.sources.outputs import Run
 
@@ -35,6 +35,17 @@ def category_cells(
     )
 
 
+def pair_totals(cells: DataFrame, features: Sequence[str], pairs: Sequence[Term]) -> DataFrame:
+    """The rows `n` and the target's `total` for each two values that occur together in some `pairs` of features.
+
+    `first` and `second` are the positions in `features` of the pair that the two categories belong to.
+    """
+    entries = ", ".join(f"{features.index(a)}, {features.index(b)}, {name_list([a, b])}" for a, b in pairs)
+    keys = ["first", "second", *CATEGORY_COLUMNS]
+    stacked = cells.selectExpr("n", "mean", f"stack({len(pairs)}, {entries}) AS ({name_list(keys)})")
+    return aggregate(stacked, keys, n="sum(n)", total="sum(n * mean)")
+
+
 @dataclass(frozen=True)
 class EffectsModel:
     """An intercept and a table of `term`, `category`, `second_category` and `weight`. Unseen values add 0."""
@@ -44,22 +55,23 @@ class EffectsModel:
     weights: Sized
     missing_label: str
 
-    def contributions(self, frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """`frame` with the weights joined on, and for each term an expression for what it adds to a row."""
+    def with_weights(self, frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """`frame` with a column of weights per term, null for unseen values, and those columns' names."""
         features = dict.fromkeys(feature for term in self.terms for feature in term)
         labels = {feature: f"_label_{index}" for index, feature in enumerate(features)}
-        joined = derive(frame, **{label: label_of(frame, name, self.missing_label) for name, label in labels.items()})
-        added = {}
-        for index, term in enumerate(self.terms):
-            keys, weight = [labels[feature] for feature in term], f"_weight_{index}"
-            joined = lookup(joined, self._weights_of(term, keys, weight), keys)
-            added[term_name(term)] = f"coalesce({weight}, 0)"
-        return joined, added
+        keyed = derive(frame, **{label: label_of(frame, name, self.missing_label) for name, label in labels.items()})
+        weights = {term_name(term): f"_weight_{index}" for index, term in enumerate(self.terms)}
+        tables = []
+        for term in self.terms:
+            keys = [labels[feature] for feature in term]
+            tables.append((self._weights_of(term, keys, weights[term_name(term)]), keys))
+        return lookup_each(keyed, tables), weights
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Add `prediction`."""
-        joined, added = self.contributions(frame)
-        return project(joined, *frame.columns, prediction=" + ".join([literal(self.intercept), *added.values()]))
+        joined, weights = self.with_weights(frame)
+        added = (f"coalesce({weight}, 0)" for weight in weights.values())
+        return project(joined, *frame.columns, prediction=" + ".join([literal(self.intercept), *added]))
 
     def save(self, run: Run) -> None:
         """Store the model with a job's output. The weights carry their own category labels."""

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosegrid.functions.sql import aggregate, derive, literal, project
+from dosegrid.functions.sql import aggregate, literal, project
 from dosegrid.models.additive import matrix_cells
 from dosegrid.plans.joins import lookup
 from dosegrid.plans.parallel import cached
@@ -46,7 +46,8 @@ class FactorModel:
         """Store the model with a job's output."""
         run.write_each(row_factors=lambda: self.row_factors.frame, column_factors=lambda: self.column_factors.frame)
         sizes = [[side.max_rows, side.max_bytes] for side in (self.row_factors, self.column_factors)]
-        run.write_json("model.json", {"row": self.row, "column": self.column, "rank": self.rank, "mean": self.mean, "sizes": sizes})
+        settings = {"row": self.row, "column": self.column, "rank": self.rank, "mean": self.mean}
+        run.write_json("model.json", settings | {"sizes": sizes})
 
     @classmethod
     def load(cls, run: Run) -> "FactorModel":

@@ -11,28 +11,29 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import aggregate, derive, literal, name_list, project
-from dosegrid.models.effects import CATEGORY_COLUMNS, EffectsModel, Term, term_name
+from dosegrid.functions.sql import aggregate, derive, literal
+from dosegrid.models.effects import CATEGORY_COLUMNS, EffectsModel, Term, pair_totals, term_name
 from dosegrid.plans.sized import Sized, pin
 
 
 def add_interactions(model: EffectsModel, cells: Sized, max_pairs: int = 3, shrinkage: float = 10.0) -> EffectsModel:
-    """Greedily add up to `max_pairs` pair terms to a `model` that was fitted to `cells`.
+    """Greedily add up to `max_pairs` pair terms to a linear `model` that was fitted to `cells`.
 
     Each weight is pulled towards 0 as if it had `shrinkage` more rows without any residual.
     """
-    candidates = list(combinations([term[0] for term in model.terms if len(term) == 1], 2))
+    features = [feature for (feature,) in model.terms]
+    candidates = list(combinations(features, 2))
     terms, weights = list(model.terms), model.weights.frame
     unexplained, latest = cells, model
-    while len(terms) - len(model.terms) < max_pairs and candidates and cells.max_rows:
+    while candidates and len(terms) < len(features) + max_pairs:
         unexplained = _subtract(latest, unexplained)
-        pair = _most_useful(unexplained, candidates, shrinkage)
-        if pair is None:
-            break
-        latest = replace(model, intercept=0.0, terms=[pair], weights=pin(_pair_weights(unexplained.frame, pair, shrinkage)))
-        candidates.remove(pair)
-        terms.append(pair)
-        weights = weights.unionByName(latest.weights.frame)
+        candidates = _useful_pairs(unexplained, features, candidates, shrinkage)
+        if candidates:
+            pair = candidates.pop(0)
+            pair_weights = pin(_pair_weights(unexplained.frame, pair, shrinkage))
+            latest = replace(model, intercept=0.0, terms=[pair], weights=pair_weights)
+            terms.append(pair)
+            weights = weights.unionByName(pair_weights.frame)
     return replace(model, terms=terms, weights=pin(weights))
 
 
@@ -42,20 +43,20 @@ def _subtract(model: EffectsModel, cells: Sized) -> Sized:
     return pin(residuals, variance="sum(sum_squares + n * mean * mean) / sum(n)")
 
 
-def _most_useful(residuals: Sized, candidates: Sequence[Term], shrinkage: float) -> Term | None:
-    """The pair that would most lower the error on new rows, if any would.
+def _useful_pairs(
+    residuals: Sized, features: Sequence[str], candidates: Sequence[Term], shrinkage: float
+) -> list[Term]:
+    """The candidates that would lower the error on new rows, the best first.
 
-    That is its gain on the training rows less what pure noise would gain (Mallows' Cp).
+    A pair's worth is its gain on the training rows less what pure noise would gain (Mallows' Cp).
     """
-    entries = ", ".join(f"{index}, {name_list(pair)}" for index, pair in enumerate(candidates))
-    stacked = residuals.frame.selectExpr("n", "mean", f"stack({len(candidates)}, {entries}) AS (pair, first, second)")
-    sums = aggregate(stacked, ["pair", "first", "second"], n="sum(n)", total="sum(n * mean)")
     kept = f"(n / (n + {literal(shrinkage)}))"
-    gain = f"sum({kept} * ((2 - {kept}) * total * total / n - 2 * {literal(residuals.observed['variance'])}))"
-    best = max(aggregate(sums, ["pair"], gain=gain).collect(), key=lambda row: (row.gain, -row.pair))
-    return candidates[best.pair] if best.gain > 0 else None
+    worth = f"sum({kept} * ((2 - {kept}) * total * total / n - 2 * {literal(residuals.observed['variance'])}))"
+    pairs = aggregate(pair_totals(residuals.frame, features, candidates), ["first", "second"], worth=worth)
+    best_first = sorted(pairs.where("worth > 0").collect(), key=lambda row: (-round(row.worth, 6), row))
+    return [(features[row["first"]], features[row["second"]]) for row in best_first]
 
 
 def _pair_weights(residuals: DataFrame, pair: Term, shrinkage: float) -> DataFrame:
     weights = aggregate(residuals, pair, _weight=f"sum(n * mean) / (sum(n) + {literal(shrinkage)})")
-    return project(weights.toDF(*CATEGORY_COLUMNS, "weight"), *CATEGORY_COLUMNS, "weight", term=literal(term_name(pair)))
+    return derive(weights.toDF(*CATEGORY_COLUMNS, "weight"), term=literal(term_name(pair)))

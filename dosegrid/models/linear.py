@@ -1,119 +1,106 @@
-"""Least squares on categorical features with MLlib, and what each feature contributes."""
+"""Least squares on categorical features: an intercept plus one weight per feature value."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import aggregate, derive, literal, named, project, quote
-from dosegrid.models.effects import EffectsModel, category_cells
-from dosegrid.operators.columns import stack, union_labelled
-from dosegrid.operators.encoding import ENCODED_SUFFIX, UNSEEN, Codebook
+from dosegrid.functions.sql import derive, quote, value_for
+from dosegrid.models.effects import EffectsModel, category_cells, pair_totals
+from dosegrid.operators.encoding import ENCODED_SUFFIX, Codebook
 from dosegrid.operators.preparation import sparse_vector
-from dosegrid.operators.splitting import TEST, TRAIN, training_rows
-from dosegrid.plans.parallel import concurrently
-from dosegrid.plans.scratch import checkpoint
+from dosegrid.plans.parallel import cached
 from dosegrid.plans.sized import Sized, pin
-from dosegrid.plans.windows import by_statistic, top_per_group
 
-# One-hot columns are collinear. A ridge as strong as a tenth of a row picks the smallest weights
+# One-hot columns are collinear. A ridge as strong as a twentieth of a row picks the smallest weights
 # among the equally good ones, which also makes 0 a sensible weight for an unseen value.
-_RIDGE_ROWS = 0.1
+_RIDGE_ROWS = 0.05
+_MAX_DIRECT_WEIGHTS = 4096
 
 
 def training_cells(train: DataFrame, features: Sequence[str], target: str, missing_label: str) -> Sized:
-    """The pinned `category_cells` of the training rows, with their total `n_rows`."""
-    return pin(category_cells(train, features, target, missing_label), n_rows="coalesce(sum(n), 0)")
+    """The pinned `category_cells` of the training rows."""
+    return pin(category_cells(train, features, target, missing_label))
 
 
 def fit_linear(cells: Sized, features: Sequence[str], missing_label: str) -> EffectsModel:
-    """An intercept and one weight per feature value, fitted to `training_cells`."""
-    codebook = Codebook.fit(cells.frame, features)
-    first_slots, n_slots = _slots(codebook, features)
-    intercept, coefficients = 0.0, np.zeros(n_slots)
-    if n_slots:
-        design = _design(codebook.encode(cells.frame), codebook, features)
-        solution = _least_squares(design, cells.observed["n_rows"])
-        intercept, coefficients = solution.intercept, solution.coefficients.toArray()
-
-    by_slot = cells.frame.sparkSession.createDataFrame(pa.table({"slot": np.arange(n_slots), "weight": coefficients}))
-    offsets = ", ".join(f"{literal(feature)}, {first}L" for feature, first in first_slots.items())
-    labelled = derive(codebook.codes, slot=f"map({offsets})[column_name] + code").join(by_slot, "slot")
-    weights = labelled.selectExpr("column_name AS term", "category", "string(NULL) AS second_category", "weight")
-    return EffectsModel(intercept, [(feature,) for feature in features], pin(weights), missing_label)
-
-
-def compare_feature_sets(
-    rows: DataFrame, variants: Mapping[str, Sequence[str]], target: str, missing_label: str
-) -> DataFrame:
-    """Fit a linear model per set of features on split `rows`, and compare their errors.
-
-    `gain` is how much lower a variant's test error is than the first one's. The rows are scanned
-    once; all variants are fitted and scored, side by side, on the same cells.
-    """
-    features = list(dict.fromkeys(feature for used in variants.values() for feature in used))
-    sizes = {f"n_{split}": f"coalesce(sum(IF(split = '{split}', n, 0)), 0)" for split in (TRAIN, TEST)}
-    cells = pin(category_cells(rows, features, target, missing_label, ["split"]), **sizes)
-    codebook = Codebook.fit(training_rows(cells.frame), features)
-    encoded = checkpoint(codebook.encode(cells.frame).drop(*features))
-
-    def errors_of(used: Sequence[str]) -> DataFrame:
-        scored = derive(encoded, prediction="double(NULL)")
-        if cells.observed["n_train"]:
-            design = _design(encoded, codebook, used)
-            scored = _least_squares(training_rows(design), cells.observed["n_train"]).transform(design)
-        squares = "sum_squares + n * pow(mean - prediction, 2)"
-        errors = {
-            f"{split}_rmse": f"sqrt(try_divide(sum(IF(split = '{split}', {squares}, NULL)), {sizes[f'n_{split}']}))"
-            for split in (TRAIN, TEST)
-        }
-        return aggregate(scored, [], **sizes, **errors)
-
-    scores = concurrently(rows.sparkSession, *(partial(errors_of, used) for used in variants.values()))
-    first = f"max(IF(variant = {literal(next(iter(variants)))}, test_rmse, NULL)) OVER (PARTITION BY n_test)"
-    return derive(union_labelled(dict(zip(variants, scores, strict=True)), "variant"), gain=f"{first} - test_rmse")
-
-
-def permutation_importance(model: EffectsModel, rows: DataFrame, stratum: str, target: str) -> DataFrame:
-    """How much the mean squared error on `rows` grows when one feature is shuffled, overall and per stratum.
-
-    For a model that adds a weight `w` per feature, the growth averaged over all shuffles is exactly
-    `2 * (var(w) + cov(w, residual))`. So nothing is shuffled, and there is no sampling noise.
-    """
-    if any(len(term) > 1 for term in model.terms):
-        raise ValueError("importance is exact only for a model without interactions")
-    joined, added = model.contributions(rows)
-    residual = " - ".join([quote(target), literal(model.intercept), *added.values()])
-    weights = stack(derive(joined, _residual=residual), added, "feature", "_weight", [stratum, "_residual"])
-    figures = named(
-        scope=f"IF(grouping({quote(stratum)}) = 1, 'overall', 'stratum')",
-        n="count(*)",
-        mse="avg(_residual * _residual)",
-        mse_increase="2 * covar_pop(_weight, _weight + _residual)",
-    )
-    scopes = weights.groupingSets([["feature"], ["feature", quote(stratum)]], "feature", quote(stratum)).agg(*figures)
-    order = [by_statistic("mse_increase", descending=True), "feature"]
-    in_order = top_per_group(scopes, ["scope", stratum], order, len(model.terms))
-    return project(in_order, "scope", stratum, "feature", "n", "mse", "mse_increase", "rank_no")
-
+    """Fit one model to `training_cells`."""
+    return fit_linear_models(cells, [features], missing_label)[0]
 
-def _slots(codebook: Codebook, features: Sequence[str]) -> tuple[dict[str, int], int]:
-    *starts, total = accumulate((codebook.vocabularies[feature].n_categories for feature in features), initial=0)
-    return dict(zip(features, starts, strict=True)), total
 
+def fit_linear_models(cells: Sized, feature_sets: Sequence[Sequence[str]], missing_label: str) -> list[EffectsModel]:
+    """Fit a model for each set of features to the same `training_cells`.
 
-def _design(encoded: DataFrame, codebook: Codebook, features: Sequence[str]) -> DataFrame:
-    first_slots, n_slots = _slots(codebook, features)
-    slots = ", ".join(f"{first} + nullif({quote(name + ENCODED_SUFFIX)}, {UNSEEN})" for name, first in first_slots.items())
-    hot = derive(encoded, _slots=f"array_compact(array({slots}))")
-    return hot.withColumn("features", sparse_vector(n_slots, "_slots", "array_repeat(1d, array_size(_slots))"))
-
-
-def _least_squares(design: DataFrame, n_rows: int) -> LinearRegressionModel:
-    """MLlib solves the normal equations in one pass up to 4096 weights, and iterates beyond that."""
-    settings = {"regParam": _RIDGE_ROWS / n_rows, "standardization": False, "maxIter": 500, "tol": 1e-8}
-    return LinearRegression(labelCol="mean", weightCol="n", **settings).fit(design)
+    The normal equations of one-hot features are just the counts of each two values together. One
+    aggregate gives them for all models, and their size depends on the categories, not on the rows.
+    If they are measured to be small they are solved directly; otherwise MLlib iterates on the cells.
+    """
+    features = list(dict.fromkeys(feature for used in feature_sets for feature in used))
+    totals = pair_totals(cells.frame, features, list(combinations_with_replacement(features, 2)))
+    equations = pin(totals, n_weights="count_if(first = second)")
+    if not equations.fits_broadcast or equations.observed["n_weights"] > _MAX_DIRECT_WEIGHTS:
+        solutions = [_solve_iteratively(cells.frame, used) for used in feature_sets]
+    else:
+        solutions = _solve_directly(equations, features, feature_sets)
+    return [
+        EffectsModel(intercept, [(feature,) for feature in used], weights, missing_label)
+        for used, (intercept, weights) in zip(feature_sets, solutions, strict=True)
+    ]
+
+
+def _solve_directly(
+    equations: Sized, features: Sequence[str], feature_sets: Sequence[Sequence[str]]
+) -> list[tuple[float, Sized]]:
+    pairs = equations.frame.toArrow().to_pandas()
+    values = pairs[pairs["first"] == pairs["second"]].sort_values(["first", "category"], ignore_index=True)
+    slots = pd.MultiIndex.from_frame(values[["first", "category"]])
+    rows, columns = (
+        slots.get_indexer(pd.MultiIndex.from_frame(pairs[side]))
+        for side in (["first", "category"], ["second", "second_category"])
+    )
+    together = np.zeros((len(values), len(values)))
+    together[rows, columns] = together[columns, rows] = pairs["n"]
+
+    # Centring takes the intercept out of the equations, so that the ridge leaves it alone.
+    counts, sums = values["n"].to_numpy(float), values["total"].to_numpy(float)
+    n_rows = max(counts.sum() / len(features), 1)
+    mean = sums.sum() / len(features) / n_rows
+    gram = together - np.outer(counts, counts / n_rows) + np.diag(_ridge(counts))
+    terms = np.array(features)[values["first"]]
+
+    solutions = []
+    for used in feature_sets:
+        own = np.isin(terms, used)
+        weights = np.linalg.solve(gram[np.ix_(own, own)], (sums - counts * mean)[own])
+        labels = {"term": pa.array(terms[own], pa.string()), "category": pa.array(values["category"][own], pa.string())}
+        table = pa.table(labels | {"second_category": pa.nulls(len(weights), pa.string()), "weight": weights})
+        frame = equations.frame.sparkSession.createDataFrame(table).coalesce(1)
+        solutions.append((mean - counts[own] @ weights / n_rows, Sized(frame, len(weights), equations.max_bytes)))
+    return solutions
+
+
+def _ridge(counts: np.ndarray) -> np.ndarray:
+    """The ridge per weight. With billions of rows it has to grow, or rounding would swallow it."""
+    return _RIDGE_ROWS + 1e-10 * counts
+
+
+def _solve_iteratively(cells: DataFrame, features: Sequence[str]) -> tuple[float, Sized]:
+    codebook = Codebook.fit(cells, features)
+    *starts, n_slots = accumulate((codebook.vocabularies[feature].n_categories for feature in features), initial=0)
+    first_slots = dict(zip(features, starts, strict=True))
+    slots = ", ".join(f"{first} + {quote(feature + ENCODED_SUFFIX)}" for feature, first in first_slots.items())
+    vector = sparse_vector(n_slots, f"array({slots})", f"array_repeat(1d, {len(features)})")
+    with cached(codebook.encode(cells).select("n", "mean", vector.alias("features"))) as design:
+        ridge = _RIDGE_ROWS / design.groupBy().sum("n").first()[0]
+        solver = LinearRegression(labelCol="mean", weightCol="n", regParam=ridge, standardization=False)
+        solution = solver.setSolver("l-bfgs").setMaxIter(1000).fit(design)
+
+    by_slot = pa.table({"slot": np.arange(n_slots), "weight": solution.coefficients.toArray()})
+    placed = derive(codebook.codes, slot=f"{value_for('column_name', first_slots)} + code")
+    weights = placed.join(cells.sparkSession.createDataFrame(by_slot), "slot")
+    labelled = weights.selectExpr("column_name AS term", "category", "string(NULL) AS second_category", "weight")
+    return solution.intercept, pin(labelled)

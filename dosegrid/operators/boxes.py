@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from dosegrid.functions.missing import number_or_null
 from dosegrid.functions.sql import aggregate, project
 from dosegrid.plans.joins import lookup
-from dosegrid.plans.quantiles import FOR_DOZENS_OF_GROUPS, Quantiles, describe_groups
+from dosegrid.plans.quantiles import FOR_DOZENS_OF_GROUPS, describe_groups
 from dosegrid.plans.sized import Sized, pin
 
-BOX: Quantiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BOX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 # Tukey's fences, with a little slack so that rounding cannot push out a value that lies on one.
@@ -23,20 +23,22 @@ def box_stats(frame: DataFrame, keys: Sequence[str], value: str, resolution: int
     return project(add_whiskers(frame, boxes, keys, value), *keys, *BOX_COLUMNS)
 
 
-def add_whiskers(frame: DataFrame, boxes: Sized, keys: Sequence[str], value: str) -> DataFrame:
-    """Complete pinned `boxes`, which have `q1` and `q3`, with one more scan of the rows.
+def whiskers(number: str) -> dict[str, str]:
+    """Aggregates over rows that carry their box's `q1` and `q3`: both whiskers and the number of outliers.
 
     A whisker ends at the furthest value inside its fence, but never inside the box.
     """
-    number = number_or_null(value)
-    ends = aggregate(
-        _with_quartiles(project(frame, *keys, value), boxes, keys),
-        keys,
-        whisker_low=f"least(min(q1), min(IF({number} >= q1 - {_REACH}, {number}, NULL)))",
-        whisker_high=f"greatest(max(q3), max(IF({number} <= q3 + {_REACH}, {number}, NULL)))",
-        n_outliers=f"count_if({_is_outlier(number)})",
-    )
-    return lookup(ends, boxes, keys, "inner")
+    return {
+        "whisker_low": f"least(min(q1), min(IF({number} >= q1 - {_REACH}, {number}, NULL)))",
+        "whisker_high": f"greatest(max(q3), max(IF({number} <= q3 + {_REACH}, {number}, NULL)))",
+        "n_outliers": f"count_if({_is_outlier(number)})",
+    }
+
+
+def add_whiskers(frame: DataFrame, boxes: Sized, keys: Sequence[str], value: str) -> DataFrame:
+    """Complete pinned `boxes`, which have `q1` and `q3`, with one more scan of the rows."""
+    rows = _with_quartiles(project(frame, *keys, value), boxes, keys)
+    return lookup(aggregate(rows, keys, **whiskers(number_or_null(value))), boxes, keys, "inner")
 
 
 def outliers(frame: DataFrame, boxes: Sized, keys: Sequence[str], value: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from dosegrid.functions.sql import literal, project, quote, quote_all
+from dosegrid.functions.sql import literal_list, project, quote, quote_all
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ def stack(frame: DataFrame, values: Mapping[str, str], name: str, value: str, ke
 
 def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     """A few names as a one-column table."""
-    listed = f"CAST(array({', '.join(map(literal, names))}) AS array<string>)"
+    listed = f"CAST(array({literal_list(names)}) AS array<string>)"
     return project(spark.range(0, 1, 1, 1), **{column: f"explode({listed})"})
 
 

@@ -9,7 +9,7 @@ from dosegrid.functions.missing import number_or_null
 from dosegrid.functions.sql import aggregate, derive, project
 from dosegrid.operators.filters import drop_missing
 from dosegrid.plans.joins import lookup
-from dosegrid.plans.sized import pin
+from dosegrid.plans.sized import Sized, pin
 
 # Series lengths for `density_curves`: exact to about twelve digits, and to a tenth of a percent.
 EXACT_TERMS = 14
@@ -20,39 +20,39 @@ _CELLS_PER_BANDWIDTH = 8
 _KERNEL_REACH = 13
 
 
-def histogram(frame: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
+def histogram(frame: DataFrame, keys: Sequence[str], value: str, bins: int, ranges: Sized | None = None) -> DataFrame:
     """Count each group's values in `bins` equal bins from its minimum to its maximum, empty ones included.
 
     As in NumPy, the last bin includes its upper edge and a constant group's range is widened by 1.
+    Passing `ranges`, each group's `min_value` and `max_value`, saves the scan that finds them.
     """
     values = _values(frame, keys, value)
-    margin = "IF(min(_value) = max(_value), 0.5d, 0d)"
-    spans = aggregate(values, keys, _low=f"min(_value) - {margin}", _high=f"max(_value) + {margin}")
-    ranges = pin(derive(spans, _width=f"(_high - _low) / {bins}"))
+    ranges = ranges or pin(aggregate(values, keys, min_value="min(_value)", max_value="max(_value)"))
+    margin = "IF(min_value = max_value, 0.5d, 0d)"
+    spans = ranges.subset(lambda df: project(df, *keys, _low=f"min_value - {margin}", _high=f"max_value + {margin}"))
+    width, last = f"((_high - _low) / {bins})", bins - 1
+
+    def edge(number: str) -> str:
+        return f"_low + ({number}) * {width}"
 
     # Dividing can be off by one for a value on an edge, so the guess is checked against the edges.
-    guess = f"int(least(floor(try_divide(_value - _low, _width)), {bins - 1}))"
+    guess = f"int(least(floor(try_divide(_value - _low, {width})), {last}))"
     checked = f"""CASE
-        WHEN _value < _low + _guess * _width THEN _guess - 1
-        WHEN _guess < {bins - 1} AND _value >= _low + (_guess + 1) * _width THEN _guess + 1
+        WHEN _value < {edge("_guess")} THEN _guess - 1
+        WHEN _guess < {last} AND _value >= {edge("_guess + 1")} THEN _guess + 1
         ELSE _guess
     END"""
-    placed = project(derive(lookup(values, ranges, keys, "inner"), _guess=guess), *keys, bin_no=checked)
-    counts = aggregate(placed, [*keys, "bin_no"], n="count(*)")
+    placed = project(derive(lookup(values, spans, keys, "inner"), _guess=guess), *keys, bin_no=checked, n="1L")
     edges = project(
-        derive(ranges.frame, bin_no=f"explode(sequence(0, {bins - 1}))"),
+        derive(spans.frame, bin_no=f"explode(sequence(0, {last}))"),
         *keys,
         "bin_no",
-        bin_low="_low + bin_no * _width",
-        bin_high=f"IF(bin_no = {bins - 1}, _high, _low + (bin_no + 1) * _width)",
-    )
-    return aggregate(
-        edges.unionByName(counts, allowMissingColumns=True),
-        [*keys, "bin_no"],
-        bin_low="max(bin_low)",
-        bin_high="max(bin_high)",
-        n="coalesce(sum(n), 0)",
+        bin_low=edge("bin_no"),
+        bin_high=f"IF(bin_no = {last}, _high, {edge('bin_no + 1')})",
+        n="0L",
     )
+    every_bin = edges.unionByName(placed, allowMissingColumns=True)
+    return aggregate(every_bin, [*keys, "bin_no"], bin_low="max(bin_low)", bin_high="max(bin_high)", n="sum(n)")
 
 
 def density_curves(

@@ -6,11 +6,11 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import value_or_null
-from dosegrid.functions.sql import aggregate, derive, literal, project, quote
+from dosegrid.functions.sql import aggregate, derive, literal, project, quote, value_for
 from dosegrid.operators.categories import COLUMN
 from dosegrid.operators.columns import stack, union_tables
 from dosegrid.operators.values import as_labels, label_of
-from dosegrid.plans.joins import lookup
+from dosegrid.plans.joins import lookup_each
 from dosegrid.plans.scratch import checkpoint
 from dosegrid.plans.sized import Sized, pin, row_bytes
 from dosegrid.plans.windows import ranked
@@ -29,7 +29,7 @@ class Vocabulary:
     data_type: str
     n_categories: int = 0
     n_bytes: int = 0
-    most_frequent_code: int | None = None
+    most_frequent: str | None = None
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,15 @@ class Codebook:
             COLUMN,
             n_categories="count(*)",
             n_bytes=f"sum({row_bytes(codes.schema)})",
-            most_frequent_code="min_by(code, struct(-n, code))",
+            most_frequent="min_by(category, struct(-n, code))",
         )
         figures = {column: rest for column, *rest in per_column.collect()}
         vocabularies = {column: Vocabulary(types[column], *figures.get(column, ())) for column in columns}
         return cls(codes, vocabularies, missing_label)
 
-    def encode(self, frame: DataFrame, outputs: Mapping[str, str] | None = None) -> DataFrame:
+    def encode(
+        self, frame: DataFrame, outputs: Mapping[str, str] | None = None, gaps_as_most_frequent: bool = False
+    ) -> DataFrame:
         """Add each column's code, or -1 for a value that has none. Works on streams.
 
         `outputs` maps columns to the names of their codes; by default every column gets `_enc`.
@@ -74,10 +76,10 @@ class Codebook:
         if outputs is None:
             outputs = {column: column + ENCODED_SUFFIX for column in self.vocabularies}
         keys = {column: f"_category_{index}" for index, column in enumerate(outputs)}
-        coded = derive(frame, **{key: self._category(frame, column) for column, key in keys.items()})
-        for column in sorted(outputs, key=lambda name: self.vocabularies[name].n_bytes, reverse=True):
-            coded = lookup(coded, self._codes_of(column, keys[column], outputs[column]), [keys[column]])
-        return project(coded, *frame.columns, **{name: f"coalesce({quote(name)}, {UNSEEN})" for name in outputs.values()})
+        categories = {key: self._category(frame, column, gaps_as_most_frequent) for column, key in keys.items()}
+        tables = [(self._codes_of(column, key, outputs[column]), [key]) for column, key in keys.items()]
+        codes = {name: f"coalesce({quote(name)}, {UNSEEN})" for name in outputs.values()}
+        return project(lookup_each(derive(frame, **categories), tables), *frame.columns, **codes)
 
     def profile(self) -> Sized:
         """The counted categories, for frequency reports that would otherwise scan the rows again."""
@@ -85,17 +87,18 @@ class Codebook:
 
     def mappings(self, preview: int = 5) -> DataFrame:
         """The whole dictionary, marking the first `preview` codes of each feature."""
-        sizes = ", ".join(f"{literal(name)}, {known.n_categories}L" for name, known in self.vocabularies.items())
+        sizes = {column: known.n_categories for column, known in self.vocabularies.items()}
         return derive(
             self.codes.withColumnRenamed("column_name", "feature"),
-            n_categories=f"map({sizes})[feature]",
+            n_categories=f"bigint({value_for('feature', sizes)})",
             encoded_column=f"concat(feature, '{ENCODED_SUFFIX}')",
             in_preview=f"code < {preview}",
         )
 
     def summary(self) -> DataFrame:
         """Per feature: the name of its encoded column, its number of categories and the gaps that were filled."""
-        return aggregate(self.mappings(), ["feature", "encoded_column"], n_categories="count(*)", n_filled="sum(n_filled)")
+        per_feature = {"n_categories": "count(*)", "n_filled": "sum(n_filled)"}
+        return aggregate(self.mappings(), ["feature", "encoded_column"], **per_feature)
 
     def save(self, run: Run) -> None:
         """Store the codebook with a job's output."""
@@ -110,10 +113,11 @@ class Codebook:
         vocabularies = {column: Vocabulary(**known) for column, known in saved["vocabularies"].items()}
         return cls(run.read("codes"), vocabularies, saved["missing_label"])
 
-    def _category(self, frame: DataFrame, column: str) -> str:
-        if self.missing_label is None:
-            return value_or_null(frame.schema[column])
-        return label_of(frame, column, self.missing_label)
+    def _category(self, frame: DataFrame, column: str, gaps_as_most_frequent: bool) -> str:
+        known = self.vocabularies[column]
+        value = value_or_null(frame.schema[column]) if self.missing_label is None else label_of(frame, column)
+        fill = known.most_frequent if gaps_as_most_frequent else self.missing_label
+        return f"coalesce({value}, CAST({literal(fill)} AS {known.data_type}))"
 
     def _codes_of(self, column: str, key: str, output: str) -> Sized:
         known = self.vocabularies[column]

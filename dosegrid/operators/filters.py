@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import all_present
-from dosegrid.functions.sql import Scalar, aggregate, all_of, literal, quote
+from dosegrid.functions.sql import Scalar, aggregate, all_of, literal, literal_list, quote
 
 
 def all_equal(columns: Sequence[str], value: Scalar) -> str:
@@ -26,7 +26,7 @@ def drop_placeholder_rows(frame: DataFrame, columns: Sequence[str], placeholder:
 def keep_values(frame: DataFrame, allowed: Mapping[str, Collection[Scalar]]) -> DataFrame:
     """Keep the rows in which every listed column holds one of its allowed values."""
     tests = (
-        f"{quote(column)} IN ({', '.join(map(literal, values))})" if values else "false"
+        f"{quote(column)} IN ({literal_list(values)})" if values else "false"
         for column, values in allowed.items()
     )
     return frame.where(all_of(tests))

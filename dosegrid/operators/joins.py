@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import number_or_null
-from dosegrid.functions.sql import aggregate, derive, literal, name_list, project, quote, quote_all
+from dosegrid.functions.sql import aggregate, derive, literal, name_list, project, quote
 from dosegrid.operators.columns import rename_columns, require_columns
 from dosegrid.operators.values import null_indicators
 from dosegrid.plans.joins import lookup, salted_join
@@ -54,14 +54,14 @@ def align_aggregates(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """For each key the row with the greatest `version`, and any `aggregates` over all its rows.
+    """For each key the row with the greatest `version`. Columns named in `aggregates` sum up all its rows instead.
 
     Being an aggregate and not a window, this shrinks a hot key before the shuffle.
     """
-    others = [column for column in frame.columns if column not in keys]
-    latest = f"max_by(struct({name_list(others)}), struct({name_list(version)}))"
-    chosen = (quote(column) if column in keys else f"_latest.{quote(column)}" for column in frame.columns)
-    return aggregate(frame, keys, _latest=latest, **aggregates).selectExpr(*chosen, *quote_all(aggregates))
+    carried = [column for column in frame.columns if column not in keys and column not in aggregates]
+    latest = f"max_by(struct({name_list(carried)}), struct({name_list(version)}))"
+    chosen = (f"_latest.{quote(column)}" if column in carried else quote(column) for column in frame.columns)
+    return aggregate(frame, keys, _latest=latest, **aggregates).selectExpr(*chosen)
 
 
 def decode_labels(frame: DataFrame, column: str, labels: DataFrame, output: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import is_missing
 from dosegrid.functions.numbers import percent, round_half_even
-from dosegrid.functions.sql import aggregate, derive, literal, project, quote, quote_all
+from dosegrid.functions.sql import aggregate, derive, literal, literal_list, project, quote, quote_all
 from dosegrid.functions.statistics import indicator_correlation
+from dosegrid.operators.filters import drop_missing
 from dosegrid.operators.joins import Suffixes, suffix_shared_names
 from dosegrid.plans.joins import lookup
 from dosegrid.plans.sized import pin
@@ -68,7 +69,7 @@ def missingness_correlation(left: DataFrame, right: DataFrame, key: str, suffixe
     The join itself is never built. Each side shrinks to a count per key and pattern of gaps, and a
     pair of patterns stands for the product of their counts, so repeated keys cost nothing.
     """
-    left, right = (side.where(f"{quote(key)} IS NOT NULL") for side in suffix_shared_names(left, right, [key], suffixes))
+    left, right = (drop_missing(side, [key]) for side in suffix_shared_names(left, right, [key], suffixes))
     theirs = project(_count_patterns(right, [key]), key, _their_gaps="gaps", _their_rows="n_rows")
     joined = lookup(_count_patterns(left, [key]), pin(theirs), [key], "inner")
     patterns = aggregate(derive(joined, gaps="concat(gaps, _their_gaps)"), ["gaps"], n_rows="sum(n_rows * _their_rows)")
@@ -94,7 +95,7 @@ def _correlate(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
     A null name is added to every pattern: paired with a column it counts that column's gaps, and
     paired with itself all rows. A weightless pattern of all columns makes every pair appear.
     """
-    everything = f"array({', '.join(map(literal, columns))})"
+    everything = f"array({literal_list(columns)})"
     weightless = project(patterns.sparkSession.range(0, 1, 1, 1), gaps=everything, n_rows="0L")
     names = derive(patterns.unionByName(weightless), gaps="concat(gaps, array(string(NULL)))")
     pairs = derive(derive(names, column_a="explode(gaps)"), column_b="explode(gaps)")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dosegrid.functions.sql import derive, literal, project, quote
-from dosegrid.operators.columns import categorical_columns, numeric_columns
+from dosegrid.functions.sql import derive, project, quote, value_for
+from dosegrid.operators.columns import categorical_columns, name_table, numeric_columns
 from dosegrid.operators.encoding import UNSEEN, Codebook
 from dosegrid.operators.scaling import Scaling, Scalings, fit_scalings, scale_columns
 from dosegrid.plans.parallel import concurrently
@@ -62,19 +62,15 @@ class Preparation:
         """The columns `keep`, each number as `<column>_scaled`, the row's `hot_slots` and its `n_unseen` values."""
         first_slots = self.first_slots
         codes = {column: f"_code_{index}" for index, column in enumerate(first_slots)}
-        slots = []
-        for column, code in codes.items():
-            fill = self.codebook.vocabularies[column].most_frequent_code
-            slots.append(f"{first_slots[column]} + IF({quote(column)} IS NULL, {fill}, nullif({code}, {UNSEEN}))")
-        listed = ", ".join(f"coalesce({slot}, {UNSEEN})" for slot in slots)
-        hot_slots = f"array_remove(CAST(array({listed}) AS array<bigint>), {UNSEEN}L)"
-        encoded = derive(self.codebook.encode(frame, codes), hot_slots=hot_slots)
+        slots = ", ".join(f"IF({code} < 0, {UNSEEN}L, {first_slots[name]} + {code})" for name, code in codes.items())
+        encoded = self.codebook.encode(frame, codes, gaps_as_most_frequent=True)
+        hot = derive(encoded, hot_slots=f"array_remove(array({slots}), {UNSEEN}L)")
         return project(
-            scale_columns(encoded, self.numeric, self.scalings),
+            scale_columns(hot, self.numeric, self.scalings),
             *keep,
             *(f"{column}_scaled" for column in self.numeric),
             "hot_slots",
-            n_unseen=f"{len(slots)} - array_size(hot_slots)",
+            n_unseen=f"{len(codes)} - array_size(hot_slots)",
         )
 
     def with_vectors(self, transformed: DataFrame, name: str = "features") -> DataFrame:
@@ -87,26 +83,22 @@ class Preparation:
 
     def feature_names(self) -> DataFrame:
         """One row per slot with its name and the fitted state behind it."""
-        vocabularies = self.codebook.vocabularies
-        per_column = ", ".join(
-            f"{literal(column)}, array({first}L, {vocabularies[column].most_frequent_code}L)"
-            for column, first in self.first_slots.items()
+        modes = {column: known.most_frequent for column, known in self.codebook.vocabularies.items()}
+        categories = project(
+            self.codebook.codes,
+            slot=f"{value_for('column_name', self.first_slots)} + code",
+            feature_name="concat(column_name, '_', category)",
+            column_name="column_name",
+            category="category",
+            is_fill=f"category = {value_for('column_name', modes)}",
         )
-        placed = derive(self.codebook.codes, _place=f"CAST(map({per_column}) AS map<string, array<bigint>>)[column_name]")
-        categories = placed.selectExpr(
-            "_place[0] + code AS slot",
-            "concat(column_name, '_', category) AS feature_name",
-            "column_name",
-            "category",
-            "code = _place[1] AS is_fill",
-        )
-        entries = ", ".join(
-            f"struct({', '.join(map(literal, (slot, name, name, fitted.fill_value, fitted.center, fitted.scale)))})"
-            for slot, (name, fitted) in enumerate(self.scalings.items())
-        )
-        fields = "slot bigint, feature_name string, column_name string, fill_value double, center double, scale double"
-        one_row = categories.sparkSession.range(0, 1, 1, 1)
-        numbers = one_row.selectExpr(f"inline(CAST(array({entries}) AS array<struct<{fields}>>))")
+        fitted = {
+            name: f"double({value_for('column_name', {column: vars(s)[name] for column, s in self.scalings.items()})})"
+            for name in ("fill_value", "center", "scale")
+        }
+        slots = value_for("column_name", {column: slot for slot, column in enumerate(self.scalings)})
+        names = name_table(categories.sparkSession, "column_name", self.scalings)
+        numbers = derive(names, slot=slots, feature_name="column_name", **fitted)
         return categories.unionByName(numbers, allowMissingColumns=True)
 
     def save(self, run: Run) -> None:

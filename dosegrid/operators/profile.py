@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import number_or_null, value_or_null
-from dosegrid.functions.sql import aggregate, derive, literal, project
+from dosegrid.functions.sql import aggregate, derive, literal, literal_list, project
 from dosegrid.functions.statistics import sample_excess_kurtosis, sample_skewness
 from dosegrid.operators.columns import categorical_columns, numeric_columns, stack, union_tables, with_every_name
 from dosegrid.operators.missingness import null_counts
@@ -25,7 +25,7 @@ def table_info(frame: DataFrame) -> DataFrame:
     kinds = dict.fromkeys(numeric_columns(frame), "numeric") | dict.fromkeys(categorical_columns(frame), "categorical")
 
     def per_column(texts: Sequence[str]) -> str:
-        return f"elt(column_no, {', '.join(map(literal, texts))})"
+        return f"elt(column_no, {literal_list(texts)})"
 
     described = derive(
         null_counts(frame),

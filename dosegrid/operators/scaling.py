@@ -6,15 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import is_missing, number_or_null
-from dosegrid.functions.sql import Scalar, derive, literal, project
-from dosegrid.operators.boxes import box_stats
+from dosegrid.functions.sql import Scalar, derive, literal
 from dosegrid.operators.categories import most_frequent
-from dosegrid.operators.columns import stack
-from dosegrid.operators.distributions import histogram
 from dosegrid.operators.profile import stack_numbers
 from dosegrid.operators.values import fill_missing
 from dosegrid.plans.parallel import concurrently
-from dosegrid.plans.quantiles import FOR_A_FEW_GROUPS, MEDIAN, describe_groups
+from dosegrid.plans.quantiles import FOR_A_FEW_GROUPS, MEDIAN, Quantiles, describe_groups
 
 
 @dataclass(frozen=True)
@@ -24,7 +21,6 @@ class Scaling:
     fill_value: float
     center: float
     scale: float
-    n_filled: int
 
     def applied_to(self, number: str) -> str:
         """An expression that fills and standardises `number`."""
@@ -34,30 +30,34 @@ class Scaling:
 Scalings = Mapping[str, Scaling]
 
 
-def fit_scalings(frame: DataFrame, columns: Sequence[str]) -> Scalings:
-    """Fit median imputation followed by standard scaling. A column without values is left out.
+def describe_for_scaling(numbers: DataFrame, quantiles: Quantiles = MEDIAN) -> DataFrame:
+    """Describe each `feature` of stacked numbers that has values, with its `center` and `scale` once filled.
 
-    The spread is the population standard deviation, or 1 for a constant column. The moments after
+    The scale is the population standard deviation, or 1 for a constant feature. The moments after
     filling follow from those before it, so the filled rows are never scanned.
     """
-    if not columns:
-        return {}
-    numbers = stack_numbers(frame, columns)
-    described = describe_groups(numbers, ["column_name"], "value", MEDIAN, moments=True, resolution=FOR_A_FEW_GROUPS)
-    gaps = derive(described.frame.where("n > 0"), _gap_share="(n_rows - n) / n_rows")
-    variance = "(sum_squares + n * _gap_share * pow(median - mean, 2)) / n_rows"
-    fitted = project(
-        gaps,
-        "column_name",
-        fill_value="median",
-        center="IF(min_value = max_value, median, mean + _gap_share * (median - mean))",
+    described = describe_groups(numbers, ["feature"], "value", quantiles, moments=True, resolution=FOR_A_FEW_GROUPS)
+    gap_share = "((n_rows - n) / n_rows)"
+    variance = f"(sum_squares + n * {gap_share} * pow(median - mean, 2)) / n_rows"
+    return derive(
+        described.frame.where("n > 0"),
+        center=f"IF(min_value = max_value, median, mean + {gap_share} * (median - mean))",
         scale=f"IF(min_value = max_value OR {variance} = 0, 1, sqrt({variance}))",
-        n_filled="n_rows - n",
     )
-    found = {column: Scaling(*figures) for column, *figures in fitted.collect()}
+
+
+def read_scalings(described: DataFrame, columns: Sequence[str]) -> Scalings:
+    """The few fitted numbers of `describe_for_scaling`, in the order of `columns`."""
+    rows = described.select("feature", "median", "center", "scale").collect()
+    found = {feature: Scaling(*figures) for feature, *figures in rows}
     return {column: found[column] for column in columns if column in found}
 
 
+def fit_scalings(frame: DataFrame, columns: Sequence[str]) -> Scalings:
+    """Fit median imputation followed by standard scaling. A column without values is left out."""
+    return read_scalings(describe_for_scaling(stack_numbers(frame, columns, "feature")), columns) if columns else {}
+
+
 def scale_columns(frame: DataFrame, columns: Sequence[str], scalings: Scalings) -> DataFrame:
     """Add `<column>_scaled` for each of `columns`; it is null for one that could not be fitted."""
     scaled = {name: scalings[name].applied_to(number_or_null(name)) for name in columns if name in scalings}
@@ -79,40 +79,3 @@ def impute(frame: DataFrame, fill_values: Mapping[str, Scalar]) -> DataFrame:
     """Fill gaps and add `n_filled`, how many each row had."""
     gaps = [f"int({is_missing(frame.schema[column])})" for column in fill_values]
     return fill_missing(derive(frame, n_filled=" + ".join(gaps) or "0"), fill_values)
-
-
-def scaling_stages(frame: DataFrame, columns: Sequence[str], scalings: Scalings) -> DataFrame:
-    """Each `feature`'s `value` at the `stage` `original`, without gaps, and `scaled`, with gaps filled."""
-    numbers = stack_numbers(frame, columns, "feature")
-    scaled = _per_feature({column: scaling.applied_to("value") for column, scaling in scalings.items()})
-    stages = stack(numbers, {"original": "value", "scaled": scaled}, "stage", "value", ["feature"])
-    return stages.where("value IS NOT NULL")
-
-
-def scaling_box_stats(frame: DataFrame, columns: Sequence[str], scalings: Scalings) -> DataFrame:
-    """Box statistics of each feature before and after filling and scaling."""
-    return box_stats(scaling_stages(frame, columns, scalings), ["feature", "stage"], "value", FOR_A_FEW_GROUPS)
-
-
-def scaling_histograms(frame: DataFrame, columns: Sequence[str], scalings: Scalings, bins: int = 30) -> DataFrame:
-    """Histograms, of the rows that `scalings` were fitted on, before and after filling and scaling.
-
-    Scaling moves the edges but no value across one. So the second histogram is the first with
-    scaled edges and with all gaps added to the bin of the median.
-    """
-    fill = _per_feature({column: literal(scaling.fill_value) for column, scaling in scalings.items()})
-    gaps = _per_feature({column: literal(scaling.n_filled) for column, scaling in scalings.items()})
-    low, high = (
-        _per_feature({column: scaling.applied_to(edge) for column, scaling in scalings.items()})
-        for edge in ("bin_low", "bin_high")
-    )
-    filled = f"n + IF(bin_low <= {fill} AND ({fill} < bin_high OR bin_no = {bins - 1}), {gaps}, 0)"
-    stages = f"stack(2, 'original', bin_low, bin_high, n, 'scaled', {low}, {high}, {filled})"
-    original = histogram(stack_numbers(frame, columns, "feature"), ["feature"], "value", bins)
-    both = original.selectExpr("feature", "bin_no", f"{stages} AS (stage, bin_low, bin_high, n)")
-    return both.select("feature", "stage", "bin_no", "bin_low", "bin_high", "n")
-
-
-def _per_feature(expressions: Mapping[str, str]) -> str:
-    cases = " ".join(f"WHEN {literal(feature)} THEN {expression}" for feature, expression in expressions.items())
-    return f"CASE feature {cases} END" if cases else "NULL"

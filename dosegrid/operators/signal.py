@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosegrid.functions.sql import project, quote
@@ -34,7 +34,7 @@ def feature_cells(rows: DataFrame, stratum: str, value: str, support: Support, q
     return supported_cells(cells, ["feature", stratum], support)
 
 
-def signal_table(cells: Sized, stratum: str) -> Sized:
+def signal_table(cells: Sized, stratum: str) -> DataFrame:
     """Effect size, p-value and spread of medians for each feature and stratum, the strongest first."""
     tests = analyse_variance(cells, ["feature", stratum], **median_extremes("category"))
     order = [*_strongest_first(), by_statistic("p_value"), "feature", quote(stratum)]
@@ -43,7 +43,7 @@ def signal_table(cells: Sized, stratum: str) -> Sized:
     signal = pin(project(table, "feature", stratum, *figures, "rank_no"))
     if signal.max_rows == 0:
         log.warning("no %s has enough rows to compare categories; lower min_total or min_per_category", stratum)
-    return signal
+    return signal.frame
 
 
 def within_group_signal(
@@ -51,7 +51,7 @@ def within_group_signal(
 ) -> DataFrame:
     """Within each stratum, rank `features` by how much they shift `value`."""
     rows = stack_features(frame, stratum, features, value)
-    return signal_table(feature_cells(rows, stratum, value, support), stratum).frame
+    return signal_table(feature_cells(rows, stratum, value, support), stratum)
 
 
 def summarize_signal(signal: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def category_boxes(
     return project(in_order, *keys, *BOX_COLUMNS, "rank_no")
 
 
-def _strongest_first() -> list:
+def _strongest_first() -> list[Column]:
     return [by_statistic("eta2", descending=True), by_statistic("median_range", descending=True)]
 
 

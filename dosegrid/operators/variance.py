@@ -47,7 +47,8 @@ def cell_moments(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def supported_cells(cells: Sized, strata: Sequence[str], support: Support) -> Sized:
     """The cells with enough rows in strata with enough data, each with its stratum's kept rows `n_used`."""
     enough = f"n >= {int(support.min_per_category)}"
-    counted = with_totals(cells, strata, _total="sum(n)", _kept=f"count_if({enough})", n_used=f"sum(IF({enough}, n, 0))")
+    totals = {"_total": "sum(n)", "_kept": f"count_if({enough})", "n_used": f"sum(IF({enough}, n, 0))"}
+    counted = with_totals(cells, strata, **totals)
     supported = f"_total >= {int(support.min_total)} AND {enough} AND _kept >= {int(support.min_categories)}"
     return counted.then(lambda df: df.where(supported).drop("_total", "_kept"))
 
@@ -72,7 +73,8 @@ def analyse_variance(cells: Sized, strata: Sequence[str], /, **aggregates: str)
         ratio = "try_divide(_between * (n - k_categories), _within * (k_categories - 1))"
         tested = derive(sums, f_stat=f"IF(_within = 0 AND n > k_categories, double('inf'), {ratio})")
         p_value = f_upper_tail("f_stat", "(k_categories - 1)", "(n - k_categories)")
-        return derive(tested, p_value=p_value, eta2="try_divide(_between, _between + _within)").drop("_between", "_within")
+        eta2 = "try_divide(_between, _between + _within)"
+        return derive(tested, p_value=p_value, eta2=eta2).drop("_between", "_within")
 
     return with_totals(cells, strata, _sum="sum(n * mean)", _count="sum(n)").then(analyse)
 

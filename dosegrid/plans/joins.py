@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, LongType
 
-from dosegrid.functions.sql import aggregate, all_of, derive, name_list, project, quote
+from dosegrid.functions.sql import aggregate, all_of, derive, name_list, project, quote, unfused
 from dosegrid.plans import limits
 from dosegrid.plans.sized import Sized, pin
 
 # Any key outside this many heaviest ones carries under a ten-thousandth of a join's work, and is
 # joined whole like every other cold key.
 _MAX_SALTED_KEYS = 10_000
+_LOOKUPS_PER_METHOD = 12
 
 
 def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,6 +29,16 @@ def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "left"
     return salted_join(rows, table.join_side(), keys, how)
 
 
+def lookup_each(rows: DataFrame, tables: Sequence[tuple[Sized, Sequence[str]]]) -> DataFrame:
+    """Left-join several tables, each on its own keys. The largest goes first, while the rows are narrowest."""
+    largest_first = sorted(tables, key=lambda entry: entry[0].max_rows, reverse=True)
+    for done, (table, keys) in enumerate(largest_first):
+        if done and done % _LOOKUPS_PER_METHOD == 0:
+            rows = unfused(rows)
+        rows = lookup(rows, table, keys)
+    return rows
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MAX_CONCURRENT_STEPS = 8
 
@@ -22,15 +23,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions for the heavy work ahead.
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has so few partitions that most cores would have nothing to do."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
-    A scan that is already wide enough, as any large one is, is not shuffled.
+
+def spread(frame: DataFrame, *by: str) -> DataFrame:
+    """Deal rows to all cores by the expressions `by`, ahead of work that is heavy for their size.
+
+    The number of partitions is fixed, since adaptive execution would merge them by their bytes.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > cores:
-        return frame
-    return frame.repartition(cores)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *map(F.expr, by))
 
 
 @contextmanager

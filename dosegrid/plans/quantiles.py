@@ -8,9 +8,9 @@ by selection instead:
 2. While a group's brackets hold more rows than one task should sort, cut them finer.
 3. Sort the rows inside the brackets, typically a few percent of all, and read off the ranks.
 
-A bracket is a row of `_low`, `_high`, its `_count` of values, the number of values `_before` it
-and the group's total `n`. One that holds a single distinct value is *settled*: its rows are never
-fetched, so a value repeated a billion times costs nothing extra.
+A bracket has its group's number and sizes, a `_low` and a `_high` value, its `_count` of values and
+the number of values `_before` it. One that holds a single distinct value is *settled*: its rows
+are never fetched, so a value repeated a billion times costs nothing extra.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,24 +18,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import all_present, number_or_null
-from dosegrid.functions.sql import aggregate, any_of, derive, literal, name_list, project, quote, quote_all
+from dosegrid.functions.sql import aggregate, any_of, derive, literal, name_list, project
 from dosegrid.plans import limits
 from dosegrid.plans.joins import lookup
 from dosegrid.plans.sized import Sized, pin
 
-Quantiles = Mapping[str, float]
+# Each output column's quantile: a fraction, or an expression in `n` and `n_rows` for a position
+# among the sorted values, counted from 0.
+Quantiles = Mapping[str, float | str]
 
-MEDIAN: Quantiles = {"median": 0.5}
-QUARTILES: Quantiles = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+MEDIAN = {"median": 0.5}
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 # Buckets on each side of zero. More of them leave fewer rows to sort, but each task keeps a counter
 # per group and bucket, so the best number falls with the number of groups. Results never depend on it.
-FOR_A_FEW_GROUPS = 16_384
-FOR_DOZENS_OF_GROUPS = 2048
+FOR_A_FEW_GROUPS = 4096
+FOR_DOZENS_OF_GROUPS = 1024
 FOR_HUNDREDS_OF_GROUPS = 256
 
 _MAX_CUTS = 1024
-_BRACKET = ("_bucket", "_low", "_high", "_count", "_before", "n")
+_PLACE = ("_group", "n_rows", "n", "_before")
+_BRACKET = (*_PLACE, "_bucket", "_low", "_high", "_count")
 _OPEN_ROWS = "IF(_low < _high, _count, 0)"
 
 
@@ -47,7 +50,7 @@ def describe_groups(
     moments: bool = False,
     resolution: int = FOR_HUNDREDS_OF_GROUPS,
 ) -> Sized:
-    """Summarise `value` per group in two scans. Suits groups that are mostly large.
+    """Summarise `value` per group, usually in two scans. Suits groups that are mostly large.
 
     Gives `n_rows`, the number `n` of values that are neither null nor NaN, `min_value`,
     `max_value` and a column per quantile; with `moments` also `mean` and `sum_squares`, the sum of
@@ -61,21 +64,20 @@ def describe_groups(
 
     in_order = f"PARTITION BY {name_list(keys)} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING"
     group = f"OVER ({in_order} AND UNBOUNDED FOLLOWING)"
-    totals = {
-        "n_rows": f"sum(_rows) {group}",
-        "n": f"sum(_count) {group}",
-        "min_value": f"min(_low) {group}",
-        "max_value": f"max(_high) {group}",
-    }
+    sizes = {"n_rows": f"sum(_rows) {group}", "n": f"sum(_count) {group}"}
+    statistics = {"min_value": f"min(_low) {group}", "max_value": f"max(_high) {group}"}
     if moments:
-        totals["mean"] = f"try_divide(sum(_sum) {group}, sum(_count) {group})"
-    buckets = derive(buckets, **totals, _before=f"sum(_count) OVER ({in_order} AND CURRENT ROW) - _count")
-    statistics = list(totals)
+        statistics["mean"] = f"try_divide(sum(_sum) {group}, sum(_count) {group})"
+    before = f"sum(_count) OVER ({in_order} AND CURRENT ROW) - _count"
+    buckets = derive(buckets, **sizes, **statistics, _before=before)
     if moments:
         squares = f"sum(_count * (_variance + pow(_sum / _rows - mean, 2))) {group}"
-        buckets = derive(buckets, sum_squares=f"IF(min_value = max_value, 0, {squares})")
-        statistics.append("sum_squares")
-    return _select(values, buckets.where(_holds_wanted_rank(quantiles)), keys, statistics, quantiles)
+        statistics["sum_squares"] = f"IF(min_value = max_value, 0, {squares})"
+        buckets = derive(buckets, sum_squares=statistics["sum_squares"])
+
+    wanted = derive(buckets.where(_holds_wanted_rank(quantiles)), _id="monotonically_increasing_id()")
+    brackets = derive(wanted, _group=f"min(_id) {group}", _open_rows=f"sum({_OPEN_ROWS}) {group}")
+    return _select(values, brackets, keys, list(statistics), quantiles)
 
 
 def describe_small_groups(
@@ -83,13 +85,19 @@ def describe_small_groups(
 ) -> Sized:
     """Summarise `value` per group where most groups are small, though a few may be huge.
 
-    Gives the number `n` of values, a column per quantile and any other `aggregates` of the rows.
-    Each group starts as a single bracket, since buckets would be about as many as the rows.
+    Gives `n_rows`, the number `n` of values, any other `aggregates` of the rows and a column per
+    quantile. Each group starts as a single bracket, since buckets would be about as many as the rows.
     """
     values = _bucketed(rows, keys, value, "0")
-    bracket = {"_low": "min(_value)", "_high": "max(_value)", "_count": "count(_value)", "_before": "0L"}
-    brackets = aggregate(values, [*keys, "_bucket"], **bracket, n="count(_value)", **aggregates)
-    return _select(values, brackets, keys, ["n", *aggregates], quantiles, open_rows=_OPEN_ROWS)
+    whole = {"n_rows": "count(*)", "n": "count(_value)", "_low": "min(_value)", "_high": "max(_value)"}
+    groups = derive(aggregate(values, keys, **whole, **aggregates), _count="n", _id="monotonically_increasing_id()")
+    brackets = derive(groups, _group="_id", _bucket="0", _before="0L", _open_rows=_OPEN_ROWS)
+    return _select(values, brackets, keys, list(aggregates), quantiles)
+
+
+def interpolate(below: str, above: str, weight: str) -> str:
+    """The value that lies the share `weight` of the way between two neighbours; exact if they are equal."""
+    return f"IF({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})"
 
 
 def _magnitude_bucket(resolution: int) -> str:
@@ -106,70 +114,59 @@ def _bucketed(rows: DataFrame, keys: Sequence[str], value: str, bucket: str) ->
     return derive(derive(rows.where(all_present(rows, keys)), _value=number_or_null(value)), _bucket=bucket)
 
 
-def _position(fraction: float) -> str:
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"a quantile lies between 0 and 1, not at {fraction}")
-    return f"({literal(float(fraction))} * (n - 1))"
+def _position(quantile: float | str) -> str:
+    if isinstance(quantile, str):
+        return f"({quantile})"
+    if not 0 <= quantile <= 1:
+        raise ValueError(f"a quantile lies between 0 and 1, not at {quantile}")
+    return f"({literal(float(quantile))} * (n - 1))"
 
 
 def _holds_wanted_rank(quantiles: Quantiles) -> str:
     """True for a range next to a quantile's position, and for the only range of a group without values."""
     if not quantiles:
         raise ValueError("ask for at least one quantile; a plain aggregate does the rest in one scan")
-    positions = [_position(fraction) for fraction in quantiles.values()]
+    positions = map(_position, quantiles.values())
     touches = any_of(f"_before <= ceil({at}) AND floor({at}) < _before + _count" for at in positions)
     return f"n = 0 OR (_count > 0 AND {touches})"
 
 
 def _select(
-    values: DataFrame,
-    first_brackets: DataFrame,
-    keys: Sequence[str],
-    statistics: Sequence[str],
-    quantiles: Quantiles,
-    open_rows: str | None = None,
+    values: DataFrame, first_brackets: DataFrame, keys: Sequence[str], statistics: Sequence[str], quantiles: Quantiles
 ) -> Sized:
-    """Narrow the brackets until each group's fit one task, then read the quantiles off their rows."""
+    """Narrow the brackets until each group's `_open_rows` fit one task, then read the quantiles off them.
+
+    Rows are shuffled and sorted under their group's number, which is far cheaper than its keys.
+    """
     task_rows = limits.task_rows(values.sparkSession)
-    carried = [name for name in statistics if name not in _BRACKET]
-    groups = brackets = _pin_brackets(project(first_brackets, *keys, *_BRACKET, *carried), keys, open_rows)
+    first = brackets = _pin_brackets(project(first_brackets, *keys, *_BRACKET, "_open_rows", "_id", *statistics))
     while brackets.observed["most_open_rows"] > task_rows:
-        brackets = _pin_brackets(_narrow(values, brackets, keys, quantiles, task_rows), keys)
-
-    fetched = project(_rows_inside(values, brackets, keys), *keys, "_before", "n", "_value", _count="1L")
-    settled = project(brackets.frame.where("_low = _high"), *keys, "_before", "n", "_count", _value="_low")
-    summaries = project(groups.frame, *keys, *statistics)
-    together = fetched.unionByName(settled).unionByName(summaries, allowMissingColumns=True)
-    in_bracket = f"PARTITION BY {name_list(keys)}, _before ORDER BY _value ROWS UNBOUNDED PRECEDING"
-    placed = derive(together.repartition(*quote_all(keys)), _end=f"_before + sum(_count) OVER ({in_bracket})")
-    described = aggregate(
-        placed,
-        keys,
-        **{name: f"max({quote(name)})" for name in statistics},
-        **{name: _interpolated(fraction) for name, fraction in quantiles.items()},
-    )
-    return Sized(described, groups.max_rows)
+        brackets = _pin_brackets(_narrow(values, brackets, keys, quantiles, task_rows))
 
+    fetched = project(_rows_inside(values, brackets, keys, "_low < _high"), *_PLACE, "_value", _count="1L")
+    settled = project(brackets.frame.where("_low = _high"), *_PLACE, "_count", _value="_low")
+    in_bracket = "PARTITION BY _group, _before ORDER BY _value ROWS UNBOUNDED PRECEDING"
+    candidates = fetched.unionByName(settled).repartition("_group")
+    placed = derive(candidates, _end=f"_before + sum(_count) OVER ({in_bracket})")
+    found = aggregate(placed, ["_group"], **{name: _value_at(_position(at)) for name, at in quantiles.items()})
+    described = first.frame.where("_id = _group").join(found.hint("merge"), "_group", "left")
+    return Sized(project(described, *keys, "n_rows", "n", *statistics, *quantiles), first.max_rows)
 
-def _interpolated(fraction: float) -> str:
-    """The aggregate that reads one quantile off values which cover the ranks up to `_end`."""
-    at = _position(fraction)
-    below = f"min(IF(_end > floor({at}), _value, NULL))"
-    above = f"min(IF(_end > ceil({at}), _value, NULL))"
-    weight = f"max({at} - floor({at}))"
-    return f"IF({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above})"
+
+def _value_at(position: str) -> str:
+    """The aggregate that reads one position off values which each cover the ranks up to their `_end`."""
+    below, above = (f"min(IF(_end > {side}({position}), _value, NULL))" for side in ("floor", "ceil"))
+    return interpolate(below, above, f"max({position} - floor({position}))")
 
 
-def _pin_brackets(brackets: DataFrame, keys: Sequence[str], open_rows: str | None = None) -> Sized:
-    """Store brackets with `_open_rows`, the rows that sorting their group would take."""
-    open_rows = open_rows or f"sum({_OPEN_ROWS}) OVER (PARTITION BY {name_list(keys)})"
-    return pin(derive(brackets, _open_rows=open_rows), most_open_rows="coalesce(max(_open_rows), 0)")
+def _pin_brackets(brackets: DataFrame) -> Sized:
+    return pin(brackets, most_open_rows="coalesce(max(_open_rows), 0)")
 
 
-def _rows_inside(values: DataFrame, brackets: Sized, keys: Sequence[str]) -> DataFrame:
-    """The values that lie in a bracket which is not settled, each with that bracket."""
-    unsettled = brackets.subset(lambda frame: project(frame.where("_low < _high"), *keys, *_BRACKET))
-    matched = lookup(project(values, *keys, "_bucket", "_value"), unsettled, [*keys, "_bucket"], "inner")
+def _rows_inside(values: DataFrame, brackets: Sized, keys: Sequence[str], condition: str) -> DataFrame:
+    """The values that lie in one of the brackets that meet `condition`, each with that bracket."""
+    chosen = brackets.subset(lambda frame: project(frame.where(condition), *keys, *_BRACKET))
+    matched = lookup(project(values, *keys, "_bucket", "_value"), chosen, [*keys, "_bucket"], "inner")
     return matched.where("_value BETWEEN _low AND _high")
 
 
@@ -180,15 +177,18 @@ def _narrow(values: DataFrame, brackets: Sized, keys: Sequence[str], quantiles:
     between neighbouring doubles or from an infinite end.
     """
     oversized = f"_open_rows > {task_rows} AND coalesce(_low < _high, false)"
-    inside = _rows_inside(values, brackets.subset(lambda frame: frame.where(oversized)), keys)
     cuts = f"least({_MAX_CUTS}, 64 * ceil(_count / {task_rows}))"
     share = "nanvl(try_divide(_value / 2 - _low / 2, _high / 2 - _low / 2), 0d)"
     part = f"CASE _value WHEN _low THEN -1 WHEN _high THEN -2 ELSE floor({share} * {cuts}) END"
-    parent = [*keys, "_bucket", "_before", "n"]
     parts = aggregate(
-        derive(inside, _part=part), [*parent, "_part"], _low="min(_value)", _high="max(_value)", _count="count(*)"
+        derive(_rows_inside(values, brackets, keys, oversized), _part=part),
+        [*keys, *_PLACE, "_bucket", "_part"],
+        _low="min(_value)",
+        _high="max(_value)",
+        _count="count(*)",
     )
-    in_parent = f"PARTITION BY {name_list(keys)}, _before ORDER BY _low ROWS UNBOUNDED PRECEDING"
+    in_parent = "PARTITION BY _group, _before ORDER BY _low ROWS UNBOUNDED PRECEDING"
     placed = derive(parts, _before=f"_before + sum(_count) OVER ({in_parent}) - _count")
     narrowed = project(placed.where(_holds_wanted_rank(quantiles)), *keys, *_BRACKET)
-    return narrowed.unionByName(project(brackets.frame.where(f"NOT ({oversized})"), *keys, *_BRACKET))
+    others = project(brackets.frame.where(f"NOT ({oversized})"), *keys, *_BRACKET)
+    return derive(narrowed.unionByName(others), _open_rows=f"sum({_OPEN_ROWS}) OVER (PARTITION BY _group)")

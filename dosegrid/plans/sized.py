@@ -42,7 +42,7 @@ class Sized:
         return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
 
     def subset(self, step: Step) -> "Sized":
-        """Apply a step that only removes rows, or removes or renames columns."""
+        """Apply a step that adds no rows and makes none wider."""
         return replace(self, frame=step(self.frame))
 
     def then(self, step: Step) -> "Sized":

@@ -40,7 +40,8 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame
 
 
 TOP_CATEGORIES_SQL = f"""
-    SELECT column_name, {_FREQUENCY_RANK} AS rank_no, category, n, count(*) OVER (PARTITION BY column_name) AS n_categories
+    SELECT column_name, {_FREQUENCY_RANK} AS rank_no, category, n,
+        count(*) OVER (PARTITION BY column_name) AS n_categories
     FROM (
         SELECT column_name, category, count(*) AS n
         FROM {TRAINING} UNPIVOT (category FOR column_name IN ({TEXT_COLUMNS})) GROUP BY 1, 2)

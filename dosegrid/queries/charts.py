@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import aggregate
 from dosegrid.jobs.charts import box_plots
-from dosegrid.operators import distributions, scaling
+from dosegrid.operators import distributions
 from dosegrid.operators.columns import numeric_columns
 from dosegrid.operators.profile import stack_numbers
-from dosegrid.plans.parallel import concurrently
+from dosegrid.operators.scaling_report import ScalingReport
 from dosegrid.queries.shared_sql import FITS, LABELLED_FITS, RESPONSES, TRAINING, boxes, most_frequent
 from dosegrid.screen import TARGET, training_features
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 # The edges of {bins} equal bins over the values `y` of each `feature` among {rows}.
 _BINS = """(
@@ -46,7 +45,8 @@ def density_curve(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFra
 DENSITY_CURVE_SQL = f"""
     WITH grid AS (
         SELECT unnest(range(200))::INT AS point_no, * FROM (
-            SELECT count(ln_ic50) AS n, min(ln_ic50) AS low, max(ln_ic50) - low AS span, stddev_samp(ln_ic50) * n ^ -0.2 AS h
+            SELECT count(ln_ic50) AS n, min(ln_ic50) AS low, max(ln_ic50) - low AS span,
+                stddev_samp(ln_ic50) * n ^ -0.2 AS h
             FROM {RESPONSES}) WHERE span > 0),
     curve AS (
         SELECT *, (SELECT avg(exp(-(((x - ln_ic50) / h) ^ 2) / 2)) FROM {RESPONSES}) / h / sqrt(2 * pi()) AS exact
@@ -56,7 +56,7 @@ DENSITY_CURVE_SQL = f"""
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of response for the 15 most frequent cancer types and pathways. Outliers are written too."""
-    return box_plots(spark, read_table(spark, data_dir, "curve_fits"), read_table(spark, data_dir, "cancer_codes"))
+    return box_plots(spark, **read_tables(spark, data_dir, "curve_fits", "cancer_codes"))
 
 
 BOX_STATS_SQL = f"""
@@ -65,13 +65,14 @@ BOX_STATS_SQL = f"""
         SELECT 'cancer' AS dimension, label AS category, ln_ic50 AS y FROM fits
         WHERE label IN {most_frequent("fits", "label", 15)}
         UNION ALL
-        SELECT 'pathway', pathway_name, ln_ic50 FROM fits WHERE pathway_name IN {most_frequent("fits", "pathway_name", 15)})
+        SELECT 'pathway', pathway_name, ln_ic50 FROM fits
+        WHERE pathway_name IN {most_frequent("fits", "pathway_name", 15)})
     FROM {boxes("grouped", "dimension, category")}"""
 
 
 def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's training histogram before and after its gaps are filled and it is scaled."""
-    return scaling.scaling_histograms(*_fitted_numbers(spark, data_dir))
+    return _scaling_report(spark, data_dir).histograms()
 
 
 _STAGES = f"""
@@ -87,14 +88,15 @@ _STAGES = f"""
         WHERE unscaled NOTNULL)"""
 SCALING_HISTOGRAMS_SQL = f"""
     WITH {_STAGES}
-    SELECT feature, stage, bin_no, min((low_edge - center) / scale) AS bin_low, min((high_edge - center) / scale) AS bin_high,
+    SELECT feature, stage, bin_no,
+        min((low_edge - center) / scale) AS bin_low, min((high_edge - center) / scale) AS bin_high,
         count(*) FILTER (unscaled >= low_edge AND (unscaled < high_edge OR is_last)) AS n
     FROM {_EDGES.format(rows="numbers", bins=30)} JOIN stages USING (feature) GROUP BY 1, 2, 3"""
 
 
 def scaling_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's training box plot before and after its gaps are filled and it is scaled."""
-    return scaling.scaling_box_stats(*_fitted_numbers(spark, data_dir))
+    return _scaling_report(spark, data_dir).box_stats()
 
 
 SCALING_BOX_STATS_SQL = f"WITH {_STAGES} FROM {boxes('stages', 'feature, stage')}"
@@ -102,10 +104,7 @@ SCALING_BOX_STATS_SQL = f"WITH {_STAGES} FROM {boxes('stages', 'feature, stage')
 
 def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per panel of the before-and-after figure: a feature's box statistics and its 30 bin counts."""
-    fitted = _fitted_numbers(spark, data_dir)
-    drawn, bins = concurrently(spark, lambda: scaling.scaling_box_stats(*fitted), lambda: scaling.scaling_histograms(*fitted))
-    panel = ["feature", "stage"]
-    return drawn.join(aggregate(bins, panel, bin_counts="sort_array(collect_list(struct(bin_no, n))).n"), panel)
+    return _scaling_report(spark, data_dir).panels()
 
 
 SCALING_COMPARISON_SQL = f"""
@@ -114,7 +113,6 @@ SCALING_COMPARISON_SQL = f"""
     USING (feature, stage)"""
 
 
-def _fitted_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], scaling.Scalings]:
+def _scaling_report(spark: SparkSession, data_dir: str) -> ScalingReport:
     train = training_features(read_table(spark, data_dir, "responses"))
-    numeric = numeric_columns(train)
-    return train, numeric, scaling.fit_scalings(train, numeric)
+    return ScalingReport.of(train, numeric_columns(train))

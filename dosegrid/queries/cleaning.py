@@ -9,7 +9,7 @@ from dosegrid.operators.filters import drop_missing
 from dosegrid.operators.values import nan_to_null
 from dosegrid.queries.shared_sql import ALL_UNKNOWN, FITS, IS_CLEAN, RESPONSES, most_frequent
 from dosegrid.screen import CANCER_TYPE, CURVE, MODEL_FEATURES, PAIR, ROW_KEY, TARGET, clean_responses, cleaning_rules
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 
 def job_clean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,9 @@ def job_clean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_and_encode(spark, read_table(spark, data_dir, "responses"))
 
 
-LABEL_CODES = ", ".join(f"dense_rank() OVER (ORDER BY coalesce({name}, 'UNKNOWN')) - 1 AS {name}_enc" for name in MODEL_FEATURES)
+LABEL_CODES = ", ".join(
+    f"dense_rank() OVER (ORDER BY coalesce({name}, 'UNKNOWN')) - 1 AS {name}_enc" for name in MODEL_FEATURES
+)
 JOB_CLEAN_ENCODE_SQL = f"SELECT row_no, {LABEL_CODES}, ln_ic50 FROM responses WHERE {IS_CLEAN}"
 
 
@@ -61,8 +63,7 @@ REQUIRE_NOT_NULL_SQL = f"""
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements without any gap. The complete cell lines are written beside them."""
-    tables = read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "cell_lines")
-    return curation.keep_complete_rows(spark, *tables)
+    return curation.keep_complete_rows(spark, **read_tables(spark, data_dir, "responses", "cell_lines"))
 
 
 COMPLETE_CASES_SQL = f"FROM {RESPONSES} WHERE COLUMNS(*) IS NOT NULL"

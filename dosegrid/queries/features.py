@@ -26,7 +26,7 @@ from dosegrid.screen import (
     split_responses,
     training_features,
 )
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 _MEASURES = ("auc", "z_score")
 _FIT_MEASURES = ("min_conc", "max_conc", "auc", "rmse", "z_score")
@@ -111,7 +111,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale_columns(project(fits, CURVE, *numeric), numeric, fit_scalings(fits, numeric)).drop(*numeric)
 
 
-STANDARD_SCALE_SQL = f"WITH {_FIT_SLOTS} SELECT nlme_curve_id, {', '.join(map(_SCALED.format, _FIT_MEASURES))} FROM numbered"
+STANDARD_SCALE_SQL = f"""
+    WITH {_FIT_SLOTS} SELECT nlme_curve_id, {", ".join(map(_SCALED.format, _FIT_MEASURES))} FROM numbered"""
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,10 +196,12 @@ def encoding_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENCODING_MAPPINGS_SQL = f"""
     SELECT feature, category, row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS code, n, n_filled,
-        count(*) OVER (PARTITION BY feature) AS n_categories, feature || '_enc' AS encoded_column, code < 5 AS in_preview
+        count(*) OVER (PARTITION BY feature) AS n_categories, feature || '_enc' AS encoded_column,
+        code < 5 AS in_preview
     FROM (
         SELECT feature, coalesce(cell, 'UNKNOWN') AS category, count(*) AS n, count(*) - count(cell) AS n_filled
-        FROM (FROM responses WHERE {IS_CLEAN}) UNPIVOT INCLUDE NULLS (cell FOR feature IN ({FEATURES})) GROUP BY 1, 2)"""
+        FROM (FROM responses WHERE {IS_CLEAN}) UNPIVOT INCLUDE NULLS (cell FOR feature IN ({FEATURES}))
+        GROUP BY 1, 2)"""
 
 
 def encoding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,11 +216,12 @@ ENCODING_SUMMARY_SQL = f"""
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refit's cancer type, drug and cell line in codes fitted on the curve fits; -1 for what they lack."""
-    return features.encode_refits(spark, read_table(spark, data_dir, "curve_fits"), read_table(spark, data_dir, "refits"))
+    return features.encode_refits(spark, **read_tables(spark, data_dir, "curve_fits", "refits"))
 
 
 _ORDINALS = """LEFT JOIN (
-    SELECT {0}, row_number() OVER (ORDER BY {0}) - 1 AS code FROM curve_fits WHERE {0} NOTNULL GROUP BY 1) {1} USING ({0})"""
+    SELECT {0}, row_number() OVER (ORDER BY {0}) - 1 AS code FROM curve_fits WHERE {0} NOTNULL GROUP BY 1
+) {1} USING ({0})"""
 ORDINAL_ENCODE_SQL = f"""
     SELECT DISTINCT refit_id, coalesce(cancers.code, -1) AS tcga_code, coalesce(drugs.code, -1) AS drug_code,
         coalesce(lines.code, -1) AS line_code

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dosegrid.functions.missing import number_or_null
+from dosegrid.functions.sql import aggregate
 from dosegrid.jobs.charts import median_heat_map
 from dosegrid.jobs.exploration import explore
 from dosegrid.operators.filters import drop_missing, drop_placeholder_rows
 from dosegrid.operators.groups import largest_groups, ranked_bars
 from dosegrid.operators.profile import summarize_groups
+from dosegrid.plans.joins import lookup
 from dosegrid.plans.quantiles import MEDIAN, QUARTILES, Quantiles, describe_small_groups
+from dosegrid.plans.sized import pin
 from dosegrid.plans.windows import by_statistic, top_per_group
 from dosegrid.queries.shared_sql import FEATURE_VALUES, FITS, LABELLED_FITS, RESPONSES, all_cells, most_frequent
 from dosegrid.screen import CANCER_TYPE, DRUG, LINE, TARGET, UNCLASSIFIED, with_cancer_names
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 _CANCERS_BY_SIZE = f"""
     SELECT label, count(*) AS n, median(ln_ic50) AS median, avg(ln_ic50) AS mean, stddev_samp(ln_ic50) AS std,
@@ -22,7 +25,7 @@ _CANCERS_BY_SIZE = f"""
 
 def job_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job, and give the key figures of its reports by section, item and metric."""
-    return explore(spark, *(read_table(spark, data_dir, table) for table in ("curve_fits", "cancer_codes", "responses")))
+    return explore(spark, **read_tables(spark, data_dir, "curve_fits", "cancer_codes", "responses"))
 
 
 _AS_FIGURES = "UNPIVOT INCLUDE NULLS (figure FOR metric IN (COLUMNS(* EXCLUDE (section, item))))"
@@ -74,7 +77,8 @@ def ranked_group_bars(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 RANKED_GROUP_BARS_SQL = f"""
     SELECT metric, label, figure,
-        row_number() OVER (PARTITION BY metric ORDER BY if(metric = 'count', -figure, round(figure, 9)), label) AS rank_no
+        row_number() OVER (PARTITION BY metric ORDER BY if(metric = 'count', -figure, round(figure, 9)), label)
+            AS rank_no
     FROM (SELECT label, n::DOUBLE AS count, mean, median FROM ({_CANCERS_BY_SIZE} LIMIT 10))
         UNPIVOT INCLUDE NULLS (figure FOR metric IN (count, mean, median))"""
 
@@ -99,7 +103,6 @@ def cell_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         [LINE],
         TARGET,
         MEDIAN,
-        n_rows="count(*)",
         n_drugs=f"count(DISTINCT {DRUG})",
         mean=f"avg({number_or_null(TARGET)})",
         std=f"stddev_samp({number_or_null(TARGET)})",
@@ -116,21 +119,23 @@ CELL_LINE_SUMMARY_SQL = f"""
 def most_potent_drugs(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """For every cancer type, the `k` drugs with the lowest median response."""
     classified = drop_placeholder_rows(read_table(spark, data_dir, "responses"), [CANCER_TYPE], UNCLASSIFIED)
-    drugs = describe_small_groups(
-        drop_missing(classified, [TARGET]),
-        [CANCER_TYPE, DRUG],
-        TARGET,
-        MEDIAN,
+    rows, keys = drop_missing(classified, [TARGET]), [CANCER_TYPE, DRUG]
+    medians = describe_small_groups(rows, keys, TARGET, MEDIAN).frame
+    best = pin(top_per_group(medians, [CANCER_TYPE], [by_statistic("median"), DRUG], k))
+    # Names and distinct counts cost more than medians, so only the listed drugs get them.
+    listed = aggregate(
+        lookup(rows, best, keys, "inner"),
+        [*keys, "rank_no", "n", "median"],
         drug_name="min(drug_name)",
         n_lines=f"count(DISTINCT {LINE})",
     )
-    best = top_per_group(drugs.frame, [CANCER_TYPE], [by_statistic("median"), DRUG], k)
-    return best.select(CANCER_TYPE, "rank_no", DRUG, "drug_name", "n", "n_lines", "median")
+    return listed.select(CANCER_TYPE, "rank_no", DRUG, "drug_name", "n", "n_lines", "median")
 
 
 MOST_POTENT_DRUGS_SQL = f"""
     SELECT tcga_desc, row_number() OVER (PARTITION BY tcga_desc ORDER BY round(median(ln_ic50), 9), drug_id) AS rank_no,
-        drug_id, min(drug_name) AS drug_name, count(*) AS n, count(DISTINCT cosmic_id) AS n_lines, median(ln_ic50) AS median
+        drug_id, min(drug_name) AS drug_name, count(*) AS n, count(DISTINCT cosmic_id) AS n_lines,
+        median(ln_ic50) AS median
     FROM {RESPONSES} WHERE tcga_desc <> 'UNCLASSIFIED' AND drug_id NOTNULL AND ln_ic50 NOTNULL
     GROUP BY tcga_desc, drug_id QUALIFY rank_no <= 15"""
 

@@ -7,7 +7,7 @@ from dosegrid.jobs import deliveries, ingest
 from dosegrid.operators.values import as_whole_numbers
 from dosegrid.screen import LINE
 from dosegrid.sources.archives import list_members
-from dosegrid.sources.csv_files import infer_column_types, open_csv_files
+from dosegrid.sources.csv_files import infer_column_types
 from dosegrid.sources.layouts import CELL_LINE_SHEETS, CURVE_FIT_FILES
 from dosegrid.sources.records import text_or_null
 from dosegrid.sources.tables import read_table
@@ -21,7 +21,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that fits each CSV header over all records, with the counts that show where files disagree."""
-    return infer_column_types(open_csv_files(read_table(spark, data_dir, "csv_files")))
+    return infer_column_types(read_table(spark, data_dir, "csv_files"))
 
 
 def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dosegrid.operators import joins
 from dosegrid.operators.filters import drop_missing
 from dosegrid.queries.shared_sql import FITS, LABELLED_FITS, REFITS, RESPONSES
 from dosegrid.screen import CANCER_TYPE, CURVE, DRUG, LINE, PAIR, TARGET, with_cancer_names
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 
 def job_merge_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,7 @@ DECODE_LOOKUP_SQL = f"SELECT nlme_curve_id, tcga_desc, label AS tcga_full_name F
 
 def join_with_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both response tables joined on cell line and drug. Shared names end in `_df` and `_df2`."""
-    tables = read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "curve_fits")
-    return curation.merge_responses(spark, *tables)
+    return curation.merge_responses(spark, **read_tables(spark, data_dir, "responses", "curve_fits"))
 
 
 _SHARED = ("cell_line_name", "tcga_desc", "drug_name", "ln_ic50", "auc", "z_score")
@@ -46,14 +45,13 @@ JOIN_WITH_SUFFIXES_SQL = f"""
 
 def build_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curve with its cell line's and drug's details, and whether each was found."""
-    tables = (read_table(spark, data_dir, table) for table in ("curve_fits", "cell_lines", "compounds"))
-    return curation.build_wide_table(spark, *tables)
+    return curation.build_wide_table(spark, **read_tables(spark, data_dir, "curve_fits", "cell_lines", "compounds"))
 
 
 BUILD_WIDE_TABLE_SQL = f"""
     WITH curves AS (SELECT DISTINCT nlme_curve_id, cosmic_id, drug_id, tcga_desc, ln_ic50 FROM {FITS}),
     lines AS (SELECT cosmic_id AS line, min(COLUMNS('^(msi|tissue_.|growth|medium)$')) FROM cell_lines GROUP BY 1),
-    drugs AS (SELECT drug_id AS drug, min(drug_target) AS drug_target, min(pathway) AS pathway FROM compounds GROUP BY 1)
+    drugs AS (SELECT drug_id AS drug, min(COLUMNS('^(drug_target|pathway)$')) FROM compounds GROUP BY 1)
     SELECT curves.*,
         if(line ISNULL, 'UNKNOWN', msi) AS msi,
         if(line ISNULL, 'UNKNOWN', tissue_1) AS tissue_1,
@@ -116,7 +114,7 @@ ALIGN_AGGREGATES_SQL = f"""
 
 def upsert_refits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves after all refits have been applied, each marked as kept, updated or inserted."""
-    return curation.upsert_refits(spark, read_table(spark, data_dir, "curve_fits"), read_table(spark, data_dir, "refits"))
+    return curation.upsert_refits(spark, **read_tables(spark, data_dir, "curve_fits", "refits"))
 
 
 LATEST_REFITS = f"""(

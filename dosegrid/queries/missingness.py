@@ -20,7 +20,8 @@ def job_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and percentage of gaps in every column of the wide table, also where there are none."""
-    return missingness.null_counts(read_table(spark, data_dir, "responses")).select("column_name", "n_missing", "missing_pct")
+    counts = missingness.null_counts(read_table(spark, data_dir, "responses"))
+    return counts.select("column_name", "n_missing", "missing_pct")
 
 
 NULL_COUNTS_SQL = f"""
@@ -37,8 +38,11 @@ def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_SUMMARY_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, column_name, missing_count,
         round_even(missing_count / n_rows * 100 * 100, 0) / 100 AS missing_pct,
-        row_number() OVER (ORDER BY missing_count DESC, column_name) AS rank_no, count(*) OVER () AS columns_with_missing
-    FROM (SELECT column_name, count(*) AS n_rows, count(*) - count(cell) AS missing_count FROM {all_cells(rows)} GROUP BY 1)
+        row_number() OVER (ORDER BY missing_count DESC, column_name) AS rank_no,
+        count(*) OVER () AS columns_with_missing
+    FROM (
+        SELECT column_name, count(*) AS n_rows, count(*) - count(cell) AS missing_count
+        FROM {all_cells(rows)} GROUP BY 1)
     WHERE missing_count > 0"""
     for name, rows in _INPUTS.items()
 )
@@ -46,9 +50,11 @@ MISSING_SUMMARY_SQL = " UNION ALL ".join(
 
 def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cancer type, how well each model feature is filled, telling nulls from placeholders."""
-    features = values.as_labels(read_table(spark, data_dir, "responses").select(*MODEL_FEATURES), [CANCER_TYPE], MISSING)
+    responses = read_table(spark, data_dir, "responses")
+    features = values.as_labels(responses.select(*MODEL_FEATURES), [CANCER_TYPE], MISSING)
     counts = missingness.null_counts(features, [CANCER_TYPE], placeholder=UNKNOWN)
-    return counts.selectExpr(CANCER_TYPE, "column_name", "n_rows", "n_present", "n_placeholder AS n_unknown", "coverage_pct")
+    figures = ["n_rows", "n_present", "n_placeholder AS n_unknown", "coverage_pct"]
+    return counts.selectExpr(CANCER_TYPE, "column_name", *figures)
 
 
 COLUMN_COVERAGE_SQL = """

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dosegrid.functions.sql import aggregate, derive
 from dosegrid.jobs import modelling
 from dosegrid.models.evaluation import error_measures, predict_group_means
-from dosegrid.models.linear import compare_feature_sets, fit_linear, permutation_importance, training_cells
+from dosegrid.models.importance import compare_feature_sets, permutation_importance
+from dosegrid.models.linear import fit_linear, training_cells
 from dosegrid.operators.filters import drop_missing
 from dosegrid.operators.splitting import TEST, held_out_rows, training_rows
 from dosegrid.queries.shared_sql import SPLIT
@@ -40,7 +41,8 @@ STRATIFIED_EVALUATION_SQL = f"""
                 avg(known) OVER ()) - ln_ic50 AS miss
         FROM (SELECT *, if(split = 'train', ln_ic50, NULL) AS known FROM {SPLIT})
         WHERE tcga_desc NOTNULL AND drug_id NOTNULL AND ln_ic50 NOTNULL)
-    SELECT tcga_desc, n_train, count(*) AS n_test, sqrt(avg(miss ^ 2)) AS rmse, avg(abs(miss)) AS mae, avg(miss) AS bias,
+    SELECT tcga_desc, n_train, count(*) AS n_test,
+        sqrt(avg(miss ^ 2)) AS rmse, avg(abs(miss)) AS mae, avg(miss) AS bias,
         if(min(ln_ic50) = max(ln_ic50), NULL, 1 - avg(miss ^ 2) / var_pop(ln_ic50)) AS r2
     FROM scored WHERE split = 'test' GROUP BY 1, 2"""
 

@@ -7,14 +7,15 @@ from dosegrid.operators.columns import numeric_columns, union_labelled
 from dosegrid.operators.quality import range_and_moments
 from dosegrid.queries.shared_sql import FITS, RESPONSES, all_cells
 from dosegrid.screen import IDENTIFIERS, ROW_KEY, TARGET
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 _INPUTS = {"responses": RESPONSES, "curve_fits": FITS, "cell_lines": "cell_lines", "compounds": "compounds"}
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of every input table."""
-    return union_labelled({name: profile.table_shape(read_table(spark, data_dir, name)) for name in _INPUTS}, "table_name")
+    tables = read_tables(spark, data_dir, *_INPUTS)
+    return union_labelled({name: profile.table_shape(table) for name, table in tables.items()}, "table_name")
 
 
 TABLE_SHAPE_SQL = " UNION ALL ".join(
@@ -26,7 +27,8 @@ TABLE_SHAPE_SQL = " UNION ALL ".join(
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and coverage of every column of every input table."""
-    return union_labelled({name: profile.table_info(read_table(spark, data_dir, name)) for name in _INPUTS}, "table_name")
+    tables = read_tables(spark, data_dir, *_INPUTS)
+    return union_labelled({name: profile.table_info(table) for name, table in tables.items()}, "table_name")
 
 
 TABLE_INFO_SQL = " UNION ALL ".join(
@@ -86,7 +88,8 @@ def skew_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MEASURES = f"{FITS} UNPIVOT INCLUDE NULLS (y FOR column_name IN (min_conc, max_conc, ln_ic50, auc, rmse, z_score))"
-SKEW_KURTOSIS_SQL = f"SELECT column_name, count(y) AS n, count(*) - n AS n_missing, {_SHAPE} FROM {_MEASURES} GROUP BY 1"
+SKEW_KURTOSIS_SQL = f"""
+    SELECT column_name, count(y) AS n, count(*) - n AS n_missing, {_SHAPE} FROM {_MEASURES} GROUP BY 1"""
 
 
 def range_moments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,8 @@ def filter_aggregate(spark: SparkSession, data_dir: str, min_rows: int = 50) ->
     return filters.groups_where(read_table(spark, data_dir, "responses"), [LINE], f"n >= {int(min_rows)}", n="count(*)")
 
 
-FILTER_AGGREGATE_SQL = "SELECT cosmic_id, count(*) AS n FROM responses WHERE cosmic_id NOTNULL GROUP BY 1 HAVING n >= 50"
+FILTER_AGGREGATE_SQL = """
+    SELECT cosmic_id, count(*) AS n FROM responses WHERE cosmic_id NOTNULL GROUP BY 1 HAVING n >= 50"""
 
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +157,9 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILL_NULLS_SQL = f"""
     SELECT row_no, coalesce(COLUMNS(* EXCLUDE (row_no)), 'UNKNOWN')
-    FROM (SELECT row_no, {FEATURES} FROM (SELECT * REPLACE (coalesce(tcga_desc, cancer_type) AS tcga_desc) FROM responses))"""
+    FROM (
+        SELECT row_no, {FEATURES}
+        FROM (SELECT * REPLACE (coalesce(tcga_desc, cancer_type) AS tcga_desc) FROM responses))"""
 
 
 def cast_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +168,8 @@ def cast_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CAST_STRING_SQL = """
-    SELECT row_no, coalesce(cosmic_id::VARCHAR, 'MISSING') AS cosmic_id, coalesce(drug_id::VARCHAR, 'MISSING') AS drug_id
+    SELECT row_no, coalesce(cosmic_id::VARCHAR, 'MISSING') AS cosmic_id,
+        coalesce(drug_id::VARCHAR, 'MISSING') AS drug_id
     FROM responses"""
 
 

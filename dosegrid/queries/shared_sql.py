@@ -22,7 +22,8 @@ ALL_UNKNOWN = """coalesce(msi = 'UNKNOWN' AND tissue_1 = 'UNKNOWN' AND tissue_2
 IS_CLEAN = f"tcga_desc <> 'UNCLASSIFIED' AND NOT {ALL_UNKNOWN}"
 
 SPLIT = f"""(
-    SELECT *, if(5 * (row_number() OVER (ORDER BY md5('42:' || row_no)) - 1) < count(*) OVER (), 'test', 'train') AS split
+    SELECT *,
+        if(5 * (row_number() OVER (ORDER BY md5('42:' || row_no)) - 1) < count(*) OVER (), 'test', 'train') AS split
     FROM {RESPONSES})"""
 TRAINING = f"(SELECT * FROM {SPLIT} WHERE split = 'train')"
 
@@ -39,7 +40,8 @@ FEATURE_VALUES = f"""(
 
 def all_cells(table: str) -> str:
     """Every cell of a table as `column_name` and a text `cell`."""
-    return f"(FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))"
+    texts = f"(SELECT COLUMNS(*)::VARCHAR FROM {table})"
+    return f"(FROM {texts} UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))"
 
 
 def most_frequent(table: str, column: str, k: int) -> str:

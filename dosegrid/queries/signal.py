@@ -72,7 +72,9 @@ WITHIN_GROUP_SIGNAL_SQL = f"""
     FROM {_SIGNAL}"""
 
 
-def feature_signal_summary(spark: SparkSession, data_dir: str, min_total: int = 2000, min_per_category: int = 50) -> DataFrame:
+def feature_signal_summary(
+    spark: SparkSession, data_dir: str, min_total: int = 2000, min_per_category: int = 50
+) -> DataFrame:
     """Per cell-line feature, how strong and how widespread its signal within cancer types is."""
     table = within_group_signal(spark, data_dir, LINE_FEATURES, min_total, min_per_category)
     return signal.summarize_signal(table).withColumnRenamed("strata_tested", "cancers_tested")
@@ -129,7 +131,7 @@ def anova_oneway(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance.anova_oneway(read_table(spark, data_dir, "curve_fits"), DRUG, CANCER_TYPE, TARGET)
 
 
-_DRUG_ROWS = f"(SELECT drug_id, tcga_desc AS category, ln_ic50 AS y FROM {FITS} WHERE drug_id NOTNULL AND category NOTNULL AND y NOTNULL)"
+_DRUG_ROWS = f"(FROM (SELECT drug_id, tcga_desc AS category, ln_ic50 AS y FROM {FITS}) WHERE COLUMNS(*) NOTNULL)"
 ANOVA_ONEWAY_SQL = f"""
     SELECT drug_id, n, k AS k_categories,
         if(categories_constant AND eta2 NOTNULL, 'inf'::DOUBLE, eta2 / (k - 1) / ((1 - eta2) / (n - k))) AS f_stat,

@@ -18,7 +18,8 @@ def stream_clean_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values per fitting run and column."""
-    return summaries.missing_rates(spark, table_location(data_dir, "curve_fits"), scratch_location(spark, "stream")).finish()
+    fits = table_location(data_dir, "curve_fits")
+    return summaries.missing_rates(spark, fits, scratch_location(spark, "stream")).finish()
 
 
 STREAM_MISSING_RATES_SQL = f"""
@@ -43,7 +44,8 @@ STREAM_GROUP_MOMENTS_SQL = f"""
 
 def stream_within_group_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect size of each cell-line feature within each cancer type that has enough rows."""
-    return summaries.effect_sizes(spark, table_location(data_dir, "responses"), scratch_location(spark, "stream")).finish()
+    responses = table_location(data_dir, "responses")
+    return summaries.effect_sizes(spark, responses, scratch_location(spark, "stream")).finish()
 
 
 STREAM_WITHIN_GROUP_SIGNAL_SQL = f"""
@@ -57,7 +59,8 @@ def stream_daily_refits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DAILY_REFITS_SQL = f"""
-    SELECT make_timestamp(epoch_us(fitted_at))::DATE AS fit_day, coalesce(tcga_desc, 'MISSING') AS tcga_desc, count(*) AS n,
+    SELECT make_timestamp(epoch_us(fitted_at))::DATE AS fit_day, coalesce(tcga_desc, 'MISSING') AS tcga_desc,
+        count(*) AS n,
         count(*) FILTER (epoch_us(sent_at) - epoch_us(fitted_at) > 86400000000) AS n_late,
         count(*) FILTER (withdrawn) AS n_withdrawn, avg(ln_ic50) FILTER (withdrawn IS NOT TRUE) AS mean
     FROM (SELECT DISTINCT * FROM {REFITS}) WHERE fitted_at NOTNULL GROUP BY 1, 2"""

@@ -9,12 +9,19 @@ def build_session(app_name: str = "dosegrid", local_cores: int | None = None, lo
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A job compiles several hundred classes and meets most of them again; Spark keeps only 100.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Very wide tables can fuse into methods that the JVM will not compile; run those unfused.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if local_cores:
         settings |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": local_memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -5,17 +5,16 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.sql import derive, literal
-from dosegrid.plans.parallel import spread
-from dosegrid.sources.csv_files import csv_documents
-from dosegrid.sources.files import map_files
+from dosegrid.sources.csv_files import csv_documents, read_documents
+from dosegrid.sources.files import is_lopsided, map_files
 from dosegrid.sources.layouts import Layout
-from dosegrid.sources.records import NO_CSV, UNREADABLE
+from dosegrid.sources.records import NO_CSV, UNREADABLE, refuse_without
 
 # What the standard library raises for a damaged, encrypted or exotically compressed archive.
 ARCHIVE_ERRORS = (
@@ -53,9 +52,16 @@ def list_members(files: DataFrame) -> DataFrame:
     return map_files(files.select("file_id", "file_name", "file_bytes"), _directory, columns)
 
 
+def read_archives(files: DataFrame, layout: Layout, required: Sequence[str] = ()) -> DataFrame:
+    """The typed records of the archives of one layout. One whose header lacks a `required` column is refused."""
+    chosen = archives_of(files, layout)
+    documents = refuse_without(open_archives(chosen), layout, required) if required else open_archives(chosen)
+    return read_documents(documents, layout, rebalance=is_lopsided(chosen))
+
+
 def open_archives(files: DataFrame) -> DataFrame:
     """One CSV document per archive, from its first `member` whose name ends in `.csv`."""
-    contents = spread(files.select("file_id", "file_name", "file_bytes"))
+    contents = files.select("file_id", "file_name", "file_bytes")
     members = map_files(contents, _first_csv, "member string, member_bytes binary, status string, reason string")
     return csv_documents(derive(members, file_bytes="member_bytes").drop("member_bytes"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from dosegrid.functions.numbers import parse_double, parse_integer
 from dosegrid.functions.sql import aggregate, derive, derive_once, literal, project, quote_all
 from dosegrid.plans.parallel import spread
+from dosegrid.sources.files import is_lopsided
 from dosegrid.sources.layouts import Layout
 from dosegrid.sources.records import UNREADABLE, locate_columns, reject_files, text_or_null, type_records
 
@@ -20,12 +21,18 @@ _CLOSED_RECORD = literal(rf'\A(?:[^"]++|(?<![^,])"{_QUOTED_TEXT}"|(?<=[^,])")*+\
 _FIELD_AND_COMMA = literal(f'((?:"{_QUOTED_TEXT}")?+[^,]*+),')
 _QUOTED_FIELD = literal(rf'\A"({_QUOTED_TEXT})"')
 
+_RECORDS_PER_BLOCK = 500
 _WITHOUT_BYTE_ORDER_MARK = "IF(startswith(file_bytes, X'EFBBBF'), substring(file_bytes, 4), file_bytes)"
 
 
+def read_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """The typed records of CSV files, with `record_no` counting from 1 after each header."""
+    return read_documents(open_csv_files(files), layout, rebalance=is_lopsided(files))
+
+
 def open_csv_files(files: DataFrame) -> DataFrame:
     """One document per CSV file."""
-    contents = spread(files.select("file_id", "file_name", "file_bytes"))
+    contents = files.select("file_id", "file_name", "file_bytes")
     return csv_documents(derive(contents, status="string(NULL)", reason="string(NULL)"))
 
 
@@ -42,16 +49,17 @@ def csv_documents(contents: DataFrame) -> DataFrame:
     return derive_once(checked, header=f"IF(status IS NULL, {_fields('lines[0]')}, NULL)")
 
 
-def read_csv(documents: DataFrame, layout: Layout) -> DataFrame:
-    """The typed records of CSV documents, with `record_no` counting from 1 after each header."""
-    return type_records(_records(locate_columns(documents, layout)), layout, refuse_long_records=True)
+def read_documents(documents: DataFrame, layout: Layout, rebalance: bool) -> DataFrame:
+    """The typed records of CSV documents. With `rebalance`, even one file's records are typed by many tasks."""
+    return type_records(_records(locate_columns(documents, layout), rebalance), layout, refuse_long_records=True)
 
 
-def infer_column_types(documents: DataFrame) -> DataFrame:
+def infer_column_types(files: DataFrame) -> DataFrame:
     """For each header, how many fields of all files are null, integer, decimal or text, and the type that fits."""
-    records = _records(documents.where("status IS NULL")).where("coalesce(array_size(fields), 0) <= array_size(header)")
-    cells = records.selectExpr("record_no", "fields", "header AS headers", "posexplode(header) AS (position, header)")
-    firsts = cells.where("array_position(headers, header) = position + 1")
+    without_repeats = "transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))"
+    documents = project(open_csv_files(files), "file_id", "status", "lines", headers=without_repeats)
+    records = _records(documents, is_lopsided(files)).where("coalesce(array_size(fields), 0) <= array_size(headers)")
+    cells = records.selectExpr("record_no", "fields", "posexplode(headers) AS (at, header)").where("header IS NOT NULL")
     kind = f"""CASE
         WHEN record_no = 0 THEN 'files'
         WHEN text IS NULL THEN 'null'
@@ -59,15 +67,17 @@ def infer_column_types(documents: DataFrame) -> DataFrame:
         WHEN {parse_integer("text")} IS NULL THEN 'decimal'
         ELSE 'integer'
     END"""
-    kinds = derive_once(derive(firsts, text=text_or_null("get(fields, position)")), kind=kind)
+    kinds = derive_once(derive(cells, text=text_or_null("get(fields, at)")), kind=kind)
     counts = {f"n_{name}": f"count_if(kind = '{name}')" for name in ("files", "null", "integer", "decimal", "text")}
     fitting = "CASE WHEN n_text > 0 THEN 'string' WHEN n_integer > 0 AND n_decimal = 0 THEN 'bigint' ELSE 'double' END"
     return derive(aggregate(kinds, ["header"], **counts), inferred_type=fitting)
 
 
-def _records(documents: DataFrame) -> DataFrame:
+def _records(documents: DataFrame, rebalance: bool) -> DataFrame:
     carried = quote_all(column for column in documents.columns if column != "lines")
     lines = documents.selectExpr(*carried, "posexplode(IF(status IS NULL, lines, array(''))) AS (record_no, _line)")
+    if rebalance:
+        lines = spread(lines, "file_id", f"record_no DIV {_RECORDS_PER_BLOCK}")
     records = derive_once(lines, fields=f"IF(record_no = 0, NULL, {_fields('_line')})")
     return derive(records, record_no="bigint(record_no)").drop("_line")
 

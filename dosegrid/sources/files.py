@@ -9,11 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dosegrid.functions.sql import project
+from dosegrid.plans.parallel import leaves_cores_idle
 from dosegrid.sources.storage import Folder
 
 Source = DataFrame | str
 
 _FILE_BYTES_PER_BATCH = 1024 * 1024
+_LARGE_FILE_BYTES = 16 * 1024 * 1024
 
 
 def open_files(spark: SparkSession, source: Source, extension: str) -> DataFrame:
@@ -34,6 +36,16 @@ def open_files(spark: SparkSession, source: Source, extension: str) -> DataFrame
     return project(listed, file_id=f"xxhash64({name})", file_name=name, file_bytes="content")
 
 
+def is_lopsided(files: DataFrame) -> bool:
+    """Whether decoding files where they are read would leave most of the work to a few tasks.
+
+    That is so if the scan is narrow or some file is large. A stream cannot be measured in advance.
+    """
+    if files.isStreaming:
+        return False
+    return leaves_cores_idle(files) or files.where(f"octet_length(file_bytes) > {_LARGE_FILE_BYTES}").count() > 0
+
+
 def map_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict[str, Any]]], columns: str) -> DataFrame:
     """Replace `file_bytes` by the `columns` of the rows that `decode` yields for it."""
     schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(columns)])

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.numbers import parse_double, parse_whole_number
-from dosegrid.functions.sql import derive, derive_once, literal, project
+from dosegrid.functions.sql import derive, derive_once, literal, literal_list, project
 from dosegrid.sources.layouts import NULL_WORDS, Layout
 
 # The status of a record.
@@ -32,7 +32,7 @@ _WORKING_COLUMNS = ("status", "reason", "fields", "_positions", "_width")
 
 def text_or_null(text: str) -> str:
     """A field, or null if it is empty or one of the null words. Nothing is trimmed."""
-    return f"IF({text} IN ({', '.join(map(literal, NULL_WORDS))}), NULL, {text})"
+    return f"IF({text} IN ({literal_list(NULL_WORDS)}), NULL, {text})"
 
 
 def reject_files(documents: DataFrame, status: str, reason: str) -> DataFrame:

@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[table])).parquet(table_location(data_dir, table))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    """Several tables of a data folder, by name."""
+    return {table: read_table(spark, data_dir, table) for table in tables}
+
+
 def open_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A job's input, given as a frame or as the location of Parquet or CSV files.
 

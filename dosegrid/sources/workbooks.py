@@ -3,7 +3,7 @@
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Any
 from xml.etree import ElementTree
@@ -11,7 +11,7 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.sql import project, quote_all
-from dosegrid.plans.parallel import spread
+from dosegrid.plans.parallel import leaves_cores_idle, spread
 from dosegrid.sources.archives import ARCHIVE_ERRORS
 from dosegrid.sources.files import map_files
 from dosegrid.sources.layouts import Layout
@@ -28,20 +28,24 @@ def open_sheets(files: DataFrame, sheet: str | None = None) -> DataFrame:
 
     A blank header is named `Unnamed: i`, counting columns from 0.
     """
-    contents = spread(files.select("file_id", "file_name", "file_bytes"))
+    contents = files.select("file_id", "file_name", "file_bytes")
+    if leaves_cores_idle(contents):
+        contents = spread(contents, "file_id")
     return map_files(contents, partial(_document, sheet), _DOCUMENT)
 
 
-def read_sheets(documents: DataFrame, layout: Layout) -> DataFrame:
-    """The typed records of sheets whose columns are matched by header, with their `sheet_row`."""
-    return type_records(sheet_records(locate_columns(documents, layout)), layout, refuse_long_records=False)
+def read_sheets(files: DataFrame, layout: Layout, sheet: str | None = None) -> DataFrame:
+    """The typed records, with their `sheet_row`, of a sheet whose columns are matched by header."""
+    records = sheet_records(locate_columns(open_sheets(files, sheet), layout))
+    return type_records(records, layout, refuse_long_records=False)
 
 
-def read_sheets_by_position(documents: DataFrame, *columns: str) -> DataFrame:
-    """The records of sheets whose first columns are named `columns`, whatever their headers say."""
+def read_sheets_by_position(files: DataFrame, columns: Sequence[str], sheet: str | None = None) -> DataFrame:
+    """The records of a sheet whose first columns are named `columns`, whatever their headers say."""
     cells = {column: text_or_null(f"get(fields, {index})") for index, column in enumerate(columns)}
     status = f"IF(fields IS NULL, coalesce(status, '{READABLE}'), '{GOOD}')"
-    return project(sheet_records(documents), "file_id", "file_name", "sheet_row", "reason", **cells, status=status)
+    records = sheet_records(open_sheets(files, sheet))
+    return project(records, "file_id", "file_name", "sheet_row", "reason", **cells, status=status)
 
 
 def sheet_records(documents: DataFrame) -> DataFrame:

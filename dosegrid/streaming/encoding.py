@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import derive, project
+from dosegrid.functions.sql import derive, derive_once, project, unfused
 from dosegrid.operators.encoding import ENCODED_SUFFIX, Codebook
 from dosegrid.operators.quality import passes
 from dosegrid.screen import MODEL_FEATURES, TARGET, UNKNOWN, clean_responses, cleaning_rules
-from dosegrid.sources.csv_files import open_csv_files, read_csv
+from dosegrid.sources.csv_files import read_csv_files
 from dosegrid.sources.files import Source
 from dosegrid.sources.layouts import RESPONSE_FILES
 from dosegrid.sources.outputs import finished_runs, new_run
@@ -27,11 +27,12 @@ def clean_and_encode(
     commits them together, exactly once.
     """
     codebook = _frozen_codes(spark, responses, f"{output}/codes")
-    records = read_csv(open_csv_files(read_stream(spark, csv_files, "csv_files", pacing)), RESPONSE_FILES)
-    checked = derive(records, status=f"IF(status = '{GOOD}' AND {TARGET} IS NULL, '{NO_TARGET}', status)")
+    records = read_csv_files(read_stream(spark, csv_files, "csv_files", pacing), RESPONSE_FILES)
+    outcome = f"IF(status = '{GOOD}' AND {TARGET} IS NULL, '{NO_TARGET}', status)"
+    checked = derive(derive_once(records, outcome=outcome), status="outcome")
     kept = checked.where(f"IF(status = '{GOOD}', {passes(cleaning_rules())}, status != '{READABLE}')")
     columns = ["file_id", "record_no", *(feature + ENCODED_SUFFIX for feature in MODEL_FEATURES), TARGET]
-    encoded = project(codebook.encode(kept), *columns, "file_name", "reason", "fields", "status")
+    encoded = project(codebook.encode(unfused(kept)), *columns, "file_name", "reason", "fields", "status")
 
     def read() -> DataFrame:
         stored = spark.read.schema(encoded.schema).parquet(f"{output}/records")

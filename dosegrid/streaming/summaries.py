@@ -46,7 +46,7 @@ def effect_sizes(
     """
     strata = ["feature", CANCER_TYPE]
     rows = stack_features(read_stream(spark, responses, "responses", pacing), CANCER_TYPE, LINE_FEATURES, TARGET)
-    schema = StructType.fromDDL(f"feature string, {CANCER_TYPE} string, n_used bigint, k_categories bigint, eta2 double")
+    schema = StructType.fromDDL("feature string, tcga_desc string, n_used bigint, k_categories bigint, eta2 double")
     store, read = newest_rows_table(spark, schema, strata, output, pacing)
 
     def publish(cells: DataFrame, batch_id: int) -> None:

@@ -52,7 +52,10 @@ def workbook_bytes(sheets: Mapping[str, Sequence[Sequence] | str], shared_string
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def links(targets: Mapping[str, tuple[str, str]]) -> str:
-        listed = (f'<Relationship Id="{key}" Type="{_KINDS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+        listed = (
+            f'<Relationship Id="{key}" Type="{_KINDS}/{kind}" Target="{target}"/>'
+            for key, (kind, target) in targets.items()
+        )
         return f'<Relationships xmlns="{_LINKS}">{"".join(listed)}</Relationships>'
 
     members, tabs, targets = {}, "", {"strings": ("sharedStrings", "sharedStrings.xml")}
@@ -107,7 +110,7 @@ def sheet_rows(content: bytes, name: str | None = None) -> dict[int, Record] | N
     if not tabs:
         return {}
     links = find("xl/_rels/workbook.xml.rels", "Relationship")
-    target = next(link.getAttribute("Target") for link in links if link.getAttribute("Id") == tabs[0].getAttribute("r:id"))
+    target = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}[tabs[0].getAttribute("r:id")]
     shared = [text(item, "t") for item in find("xl/sharedStrings.xml", "si")]
     rows: dict[int, Record] = {}
     for cell in find("xl/" + target.removeprefix("/xl/"), "c"):

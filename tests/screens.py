@@ -61,8 +61,9 @@ def awkward_screen() -> dict[str, Rows]:
         # Only rows that are certain to be held out get a value, so this column is empty in training.
         row["methylation"] = "Y" if hashlib.md5(b"42:%d" % row["row_no"]).hexdigest() < "2" else None
     fits = [_fit(draw, number, _measurement(draw, lines, drugs, hot_share=0.01)) for number in range(700)]
-    listed = [line for line in lines[:-5] for line in [line, line | {"medium": None, "msi": "A"}][: draw.choice((1, 1, 2))]]
-    codes = [("TCGA Label", "Name"), ("AAA", "old"), ("AAA", "Same"), ("aaa", "Same"), ("b/b", "x"), ("b/b", None), (None, "y")]
+    listed = lines[:-5] + [line | {"medium": None, "msi": "A"} for line in lines[:-5:3]]
+    codes = [("TCGA Label", "Name"), ("AAA", "old"), ("AAA", "Same"), ("aaa", "Same")]
+    codes += [("b/b", "x"), ("b/b", None), (None, "y")]
     return {
         "responses": responses,
         "curve_fits": fits + fits[:40] + [fits[41]] * 300,
@@ -119,7 +120,8 @@ def _refits(draw: random.Random) -> list[dict]:
     refits = []
     for number in range(400):
         fitted_at = START + timedelta(hours=6 * draw.randrange(12), microseconds=-draw.randrange(2))
-        delay = draw.choice((timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(weeks=9)))
+        day = timedelta(hours=24)
+        delay = draw.choice((timedelta(0), day, day + timedelta(microseconds=1), timedelta(weeks=9)))
         refits.append(
             {
                 "refit_id": number,
@@ -146,7 +148,8 @@ def _csv_files(responses: Rows) -> list[bytes]:
     unseen = [row | {"msi": "never seen", "ln_ic50": row["z_score"]} for row in responses[60:90]]
     reordered = csv_bytes(_sheet(RESPONSE_FILES, unseen, RESPONSE_FILES.columns[:0:-1]), "\r\n", csv.QUOTE_ALL)
     ids = ["7.0", "6.3E1", "+8", "1.5", "1e-1", "9223372036854775807", "9223372036854775808", " 7", "NA", "x", "7\n"]
-    faulty = [["COSMIC_ID", "Plate [a.b]", "LN_IC50", "TCGA_DESC", "LN_IC50"], *([text, 1, ".5", "AAA", "x"] for text in ids)]
+    faulty = [["COSMIC_ID", "Plate [a.b]", "LN_IC50", "TCGA_DESC", "LN_IC50"]]
+    faulty += [[text, 1, ".5", "AAA", "x"] for text in ids]
     faulty += [[2], [], [2, 1, "1e999"], [2, 1, "1d"], [2, 1, 3, "N/A", 5, 6], [""]]
     # Deliberately unreadable: no header, not UTF-8, and cut off inside quotes.
     broken = [b"", b"\n\r\n", b"COSMIC_ID\n\xff\n", b'COSMIC_ID,TARGET\n1,a\n2,"cut ""off""']

@@ -5,6 +5,7 @@ import re
 import zipfile
 from collections import Counter, defaultdict
 from itertools import product
+from operator import itemgetter
 
 import numpy as np
 
@@ -34,7 +35,8 @@ def line_rows(data_dir: str) -> dict[tuple[int, int], dict]:
 
 def members(data_dir: str, layout: str) -> dict[int, tuple]:
     delivered = read_rows(data_dir, "zip_files")
-    return {file["file_id"]: files.first_csv_member(file["file_bytes"]) for file in delivered if file["layout"] == layout}
+    chosen = (file for file in delivered if file["layout"] == layout)
+    return {file["file_id"]: files.first_csv_member(file["file_bytes"]) for file in chosen}
 
 
 def test_csv_files_become_typed_rows(spark, data_dir):
@@ -127,7 +129,9 @@ def test_ledger_accounts_for_every_file(spark, data_dir):
         name, content = files.first_csv_member(content) if source == "zip_files" else (file["file_name"], content)
         if layout and name == "":
             return "no_csv", {}
-        return ("loaded", files.typed_csv(content, layout)) if layout and files.csv_records(content) else ("unreadable", {})
+        if layout and files.csv_records(content):
+            return "loaded", files.typed_csv(content, layout)
+        return "unreadable", {}
 
     expected = []
     for source in ("csv_files", "zip_files", "xlsx_files"):
@@ -144,7 +148,8 @@ def test_ledger_accounts_for_every_file(spark, data_dir):
 def test_zipped_exports_are_merged_and_encoded(spark, data_dir):
     def side(layout: str) -> list[dict]:
         contents = [content for _, content in members(data_dir, layout).values()]
-        keyed = [content for content in contents if {"COSMIC_ID", "DRUG_ID"} <= set((files.csv_records(content) or [[]])[0])]
+        headers = {content: (files.csv_records(content) or [[]])[0] for content in contents}
+        keyed = [content for content in contents if {"COSMIC_ID", "DRUG_ID"} <= set(headers[content])]
         rows = (row for content in keyed for row in files.typed_csv(content, LAYOUTS[layout]).values())
         return [row for row in rows if row and row["tcga_desc"] is not None]
 
@@ -153,8 +158,8 @@ def test_zipped_exports_are_merged_and_encoded(spark, data_dir):
     pairs = [row for row in usable for _ in range(partners[row["cosmic_id"], row["drug_id"]])]
     cancers, drugs = (sorted({row[column] for row in pairs}) for column in ("tcga_desc", "drug_id"))
     expected = [
-        (r["cosmic_id"], r["drug_id"], r["tcga_desc"], cancers.index(r["tcga_desc"]), drugs.index(r["drug_id"]), r["ln_ic50"])
-        for r in pairs
+        (line, drug, cancer, cancers.index(cancer), drugs.index(drug), target)
+        for line, drug, cancer, target in map(itemgetter("cosmic_id", "drug_id", "tcga_desc", "ln_ic50"), pairs)
     ]
     assert expected
     assert_same_rows(merging.job_merge_encode(spark, data_dir), expected)
@@ -198,7 +203,7 @@ def test_streamed_files_get_the_codes_of_the_wide_table(spark, data_dir):
     mappings = run_sql(features.ENCODING_MAPPINGS_SQL, data_dir).to_pylist()
     codes = {(entry["feature"], entry["category"]): entry["code"] for entry in mappings}
     expected = [
-        (*position, *(codes.get((feature, row[feature] or "UNKNOWN"), -1) for feature in MODEL_FEATURES), row["ln_ic50"])
+        (*position, *(codes.get((name, row[name] or "UNKNOWN"), -1) for name in MODEL_FEATURES), row["ln_ic50"])
         for position, row in csv_rows(data_dir).items()
         if row["tcga_desc"] not in (None, "UNCLASSIFIED")
         and any(row[feature] != "UNKNOWN" for feature in LINE_FEATURES)

@@ -59,14 +59,16 @@ def test_distinct_counts(spark, data_dir):
 
 def test_repeats_and_row_order_do_not_move_a_distinct_count(spark):
     ids = spark.range(200_000)
-    once, twice = (estimate_distinct(rows, [], {"n": ["id"]}).first().n for rows in (ids.coalesce(1), ids.union(ids).repartition(7)))
+    once = estimate_distinct(ids.coalesce(1), [], {"n": ["id"]}).first().n
+    twice = estimate_distinct(ids.union(ids).repartition(7), [], {"n": ["id"]}).first().n
     assert once == twice
     assert abs(once - 200_000) < 10_000
 
 
 def test_density_curves(spark, data_dir):
     responses = pd.read_parquet(f"{data_dir}/responses.parquet").dropna(subset="ln_ic50")
-    curves = dict(list(estimates.approx_density_curves(spark, data_dir).orderBy("point_no").toArrow().to_pandas().groupby("tcga_desc")))
+    found = estimates.approx_density_curves(spark, data_dir).orderBy("point_no").toArrow().to_pandas()
+    curves = dict(list(found.groupby("tcga_desc")))
     for cancer, values in responses.groupby("tcga_desc").ln_ic50:
         if values.nunique() > 1:
             curve, bandwidth = curves.pop(cancer), values.std() * len(values) ** -0.2

@@ -57,9 +57,10 @@ def test_numbers_are_coded_in_numeric_order_and_unseen_ones_marked(spark, table,
 
 
 def test_scaling_is_fitted_after_filling(table):
-    rows = table("x double, same double, none double", [(x, 0.1, None) for x in (1, 2, 3, 4)] + [(math.nan, None, None)])
+    measured = [(x, 0.1, None) for x in (1, 2, 3, 4)]
+    rows = table("x double, same double, none double", [*measured, (math.nan, None, None)])
     fitted = scaling.fit_scalings(rows, rows.columns)
-    assert fitted == {"x": scaling.Scaling(2.5, 2.5, 1.0, 1), "same": scaling.Scaling(0.1, 0.1, 1.0, 1)}
+    assert fitted == {"x": scaling.Scaling(2.5, 2.5, 1.0), "same": scaling.Scaling(0.1, 0.1, 1.0)}
     scaled = scaling.scale_columns(rows, rows.columns, fitted).drop(*rows.columns)
     assert rows_of(scaled) == [(x, 0.0, None) for x in (-1.5, -0.5, 0.5, 1.5, 0.0)]
 
@@ -88,7 +89,9 @@ def test_preparation_fills_scales_and_sets_one_slot_per_known_category(spark, ta
     )
 
 
-@pytest.mark.parametrize(("schema", "row", "n_slots"), [("x double", (1.0,), 1), ("c string", ("a",), 1), ("c string", (None,), 0)])
+@pytest.mark.parametrize(
+    ("schema", "row", "n_slots"), [("x double", (1.0,), 1), ("c string", ("a",), 1), ("c string", (None,), 0)]
+)
 def test_preparation_of_only_one_kind_of_column(table, schema, row, n_slots):
     rows = table(schema, [row])
     fitted = Preparation.fit(rows)

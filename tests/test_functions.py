@@ -11,7 +11,8 @@ from tests.comparison import plan_of, rows_of
 
 
 def test_literals_survive_the_trip_through_sql(spark):
-    values = ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", "\U0001f9ec", 0.1 + 0.2, -1e-320, -7, True, None]
+    values = ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", "\U0001f9ec"]
+    values += [0.1 + 0.2, -1e-320, -7, True, None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -59,7 +60,8 @@ def test_f_tail_at_the_extremes(table):
 
 def test_correlation_of_huge_counts_does_not_overflow(spark):
     half, whole = "2000000000000L", "4000000000000L"
-    found = spark.range(1).selectExpr(indicator_correlation(whole, half, half, half), indicator_correlation(whole, "0", half, "0"))
+    same, constant = indicator_correlation(whole, half, half, half), indicator_correlation(whole, "0", half, "0")
+    found = spark.range(1).selectExpr(same, constant)
     assert rows_of(found.toDF("same", "constant")) == [(1.0, None)]
 
 

@@ -34,7 +34,8 @@ def output(tmp_path) -> str:
 
 
 def statuses(run: Run, table: str) -> dict[str, str]:
-    return dict(rows_of(run.read(table).where("status NOT IN ('good', 'bad', 'readable')").select("file_name", "status")))
+    set_aside = run.read(table).where("status NOT IN ('good', 'bad', 'readable')")
+    return dict(rows_of(set_aside.select("file_name", "status")))
 
 
 def test_exploration_writes_every_report_and_names_what_it_skips(spark, awkward_dir, at, output):
@@ -159,11 +160,14 @@ def test_a_stopped_load_resumes_to_the_same_tables(spark, at, tmp_path, output,
     assert_same_rows(deliveries.load_deliveries(spark, *sources, output), expected)
     assert len(list(finished_runs(spark, output))) == commits
     for table in ("responses", "curve_fits", "cell_lines"):
-        assert_same_rows(deliveries.read_loaded(spark, output, table), rows_of(deliveries.read_loaded(spark, untroubled, table)))
+        resumed, in_one_go = (deliveries.read_loaded(spark, place, table) for place in (output, untroubled))
+        assert resumed.where("status = 'good'").count() > 0
+        assert_same_rows(resumed, rows_of(in_one_go))
 
 
 def test_complete_rows_of_both_tables_are_written_and_counted(spark, sample_dir, output):
-    curation.keep_complete_rows(spark, *(table_location(sample_dir, name) for name in ("responses", "cell_lines")), output)
+    sources = table_location(sample_dir, "responses"), table_location(sample_dir, "cell_lines")
+    curation.keep_complete_rows(spark, *sources, output)
     lines, run = pd.read_parquet(table_location(sample_dir, "cell_lines")), current_run(spark, output)
     assert run.figures["cell_lines"] == {"rows_before": len(lines), "rows_after": len(lines.dropna())}
     assert run.read("cell_lines").count() == len(lines.dropna())
@@ -186,14 +190,16 @@ def test_refits_can_come_in_any_order_and_any_number_of_times(spark, at, output)
     refits = spark.read.parquet(at("refits"))
     expected = rows_of(curation.upsert_refits(spark, at("curve_fits"), refits))
     curation.upsert_refits(spark, at("curve_fits"), refits.where("day(fitted_at) = 3"), output)
-    assert_same_rows(curation.upsert_refits(spark, at("curve_fits"), refits.where("day(fitted_at) != 3"), output), expected)
+    earlier = refits.where("day(fitted_at) != 3")
+    assert_same_rows(curation.upsert_refits(spark, at("curve_fits"), earlier, output), expected)
     assert_same_rows(curation.upsert_refits(spark, at("curve_fits"), refits, output), expected)
     ignored = current_run(spark, output).read("ignored_refits")
     assert ignored.count() == refits.where("fitted_at IS NULL OR nlme_curve_id IS NULL").count()
 
 
 def test_every_counted_outlier_is_written(spark, sample_dir, output):
-    stats = charts.box_plots(spark, *(table_location(sample_dir, name) for name in ("curve_fits", "cancer_codes")), output)
+    sources = table_location(sample_dir, "curve_fits"), table_location(sample_dir, "cancer_codes")
+    stats = charts.box_plots(spark, *sources, output)
     written = current_run(spark, output).read("outliers").groupBy("dimension", "category").count()
     assert_same_rows(written, rows_of(stats.where("n_outliers > 0").select("dimension", "category", "n_outliers")))
 

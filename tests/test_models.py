@@ -11,8 +11,9 @@ from dosegrid.models.additive import fit_additive
 from dosegrid.models.clusters import cluster_profiles
 from dosegrid.models.effects import EffectsModel
 from dosegrid.models.factorization import FactorModel
+from dosegrid.models.importance import permutation_importance
 from dosegrid.models.interactions import add_interactions
-from dosegrid.models.linear import fit_linear, permutation_importance, training_cells
+from dosegrid.models.linear import fit_linear, training_cells
 from dosegrid.queries import modelling
 from dosegrid.queries.shared_sql import IS_CLEAN, SPLIT
 from dosegrid.screen import LINE_FEATURES, MODEL_FEATURES
@@ -54,11 +55,13 @@ def test_the_linear_model_reaches_the_least_squares_error(spark, data_dir, tmp_p
 def test_interactions_beat_pathway_means_and_the_linear_model(spark, sample_dir):
     rows = split_rows(sample_dir, IS_CLEAN).set_index("row_no")
     for name in ("linear", "nonlinear"):
-        rows[name] = to_pandas(getattr(modelling, f"{name}_response_model")(spark, sample_dir)).set_index("row_no").prediction
+        predicted = getattr(modelling, f"{name}_response_model")(spark, sample_dir)
+        rows[name] = to_pandas(predicted).set_index("row_no").prediction
     rows[list(MODEL_FEATURES)] = rows[list(MODEL_FEATURES)].fillna("UNKNOWN")
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     pathway_means = test.pathway.map(train.groupby("pathway").ln_ic50.mean())
-    assert rmse(test.nonlinear - test.ln_ic50) < rmse(test.linear - test.ln_ic50) < 0.9 * rmse(pathway_means - test.ln_ic50)
+    assert rmse(test.nonlinear - test.ln_ic50) < rmse(test.linear - test.ln_ic50)
+    assert rmse(test.linear - test.ln_ic50) < 0.9 * rmse(pathway_means - test.ln_ic50)
     assert rows.groupby(list(MODEL_FEATURES)).nonlinear.nunique().max() == 1
 
 
@@ -89,7 +92,8 @@ def test_each_ablation_reaches_its_least_squares_error(spark, data_dir):
 
 
 def test_importance_equals_the_mean_over_all_shuffles(spark):
-    rows = spark.range(60).selectExpr("id % 2 AS s", "id % 3 AS a", "id % 5 AS b", "double(3 * a + b + s + id % 7) AS y")
+    features = spark.range(60).selectExpr("id", "id % 2 AS s", "id % 3 AS a", "id % 5 AS b")
+    rows = features.selectExpr("s", "a", "b", "double(3 * a + b + s + id % 7) AS y")
     model: EffectsModel = fit_linear(training_cells(rows, ["s", "a", "b"], "y", ""), ["s", "a", "b"], "")
     scored = to_pandas(model.predict(rows))
     weights = {(term, int(category)): weight for term, category, _, weight in rows_of(model.weights.frame)}
@@ -103,7 +107,8 @@ def test_importance_equals_the_mean_over_all_shuffles(spark):
 
 
 def test_the_drug_matters_most_for_response(spark, sample_dir):
-    overall = to_pandas(modelling.feature_importance(spark, sample_dir).where("scope = 'overall'")).sort_values("rank_no")
+    importance = modelling.feature_importance(spark, sample_dir)
+    overall = to_pandas(importance.where("scope = 'overall'")).sort_values("rank_no")
     assert sorted(overall.feature) == sorted(MODEL_FEATURES)
     assert overall.feature.iloc[0] == "drug_target"
 

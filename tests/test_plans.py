@@ -68,7 +68,7 @@ def test_senseless_requests_for_quantiles_are_refused(table, keys, quantiles):
 
 def test_infinite_values_do_not_stall_the_narrowing(table, tight_limits):
     rows = table("key int, y double", [(1, value) for value in [-math.inf, *map(float, range(31)), math.inf]])
-    assert rows_of(describe_small_groups(rows, ["key"], "y", {"median": 0.5}).frame) == [(1, 33, 15.0)]
+    assert rows_of(describe_small_groups(rows, ["key"], "y", {"median": 0.5}).frame) == [(1, 33, 33, 15.0)]
 
 
 def test_moments_keep_their_precision_far_from_zero(table):
@@ -77,9 +77,12 @@ def test_moments_keep_their_precision_far_from_zero(table):
     assert_same_rows(described.select("n_rows", "n", "mean", "sum_squares"), [(6, 5, 1e9 + 4, 50.0)])
 
 
-@pytest.mark.parametrize(("how", "nulls_match"), [("inner", True), ("inner", False), ("left", False), ("left_semi", True)])
+@pytest.mark.parametrize(
+    ("how", "nulls_match"), [("inner", True), ("inner", False), ("left", False), ("left_semi", True)]
+)
 def test_salting_changes_no_row_of_a_join(table, tight_limits, how, nulls_match):
-    left = table("k string, a int", [("hot", n % 7) for n in range(60)] + [(None, n) for n in range(20)] + [("l", 1)] * 12)
+    hot = [("hot", n % 7) for n in range(60)]
+    left = table("k string, a int", hot + [(None, n) for n in range(20)] + [("l", 1)] * 12)
     right = table("k string, b int", [("hot", n) for n in range(25)] + [(None, 0)] * 3 + [("r", n) for n in range(12)])
     theirs = right.withColumnRenamed("k", "other")
     plain = left.join(theirs, F.expr("k <=> other" if nulls_match else "k = other"), how).drop("other")

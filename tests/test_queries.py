@@ -32,8 +32,8 @@ def answers(request, spark) -> dict[tuple[str, str], Future]:
     selected = [item.callspec.params for item in request.session.items if "answers" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {
-            (case["name"], case["screen"]): pool.submit(answer, spark, case["name"], request.getfixturevalue(case["screen"]))
-            for case in selected
+            (name, screen): pool.submit(answer, spark, name, request.getfixturevalue(screen))
+            for name, screen in ((case["name"], case["screen"]) for case in selected)
         }
 
 

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from dosegrid.sources.archives import list_members, open_archives
-from dosegrid.sources.csv_files import open_csv_files, read_csv
+from dosegrid.sources.archives import list_members, read_archives
+from dosegrid.sources.csv_files import read_csv_files
 from dosegrid.sources.files import open_files
 from dosegrid.sources.layouts import Layout
 from dosegrid.sources.outputs import current_run, new_run
@@ -25,7 +26,7 @@ TEXTS = Layout("texts", {"a": "string", "b": "string"}, {"a": "A", "b": "B"})
 @pytest.fixture(scope="module")
 def delivered(table):
     schema = "file_id bigint, file_name string, file_bytes binary"
-    return lambda *contents: table(schema, [(number, f"file {number}", content) for number, content in enumerate(contents)])
+    return lambda *contents: table(schema, [(n, f"file {n}", content) for n, content in enumerate(contents)])
 
 
 def texts_of(records):
@@ -38,21 +39,28 @@ def test_any_text_survives_any_csv_dialect(delivered, records):
     dialects = [(end, quoting) for end in ("\n", "\r\n") for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)]
     files = delivered(*(csv_bytes([("A", "B"), *records], *dialect) for dialect in dialects))
     expected = [(file, n, a or None, b or None) for file in range(4) for n, (a, b) in enumerate(records, start=1)]
-    assert_same_rows(texts_of(read_csv(open_csv_files(files), TEXTS)), expected)
+    assert_same_rows(texts_of(read_csv_files(files, TEXTS)), expected)
 
 
 def test_stray_quotes_blank_lines_and_huge_fields(delivered):
     huge = 'x"\r\n,' * 200_000
     files = delivered(b'\n\nB,A\n5" dish,"a"b\r\n\r\n \n"x\r\n\r\ny"', csv_bytes([["A"], [huge]]))
-    records = read_csv(open_csv_files(files), TEXTS)
+    records = read_csv_files(files, TEXTS)
     expected = [(0, 1, "ab", '5" dish'), (0, 2, None, " "), (0, 3, None, "x\r\n\r\ny"), (1, 1, huge, None)]
     assert_same_rows(texts_of(records), expected)
     assert "Python" not in plan_of(records) and "Arrow" not in plan_of(records)
 
 
+def test_one_large_file_is_typed_by_many_tasks(delivered):
+    records = good_records(read_csv_files(delivered(b"A,B\n" + b"x,y\n" * 20_000), TEXTS))
+    per_task = records.groupBy(F.spark_partition_id()).count()
+    assert records.select("record_no").distinct().count() == 20_000
+    assert per_task.count() > 1
+
+
 def test_a_bad_record_keeps_its_fields_and_a_reason(delivered):
     numbers = Layout("numbers", {"id": "bigint", "y": "double"}, {"id": "ID", "y": "Y"})
-    records = read_csv(open_csv_files(delivered(b"ID,Y\n1.5,1\n1,>3\n1,2,\n1,2\n")), numbers)
+    records = read_csv_files(delivered(b"ID,Y\n1.5,1\n1,>3\n1,2,\n1,2\n"), numbers)
     assert_same_rows(
         records.where("status = 'bad'").select("record_no", "reason", "fields"),
         [
@@ -67,7 +75,7 @@ def test_a_damaged_member_is_listed_but_not_loaded(delivered):
     # The stored text is altered on purpose, so that its checksum no longer fits.
     files = delivered(zip_bytes({"data.csv": "A,B\nright,1\n"}, zipfile.ZIP_STORED).replace(b"right", b"wrong"))
     assert list_members(files).first().status == "ok"
-    assert rows_of(read_csv(open_archives(files), TEXTS).select("status")) == [("unreadable",)]
+    assert rows_of(read_archives(files, TEXTS).select("status")) == [("unreadable",)]
 
 
 def test_cells_without_addresses_formulas_and_blank_headers(delivered):
@@ -77,10 +85,11 @@ def test_cells_without_addresses_formulas_and_blank_headers(delivered):
         '<row r="7"><c r="A7" s="1"/></row>'
         '<row><c r="C8" t="b"><v>1</v></c><c r="AB8"><v>9</v></c></row>'
     )
-    sheets = open_sheets(delivered(workbook_bytes({"first": rows}), zip_bytes({"no": "workbook"})))
+    files = delivered(workbook_bytes({"first": rows}), zip_bytes({"no": "workbook"}))
+    sheets = open_sheets(files)
     assert sheets.where("file_id = 0").first().header[:4] == ["A", "Unnamed: 1", "B", "Unnamed: 3"]
     assert sheets.where("file_id = 1").first().status == "unreadable"
-    assert_same_rows(texts_of(read_sheets(sheets, TEXTS)), [(0, 2, "1.50", None), (0, 8, None, "1")])
+    assert_same_rows(texts_of(read_sheets(files, TEXTS)), [(0, 2, "1.50", None), (0, 8, None, "1")])
 
 
 def test_a_folder_gives_relative_names_and_stable_ids(spark, tmp_path):

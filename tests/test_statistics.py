@@ -39,7 +39,8 @@ def test_both_rarity_limits_are_strict(spark):
 @pytest.mark.parametrize("offset", [0, 1e9])
 def test_analysis_of_variance_by_hand(table, either_plan, offset):
     rows = table("s int, c string, y double", [(1, category, y + offset) for category, y in THREE_GROUPS])
-    assert list(variance.anova_oneway(rows, "s", "c", "y").first()) == pytest.approx([1, 9, 3, 13, 0.006591796875, 0.8125])
+    found = variance.anova_oneway(rows, "s", "c", "y").first()
+    assert list(found) == pytest.approx([1, 9, 3, 13, 0.006591796875, 0.8125])
 
 
 def test_analysis_of_degenerate_strata(table):
@@ -77,13 +78,19 @@ def test_a_drilldown_can_name_its_cancer_type_and_feature(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("values", "box"),
-    [([1, 2, 3, 4, 10], (5, 2, 3, 4, 1, 4, 1)), ([0, 0, 0, 100], (4, 0, 0, 25, 0, 25, 1)), ([None], (0, *[None] * 5, 0))],
+    [
+        ([1, 2, 3, 4, 10], (5, 2, 3, 4, 1, 4, 1)),
+        ([0, 0, 0, 100], (4, 0, 0, 25, 0, 25, 1)),
+        ([None], (0, None, None, None, None, None, 0)),
+    ],
 )
 def test_whiskers_stop_at_the_data_but_not_inside_the_box(numbers, values, box):
     assert boxes.box_stats(numbers(values), ["g"], "y").first()[1:] == box
 
 
-@pytest.mark.parametrize(("values", "bins"), [([n / 100 for n in range(101)], 10), ([3.0, 3.0], 2), ([-0.7, 0.1, 0.2], 9)])
+@pytest.mark.parametrize(
+    ("values", "bins"), [([n / 100 for n in range(101)], 10), ([3.0, 3.0], 2), ([-0.7, 0.1, 0.2], 9)]
+)
 def test_histogram_agrees_with_numpy_on_the_edges(numbers, values, bins):
     counts, edges = np.histogram(values, bins)
     expected = [(1, n, edges[n], edges[n + 1], counts[n]) for n in range(bins)]
@@ -95,7 +102,8 @@ def test_density_equals_the_sum_over_all_values(numbers, outlier):
     values = np.append(np.random.default_rng(2).gamma(2, size=3000), outlier)
     points = np.linspace(values.min(), values.max(), 200)
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
-    exact = np.exp(-0.5 * ((points[:, None] - values) / bandwidth) ** 2).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+    kernels = np.exp(-0.5 * ((points[:, None] - values) / bandwidth) ** 2)
+    exact = kernels.mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
     curve = distributions.density_curves(numbers(values.tolist()), ["g"], "y").orderBy("point_no").toArrow()
     np.testing.assert_allclose(curve["x"], points, rtol=1e-14)
     np.testing.assert_allclose(curve["density"], exact, rtol=1e-9, atol=1e-30)
@@ -106,7 +114,8 @@ def test_a_constant_has_no_density(numbers):
 
 
 def test_the_wide_matrix_keeps_labels_that_differ_only_in_case(table):
-    rows = table("r string, c string, y double", [("x", "b", 1), ("x", "b", 2), ("x", "B", 5), ("y", "r", 7), ("y", "", 8)])
+    measured = [("x", "b", 1), ("x", "b", 2), ("x", "B", 5), ("y", "r", 7), ("y", "", 8)]
+    rows = table("r string, c string, y double", measured)
     wide = groups.median_matrix(rows, "r", "c", "y", 5, 8).wide()
     assert wide.columns == ["r", " (2)", "B", "b (2)", "r (2)"]
     assert rows_of(wide) == [("x", None, 5.0, 1.5, None), ("y", 8.0, None, None, 7.0)]

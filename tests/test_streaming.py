@@ -80,4 +80,5 @@ def test_encoding_resumes_with_its_first_codes_and_sets_faulty_records_aside(spa
 def test_days_are_utc_in_any_session_time_zone(spark, awkward_dir):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    assert_matches_sql(streams.stream_daily_refits(elsewhere, awkward_dir), streams.STREAM_DAILY_REFITS_SQL, awkward_dir)
+    days = streams.stream_daily_refits(elsewhere, awkward_dir)
+    assert_matches_sql(days, streams.STREAM_DAILY_REFITS_SQL, awkward_dir)

@@ -21,7 +21,8 @@ def oddly_named(table):
 def test_any_column_name_works(oddly_named):
     assert_same_rows(profile.cardinality(oddly_named), zip(ODD_NAMES, (2, 1, 1, 2), (2, 1, 1, 1), strict=True))
     assert_same_rows(missingness.missing_patterns(oddly_named), [("a.b", 1, 1, 50.0), ("back`tick", 1, 1, 50.0)])
-    assert categories.most_frequent(oddly_named, {"Status (MSI)": 2, "a.b": 5}) == {"Status (MSI)": ["B", "b"], "a.b": ["1.0"]}
+    top = categories.most_frequent(oddly_named, {"Status (MSI)": 2, "a.b": 5})
+    assert top == {"Status (MSI)": ["B", "b"], "a.b": ["1.0"]}
     assert profile.describe_columns(oddly_named, ["a.b"]).first().median == 1.0
     assert joins.join_with_suffixes(oddly_named, oddly_named, ["back`tick"], ("", " 2")).count() == 2
 
@@ -64,16 +65,19 @@ def test_identifiers_are_never_truncated(table, kind, whole, fraction):
 
 
 def test_a_null_is_not_a_placeholder(table):
-    rows = table("tcga_desc string, a string, b string", [("x", "UNKNOWN", "UNKNOWN"), ("x", "UNKNOWN", None), ("x", None, None)])
+    annotated = [("x", "UNKNOWN", "UNKNOWN"), ("x", "UNKNOWN", None), ("x", None, None)]
+    rows = table("tcga_desc string, a string, b string", annotated)
     assert filters.drop_placeholder_rows(rows, ["a", "b"], "UNKNOWN").count() == 2
     assert quality.apply_rules(rows, screen.cleaning_rules(["a", "b"])).count() == 2
     assert quality.apply_rules(rows, screen.cleaning_rules(["a", "b"], null_is_unknown=True)).count() == 0
 
 
 def test_a_row_is_charged_to_the_first_rule_that_drops_it(table):
-    rules = [quality.Rule("small", "x < 3"), quality.Rule("odd or null", "x % 2 = 1 OR x IS NULL"), quality.Rule("rest", "true")]
+    conditions = {"small": "x < 3", "odd or null": "x % 2 = 1 OR x IS NULL", "rest": "true"}
+    rules = [quality.Rule(name, drops) for name, drops in conditions.items()]
     audit = quality.audit_rules(table("x int", [(1,), (3,), (5,), (None,)]), rules)
-    assert rows_of(audit) == [(1, "small", 4, 1, 3, 25.0), (2, "odd or null", 3, 3, 0, 100.0), (3, "rest", 0, 0, 0, None)]
+    expected = [(1, "small", 4, 1, 3, 25.0), (2, "odd or null", 3, 3, 0, 100.0), (3, "rest", 0, 0, 0, None)]
+    assert rows_of(audit) == expected
 
 
 def test_a_gap_in_a_required_column_names_table_and_column(table):
@@ -102,11 +106,13 @@ def test_an_absent_join_key_names_its_side(table):
 
 def test_indicators_are_joined_on_the_real_key(table):
     left, right = table("id bigint, a int", [(1, None), (2, 5)]), table("`line id` bigint, a int", [(1, 4), (3, None)])
-    assert rows_of(joins.join_null_indicators(left, right, "id", ("_l", "_r"), right_key="line id")) == [(1, True, False)]
+    joined = joins.join_null_indicators(left, right, "id", ("_l", "_r"), right_key="line id")
+    assert rows_of(joined) == [(1, True, False)]
 
 
 def test_the_last_label_wins_and_a_code_stands_in_for_none(table, either_plan):
-    sheet = table("row_no bigint, code string, full_name string", [(2, "a", "A2"), (1, "a", "A1"), (3, "b", "B"), (4, "b", None)])
+    entries = [(2, "a", "A2"), (1, "a", "A1"), (3, "b", "B"), (4, "b", None)]
+    sheet = table("row_no bigint, code string, full_name string", entries)
     decoded = screen.with_cancer_names(table("tcga_desc string", [("a",), ("b",), ("c",), (None,)]), sheet)
     assert_same_rows(decoded, [("a", "A2"), ("b", "b"), ("c", "c"), (None, None)])
 
