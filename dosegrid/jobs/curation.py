@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import aggregate, project
+from dosegrid.functions.sql import aggregate, derive, project
 from dosegrid.operators.filters import drop_missing
-from dosegrid.operators.joins import annotate, join_with_suffixes, latest_per_key
+from dosegrid.operators.joins import annotate, join_with_suffixes, upsert
 from dosegrid.operators.ordering import rank_rows
 from dosegrid.operators.values import nan_to_null
 from dosegrid.plans.parallel import concurrently
@@ -70,7 +70,7 @@ def build_wide_table(
     spark: SparkSession, curve_fits: Source, cell_lines: Source, compounds: Source, output: str | None = None
 ) -> DataFrame:
     """Write each curve with its cell line's and drug's details, and the ids that either list lacks."""
-    curves = nan_to_null(open_table(spark, curve_fits, "curve_fits").select(*CURVE_COLUMNS)).distinct()
+    curves = _distinct_curves(spark, curve_fits)
     lines = annotate(curves, open_table(spark, cell_lines, "cell_lines"), LINE, LINE_FEATURES, "line_found", UNKNOWN)
     both = annotate(lines, open_table(spark, compounds, "compounds"), DRUG, DRUG_FEATURES, "drug_found")
     with new_run(spark, output) as run:
@@ -95,14 +95,14 @@ def upsert_refits(spark: SparkSession, curve_fits: Source, refits: Source, outpu
     """
     messages = open_table(spark, refits, "refits")
     previous = next(finished_runs(spark, output), None) if output else None
-    if previous:
-        stored = previous.read("curves")
-    else:
-        stored = project(open_table(spark, curve_fits, "curve_fits"), *CURVE_COLUMNS, is_original="true")
+    stored = previous.read("curves") if previous else derive(_distinct_curves(spark, curve_fits), is_original="true")
     changes = project(messages.where(USABLE_REFIT), *CURVE_COLUMNS, *REFIT_ORDER, "withdrawn", is_original="false")
-    versions = nan_to_null(stored.unionByName(changes, allowMissingColumns=True))
-    merged = latest_per_key(versions, [CURVE], REFIT_ORDER, is_original="bool_or(is_original)")
+    merged = upsert(stored, nan_to_null(changes), [CURVE], REFIT_ORDER, is_original="bool_or(is_original)")
     with new_run(spark, output) as run:
         written = run.write_each(curves=lambda: merged, ignored_refits=lambda: messages.where(f"NOT ({USABLE_REFIT})"))
     outcome = "CASE WHEN refit_id IS NULL THEN 'kept' WHEN is_original THEN 'updated' ELSE 'inserted' END"
     return project(written["curves"].where("withdrawn IS NOT TRUE"), *CURVE_COLUMNS, "refit_id", outcome=outcome)
+
+
+def _distinct_curves(spark: SparkSession, curve_fits: Source) -> DataFrame:
+    return nan_to_null(open_table(spark, curve_fits, "curve_fits").select(*CURVE_COLUMNS)).distinct()

@@ -64,6 +64,20 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], version: Sequence[str]
     return aggregate(frame, keys, _latest=latest, **aggregates).selectExpr(*chosen)
 
 
+def upsert(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str], /, **aggregates: str
+) -> DataFrame:
+    """`latest_per_key` of a table that has one row per key together with changes to it.
+
+    As long as the changed keys can be broadcast, only the stored rows that they touch are shuffled.
+    """
+    winners = pin(latest_per_key(changes, keys, version, **aggregates))
+    marked = lookup(stored, winners.subset(lambda df: project(df, *keys, _touched="true")), keys)
+    contenders = marked.where("_touched").drop("_touched").unionByName(winners.frame, allowMissingColumns=True)
+    untouched = marked.where("_touched IS NULL").drop("_touched")
+    return latest_per_key(contenders, keys, version, **aggregates).unionByName(untouched, allowMissingColumns=True)
+
+
 def decode_labels(frame: DataFrame, column: str, labels: DataFrame, output: str) -> DataFrame:
     """Add the label of each row's code, or the code itself where there is none.
 

@@ -1,6 +1,6 @@
 """Equi-joins that survive hot keys: broadcast where the size allows it, salted where not."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +22,17 @@ def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "left"
     A table that fits is broadcast, so `rows` are not shuffled at all. A larger one is joined with
     its hot keys salted; a stream cannot be counted in advance and gets a plain shuffle join.
     """
-    if table.max_bytes is None:
-        table = pin(table.frame)
-    if table.fits_broadcast or rows.isStreaming:
-        return _join(rows, table.join_side(), keys, how, nulls_match=False, by_hash=True)
-    return salted_join(rows, table.join_side(), keys, how)
+    return _lookup(rows, table, keys, how, counted=rows)
 
 
 def lookup_each(rows: DataFrame, tables: Sequence[tuple[Sized, Sequence[str]]]) -> DataFrame:
-    """Left-join several tables, each on its own keys. The largest goes first, while the rows are narrowest."""
-    largest_first = sorted(tables, key=lambda entry: entry[0].max_rows, reverse=True)
-    for done, (table, keys) in enumerate(largest_first):
+    """Left-join several tables, each on its own unique keys. The largest goes first, while rows are narrowest."""
+    joined = rows
+    for done, (table, keys) in enumerate(sorted(tables, key=lambda entry: entry[0].max_rows, reverse=True)):
         if done and done % _LOOKUPS_PER_METHOD == 0:
-            rows = unfused(rows)
-        rows = lookup(rows, table, keys)
-    return rows
+            joined = unfused(joined)
+        joined = _lookup(joined, table, keys, "left", counted=rows)
+    return joined
 
 
 def salted_join(
@@ -48,15 +44,16 @@ def salted_join(
     so every pair meets in exactly one cell. Unlike Spark's own skew handling this also splits a
     key whose inputs are small but multiply into a huge output.
     """
-    if how not in ("inner", "left", "left_semi"):
-        raise ValueError(f"a salted join is inner, left or left_semi, not {how!r}")
-    grids = _hot_key_grids(left, right, keys, split_right=how == "inner")
-    if grids.max_rows == 0:
-        return _join(left, right, keys, how, nulls_match)
-    left = _deal(left, grids, keys, dealt_over="_grid_row", copied_over="_grid_column")
-    right = _deal(right, grids, keys, dealt_over="_grid_column", copied_over="_grid_row")
-    cell = ["_grid_row", "_grid_column"]
-    return _join(left, right, [*keys, *cell], how, nulls_match).drop(*cell)
+    return _join_on_grids(left, right, keys, how, nulls_match, _hot_key_grids(left, right, keys, how))
+
+
+def _lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
+    """Hot keys are found in `counted`, which has the keys of `rows` but may be cheaper to compute."""
+    if table.max_bytes is None:
+        table = pin(table.frame)
+    if table.fits_broadcast or rows.isStreaming:
+        return _join(rows, table.join_side(), keys, how, nulls_match=False, by_hash=True)
+    return _join_on_grids(rows, table.frame, keys, how, False, _hot_key_grids(counted, table.frame, keys, how))
 
 
 def _join(
@@ -72,12 +69,22 @@ def _join(
     condition = all_of(f"{quote(key)} {equals} {alias}" for key, alias in aliases.items())
     left_types, right_types = ([side.schema[key].dataType for key in keys] for side in (left, right))
     if by_hash and left_types == right_types != [LongType()]:
-        condition = f"xxhash64({name_list(keys)}) = xxhash64({name_list(aliases.values())}) AND nvl({condition}, false)"
+        # Inside greatest() the comparison stays a filter, instead of becoming part of the join key again.
+        condition = f"{_hash_of(keys)} = {_hash_of(aliases.values())} AND greatest({condition}, false)"
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool) -> Sized:
-    """For each hot key, a grid with enough cells, shaped so that few rows are copied."""
+def _hash_of(keys: Iterable[str]) -> str:
+    return f"xxhash64({name_list(keys)})"
+
+
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> Sized:
+    """For each hot key, a grid with enough cells, shaped so that few rows are copied.
+
+    Unless the join is inner, a left row must see all its partners, so the grid has a single column.
+    """
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"a salted join is inner, left or left_semi, not {how!r}")
     spark = left.sparkSession
     task_rows = limits.task_rows(spark)
     sides = project(left, *keys, _is_left="true").unionByName(project(right, *keys, _is_left="false"))
@@ -87,18 +94,33 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], split
 
     cells = f"least(ceil(_work / {task_rows}), {4 * limits.shuffle_partitions(spark)})"
     balanced = f"greatest(1, least({cells}, ceil(sqrt({cells} * (_left / greatest(_right, 1))))))"
-    height = balanced if split_right else cells
+    height = balanced if how == "inner" else cells
     return pin(project(hot, *keys, _grid_rows=height, _grid_columns=f"ceil({cells} / {height})"))
 
 
+def _join_on_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, grids: Sized
+) -> DataFrame:
+    """Join within each grid's cells. Their number of tasks is fixed, as their bytes understate their work."""
+    if grids.max_rows == 0:
+        return _join(left, right.hint("merge"), keys, how, nulls_match)
+    if not nulls_match:
+        right = right.where(all_of(f"{quote(key)} IS NOT NULL" for key in keys))
+    cell_keys = [*keys, "_grid_row", "_grid_column"]
+    by_cell = limits.shuffle_partitions(left.sparkSession), F.expr(_hash_of(cell_keys))
+    left = _deal(left, grids, keys, dealt_over="_grid_row", copied_over="_grid_column").repartition(*by_cell)
+    right = _deal(right, grids, keys, dealt_over="_grid_column", copied_over="_grid_row").repartition(*by_cell)
+    return _join(left, right.hint("merge"), cell_keys, how, nulls_match, by_hash=True).drop("_grid_row", "_grid_column")
+
+
 def _deal(side: DataFrame, grids: Sized, keys: Sequence[str], dealt_over: str, copied_over: str) -> DataFrame:
     """Give each row one position along its own axis of the grid and all positions along the other.
 
     The position depends on the row's values and partition but not on row order, so a retried task
     deals the same way, and identical copies of a row still spread out.
     """
-    values = [quote(column.name) for column in side.schema if isinstance(column.dataType, AtomicType)]
-    draw = f"xxhash64(spark_partition_id(), {', '.join(values)})"
+    values = [column.name for column in side.schema if isinstance(column.dataType, AtomicType)]
+    draw = f"xxhash64(spark_partition_id(), {name_list(values)})"
     tagged = _join(side, grids.join_side(), keys, "left", nulls_match=True, by_hash=True)
     dealt = derive(tagged, **{dealt_over: f"IF({dealt_over}s > 1, pmod({draw}, {dealt_over}s), 0)"})
     copies = f"explode(sequence(0, coalesce({copied_over}s, 1) - 1))"

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.dosegrid.broadcastBytes"
 TASK_ROWS = "spark.dosegrid.taskRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -20,5 +21,18 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks share work that adaptive execution cannot resize.
+
+    Unless the session says, it is one per core. A cluster may still be growing, so it gets at least
+    Spark's own default.
+    """
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen:
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

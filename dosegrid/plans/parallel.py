@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosegrid.plans.limits import shuffle_partitions
+
 _MAX_CONCURRENT_STEPS = 8
 
 
@@ -33,7 +35,8 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
 
     The number of partitions is fixed, since adaptive execution would merge them by their bytes.
     """
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *map(F.expr, by))
+    spark = frame.sparkSession
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *map(F.expr, by))
 
 
 @contextmanager

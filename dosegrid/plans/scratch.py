@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosegrid.plans.limits import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
         if not folder:
-            if context.master != "local" and not context.master.startswith("local["):
+            if not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="dosegrid-")
         if not in_use:

@@ -22,6 +22,7 @@ _FIELD_AND_COMMA = literal(f'((?:"{_QUOTED_TEXT}")?+[^,]*+),')
 _QUOTED_FIELD = literal(rf'\A"({_QUOTED_TEXT})"')
 
 _RECORDS_PER_BLOCK = 500
+_MAX_INFERRED_COLUMNS = 5000
 _WITHOUT_BYTE_ORDER_MARK = "IF(startswith(file_bytes, X'EFBBBF'), substring(file_bytes, 4), file_bytes)"
 
 
@@ -73,6 +74,14 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     return derive(aggregate(kinds, ["header"], **counts), inferred_type=fitting)
 
 
+def infer_layout(files: DataFrame) -> Layout:
+    """A layout for files that have none declared: a column per header, named after it, of the type that fits."""
+    found = infer_column_types(files).select("header", "inferred_type").take(_MAX_INFERRED_COLUMNS + 1)
+    if len(found) > _MAX_INFERRED_COLUMNS:
+        raise ValueError(f"the files have over {_MAX_INFERRED_COLUMNS} headers; do they all start with a header row?")
+    return Layout("inferred", dict(sorted(found)), {header: header for header, _ in sorted(found)})
+
+
 def _records(documents: DataFrame, rebalance: bool) -> DataFrame:
     carried = quote_all(column for column in documents.columns if column != "lines")
     lines = documents.selectExpr(*carried, "posexplode(IF(status IS NULL, lines, array(''))) AS (record_no, _line)")

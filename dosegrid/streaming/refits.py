@@ -8,7 +8,7 @@ from dosegrid.operators.joins import latest_per_key
 from dosegrid.operators.values import label_of
 from dosegrid.screen import CANCER_TYPE, CURVE, MISSING, REFIT_ORDER, TARGET, USABLE_REFIT
 from dosegrid.streaming.keyed_table import KeyedTable
-from dosegrid.streaming.runner import LiveTable, Pacing, keep_current, read_stream, start
+from dosegrid.streaming.runner import LiveTable, Pacing, keep_current, read_stream, start, without_copies
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
@@ -28,7 +28,7 @@ def daily_refits(spark: SparkSession, refits: str, output: str, pacing: Pacing =
     )
     keys = ["fit_day", CANCER_TYPE]
     figures = aggregate(
-        facts.dropDuplicates(["refit_id"]),
+        without_copies(facts, "refit_id"),
         keys,
         n="count(*)",
         n_late="count_if(is_late)",

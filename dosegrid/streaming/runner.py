@@ -1,13 +1,16 @@
 """Reading a folder as a stream, and running a stream into a table so that it can resume."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dosegrid.functions.sql import derive
+from dosegrid.plans.limits import SHUFFLE_PARTITIONS, shuffle_partitions
 from dosegrid.plans.settings import default_settings
 from dosegrid.sources.layouts import TABLES, ddl
 from dosegrid.sources.storage import Folder
@@ -55,13 +58,27 @@ def read_stream(spark: SparkSession, location: str, table: str, pacing: Pacing)
     return reader.option("maxFileAge", "36500d").parquet(location)
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each `key` once, however far apart its copies arrive. The key is an integer that is never null.
+
+    A streaming `dropDuplicates` sends all copies of a key to one task. Thinning them out first,
+    a batch of rows at a time, keeps a message that is repeated without end from swamping it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, output: str, pacing: Pacing, large_state: bool = False
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint under `output`."""
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
-    # Adaptive execution cannot resize a stream's state, so the default is one partition per core.
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     with default_settings(spark, defaults | (_STATE_ON_DISK if large_state else {})):
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 

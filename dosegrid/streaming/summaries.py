@@ -15,7 +15,15 @@ from dosegrid.plans.sized import pin
 from dosegrid.screen import CANCER_TYPE, CURVE, LINE_FEATURES, TARGET, with_cancer_names
 from dosegrid.sources.files import Source
 from dosegrid.sources.tables import open_table
-from dosegrid.streaming.runner import LiveTable, Pacing, keep_current, newest_rows_table, read_stream, start
+from dosegrid.streaming.runner import (
+    LiveTable,
+    Pacing,
+    keep_current,
+    newest_rows_table,
+    read_stream,
+    start,
+    without_copies,
+)
 
 
 def missing_rates(spark: SparkSession, curve_fits: str, output: str, pacing: Pacing = Pacing()) -> LiveTable:
@@ -31,7 +39,7 @@ def group_moments(
     """Keep each named cancer type's count, range, mean and spread current, counting every curve once."""
     curves = read_stream(spark, curve_fits, "curve_fits", pacing).select(CURVE, CANCER_TYPE, TARGET)
     codes = open_table(spark, cancer_codes, "cancer_codes")
-    named = with_cancer_names(curves.where(f"{CANCER_TYPE} IS NOT NULL").dropDuplicates([CURVE]), codes, "label")
+    named = with_cancer_names(without_copies(curves.where(f"{CANCER_TYPE} IS NOT NULL"), CURVE), codes, "label")
     moments = range_and_moments(named, TARGET, ["label"]).withColumnRenamed("n_rows", "n")
     return keep_current(moments, ["label"], output, pacing, large_state=True)
 

@@ -90,10 +90,11 @@ def test_salting_changes_no_row_of_a_join(table, tight_limits, how, nulls_match)
 
 
 def test_a_key_that_multiplies_is_shared_among_tasks(spark):
-    left, right = (spark.range(300).selectExpr("id * 0 AS k", f"id AS {name}") for name in "ab")
-    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, shuffled | {limits.TASK_ROWS: "1000"}):
-        per_task = Counter(rows_of(salted_join(left, right, ["k"]).select(F.spark_partition_id())))
+    left, right = (spark.range(300).selectExpr("id DIV 1000 AS k", f"id AS {name}") for name in "ab")
+    with default_settings(spark, {limits.TASK_ROWS: "1000"}):
+        joined = salted_join(left, right, ["k"], nulls_match=True)
+    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert plan_of(joined).count("hashpartitioning") == 2
     assert per_task.total() == 90_000
     assert max(per_task.values()) < 90_000 * 0.6
 
@@ -109,6 +110,12 @@ def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark):
     assert joined.where("text IS NULL").count() == 25
 
 
+def test_keys_with_the_same_hash_do_not_match(table, tight_limits):
+    # Spark's hash skips nulls, so these two keys collide.
+    left, right = table("a int, b int", [(None, 5)] * 20), table("a int, b int", [(5, None)] * 20)
+    assert salted_join(left, right, ["a", "b"], nulls_match=True).count() == 0
+
+
 def test_keys_of_different_integer_types_still_match(table):
     found = lookup(table("k int", [(1,), (2,)]), pin(table("k bigint, v string", [(1, "one")])), ["k"])
     assert_same_rows(found, [(1, "one"), (2, None)])

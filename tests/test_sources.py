@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dosegrid.sources.archives import list_members, read_archives
-from dosegrid.sources.csv_files import read_csv_files
+from dosegrid.sources.csv_files import infer_layout, read_csv_files
 from dosegrid.sources.files import open_files
 from dosegrid.sources.layouts import Layout
 from dosegrid.sources.outputs import current_run, new_run
@@ -71,6 +71,13 @@ def test_a_bad_record_keeps_its_fields_and_a_reason(delivered):
     )
 
 
+def test_files_without_a_declared_layout_are_read_with_an_inferred_one(delivered):
+    files = delivered(b"id,Dose (uM)\n1,2\n", b"Dose (uM),a.b,id\n0.5,7x,NA\n")
+    records = texts_of(read_csv_files(files, infer_layout(files))).drop("file_id", "record_no")
+    assert records.dtypes == [("Dose (uM)", "double"), ("a.b", "string"), ("id", "bigint")]
+    assert_same_rows(records, [(2.0, None, 1), (0.5, "7x", None)])
+
+
 def test_a_damaged_member_is_listed_but_not_loaded(delivered):
     # The stored text is altered on purpose, so that its checksum no longer fits.
     files = delivered(zip_bytes({"data.csv": "A,B\nright,1\n"}, zipfile.ZIP_STORED).replace(b"right", b"wrong"))
