@@ -11,9 +11,10 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import aggregate, derive, literal, project
+from dosegrid.functions.sql import aggregate, derive, literal, literal_list, project
 from dosegrid.jobs.ingest import store_records
 from dosegrid.operators.columns import union_tables
+from dosegrid.plans.joins import lookup
 from dosegrid.plans.parallel import concurrently
 from dosegrid.plans.scratch import checkpoint, scratch_location
 from dosegrid.plans.sized import Sized, pin
@@ -99,7 +100,7 @@ def _id_ranges(pending: Sized, files_per_commit: int) -> Iterator[str]:
     if steps == 1:
         yield "true"
     elif steps > 1:
-        shares = f"array({', '.join(literal(step / steps) for step in range(1, steps + 1))})"
+        shares = f"array({literal_list(step / steps for step in range(1, steps + 1))})"
         ends = sorted(set(aggregate(pending.frame, [], ends=f"percentile_approx(file_id, {shares})").first().ends))
         for after, last in pairwise([None, *ends[:-1], None]):
             bounds = [f"file_id {test} {end}" for test, end in ((">", after), ("<=", last)) if end is not None]
@@ -110,7 +111,7 @@ def _commit(source: str, files: DataFrame, pending: Sized, output: str) -> None:
     """Load one step's files and write its ledger. A file that no reader takes is unreadable."""
     spark = files.sparkSession
     firsts = pending.subset(lambda df: df.where("is_first").select("file_id"))
-    new = files.join(firsts.join_side(), "file_id", "left_semi")
+    new = lookup(files, firsts, ["file_id"], "left_semi")
     read, layouts = _READERS[source]
     with new_run(spark, output) as run:
 

@@ -100,7 +100,7 @@ def _header_checks(documents: DataFrame, layout: Layout) -> DataFrame:
     severities |= {column: "warning" for column in EXPECTED_COLUMNS if column in layout.columns}
     present = {column: f"array_contains(header, {literal(layout.headers[column])})" for column in severities}
     entries = ", ".join(f"'{column}', '{severity}', {present[column]}" for column, severity in severities.items())
-    return documents.where("status IS NULL").selectExpr(
+    return documents.where("status IS NULL AND records_before = 0").selectExpr(
         "file_id",
         "file_name",
         f"stack({len(severities)}, {entries}) AS (column_name, severity, present)",

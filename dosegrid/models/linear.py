@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -20,6 +19,8 @@ from dosegrid.plans.sized import Sized, pin
 # among the equally good ones, which also makes 0 a sensible weight for an unseen value.
 _RIDGE_ROWS = 0.05
 _MAX_DIRECT_WEIGHTS = 4096
+_PAIR_ENDS = (("first", "category"), ("second", "second_category"))
+_LABELS = pa.schema({"column_name": pa.string(), "category": pa.string()})
 
 
 def training_cells(train: DataFrame, features: Sequence[str], target: str, missing_label: str) -> Sized:
@@ -55,31 +56,29 @@ def fit_linear_models(cells: Sized, feature_sets: Sequence[Sequence[str]], missi
 def _solve_directly(
     equations: Sized, features: Sequence[str], feature_sets: Sequence[Sequence[str]]
 ) -> list[tuple[float, Sized]]:
-    pairs = equations.frame.toArrow().to_pandas()
-    values = pairs[pairs["first"] == pairs["second"]].sort_values(["first", "category"], ignore_index=True)
-    slots = pd.MultiIndex.from_frame(values[["first", "category"]])
-    rows, columns = (
-        slots.get_indexer(pd.MultiIndex.from_frame(pairs[side]))
-        for side in (["first", "category"], ["second", "second_category"])
-    )
-    together = np.zeros((len(values), len(values)))
+    """Solve normal equations that were measured to be small. A value paired with itself gives its own totals."""
+    pairs = equations.frame.toArrow().to_pydict()
+    ends = [list(zip(pairs[feature], pairs[category], strict=True)) for feature, category in _PAIR_ENDS]
+    slots = {value: slot for slot, value in enumerate(sorted(set(ends[0])))}
+    rows, columns = (np.array([slots[value] for value in end], dtype=int) for end in ends)
+    together, sums = np.zeros((len(slots), len(slots))), np.zeros(len(slots))
     together[rows, columns] = together[columns, rows] = pairs["n"]
+    sums[rows[rows == columns]] = np.array(pairs["total"])[rows == columns]
 
     # Centring takes the intercept out of the equations, so that the ridge leaves it alone.
-    counts, sums = values["n"].to_numpy(float), values["total"].to_numpy(float)
+    counts = together.diagonal()
     n_rows = max(counts.sum() / len(features), 1)
     mean = sums.sum() / len(features) / n_rows
     gram = together - np.outer(counts, counts / n_rows) + np.diag(_ridge(counts))
-    terms = np.array(features)[values["first"]]
+    labels = pa.table([[features[index] for index, _ in slots], [category for _, category in slots]], schema=_LABELS)
 
     solutions = []
     for used in feature_sets:
-        own = np.isin(terms, used)
+        own = np.flatnonzero([features[index] in used for index, _ in slots])
         weights = np.linalg.solve(gram[np.ix_(own, own)], (sums - counts * mean)[own])
-        labels = {"term": pa.array(terms[own], pa.string()), "category": pa.array(values["category"][own], pa.string())}
-        table = pa.table(labels | {"second_category": pa.nulls(len(weights), pa.string()), "weight": weights})
-        frame = equations.frame.sparkSession.createDataFrame(table).coalesce(1)
-        solutions.append((mean - counts[own] @ weights / n_rows, Sized(frame, len(weights), equations.max_bytes)))
+        table = equations.frame.sparkSession.createDataFrame(labels.take(own).append_column("weight", [weights]))
+        sized = Sized(_as_weights(table.coalesce(1)), len(own), equations.max_bytes)
+        solutions.append((mean - counts[own] @ weights / n_rows, sized))
     return solutions
 
 
@@ -102,5 +101,8 @@ def _solve_iteratively(cells: DataFrame, features: Sequence[str]) -> tuple[float
     by_slot = pa.table({"slot": np.arange(n_slots), "weight": solution.coefficients.toArray()})
     placed = derive(codebook.codes, slot=f"{value_for('column_name', first_slots)} + code")
     weights = placed.join(cells.sparkSession.createDataFrame(by_slot), "slot")
-    labelled = weights.selectExpr("column_name AS term", "category", "string(NULL) AS second_category", "weight")
-    return solution.intercept, pin(labelled)
+    return solution.intercept, pin(_as_weights(weights))
+
+
+def _as_weights(table: DataFrame) -> DataFrame:
+    return table.selectExpr("column_name AS term", "category", "string(NULL) AS second_category", "weight")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from dosegrid.functions.sql import literal_list, project, quote, quote_all
+from dosegrid.functions.sql import Scalar, literal_list, project, quote, quote_all
 
 log = logging.getLogger(__name__)
 
@@ -83,15 +83,16 @@ def stack(frame: DataFrame, values: Mapping[str, str], name: str, value: str, ke
     return project(frame, **kept, **values).unpivot(list(kept), quote_all(values), name, value).toDF(*keep, name, value)
 
 
-def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
-    """A few names as a one-column table."""
-    listed = f"CAST(array({literal_list(names)}) AS array<string>)"
-    return project(spark.range(0, 1, 1, 1), **{column: f"explode({listed})"})
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Scalar]]) -> DataFrame:
+    """A handful of rows as a table. Unlike `createDataFrame` on a list, reading it starts no Python worker."""
+    structs = ", ".join(f"struct({literal_list(row)})" for row in rows)
+    return spark.range(0, 1, 1, 1).selectExpr(f"inline(CAST(array({structs}) AS array<struct<{schema}>>))")
 
 
 def with_every_name(frame: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
     """Add a row of nulls for each name, so that grouping by `column` reports even a name without data."""
-    return frame.unionByName(name_table(frame.sparkSession, column, names), allowMissingColumns=True)
+    listed = literal_table(frame.sparkSession, f"{quote(column)} string", [[name] for name in names])
+    return frame.unionByName(listed, allowMissingColumns=True)
 
 
 def union_tables(spark: SparkSession, frames: Sequence[DataFrame], schema: str | None = None) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosegrid.functions.sql import aggregate, derive, literal, literal_list, project, quote
+from dosegrid.functions.sql import aggregate, derive, literal, project, quote
 from dosegrid.operators.categories import most_frequent
-from dosegrid.operators.columns import name_table, stack
+from dosegrid.operators.columns import literal_table, stack
 from dosegrid.operators.filters import keep_values
 from dosegrid.operators.values import as_labels
 from dosegrid.plans.quantiles import MEDIAN, describe_groups
@@ -58,7 +59,7 @@ def median_matrix(frame: DataFrame, row: str, column: str, value: str, n_rows: i
     """The median of `value` for the most frequent labels of two columns, empty combinations included."""
     top = most_frequent(frame, {row: n_rows, column: n_columns})
     values = as_labels(project(keep_values(frame, top), row, column, value), [row, column])
-    column_labels = f"explode(CAST(array({literal_list(top[column])}) AS array<string>))"
-    every_cell = derive(name_table(frame.sparkSession, row, top[row]), **{column: column_labels})
+    labels = f"{quote(row)} string, {quote(column)} string"
+    every_cell = literal_table(frame.sparkSession, labels, product(top[row], top[column]))
     cells = describe_groups(values.unionByName(every_cell, allowMissingColumns=True), [row, column], value, MEDIAN)
     return MedianMatrix(project(cells.frame, row, column, "n", "median"), top[column])

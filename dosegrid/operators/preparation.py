@@ -1,7 +1,7 @@
 """Turns a table into a feature matrix: scaled numbers first, then one slot per category."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from itertools import accumulate
 
 from pyspark.ml.linalg import VectorUDT
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from dosegrid.functions.sql import derive, project, quote, value_for
-from dosegrid.operators.columns import categorical_columns, name_table, numeric_columns
+from dosegrid.operators.columns import categorical_columns, literal_table, numeric_columns
 from dosegrid.operators.encoding import UNSEEN, Codebook
 from dosegrid.operators.scaling import Scaling, Scalings, fit_scalings, scale_columns
 from dosegrid.plans.parallel import concurrently
@@ -92,13 +92,9 @@ class Preparation:
             category="category",
             is_fill=f"category = {value_for('column_name', modes)}",
         )
-        fitted = {
-            name: f"double({value_for('column_name', {column: vars(s)[name] for column, s in self.scalings.items()})})"
-            for name in ("fill_value", "center", "scale")
-        }
-        slots = value_for("column_name", {column: slot for slot, column in enumerate(self.scalings)})
-        names = name_table(categories.sparkSession, "column_name", self.scalings)
-        numbers = derive(names, slot=slots, feature_name="column_name", **fitted)
+        fitted = [(slot, name, *astuple(scaling)) for slot, (name, scaling) in enumerate(self.scalings.items())]
+        columns = "slot bigint, column_name string, fill_value double, center double, scale double"
+        numbers = derive(literal_table(categories.sparkSession, columns, fitted), feature_name="column_name")
         return categories.unionByName(numbers, allowMissingColumns=True)
 
     def save(self, run: Run) -> None:

@@ -49,8 +49,8 @@ def salted_join(
 
 def _lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
     """Hot keys are found in `counted`, which has the keys of `rows` but may be cheaper to compute."""
-    if table.max_bytes is None:
-        table = pin(table.frame)
+    if not table.fits_broadcast:
+        table = table.remeasured()
     if table.fits_broadcast or rows.isStreaming:
         return _join(rows, table.join_side(), keys, how, nulls_match=False, by_hash=True)
     return _join_on_grids(rows, table.frame, keys, how, False, _hot_key_grids(counted, table.frame, keys, how))

@@ -19,12 +19,16 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Sized:
-    """A frame with proven upper bounds on its rows and, where known, its bytes."""
+    """A frame with proven upper bounds on its rows and, where known, its bytes.
+
+    The bounds are `loose` once steps have been applied since they were measured.
+    """
 
     frame: DataFrame
     max_rows: int
     max_bytes: int | None = None
     observed: Mapping[str, Any] = field(default_factory=dict)
+    loose: bool = False
 
     @property
     def fits_one_task(self) -> bool:
@@ -43,11 +47,15 @@ class Sized:
 
     def subset(self, step: Step) -> "Sized":
         """Apply a step that adds no rows and makes none wider."""
-        return replace(self, frame=step(self.frame))
+        return replace(self, frame=step(self.frame), loose=True)
 
     def then(self, step: Step) -> "Sized":
         """Apply a step that adds no rows but may widen them."""
-        return replace(self, frame=step(self.frame), max_bytes=None)
+        return replace(self, frame=step(self.frame), max_bytes=None, loose=True)
+
+    def remeasured(self) -> "Sized":
+        """The same rows with tight bounds."""
+        return pin(self.frame) if self.loose else self
 
 
 def row_bytes(schema: StructType) -> str:

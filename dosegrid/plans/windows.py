@@ -64,7 +64,7 @@ def with_totals(table: Sized, keys: Sequence[str], /, **aggregates: str) -> Size
     if table.fits_one_task:
         windows = {name: f"{call} OVER (PARTITION BY {name_list(keys)})" for name, call in aggregates.items()}
         return table.then(lambda frame: derive(frame, **windows))
-    stored = pin(table.frame) if table.max_bytes is None else table
+    stored = table.remeasured()
     return stored.then(lambda frame: lookup(frame, pin(aggregate(frame, keys, **aggregates)), keys, "inner"))
 
 

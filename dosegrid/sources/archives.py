@@ -1,17 +1,19 @@
 """Lists and unpacks delivered ZIP archives. Python only unzips; Spark parses what comes out."""
 
+import codecs
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.sql import derive, literal
-from dosegrid.sources.csv_files import csv_documents, read_documents
+from dosegrid.sources.csv_files import CLOSED_RECORD, RECORD, csv_documents, read_documents
 from dosegrid.sources.files import is_lopsided, map_files
 from dosegrid.sources.layouts import Layout
 from dosegrid.sources.records import NO_CSV, UNREADABLE, refuse_without
@@ -29,8 +31,8 @@ ARCHIVE_ERRORS = (
     ValueError,
 )
 
-# Spark cannot hold a single value of 2 GiB, and needs room for a member's text next to its bytes.
-MAX_MEMBER_BYTES = 1024**3
+# A member may unpack to any size, so a larger one than this is handed to Spark in parts.
+PART_BYTES = 32 * 1024 * 1024
 
 
 def with_layouts(files: DataFrame) -> DataFrame:
@@ -60,10 +62,11 @@ def read_archives(files: DataFrame, layout: Layout, required: Sequence[str] = ()
 
 
 def open_archives(files: DataFrame) -> DataFrame:
-    """One CSV document per archive, from its first `member` whose name ends in `.csv`."""
+    """The CSV documents of each archive's first `member` whose name ends in `.csv`."""
     contents = files.select("file_id", "file_name", "file_bytes")
-    members = map_files(contents, _first_csv, "member string, member_bytes binary, status string, reason string")
-    return csv_documents(derive(members, file_bytes="member_bytes").drop("member_bytes"))
+    columns = "member string, member_bytes binary, records_before bigint, status string, reason string"
+    parts = map_files(contents, _first_csv, columns).withColumnRenamed("member_bytes", "file_bytes")
+    return csv_documents(derive(parts, records_before="coalesce(records_before, 0)"))
 
 
 def _data_entry(entries: list[zipfile.ZipInfo]) -> zipfile.ZipInfo | None:
@@ -86,14 +89,51 @@ def _directory(content: bytes) -> Iterator[dict[str, Any]]:
         yield described | {"selected": entry is chosen, "status": status}
 
 
-def _first_csv(content: bytes) -> list[dict[str, Any]]:
+def _first_csv(content: bytes) -> Iterable[dict[str, Any]]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            entry = _data_entry(archive.infolist())
-            if entry is None:
-                return [{"status": NO_CSV, "reason": "no member's name ends in .csv"}]
-            if entry.file_size > MAX_MEMBER_BYTES:
-                return [{"status": UNREADABLE, "reason": "the CSV member exceeds 1 GiB; unpack it first"}]
-            return [{"member": entry.orig_filename, "member_bytes": archive.read(entry)}]
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        entry = _data_entry(archive.infolist())
+        if entry is None:
+            return [{"status": NO_CSV, "reason": "no member's name ends in .csv"}]
+        whole = archive.read(entry) if entry.file_size <= PART_BYTES else _fatal_text(archive, entry)
     except ARCHIVE_ERRORS as error:
         return [{"status": UNREADABLE, "reason": f"broken archive: {error}"}]
+    return _parts(archive, entry) if whole is None else [{"member": entry.orig_filename, "member_bytes": whole}]
+
+
+def _record_runs(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[list[bytes]]:
+    """Stream a member as lists of whole records. The last match of a read may go on, so it waits for the next."""
+    record = re.compile(RECORD.encode())
+    with archive.open(entry) as stream:
+        text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+        while more := stream.read(PART_BYTES):
+            text += more
+            if matches := list(record.finditer(text)):
+                yield [match.group() for match in matches[:-1]]
+                text = text[matches[-1].start() :]
+        yield record.findall(text)
+
+
+def _fatal_text(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bytes | None:
+    """A piece of a large member that makes all of it unreadable, if there is one. It then stands in for the member."""
+    last = b""
+    for records in filter(None, _record_runs(archive, entry)):
+        try:
+            b"\n".join(records).decode()
+        except UnicodeDecodeError as error:
+            return error.object
+        last = records[-1]
+    return None if last and re.fullmatch(CLOSED_RECORD.encode(), last) else last
+
+
+def _parts(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict[str, Any]]:
+    """A large, readable member as small CSV files that each repeat its header."""
+    header, done = None, 0
+    for records in filter(None, _record_runs(archive, entry)):
+        header = header or records.pop(0)
+        if records:
+            text = b"\r\n".join([header, *records, b""])
+            yield {"member": entry.orig_filename, "member_bytes": text, "records_before": done}
+            done += len(records)
+    if not done:
+        yield {"member": entry.orig_filename, "member_bytes": header}

@@ -7,7 +7,7 @@ read text that sits in a table or an archive. Deliveries need all three.
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.numbers import parse_double, parse_integer
-from dosegrid.functions.sql import aggregate, derive, derive_once, literal, project, quote_all
+from dosegrid.functions.sql import aggregate, derive, derive_once, literal, quote_all
 from dosegrid.plans.parallel import spread
 from dosegrid.sources.files import is_lopsided
 from dosegrid.sources.layouts import Layout
@@ -16,8 +16,8 @@ from dosegrid.sources.records import UNREADABLE, locate_columns, reject_files, t
 # A quote opens quoted text only at the start of a field. All repeats are possessive, so matching
 # takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_RECORD = literal(rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n|\z))++')
-_CLOSED_RECORD = literal(rf'\A(?:[^"]++|(?<![^,])"{_QUOTED_TEXT}"|(?<=[^,])")*+\z')
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?=[^\n]))++'
+CLOSED_RECORD = rf'(?:[^"]++|(?<![^,])"{_QUOTED_TEXT}"|(?<=[^,])")*+'
 _FIELD_AND_COMMA = literal(f'((?:"{_QUOTED_TEXT}")?+[^,]*+),')
 _QUOTED_FIELD = literal(rf'\A"({_QUOTED_TEXT})"')
 
@@ -34,17 +34,21 @@ def read_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
 def open_csv_files(files: DataFrame) -> DataFrame:
     """One document per CSV file."""
     contents = files.select("file_id", "file_name", "file_bytes")
-    return csv_documents(derive(contents, status="string(NULL)", reason="string(NULL)"))
+    return csv_documents(derive(contents, status="string(NULL)", reason="string(NULL)", records_before="0L"))
 
 
 def csv_documents(contents: DataFrame) -> DataFrame:
-    """Replace `file_bytes` by the `header` and the `lines`, which hold one record each."""
+    """Replace `file_bytes` by the `header` and the `lines`, which hold one record each.
+
+    A file may come in several parts. Each repeats the header and says how many `records_before` it there are.
+    """
     text = f"try_validate_utf8(string({_WITHOUT_BYTE_ORDER_MARK}))"
-    split = derive_once(contents, lines=f"regexp_extract_all({text}, {_RECORD}, 0)").drop("file_bytes")
+    split = derive_once(contents, lines=f"regexp_extract_all({text}, {literal(RECORD)}, 0)").drop("file_bytes")
+    closed = literal(rf"\A{CLOSED_RECORD}\z")
     fault = f"""CASE
         WHEN lines IS NULL THEN 'the text is not UTF-8'
         WHEN array_size(lines) = 0 THEN 'there is no header'
-        WHEN element_at(lines, -1) NOT RLIKE {_CLOSED_RECORD} THEN 'the text ends inside quotes'
+        WHEN element_at(lines, -1) NOT RLIKE {closed} THEN 'the text ends inside quotes'
     END"""
     checked = reject_files(split, UNREADABLE, fault)
     return derive_once(checked, header=f"IF(status IS NULL, {_fields('lines[0]')}, NULL)")
@@ -58,7 +62,7 @@ def read_documents(documents: DataFrame, layout: Layout, rebalance: bool) -> Dat
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For each header, how many fields of all files are null, integer, decimal or text, and the type that fits."""
     without_repeats = "transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))"
-    documents = project(open_csv_files(files), "file_id", "status", "lines", headers=without_repeats)
+    documents = derive(open_csv_files(files), headers=without_repeats).drop("header")
     records = _records(documents, is_lopsided(files)).where("coalesce(array_size(fields), 0) <= array_size(headers)")
     cells = records.selectExpr("record_no", "fields", "posexplode(headers) AS (at, header)").where("header IS NOT NULL")
     kind = f"""CASE
@@ -87,8 +91,9 @@ def _records(documents: DataFrame, rebalance: bool) -> DataFrame:
     lines = documents.selectExpr(*carried, "posexplode(IF(status IS NULL, lines, array(''))) AS (record_no, _line)")
     if rebalance:
         lines = spread(lines, "file_id", f"record_no DIV {_RECORDS_PER_BLOCK}")
-    records = derive_once(lines, fields=f"IF(record_no = 0, NULL, {_fields('_line')})")
-    return derive(records, record_no="bigint(record_no)").drop("_line")
+    one_header = lines.where("record_no > 0 OR records_before = 0")
+    records = derive_once(one_header, fields=f"IF(record_no = 0, NULL, {_fields('_line')})")
+    return derive(records, record_no="records_before + record_no").drop("_line", "records_before")
 
 
 def _fields(line: str) -> str:

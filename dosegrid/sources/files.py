@@ -14,7 +14,7 @@ from dosegrid.sources.storage import Folder
 
 Source = DataFrame | str
 
-_FILE_BYTES_PER_BATCH = 1024 * 1024
+_BYTES_PER_BATCH = 2 * 1024 * 1024
 _LARGE_FILE_BYTES = 16 * 1024 * 1024
 
 
@@ -27,7 +27,7 @@ def open_files(spark: SparkSession, source: Source, extension: str) -> DataFrame
     if isinstance(source, DataFrame):
         return source
     folder = Folder(spark, source)
-    if (folder.first_file_name() or "").endswith(".parquet"):
+    if folder.holds_parquet():
         return spark.read.parquet(source)
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     listed = spark.read.load(source, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
@@ -52,14 +52,16 @@ def map_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict[str, Any
     arrow_schema = to_arrow_schema(schema)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, consumed = [], 0
+        rows, size = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
             content = file.pop("file_bytes")
-            rows.extend(file | row for row in decode(content))
-            consumed += len(content)
-            if consumed >= _FILE_BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                rows, consumed = [], 0
+            size += len(content)
+            for row in decode(content):
+                rows.append(file | row)
+                size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 

@@ -1,5 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import re
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +15,7 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")
 
     def qualified(self) -> str:
@@ -22,14 +26,15 @@ class Folder:
         """Whether the location is a single file after all."""
         return self._files.isFile(self._path)
 
-    def first_file_name(self) -> str | None:
-        """The name of some data file at or below the location, without listing them all."""
-        listing = self._files.listFiles(self._path, True)
+    def holds_parquet(self) -> bool:
+        """Whether the first data file at or below the location is Parquet, whatever its name."""
+        listing, root = self._files.listFiles(self._path, True), self.qualified()
         while listing.hasNext():
-            name = listing.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-        return None
+            path = listing.next().getPath()
+            if not re.search("/[_.]", path.toString().removeprefix(root)):
+                with closing(self._files.open(path)) as stream:
+                    return bytes(stream.readNBytes(4)) == b"PAR1"
+        return False
 
     def subfolders(self, pattern: str, holding: str | None = None) -> list[str]:
         """The sorted names of subfolders that match `pattern` and, if given, hold a certain file."""
@@ -40,18 +45,12 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = self._child(f".{name}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {name} in {self.qualified()}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()

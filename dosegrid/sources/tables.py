@@ -36,7 +36,7 @@ def open_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return source
-    if (Folder(spark, source).first_file_name() or "").endswith(".parquet"):
+    if Folder(spark, source).holds_parquet():
         return spark.read.parquet(source)
     return stage(read_csv_export(spark, source, TABLES[table], file_layout(table).headers))
 

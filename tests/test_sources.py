@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dosegrid.sources import archives
 from dosegrid.sources.archives import list_members, read_archives
 from dosegrid.sources.csv_files import infer_layout, read_csv_files
 from dosegrid.sources.files import open_files
@@ -78,6 +79,17 @@ def test_files_without_a_declared_layout_are_read_with_an_inferred_one(delivered
     assert_same_rows(records, [(2.0, None, 1), (0.5, "7x", None)])
 
 
+@pytest.mark.parametrize("part_bytes", [1, 7, 64])
+def test_a_member_read_in_parts_gives_the_same_records(delivered, monkeypatch, part_bytes):
+    text = b'\xef\xbb\xbf"A",B\r\n' + 'é,"two\r\n\r\n""lines"""\r\n\n5" dish,x\r\r\n1,2,3\n'.encode() * 9
+    members = [text, text + b"last", b"A,B\n\n\n" + b"\n" * 70, b"\r\n" * 40, text + b'1,"cut', b"\xff" + text]
+    files = delivered(*(zip_bytes({"data.csv": member}) for member in members))
+    whole = rows_of(read_archives(files, TEXTS))
+    monkeypatch.setattr(archives, "PART_BYTES", part_bytes)
+    assert archives.open_archives(files).count() > len(members)
+    assert_same_rows(read_archives(files, TEXTS), whole)
+
+
 def test_a_damaged_member_is_listed_but_not_loaded(delivered):
     # The stored text is altered on purpose, so that its checksum no longer fits.
     files = delivered(zip_bytes({"data.csv": "A,B\nright,1\n"}, zipfile.ZIP_STORED).replace(b"right", b"wrong"))
