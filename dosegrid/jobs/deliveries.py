@@ -2,6 +2,7 @@
 
 Work is committed in steps. A step's records and its part of the ledger are one run of the output,
 so they appear together or not at all. The loaded tables and the ledger are the sum of all runs.
+Only one instance of the job may write to an output at a time.
 """
 
 import math

@@ -75,17 +75,16 @@ class EffectsModel:
 
     def save(self, run: Run) -> None:
         """Store the model with a job's output. The weights carry their own category labels."""
-        run.write("weights", self.weights.frame)
-        size = {"max_rows": self.weights.max_rows, "max_bytes": self.weights.max_bytes}
+        run.write_sized("weights", self.weights)
         settings = {"intercept": self.intercept, "terms": self.terms, "missing_label": self.missing_label}
-        run.write_json("model.json", settings | {"size": size})
+        run.write_json("model.json", settings)
 
     @classmethod
     def load(cls, run: Run) -> "EffectsModel":
         """The model that was saved with a job's output."""
         saved = run.read_json("model.json")
-        weights = Sized(run.read("weights"), **saved["size"])
-        return cls(saved["intercept"], [tuple(term) for term in saved["terms"]], weights, saved["missing_label"])
+        terms = [tuple(term) for term in saved["terms"]]
+        return cls(saved["intercept"], terms, run.read_sized("weights"), saved["missing_label"])
 
     def _weights_of(self, term: Term, keys: Sequence[str], weight: str) -> Sized:
         columns = dict(zip(keys, CATEGORY_COLUMNS)) | {weight: "weight"}

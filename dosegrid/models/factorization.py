@@ -5,27 +5,34 @@ all rows. Here a key's normal equations are plain sums, so a hot column is reduc
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosegrid.functions.sql import aggregate, literal, project
+from dosegrid.functions.sql import aggregate, derive, literal, project, quote
 from dosegrid.models.additive import matrix_cells
-from dosegrid.plans.joins import lookup
-from dosegrid.plans.parallel import cached
+from dosegrid.plans.joins import lookup, lookup_each
+from dosegrid.plans.parallel import cached, concurrently
 from dosegrid.plans.sized import Sized, pin
 from dosegrid.sources.outputs import Run
 
-# Repeats of one pair share that pair's own error, so together they count for at most two measurements.
+# Repeats of one pair share that pair's own deviation, so together they count for at most two
+# measurements of its row and column. What they agree on beyond that is kept as the pair's offset.
 _CELL_WEIGHT = "2 * n / (n + 1)"
+_OFFSET_SHARE = "n / (n + 2)"
 _BIAS_PENALTY = 0.5
+_TABLES = ("row_factors", "column_factors", "pair_offsets")
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """For each key of the columns `row` and `column`, `factors`: its bias, then its latent coordinates."""
+    """Each key of the columns `row` and `column` has `factors`: its bias, then its latent coordinates.
+
+    A pair that was measured repeatedly also has an `offset` of its own.
+    """
 
     row: str
     column: str
@@ -33,32 +40,24 @@ class FactorModel:
     mean: float
     row_factors: Sized
     column_factors: Sized
+    pair_offsets: Sized
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Add `prediction` for any pairs. An unseen key has no bias and no factors."""
-        joined = lookup(frame, self.row_factors.subset(lambda df: df.toDF(self.row, "_u")), [self.row])
-        joined = lookup(joined, self.column_factors.subset(lambda df: df.toDF(self.column, "_v")), [self.column])
-        parts = ["_u[0]", "_v[0]", *(f"_u[{k}] * _v[{k}]" for k in range(1, self.rank + 1))]
-        total = " + ".join([literal(self.mean), *(f"coalesce({part}, 0)" for part in parts)])
-        return project(joined, *frame.columns, prediction=total)
+        keyed = derive(frame, row_key=quote(self.row), column_key=quote(self.column))
+        fitted = _with_fit(keyed, self.row_factors, self.column_factors, self.rank)
+        joined = lookup(fitted, self.pair_offsets, ["row_key", "column_key"])
+        return project(joined, *frame.columns, prediction=f"{literal(self.mean)} + fit + coalesce(offset, 0)")
 
     def save(self, run: Run) -> None:
         """Store the model with a job's output."""
-        run.write_each(row_factors=lambda: self.row_factors.frame, column_factors=lambda: self.column_factors.frame)
-        sizes = [[side.max_rows, side.max_bytes] for side in (self.row_factors, self.column_factors)]
-        settings = {"row": self.row, "column": self.column, "rank": self.rank, "mean": self.mean}
-        run.write_json("model.json", settings | {"sizes": sizes})
+        concurrently(run.spark, *(partial(run.write_sized, name, getattr(self, name)) for name in _TABLES))
+        run.write_json("model.json", {"row": self.row, "column": self.column, "rank": self.rank, "mean": self.mean})
 
     @classmethod
     def load(cls, run: Run) -> "FactorModel":
         """The model that was saved with a job's output."""
-        saved = run.read_json("model.json")
-        row_size, column_size = saved.pop("sizes")
-        return cls(
-            **saved,
-            row_factors=Sized(run.read("row_factors"), *row_size),
-            column_factors=Sized(run.read("column_factors"), *column_size),
-        )
+        return cls(**run.read_json("model.json"), **{name: run.read_sized(name) for name in _TABLES})
 
 
 def fit_factors(
@@ -70,14 +69,28 @@ def fit_factors(
         means = pin(aggregate(counted, ["column_key"], mean="avg(mean)"), overall="coalesce(avg(mean), 0)")
         mean = means.observed["overall"]
         columns = pin(project(means.frame, "column_key", factors=f"array(mean - {literal(mean)}{draws})"))
-        cells = project(counted, "row_key", "column_key", weight=_CELL_WEIGHT, value=f"mean - {literal(mean)}")
+        cells = project(counted, "row_key", "column_key", "n", weight=_CELL_WEIGHT, value=f"mean - {literal(mean)}")
 
         def solve_rows(known: Sized) -> DataFrame:
             return _solve(lookup(cells, known, ["column_key"], "inner"), "row_key", rank, penalty)
 
+        # The cells are sorted by row and a row has at most one per column, so this join needs no salt.
         for _ in range(iterations):
             columns = pin(_solve(cells.join(solve_rows(columns).hint("merge"), "row_key"), "column_key", rank, penalty))
-        return FactorModel(row, column, rank, mean, pin(solve_rows(columns)), columns)
+        rows = pin(solve_rows(columns))
+        repeated = _with_fit(cells.where("n > 1"), rows, columns, rank)
+        offsets = pin(project(repeated, "row_key", "column_key", offset=f"{_OFFSET_SHARE} * (value - fit)"))
+    return FactorModel(row, column, rank, mean, rows, columns, offsets)
+
+
+def _with_fit(pairs: DataFrame, rows: Sized, columns: Sized, rank: int) -> DataFrame:
+    """Add `fit`: both biases plus the product of the factors."""
+    tables = [
+        (rows.subset(lambda df: df.withColumnRenamed("factors", "_u")), ["row_key"]),
+        (columns.subset(lambda df: df.withColumnRenamed("factors", "_v")), ["column_key"]),
+    ]
+    parts = ["_u[0]", "_v[0]", *(f"_u[{k}] * _v[{k}]" for k in range(1, rank + 1))]
+    return derive(lookup_each(pairs, tables), fit=" + ".join(f"coalesce({part}, 0)" for part in parts))
 
 
 def _solve(cells: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:

@@ -11,6 +11,8 @@ by selection instead:
 A bracket has its group's number and sizes, a `_low` and a `_high` value, its `_count` of values and
 the number of values `_before` it. One that holds a single distinct value is *settled*: its rows
 are never fetched, so a value repeated a billion times costs nothing extra.
+
+The rows are read more than once, so pin them first if computing them again could change a value.
 """
 
 from collections.abc import Mapping, Sequence

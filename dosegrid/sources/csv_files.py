@@ -44,16 +44,21 @@ def csv_documents(contents: DataFrame) -> DataFrame:
     """
     text = f"try_validate_utf8(string({_WITHOUT_BYTE_ORDER_MARK}))"
     split = derive_once(contents, lines=f"regexp_extract_all({text}, {literal(RECORD)}, 0)").drop("file_bytes")
-    closed = literal(rf"\A{CLOSED_RECORD}\z")
     fault = f"""CASE
         WHEN lines IS NULL THEN 'the text is not UTF-8'
         WHEN array_size(lines) = 0 THEN 'there is no header'
-        WHEN element_at(lines, -1) NOT RLIKE {closed} THEN 'the text ends inside quotes'
+        WHEN {ends_inside_quotes("element_at(lines, -1)")} THEN 'the text ends inside quotes'
     END"""
     checked = reject_files(split, UNREADABLE, fault)
     return derive_once(checked, header=f"IF(status IS NULL, {_fields('lines[0]')}, NULL)")
 
 
+def ends_inside_quotes(line: str) -> str:
+    """True if the text `line`, which starts a record, stops in the middle of a quoted field."""
+    closed = literal(rf"\A{CLOSED_RECORD}\z")
+    return f"""(contains({line}, '"') AND {line} NOT RLIKE {closed})"""
+
+
 def read_documents(documents: DataFrame, layout: Layout, rebalance: bool) -> DataFrame:
     """The typed records of CSV documents. With `rebalance`, even one file's records are typed by many tasks."""
     return type_records(_records(locate_columns(documents, layout), rebalance), layout, refuse_long_records=True)

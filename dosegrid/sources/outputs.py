@@ -22,6 +22,7 @@ from dosegrid.functions.sql import named, project
 from dosegrid.plans.parallel import concurrently
 from dosegrid.plans.scratch import scratch_location
 from dosegrid.plans.settings import default_settings
+from dosegrid.plans.sized import Sized
 from dosegrid.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -79,6 +80,15 @@ class Run:
         stored = self.spark.read.schema(schema).parquet(self.path(table))
         return stored if stored.columns == schema.names else project(stored, *schema.names)
 
+    def write_sized(self, table: str, sized: Sized) -> None:
+        """Write a table together with its known size, so that a reader need not measure it again."""
+        self.write(table, sized.frame)
+        self.write_json(f"{table}.size.json", {"max_rows": sized.max_rows, "max_bytes": sized.max_bytes})
+
+    def read_sized(self, table: str) -> Sized:
+        """Load what `write_sized` wrote."""
+        return Sized(self.read(table), **self.read_json(f"{table}.size.json"))
+
     def write_json(self, name: str, content: Any) -> None:
         """Save a few fitted numbers or settings beside the tables."""
         Folder(self.spark, self.location).write_text(name, json.dumps(content, indent=2))

@@ -25,7 +25,7 @@ NO_CSV = "no_csv"
 NO_SHEET = "no_sheet"
 REFUSED = "refused"
 
-PARSERS = {"bigint": parse_whole_number, "double": parse_double}
+_PARSERS = {"bigint": parse_whole_number, "double": parse_double}
 _EXPECTED = {"bigint": "whole number", "double": "finite number"}
 _WORKING_COLUMNS = ("status", "reason", "fields", "_positions", "_width")
 
@@ -68,7 +68,7 @@ def type_records(records: DataFrame, layout: Layout, refuse_long_records: bool)
     # One loop per type keeps the generated code small enough for the JVM to compile, for any layout.
     loops, values = {}, dict(texts)
     faults = {"array_size(fields) > _width": "more fields than the header"} if refuse_long_records else {}
-    for kind, parse in PARSERS.items():
+    for kind, parse in _PARSERS.items():
         columns = [column for column in layout.columns if layout.types[column] == kind]
         if columns:
             loops[f"_{kind}s"] = f"transform(array({', '.join(map(texts.get, columns))}), text -> {parse('text')})"

@@ -1,15 +1,10 @@
 """Opens the screen's tables, stored as Parquet or as CSV exports of any size."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import literal, project, quote
-from dosegrid.plans.scratch import stage
-from dosegrid.plans.windows import number_rows
+from dosegrid.sources.csv_exports import read_csv_export
 from dosegrid.sources.files import Source
-from dosegrid.sources.layouts import TABLES, Columns, ddl, file_layout
-from dosegrid.sources.records import PARSERS, text_or_null
+from dosegrid.sources.layouts import TABLES, ddl, file_layout
 from dosegrid.sources.storage import Folder
 
 
@@ -31,36 +26,10 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
 def open_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A job's input, given as a frame or as the location of Parquet or CSV files.
 
-    Columns that the files lack stay absent, so that the job can say so. CSV is converted to
-    Parquet once, since jobs make several passes over a few columns each.
+    Columns that the files lack stay absent, so that the job can say so.
     """
     if isinstance(source, DataFrame):
         return source
     if Folder(spark, source).holds_parquet():
         return spark.read.parquet(source)
-    return stage(read_csv_export(spark, source, TABLES[table], file_layout(table).headers))
-
-
-def read_csv_export(spark: SparkSession, location: str, columns: Columns, headers: Mapping[str, str]) -> DataFrame:
-    """CSV files that share one header, typed by the declared `columns`.
-
-    A column is found under its own name or its entry in `headers`. A field that does not fit its
-    type fails the read. If `row_no` is declared but absent, rows are numbered in file order.
-    """
-    texts = spark.read.csv(location, header=True, enforceSchema=False, multiLine=True, escape='"')
-    typed = {}
-    for column, kind in columns.items():
-        found = next((name for name in (column, headers.get(column)) if name in texts.columns), None)
-        if found is not None:
-            typed[column] = _strictly_typed(text_or_null(quote(found)), column, kind)
-    if "row_no" in typed or "row_no" not in columns:
-        return project(texts, **typed)
-    located = project(texts, **typed, _file="_metadata.file_path", _position="monotonically_increasing_id()")
-    return project(number_rows(located, [], ["_file", "_position"], "row_no"), "row_no", *typed)
-
-
-def _strictly_typed(text: str, column: str, kind: str) -> str:
-    if kind not in PARSERS:
-        return f"CAST({text} AS {kind})"
-    complaint = f"raise_error(concat({literal(f'{column} must be a {kind}, but holds: ')}, {text}))"
-    return f"IF({text} IS NULL, NULL, coalesce({PARSERS[kind](text)}, {complaint}))"
+    return read_csv_export(spark, source, TABLES[table], file_layout(table).headers)

@@ -1,6 +1,7 @@
 """Comparing tables regardless of row order and of rounding noise in doubles."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -34,8 +35,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both have the same rows, each as often, in any order."""
-    found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
-    wanted = sorted(expected, key=_sort_key)
+    found, wanted = rows_of(actual) if isinstance(actual, DataFrame) else list(actual), list(expected)
+    if Counter(map(repr, found)) == Counter(map(repr, wanted)):
+        return
+    found.sort(key=_sort_key)
+    wanted.sort(key=_sort_key)
     for ours, theirs in zip(found, wanted):
         assert len(ours) == len(theirs) and all(map(_close, ours, theirs)), f"found {ours}, expected {theirs}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"

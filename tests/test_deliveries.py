@@ -4,19 +4,44 @@ import io
 import re
 import zipfile
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from operator import itemgetter
 
 import numpy as np
+import pytest
 
 from dosegrid.queries import features, ingestion, merging, missingness, streams
 from dosegrid.screen import LINE_FEATURES, MODEL_FEATURES
 from dosegrid.sources.layouts import CELL_LINE_SHEETS, CURVE_FIT_FILES, NULL_WORDS, RESPONSE_FILES
 from tests import files
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.screens import read_rows
 
 LAYOUTS = {"responses": RESPONSE_FILES, "curve_fits": CURVE_FIT_FILES}
+QUERIES = (
+    ingestion.scan_csv,
+    ingestion.scan_zip_csv,
+    ingestion.scan_xlsx,
+    ingestion.cast_nullable_int,
+    ingestion.scan_xlsx_sheet,
+    ingestion.zip_manifest,
+    ingestion.infer_csv_schema,
+    ingestion.require_columns,
+    ingestion.load_deliveries,
+    merging.job_merge_encode,
+    missingness.job_missingness,
+    features.transform_new_files,
+    streams.stream_clean_encode,
+)
+
+
+@pytest.fixture(scope="module")
+def answer(spark, data_dir):
+    """A query's rows. All are run side by side, since on so little data each mostly waits."""
+    with ThreadPoolExecutor(6) as pool:
+        futures = {query: pool.submit(lambda asked: rows_of(asked(spark, data_dir)), query) for query in QUERIES}
+    return lambda query: futures[query].result()
 
 
 def good(per_file: dict[int, dict]) -> dict[tuple[int, int], dict]:
@@ -39,42 +64,43 @@ def members(data_dir: str, layout: str) -> dict[int, tuple]:
     return {file["file_id"]: files.first_csv_member(file["file_bytes"]) for file in chosen}
 
 
-def test_csv_files_become_typed_rows(spark, data_dir):
+def test_csv_files_become_typed_rows(answer, data_dir):
     expected = [(*position, *row.values()) for position, row in csv_rows(data_dir).items()]
-    assert_same_rows(ingestion.scan_csv(spark, data_dir), expected)
+    assert_same_rows(answer(ingestion.scan_csv), expected)
 
 
-def test_archives_become_typed_rows(spark, data_dir):
+def test_archives_become_typed_rows(answer, data_dir):
     data = members(data_dir, "curve_fits")
     rows = good({file: files.typed_csv(content, CURVE_FIT_FILES) for file, (_, content) in data.items()})
     expected = [(file, number, data[file][0], *row.values()) for (file, number), row in rows.items()]
-    assert_same_rows(ingestion.scan_zip_csv(spark, data_dir), expected)
+    assert_same_rows(answer(ingestion.scan_zip_csv), expected)
 
 
-def test_first_sheets_become_typed_rows(spark, data_dir):
+def test_first_sheets_become_typed_rows(answer, data_dir):
     expected = [(*position, *row.values()) for position, row in line_rows(data_dir).items()]
-    assert_same_rows(ingestion.scan_xlsx(spark, data_dir), expected)
+    assert_same_rows(answer(ingestion.scan_xlsx), expected)
 
 
-def test_written_ids_become_whole_numbers_or_null(spark, data_dir):
+def test_written_ids_become_whole_numbers_or_null(answer, data_dir):
     ids = {position: row["cosmic_id"] for position, row in line_rows(data_dir).items()}
-    found = {(row.file_id, row.sheet_row): row for row in ingestion.cast_nullable_int(spark, data_dir).collect()}
+    found = {row[:2]: row[2:] for row in answer(ingestion.cast_nullable_int)}
     assert ids.keys() < found.keys()
-    assert all(row.cosmic_id == ids.get(position) for position, row in found.items())
-    assert all(row.written_id is not None for position, row in found.items() if position not in ids)
+    for position, (written, whole) in found.items():
+        assert whole == ids.get(position)
+        assert position in ids or written is not None
 
 
-def test_last_entry_of_each_code_wins(spark, data_dir):
+def test_last_entry_of_each_code_wins(answer, data_dir):
     expected = {}
     for file in read_rows(data_dir, "xlsx_files"):
         for number, cells in sorted((files.sheet_rows(file["file_bytes"], "Decode") or {}).items()):
             code, name = (None if cell in NULL_WORDS else cell for cell in cells[:2])
             if number > 1 and code not in (None, "TCGA Label"):
                 expected[file["file_id"], code] = (file["file_id"], code, name, number)
-    assert_same_rows(ingestion.scan_xlsx_sheet(spark, data_dir), expected.values())
+    assert_same_rows(answer(ingestion.scan_xlsx_sheet), expected.values())
 
 
-def test_manifest_lists_every_entry_and_every_archive(spark, data_dir):
+def test_manifest_lists_every_entry_and_every_archive(answer, data_dir):
     expected = []
     for file in read_rows(data_dir, "zip_files"):
         data, _ = files.first_csv_member(file["file_bytes"])
@@ -82,10 +108,10 @@ def test_manifest_lists_every_entry_and_every_archive(spark, data_dir):
         listed = [(n, entry.filename, entry.file_size, entry.filename == data) for n, entry in enumerate(entries, 1)]
         status = {None: "broken", "": "no_csv"}.get(data, "ok")
         expected += [(file["file_id"], *entry, status) for entry in listed or [(0, None, None, False)]]
-    assert_same_rows(ingestion.zip_manifest(spark, data_dir), expected)
+    assert_same_rows(answer(ingestion.zip_manifest), expected)
 
 
-def test_types_are_inferred_from_every_field(spark, data_dir):
+def test_types_are_inferred_from_every_field(answer, data_dir):
     def kind(field: str) -> str:
         if field in NULL_WORDS:
             return "null"
@@ -103,10 +129,10 @@ def test_types_are_inferred_from_every_field(spark, data_dir):
     for name, seen in counts.items():
         fitting = "string" if seen["text"] else "bigint" if seen["integer"] and not seen["decimal"] else "double"
         expected.append((name, *(seen[kind] for kind in ("file", "null", "integer", "decimal", "text")), fitting))
-    assert_same_rows(ingestion.infer_csv_schema(spark, data_dir), expected)
+    assert_same_rows(answer(ingestion.infer_csv_schema), expected)
 
 
-def test_headers_are_checked_per_file(spark, data_dir):
+def test_headers_are_checked_per_file(answer, data_dir):
     contents = [("csv_files", "responses", f["file_id"], f["file_bytes"]) for f in read_rows(data_dir, "csv_files")]
     for layout in LAYOUTS:
         contents += [("zip_files", layout, file, content) for file, (_, content) in members(data_dir, layout).items()]
@@ -117,10 +143,10 @@ def test_headers_are_checked_per_file(spark, data_dir):
             has = {column: LAYOUTS[layout].headers[column] in records[0] for column in wanted}
             accepted = all(has[column] for column in essential)
             expected += [(source, file, c, "error" if c in essential else "warning", has[c], accepted) for c in wanted]
-    assert_same_rows(ingestion.require_columns(spark, data_dir), expected)
+    assert_same_rows(answer(ingestion.require_columns), expected)
 
 
-def test_ledger_accounts_for_every_file(spark, data_dir):
+def test_ledger_accounts_for_every_file(answer, data_dir):
     def outcome(source: str, file: dict) -> tuple[str, dict]:
         content, layout = file["file_bytes"], LAYOUTS.get(file.get("layout", "responses"))
         if source == "xlsx_files":
@@ -142,10 +168,10 @@ def test_ledger_accounts_for_every_file(spark, data_dir):
             seen.add(identity)
             n_bad = list(records.values()).count(None)
             expected.append((source, file["file_id"], status, len(records) - n_bad, n_bad))
-    assert_same_rows(ingestion.load_deliveries(spark, data_dir), expected)
+    assert_same_rows(answer(ingestion.load_deliveries), expected)
 
 
-def test_zipped_exports_are_merged_and_encoded(spark, data_dir):
+def test_zipped_exports_are_merged_and_encoded(answer, data_dir):
     def side(layout: str) -> list[dict]:
         contents = [content for _, content in members(data_dir, layout).values()]
         headers = {content: (files.csv_records(content) or [[]])[0] for content in contents}
@@ -162,10 +188,10 @@ def test_zipped_exports_are_merged_and_encoded(spark, data_dir):
         for line, drug, cancer, target in map(itemgetter("cosmic_id", "drug_id", "tcga_desc", "ln_ic50"), pairs)
     ]
     assert expected
-    assert_same_rows(merging.job_merge_encode(spark, data_dir), expected)
+    assert_same_rows(answer(merging.job_merge_encode), expected)
 
 
-def test_gaps_of_files_and_workbooks_are_correlated(spark, data_dir):
+def test_gaps_of_files_and_workbooks_are_correlated(answer, data_dir):
     lines = defaultdict(list)
     for line in line_rows(data_dir).values():
         lines[line["cosmic_id"]].append(line)
@@ -179,10 +205,10 @@ def test_gaps_of_files_and_workbooks_are_correlated(spark, data_dir):
         (a, b, len(x), int(np.dot(x, y)), float(np.corrcoef(x, y)[0, 1]) if np.ptp(x) and np.ptp(y) else None)
         for (a, x), (b, y) in product(flags.items(), repeat=2)
     ]
-    assert_same_rows(missingness.job_missingness(spark, data_dir), expected)
+    assert_same_rows(answer(missingness.job_missingness), expected)
 
 
-def test_new_files_get_the_fitted_preparation(spark, data_dir):
+def test_new_files_get_the_fitted_preparation(answer, data_dir):
     slots = run_sql(features.FEATURE_NAMES_SQL, data_dir).to_pylist()
     numbers = {slot["column_name"]: slot for slot in slots if slot["category"] is None}
     fills = {slot["column_name"]: slot["category"] for slot in slots if slot["is_fill"]}
@@ -196,10 +222,10 @@ def test_new_files_get_the_fitted_preparation(spark, data_dir):
         hits = [slot_of.get((column, fill if row[column] is None else row[column])) for column, fill in fills.items()]
         values = [scaled(row[column], numbers[column]) for column in ("auc", "z_score")]
         expected.append((*position, *values, sorted(hit for hit in hits if hit is not None), hits.count(None)))
-    assert_same_rows(features.transform_new_files(spark, data_dir), expected)
+    assert_same_rows(answer(features.transform_new_files), expected)
 
 
-def test_streamed_files_get_the_codes_of_the_wide_table(spark, data_dir):
+def test_streamed_files_get_the_codes_of_the_wide_table(answer, data_dir):
     mappings = run_sql(features.ENCODING_MAPPINGS_SQL, data_dir).to_pylist()
     codes = {(entry["feature"], entry["category"]): entry["code"] for entry in mappings}
     expected = [
@@ -209,4 +235,4 @@ def test_streamed_files_get_the_codes_of_the_wide_table(spark, data_dir):
         and any(row[feature] != "UNKNOWN" for feature in LINE_FEATURES)
         and row["ln_ic50"] is not None
     ]
-    assert_same_rows(streams.stream_clean_encode(spark, data_dir), expected)
+    assert_same_rows(answer(streams.stream_clean_encode), expected)

@@ -4,10 +4,13 @@ import hashlib
 import math
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.linalg import SparseVector
+from pyspark.ml.regression import LinearRegression
 
 from dosegrid.operators import scaling, splitting
 from dosegrid.operators.encoding import Codebook
+from dosegrid.operators.ml_stages import FeaturePreparer
 from dosegrid.operators.preparation import Preparation
 from dosegrid.sources.outputs import current_run, new_run
 from tests.comparison import assert_same_rows, rows_of
@@ -97,3 +100,21 @@ def test_preparation_of_only_one_kind_of_column(table, schema, row, n_slots):
     fitted = Preparation.fit(rows)
     assert fitted.n_slots == fitted.feature_names().count() == n_slots
     assert fitted.with_vectors(fitted.transform(rows, [])).first().features.size == n_slots
+
+
+def test_preparation_is_a_stage_for_mllib(table):
+    rows = table("c string, x double, y double", [("a", 1, 2), ("a", 3, 6), ("b", 1, 12), (None, None, 2)])
+    stages = [FeaturePreparer(["c", "x"]), LinearRegression(labelCol="y", regParam=1e-9)]
+    predicted = Pipeline(stages=stages).fit(rows).transform(rows)
+    assert predicted.columns == ["c", "x", "y", "features", "prediction"]
+    assert all(row.prediction == pytest.approx(row.y) for row in predicted.collect())
+
+
+def test_held_out_rows_never_affect_the_fitted_state(spark):
+    rows = splitting.split_rows(spark.range(50).selectExpr("id", "double(id % 7) AS x", "string(id % 3) AS c"), "id")
+    altered = rows.selectExpr("id", "IF(split = 'test', 1e6, x) AS x", "IF(split = 'test', 'leak', c) AS c")
+    before, after = (
+        Preparation.fit(splitting.training_rows(split).drop("id")).feature_names()
+        for split in (rows, splitting.split_rows(altered, "id"))
+    )
+    assert_same_rows(after, rows_of(before))

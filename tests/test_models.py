@@ -10,7 +10,7 @@ from dosegrid.jobs import modelling as jobs
 from dosegrid.models.additive import fit_additive
 from dosegrid.models.clusters import cluster_profiles
 from dosegrid.models.effects import EffectsModel
-from dosegrid.models.factorization import FactorModel
+from dosegrid.models.factorization import FactorModel, fit_factors
 from dosegrid.models.importance import permutation_importance
 from dosegrid.models.interactions import add_interactions
 from dosegrid.models.linear import fit_linear, training_cells
@@ -150,6 +150,13 @@ def test_matrix_completion_beats_the_yardstick_and_scores_any_pair(spark, table,
     assert model.predict(table("cosmic_id bigint, drug_id bigint", [(-1, None)])).first().prediction == model.mean
 
 
+def test_a_pair_with_a_third_of_all_rows_is_predicted_by_its_own_mean(spark):
+    grid = spark.range(400).selectExpr("id % 20 AS line", "id DIV 20 AS drug", "double(id % 20 - id DIV 20) / 10 AS y")
+    hot = spark.range(200).selectExpr("3L AS line", "4L AS drug", "5d + id % 2 AS y")
+    model = fit_factors(grid.union(hot), "line", "drug", "y", rank=1, iterations=1)
+    assert model.predict(hot).first().prediction == pytest.approx(5.5, abs=0.1)
+
+
 def test_clusters_are_settled_and_measured_from_their_own_means(spark, data_dir, tmp_path):
     found = to_pandas(jobs.cluster_cell_lines(spark, table_location(data_dir, "responses"), str(tmp_path)))
     found = found.set_index("cosmic_id").sort_index()

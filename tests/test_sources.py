@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dosegrid.plans.settings import default_settings
 from dosegrid.sources import archives
 from dosegrid.sources.archives import list_members, read_archives
 from dosegrid.sources.csv_files import infer_layout, read_csv_files
@@ -61,6 +62,7 @@ def test_one_large_file_is_typed_by_many_tasks(delivered):
 
 def test_a_bad_record_keeps_its_fields_and_a_reason(delivered):
     numbers = Layout("numbers", {"id": "bigint", "y": "double"}, {"id": "ID", "y": "Y"})
+    # The first three records are made up to be faulty.
     records = read_csv_files(delivered(b"ID,Y\n1.5,1\n1,>3\n1,2,\n1,2\n"), numbers)
     assert_same_rows(
         records.where("status = 'bad'").select("record_no", "reason", "fields"),
@@ -82,6 +84,7 @@ def test_files_without_a_declared_layout_are_read_with_an_inferred_one(delivered
 @pytest.mark.parametrize("part_bytes", [1, 7, 64])
 def test_a_member_read_in_parts_gives_the_same_records(delivered, monkeypatch, part_bytes):
     text = b'\xef\xbb\xbf"A",B\r\n' + 'é,"two\r\n\r\n""lines"""\r\n\n5" dish,x\r\r\n1,2,3\n'.encode() * 9
+    # Made up for the test; the last three are unreadable on purpose.
     members = [text, text + b"last", b"A,B\n\n\n" + b"\n" * 70, b"\r\n" * 40, text + b'1,"cut', b"\xff" + text]
     files = delivered(*(zip_bytes({"data.csv": member}) for member in members))
     whole = rows_of(read_archives(files, TEXTS))
@@ -133,9 +136,25 @@ def test_csv_exports_are_typed_by_the_declared_schema_and_numbered_in_file_order
     assert_same_rows(responses, [(1, 7, 1.0, 'a,"b"\nc\\'), (2, 8, None, " "), (3, None, 3.0, None)])
 
 
+def test_an_export_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "wide.csv").write_bytes(csv_bytes([["DRUG_ID", "TARGET"], *([n, "a,b"] for n in range(1, 3001))]))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        responses = open_table(spark, str(tmp_path), "responses")
+    assert len(responses.inputFiles()) > 1
+    assert_same_rows(responses, [(n, n, "a,b") for n in range(1, 3001)])
+
+
+def test_an_export_keeps_its_own_row_numbers_flags_and_times(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("row_no,code\n7,a\n")
+    (tmp_path / "refits.csv").write_text("refit_id,withdrawn,sent_at\n1,true,1970-01-01 00:00:05Z\n")
+    assert rows_of(open_table(spark, str(tmp_path / "codes.csv"), "cancer_codes")) == [(7, "a")]
+    refits = open_table(spark, str(tmp_path / "refits.csv"), "refits")
+    assert rows_of(refits.select("withdrawn", F.unix_seconds("sent_at"))) == [(True, 5)]
+
+
 def test_a_field_that_breaks_the_declared_schema_fails_the_read(spark, tmp_path):
     (tmp_path / "fits.csv").write_text("COSMIC_ID\n1.5\n")
-    with pytest.raises(PySparkException, match="cosmic_id must be a bigint, but holds: 1.5"):
+    with pytest.raises(PySparkException, match=r"cosmic_id is no whole number in .*fits.csv: \[1.5\]"):
         open_table(spark, str(tmp_path), "curve_fits")
 
 
