@@ -26,6 +26,19 @@ def name_list(names: Iterable[str]) -> str:
     return ", ".join(quote_all(names))
 
 
+def distinct_names(labels: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
+    """A column name for each label. Names must differ in more than case, so a label that would not gets a number."""
+    taken, names = {"", *map(str.lower, reserved)}, {}
+    for label in labels:
+        name, attempt = label, 1
+        while name.lower() in taken:
+            attempt += 1
+            name = f"{label} ({attempt})"
+        taken.add(name.lower())
+        names[label] = name
+    return names
+
+
 def literal(value: Scalar) -> str:
     """A Python value as a SQL literal. Floats keep every bit."""
     if value is None:

@@ -11,8 +11,9 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import aggregate, derive, literal
+from dosegrid.functions.sql import aggregate, derive, literal, project
 from dosegrid.models.effects import CATEGORY_COLUMNS, EffectsModel, Term, pair_totals, term_name
+from dosegrid.plans.scratch import checkpoint
 from dosegrid.plans.sized import Sized, pin
 
 
@@ -27,10 +28,11 @@ def add_interactions(model: EffectsModel, cells: Sized, max_pairs: int = 3, shri
     unexplained, latest = cells, model
     while candidates and len(terms) < len(features) + max_pairs:
         unexplained = _subtract(latest, unexplained)
-        candidates = _useful_pairs(unexplained, features, candidates, shrinkage)
+        totals = checkpoint(pair_totals(unexplained.frame, features, candidates))
+        candidates = _useful_pairs(totals, features, unexplained.observed["variance"], shrinkage)
         if candidates:
             pair = candidates.pop(0)
-            pair_weights = pin(_pair_weights(unexplained.frame, pair, shrinkage))
+            pair_weights = pin(_pair_weights(totals, features, pair, shrinkage))
             latest = replace(model, intercept=0.0, terms=[pair], weights=pair_weights)
             terms.append(pair)
             weights = weights.unionByName(pair_weights.frame)
@@ -43,20 +45,18 @@ def _subtract(model: EffectsModel, cells: Sized) -> Sized:
     return pin(residuals, variance="sum(sum_squares + n * mean * mean) / sum(n)")
 
 
-def _useful_pairs(
-    residuals: Sized, features: Sequence[str], candidates: Sequence[Term], shrinkage: float
-) -> list[Term]:
-    """The candidates that would lower the error on new rows, the best first.
+def _useful_pairs(totals: DataFrame, features: Sequence[str], variance: float | None, shrinkage: float) -> list[Term]:
+    """The pairs that would lower the error on new rows, the best first.
 
     A pair's worth is its gain on the training rows less what pure noise would gain (Mallows' Cp).
     """
     kept = f"(n / (n + {literal(shrinkage)}))"
-    worth = f"sum({kept} * ((2 - {kept}) * total * total / n - 2 * {literal(residuals.observed['variance'])}))"
-    pairs = aggregate(pair_totals(residuals.frame, features, candidates), ["first", "second"], worth=worth)
-    best_first = sorted(pairs.where("worth > 0").collect(), key=lambda row: (-round(row.worth, 6), row))
+    worth = f"sum({kept} * ((2 - {kept}) * total * total / n - 2 * {literal(variance)}))"
+    useful = aggregate(totals, ["first", "second"], worth=worth).where("worth > 0").collect()
+    best_first = sorted(useful, key=lambda row: (-round(row.worth, 6), row))
     return [(features[row["first"]], features[row["second"]]) for row in best_first]
 
 
-def _pair_weights(residuals: DataFrame, pair: Term, shrinkage: float) -> DataFrame:
-    weights = aggregate(residuals, pair, _weight=f"sum(n * mean) / (sum(n) + {literal(shrinkage)})")
-    return derive(weights.toDF(*CATEGORY_COLUMNS, "weight"), term=literal(term_name(pair)))
+def _pair_weights(totals: DataFrame, features: Sequence[str], pair: Term, shrinkage: float) -> DataFrame:
+    own = totals.where(f"first = {features.index(pair[0])} AND second = {features.index(pair[1])}")
+    return project(own, *CATEGORY_COLUMNS, term=literal(term_name(pair)), weight=f"total / (n + {literal(shrinkage)})")

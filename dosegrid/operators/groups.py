@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosegrid.functions.sql import aggregate, derive, literal, project, quote
+from dosegrid.functions.sql import aggregate, derive, distinct_names, literal, project, quote
 from dosegrid.operators.categories import most_frequent
 from dosegrid.operators.columns import literal_table, stack
 from dosegrid.operators.filters import keep_values
@@ -38,19 +38,12 @@ class MedianMatrix:
     column_labels: Sequence[str]
 
     def wide(self) -> DataFrame:
-        """One row per row label and one column per column label, both sorted.
-
-        Column names must differ in more than case, so a label that would not gets a number.
-        """
+        """One row per row label and one column per column label, both sorted."""
         row, column = self.cells.columns[:2]
-        taken, medians = {"", row.lower()}, {}
-        for label in sorted(self.column_labels):
-            name, attempt = label, 1
-            while name.lower() in taken:
-                attempt += 1
-                name = f"{label} ({attempt})"
-            taken.add(name.lower())
-            medians[name] = f"max(IF({quote(column)} = {literal(label)}, median, NULL))"
+        medians = {
+            name: f"max(IF({quote(column)} = {literal(label)}, median, NULL))"
+            for label, name in distinct_names(sorted(self.column_labels), reserved=[row]).items()
+        }
         matrix = aggregate(self.cells, [row], **medians) if medians else project(self.cells, row)
         return matrix.orderBy(quote(row))
 

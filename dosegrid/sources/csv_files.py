@@ -7,7 +7,7 @@ read text that sits in a table or an archive. Deliveries need all three.
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.numbers import parse_double, parse_integer
-from dosegrid.functions.sql import aggregate, derive, derive_once, literal, quote_all
+from dosegrid.functions.sql import aggregate, derive, derive_once, distinct_names, literal, quote_all
 from dosegrid.plans.parallel import spread
 from dosegrid.sources.files import is_lopsided
 from dosegrid.sources.layouts import Layout
@@ -88,7 +88,10 @@ def infer_layout(files: DataFrame) -> Layout:
     found = infer_column_types(files).select("header", "inferred_type").take(_MAX_INFERRED_COLUMNS + 1)
     if len(found) > _MAX_INFERRED_COLUMNS:
         raise ValueError(f"the files have over {_MAX_INFERRED_COLUMNS} headers; do they all start with a header row?")
-    return Layout("inferred", dict(sorted(found)), {header: header for header, _ in sorted(found)})
+    types = dict(sorted(found))
+    names = distinct_names(types, reserved=["file_id", "file_name", "record_no", "status", "reason", "fields"])
+    headers = {name: header for header, name in names.items()}
+    return Layout("inferred", {name: types[header] for name, header in headers.items()}, headers)
 
 
 def _records(documents: DataFrame, rebalance: bool) -> DataFrame:

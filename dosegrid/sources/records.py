@@ -46,7 +46,7 @@ def reject_files(documents: DataFrame, status: str, reason: str) -> DataFrame:
 
 def refuse_without(documents: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
     """Refuse the files whose header lacks any of `columns`, naming the ones it lacks."""
-    wanted = ", ".join(literal(layout.headers[column]) for column in columns)
+    wanted = literal_list(layout.headers[column] for column in columns)
     absent = f"nullif(array_join(array_except(array({wanted}), header), ', '), '')"
     return reject_files(documents, REFUSED, f"concat('the header lacks ', {absent})")
 

@@ -149,6 +149,25 @@ def test_whole_queries_on_the_large_table_plans(spark, awkward_dir, tight_limits
     assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
 
 
+def test_ranks_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark):
+    numbered = number_rows(spark.range(5000).selectExpr("id", "id % 3 AS tie").repartition(5), [], ["tie"])
+    before = rows_of(numbered)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached_id)
+    assert rows_of(numbered.select("*")) == before
+
+
+def test_default_settings_yield_to_the_session_and_are_shared_by_overlapping_steps(spark):
+    key, partitions = "spark.dosegrid.example", spark.conf.get(limits.SHUFFLE_PARTITIONS)
+    with default_settings(spark, {key: "on", limits.SHUFFLE_PARTITIONS: "999"}):
+        with default_settings(spark, {key: "on"}):
+            assert spark.conf.get(limits.SHUFFLE_PARTITIONS) == partitions
+        assert spark.conf.get(key) == "on"
+    assert spark.conf.get(key, None) is None
+
+
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

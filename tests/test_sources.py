@@ -75,10 +75,10 @@ def test_a_bad_record_keeps_its_fields_and_a_reason(delivered):
 
 
 def test_files_without_a_declared_layout_are_read_with_an_inferred_one(delivered):
-    files = delivered(b"id,Dose (uM)\n1,2\n", b"Dose (uM),a.b,id\n0.5,7x,NA\n")
+    files = delivered(b"id,Dose (uM),status\n1,2,ok\n", b"Dose (uM),a.b,id\n0.5,7x,NA\n")
     records = texts_of(read_csv_files(files, infer_layout(files))).drop("file_id", "record_no")
-    assert records.dtypes == [("Dose (uM)", "double"), ("a.b", "string"), ("id", "bigint")]
-    assert_same_rows(records, [(2.0, None, 1), (0.5, "7x", None)])
+    assert records.dtypes == [("Dose (uM)", "double"), ("a.b", "string"), ("id", "bigint"), ("status (2)", "string")]
+    assert_same_rows(records, [(2.0, None, 1, "ok"), (0.5, "7x", None, None)])
 
 
 @pytest.mark.parametrize("part_bytes", [1, 7, 64])
