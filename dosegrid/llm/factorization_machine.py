@@ -1,29 +1,45 @@
-"""A second-order factorization machine (Rendle, 2010) for sets of hashed terms and a binary label.
+"""A second-order factorization machine (Rendle, 2010) for bags of hashed terms and a binary label.
 
-Besides a weight, each term has a short vector of factors, and every pair of terms in a set adds the dot
+Besides a weight, each term has a short vector of factors, and every pair of terms in a bag adds the dot
 product of their vectors. So two terms can count for much together and for nothing apart.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 
+class Bag(NamedTuple):
+    """Distinct hashed terms, each with a value that says how strongly it is present."""
+
+    terms: np.ndarray
+    values: np.ndarray
+
+    def within(self, vocabulary: np.ndarray) -> "Bag":
+        """The terms that a sorted vocabulary has, replaced by their positions in it."""
+        places = np.searchsorted(vocabulary, self.terms)
+        known = places < len(vocabulary)
+        known[known] = vocabulary[places[known]] == self.terms[known]
+        return Bag(places[known], self.values[known])
+
+
 @dataclass(frozen=True)
 class Training:
     """How a machine is fitted.
 
     The `max_terms` terms most associated with the label get parameters. The loss is the sum of the
-    examples' log losses, plus `weight_penalty` times each weight's size, plus `factor_penalty` times each
-    factor vector's length. Both penalties drive the parameters of unhelpful terms to exactly zero, so
-    that a long text does not add up noise.
+    examples' log losses, plus `weight_penalty` times each weight's size, `factor_penalty` times each factor
+    vector's length, and `ridge` times half of all squares. The first two drive the parameters of unhelpful
+    terms to exactly zero, so that a long text does not add up noise.
     """
 
     factors: int = 4
     max_terms: int = 4096
     weight_penalty: float = 0.2
-    factor_penalty: float = 1.0
+    factor_penalty: float = 2.0
+    ridge: float = 0.1
     steps: int = 200
     step_size: float = 0.2
     seed: int = 42
@@ -38,54 +54,56 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probability(self, terms: np.ndarray) -> float:
-        """How likely the label is 1 for a set of distinct terms."""
-        active = _known(terms, self.terms)
-        factors = self.factors[active]
+    def probability(self, bag: Bag) -> float:
+        """How likely the label is 1 for a bag of terms."""
+        places, values = bag.within(self.terms)
+        factors = self.factors[places] * values[:, None]
         pairs = (np.square(factors.sum(axis=0)).sum() - np.square(factors).sum()) / 2
-        return float(_sigmoid(self.bias + self.weights[active].sum() + pairs))
+        return float(_sigmoid(self.bias + self.weights[places] @ values + pairs))
 
     @classmethod
     def fit(
-        cls, examples: Sequence[np.ndarray], labels: np.ndarray, importance: np.ndarray, training: Training
+        cls, examples: Sequence[Bag], labels: np.ndarray, importance: np.ndarray, training: Training
     ) -> "FactorizationMachine":
         """Minimise the loss by proximal Adam steps. Each example's loss counts `importance` times.
 
         One further example without terms, half 0 and half 1, keeps the bias finite if a label is absent.
         """
         terms = _most_associated(examples, labels, training.max_terms)
-        active = [*(_known(example, terms) for example in examples), np.zeros(0, np.int64)]
-        rows, columns = np.repeat(np.arange(len(active)), list(map(len, active))), np.concatenate(active)
+        design = _Design([*(bag.within(terms) for bag in examples), Bag(np.zeros(0, int), np.zeros(0))], len(terms))
         labels, importance = np.append(labels, 0.5), np.append(importance, 1.0)
 
-        def per_example(values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows, values[columns], len(labels))
-
-        def per_term(values: np.ndarray) -> np.ndarray:
-            return np.bincount(columns, values[rows], len(terms))
-
         share = np.average(labels, weights=importance)
-        start = np.random.default_rng(training.seed).normal(0, 0.05, (training.factors, len(terms)))
         bias, weights = _Adam(np.log([[share / (1 - share)]])), _Adam(np.zeros((1, len(terms))))
-        factors = _Adam(start)
-        for step in range(training.steps):
-            sums = np.array([per_example(factor) for factor in factors.values]).reshape(-1, len(labels))
-            own = per_example(weights.values[0] - np.square(factors.values).sum(axis=0) / 2)
-            errors = importance * (_sigmoid(bias.values[0] + own + np.square(sums).sum(axis=0) / 2) - labels)
-            slopes = per_term(errors)
-            pair_slopes = np.array([per_term(errors * total) for total in sums]).reshape(factors.values.shape)
-
-            progress = step / training.steps
-            size = training.step_size * min(1, 2 * (1 - progress))
-            bias.step(errors.sum().reshape(1, 1), size, 0)
-            weights.step(slopes[None], size, training.weight_penalty)
-            # Factors that are all zero would stay so, hence they get time to grow before the full penalty applies.
-            factors.step(pair_slopes - factors.values * slopes, size / 4, training.factor_penalty * min(1, 4 * progress))
+        factors = _Adam(np.random.default_rng(training.seed).normal(0, 0.01, (training.factors, len(terms))))
+        # Weights are fitted alone at first, so that pairs are only used for what weights cannot explain.
+        for moving in (_Adam(np.zeros((0, len(terms)))), factors):
+            _descend(design, labels, importance, bias, weights, moving, training)
 
         used = (weights.values[0] != 0) | factors.values.any(axis=0)
         return cls(terms[used], bias.values.item(), weights.values[0, used], factors.values.T[used])
 
 
+class _Design:
+    """The sparse matrix of examples by terms. It multiplies several vectors, given as rows, at a time."""
+
+    def __init__(self, bags: Sequence[Bag], n_terms: int) -> None:
+        self._n_examples, self._n_terms = len(bags), n_terms
+        self._rows = np.repeat(np.arange(len(bags)), [len(bag.terms) for bag in bags])
+        self._columns, values = map(np.concatenate, zip(*bags))
+        self._powers = {1: values, 2: np.square(values)}
+
+    def per_example(self, vectors: np.ndarray, power: int = 1) -> np.ndarray:
+        return self._product(vectors, self._columns, self._rows, self._n_examples, power)
+
+    def per_term(self, vectors: np.ndarray, power: int = 1) -> np.ndarray:
+        return self._product(vectors, self._rows, self._columns, self._n_terms, power)
+
+    def _product(self, vectors: np.ndarray, source: np.ndarray, into: np.ndarray, size: int, power: int) -> np.ndarray:
+        sums = [np.bincount(into, vector[source] * self._powers[power], size) for vector in vectors]
+        return np.array(sums, float).reshape(len(vectors), size)
+
+
 class _Adam:
     """Parameters with running moments of their gradient. A penalty shrinks each column as a whole."""
 
@@ -105,23 +123,45 @@ class _Adam:
         self.values = moved * np.maximum(lengths - rate * penalty, 0) / np.maximum(lengths, 1e-12)
 
 
-def _sigmoid(logit: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logit))
+def _descend(
+    design: _Design,
+    labels: np.ndarray,
+    importance: np.ndarray,
+    bias: _Adam,
+    weights: _Adam,
+    factors: _Adam,
+    training: Training,
+) -> None:
+    for step in range(training.steps):
+        progress = step / training.steps
+        size = training.step_size * min(1, 2 * (1 - progress))
+        logits = bias.values + design.per_example(weights.values)
+        if has_pairs := factors.values.any():
+            sums = design.per_example(factors.values)
+            own_squares = design.per_example(np.square(factors.values).sum(axis=0)[None], power=2)
+            logits += (np.square(sums).sum(axis=0) - own_squares) / 2
+
+        errors = importance * (_sigmoid(logits) - labels)
+        bias.step(errors.sum(keepdims=True), size, 0)
+        weights.step(design.per_term(errors) + training.ridge * weights.values, size, training.weight_penalty)
+        if has_pairs:
+            slopes = design.per_term(errors * sums) - factors.values * design.per_term(errors, power=2)
+            # Factors that are all zero would stay so, hence they get time to grow before the full penalty applies.
+            penalty = training.factor_penalty * min(1, 4 * progress)
+            factors.step(slopes + training.ridge * factors.values, size / 4, penalty)
 
 
-def _known(terms: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """The positions in a sorted vocabulary of those terms that it has."""
-    places = np.searchsorted(vocabulary, terms)
-    inside = places < len(vocabulary)
-    return places[inside][vocabulary[places[inside]] == terms[inside]]
+def _sigmoid(logit: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logit))
 
 
-def _most_associated(examples: Sequence[np.ndarray], labels: np.ndarray, count: int) -> np.ndarray:
+def _most_associated(examples: Sequence[Bag], labels: np.ndarray, count: int) -> np.ndarray:
     """The sorted terms, each in two examples or more, whose presence says most about the label by chi-squared."""
     if not examples:
         return np.zeros(0, np.uint32)
-    terms, group, seen = np.unique(np.concatenate(examples), return_inverse=True, return_counts=True)
-    excess = np.bincount(group, np.repeat(labels - labels.mean(), list(map(len, examples))))
+    present = [bag.terms for bag in examples]
+    terms, group, seen = np.unique(np.concatenate(present), return_inverse=True, return_counts=True)
+    excess = np.bincount(group, np.repeat(labels - labels.mean(), list(map(len, present))))
     strength = np.square(excess) / (seen * (len(examples) - seen + 1))
     ranked = np.argsort(-strength, kind="stable")
     return np.sort(terms[ranked[seen[ranked] > 1][:count]])

@@ -6,14 +6,16 @@ terms, and scores whole texts without any shuffle.
 """
 
 import re
+from collections import Counter
 from dataclasses import replace
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.sql import project, quote
 from dosegrid.llm.arrays import hash_each
-from dosegrid.llm.factorization_machine import FactorizationMachine, Training
+from dosegrid.llm.factorization_machine import Bag, FactorizationMachine, Training
 from dosegrid.llm.rows import per_text
 from dosegrid.llm.sampling import SampleBound, collect_sample, thin
 from dosegrid.plans.joins import lookup
@@ -21,19 +23,24 @@ from dosegrid.plans.sized import pin
 
 _WORD = re.compile(r"\w+")
 _STEM_CHARS = 4
+_SHORT_TEXT_WORDS = 100
 # The log-odds of every text when there is nothing to learn from.
 _UNINFORMED_BIAS = -3.0
 
 
-def hashed_terms(text: bytes) -> np.ndarray:
-    """The distinct 32-bit hashes of a text's lower-cased runs of letters and digits, and of their stems.
+def hashed_terms(text: bytes) -> Bag:
+    """The 32-bit hashes of a text's lower-cased runs of letters and digits, and of their stems.
 
-    A stem is a word's first four characters. It lets an inflection that was never seen count too.
+    A stem is a word's first four characters. It lets an inflection that was never seen count too. A term's
+    value is the root of its count, and shrinks only slowly with the text's length.
     """
-    words = set(_WORD.findall(text.decode(errors="replace").lower()))
-    stems = {word[:_STEM_CHARS] for word in words if len(word) >= _STEM_CHARS}
-    hashes = np.concatenate([hash_each(words), hash_each(stems) >> 32])
-    return np.unique_counts(hashes.astype(np.uint32)).values
+    counted = Counter(_WORD.findall(text.decode(errors="replace").lower()))
+    counts = np.fromiter(counted.values(), float)
+    has_stem = np.fromiter(map(len, counted), int) >= _STEM_CHARS
+    stems = hash_each(word[:_STEM_CHARS] for word in compress(counted, has_stem))
+    terms, group = np.unique(np.concatenate([hash_each(counted), stems >> 32]).astype(np.uint32), return_inverse=True)
+    totals = np.bincount(group, np.concatenate([counts, counts[has_stem]]))
+    return Bag(terms, np.sqrt(totals) / (1 + counts.sum() / _SHORT_TEXT_WORDS) ** 0.25)
 
 
 def fit_toxicity(
@@ -63,4 +70,5 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_column: str = "text") -> DataFrame:
     """Add each whole text's `toxicity`, from 0 to 1. A null or empty text gets the score of the bias alone."""
-    return docs.withColumn("toxicity", per_text(lambda text: model.probability(hashed_terms(text)), "double", text_column))
+    score = per_text(lambda text: model.probability(hashed_terms(text)), "double", text_column)
+    return docs.withColumn("toxicity", score)
