@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, LongType
+from pyspark.sql.types import LongType
 
 from dosegrid.functions.sql import aggregate, all_of, derive, name_list, project, quote, unfused
 from dosegrid.plans import limits
@@ -13,7 +13,9 @@ from dosegrid.plans.sized import Sized, pin
 # Any key outside this many heaviest ones carries under a ten-thousandth of a join's work, and is
 # joined whole like every other cold key.
 _MAX_SALTED_KEYS = 10_000
+_MAX_CELL_TASKS = 100_000
 _LOOKUPS_PER_METHOD = 12
+_GRID = ("_grid_rows", "_grid_columns", "_first_cell")
 
 
 def lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,18 +44,44 @@ def salted_join(
 
     The left rows of a hot key are dealt over the grid's rows and the right rows over its columns,
     so every pair meets in exactly one cell. Unlike Spark's own skew handling this also splits a
-    key whose inputs are small but multiply into a huge output.
+    key whose inputs are small but multiply into a huge output. All other keys get a plain join,
+    which adaptive execution is free to resize or to turn into a broadcast.
     """
-    return _join_on_grids(left, right, keys, how, nulls_match, _hot_key_grids(left, right, keys, how))
+    if not nulls_match:
+        right = right.where(all_of(f"{quote(key)} IS NOT NULL" for key in keys))
+    grids = _hot_key_grids(left, right, keys, how)
+    if grids.max_rows == 0:
+        return _join(left, right, keys, how, nulls_match)
+    sides = [_with_grid(side, grids, keys) for side in (left, right)]
+    cold = _join(*(side.where("_first_cell IS NULL").drop(*_GRID) for side in sides), keys, how, nulls_match)
+
+    # Cells are placed by number, as their bytes understate their work and hashing would pile some up.
+    tasks = min(grids.observed["cells"], _MAX_CELL_TASKS)
+    hot_left, hot_right = (
+        _in_cells(_with_turns(side.where("_first_cell IS NOT NULL")), is_left).repartitionById(tasks, "_grid_cell")
+        for side, is_left in zip(sides, (True, False), strict=True)
+    )
+    hot = _join(hot_left, hot_right.drop(*keys).hint("merge"), ["_grid_cell"], how, nulls_match=False)
+    return cold.unionByName(hot.drop("_grid_cell"))
 
 
 def _lookup(rows: DataFrame, table: Sized, keys: Sequence[str], how: str, counted: DataFrame) -> DataFrame:
-    """Hot keys are found in `counted`, which has the keys of `rows` but may be cheaper to compute."""
+    """Hot keys are found in `counted`, which has the keys of `rows` but may be cheaper to compute.
+
+    Lookups are chained, so `rows` must be read only once: hot and cold keys share one join.
+    """
     if not table.fits_broadcast:
         table = table.remeasured()
     if table.fits_broadcast or rows.isStreaming:
         return _join(rows, table.join_side(), keys, how, nulls_match=False, by_hash=True)
-    return _join_on_grids(rows, table.frame, keys, how, False, _hot_key_grids(counted, table.frame, keys, how))
+    grids = _hot_key_grids(counted, table.frame, keys, how)
+    if grids.max_rows == 0:
+        return _join(rows, table.join_side(), keys, how, nulls_match=False)
+    # Equal rows of one partition stay together here, which is no more than their task has already handled.
+    drawn = derive(_with_grid(rows, grids, keys), _grid_turn=f"xxhash64(spark_partition_id(), {_row_hash(rows)})")
+    entries = _in_cells(_with_turns(_with_grid(table.frame, grids, keys)), is_left=False)
+    joined = _join(_in_cells(drawn, is_left=True), entries.hint("merge"), [*keys, "_grid_cell"], how, nulls_match=False)
+    return joined.drop("_grid_cell")
 
 
 def _join(
@@ -78,8 +106,14 @@ def _hash_of(keys: Iterable[str]) -> str:
     return f"xxhash64({name_list(keys)})"
 
 
+def _row_hash(frame: DataFrame) -> str:
+    """A hash of a row's values. Maps have no order to hash them by, and are taken as they print."""
+    values = (f"string({quote(name)})" if "map<" in kind else quote(name) for name, kind in frame.dtypes)
+    return f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> Sized:
-    """For each hot key, a grid with enough cells, shaped so that few rows are copied.
+    """For each hot key, a grid with enough cells, shaped so that few rows are copied. All cells are numbered.
 
     Unless the join is inner, a left row must see all its partners, so the grid has a single column.
     """
@@ -95,33 +129,31 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     cells = f"least(ceil(_work / {task_rows}), {4 * limits.shuffle_partitions(spark)})"
     balanced = f"greatest(1, least({cells}, ceil(sqrt({cells} * (_left / greatest(_right, 1))))))"
     height = balanced if how == "inner" else cells
-    return pin(project(hot, *keys, _grid_rows=height, _grid_columns=f"ceil({cells} / {height})"))
+    grids = project(hot, *keys, _grid_rows=height, _grid_columns=f"ceil({cells} / {height})")
+    size = "_grid_rows * _grid_columns"
+    numbered = derive(grids, _first_cell=f"sum({size}) OVER (ORDER BY {size} ROWS UNBOUNDED PRECEDING) - {size}")
+    return pin(numbered, cells=f"sum({size})")
 
 
-def _join_on_grids(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, grids: Sized
-) -> DataFrame:
-    """Join within each grid's cells. Their number of tasks is fixed, as their bytes understate their work."""
-    if grids.max_rows == 0:
-        return _join(left, right.hint("merge"), keys, how, nulls_match)
-    if not nulls_match:
-        right = right.where(all_of(f"{quote(key)} IS NOT NULL" for key in keys))
-    cell_keys = [*keys, "_grid_row", "_grid_column"]
-    by_cell = limits.shuffle_partitions(left.sparkSession), F.expr(_hash_of(cell_keys))
-    left = _deal(left, grids, keys, dealt_over="_grid_row", copied_over="_grid_column").repartition(*by_cell)
-    right = _deal(right, grids, keys, dealt_over="_grid_column", copied_over="_grid_row").repartition(*by_cell)
-    return _join(left, right.hint("merge"), cell_keys, how, nulls_match, by_hash=True).drop("_grid_row", "_grid_column")
+def _with_grid(side: DataFrame, grids: Sized, keys: Sequence[str]) -> DataFrame:
+    """Add the grid of each row's key, or nulls. The grids are few by construction, so they are always broadcast."""
+    return _join(side, grids.frame.hint("broadcast"), keys, "left", nulls_match=True, by_hash=True)
 
 
-def _deal(side: DataFrame, grids: Sized, keys: Sequence[str], dealt_over: str, copied_over: str) -> DataFrame:
-    """Give each row one position along its own axis of the grid and all positions along the other.
+def _with_turns(side: DataFrame) -> DataFrame:
+    """Let the rows of each partition take turns, so that even identical rows spread evenly.
 
-    The position depends on the row's values and partition but not on row order, so a retried task
-    deals the same way, and identical copies of a row still spread out.
+    They are sorted by value first. A retried task then deals the same way, in whatever order its rows arrive.
     """
-    values = [column.name for column in side.schema if isinstance(column.dataType, AtomicType)]
-    draw = f"xxhash64(spark_partition_id(), {name_list(values)})"
-    tagged = _join(side, grids.join_side(), keys, "left", nulls_match=True, by_hash=True)
-    dealt = derive(tagged, **{dealt_over: f"IF({dealt_over}s > 1, pmod({draw}, {dealt_over}s), 0)"})
-    copies = f"explode(sequence(0, coalesce({copied_over}s, 1) - 1))"
-    return project(dealt, *side.columns, dealt_over, **{copied_over: copies})
+    in_order = side.sortWithinPartitions("_first_cell", F.expr(_row_hash(side)))
+    return derive(in_order, _grid_turn="monotonically_increasing_id() + hash(spark_partition_id())")
+
+
+def _in_cells(side: DataFrame, is_left: bool) -> DataFrame:
+    """Copy each left row into all cells of the grid row whose turn it is, and each right row into those of a column."""
+    row, column = "_grid_row", "_grid_column"
+    own, across = (row, column) if is_left else (column, row)
+    dealt = derive(side, **{own: f"pmod(_grid_turn, {own}s)"})
+    copies = derive(dealt, **{across: f"explode(sequence(0, coalesce({across}s, 1) - 1))"})
+    placed = derive(copies, _grid_cell=f"int(coalesce(_first_cell + {row} * _grid_columns + {column}, 0))")
+    return placed.drop(*_GRID, "_grid_turn", row, column)

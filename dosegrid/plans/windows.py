@@ -43,7 +43,7 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str =
 
     The rows are sorted into consecutive slices, and each slice continues counting where the ones
     before it stop. The checkpoint fixes the slices, whose bounds Spark would draw anew each time.
-    The result is in rank order.
+    Without keys the result is in rank order, at any size.
     """
     # Ties are broken by the partition that a row comes from, so even copies of one row spread out.
     sort_keys = [*quote_all(keys), *order, "_origin"]
@@ -55,7 +55,11 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str =
     counts = aggregate(rows, [*keys, "_slice"], _count="count(*)", _last_id="max(_id)")
     last_rank = F.sum("_count").over(Window.partitionBy(*quote_all(keys)).orderBy("_slice"))
     offsets = project(counts.withColumn("_last_rank", last_rank), *keys, "_slice", _offset="_last_rank - _last_id")
-    numbered = lookup(rows, pin(offsets), [*keys, "_slice"], "inner")
+    if keys:
+        numbered = lookup(rows, pin(offsets), [*keys, "_slice"], "inner")
+    else:
+        # There is one offset per slice, so they can always be broadcast, which leaves the rows where they are.
+        numbered = rows.join(checkpoint(offsets).hint("broadcast"), "_slice")
     return project(numbered, *frame.columns, **{name: "_id + _offset"})
 
 
@@ -68,6 +72,24 @@ def with_totals(table: Sized, keys: Sequence[str], /, **aggregates: str) -> Size
     return stored.then(lambda frame: lookup(frame, pin(aggregate(frame, keys, **aggregates)), keys, "inner"))
 
 
+def running(frame: DataFrame, slices: Sequence[str], order: str, function: str, /, **values: str) -> DataFrame:
+    """Add the running `sum`, `min` or `max` of some `values`, over rows ordered by `slices` and then by `order`.
+
+    Each slice has to fit one task. It carries on from the totals of the slices before it, which are
+    one row each. `frame` is read twice.
+    """
+    before = f"OVER (ORDER BY {name_list(slices)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = aggregate(frame, slices, **{name: f"{function}({value})" for name, value in values.items()})
+    carried = project(totals, *slices, **{f"_before{name}": f"{function}({quote(name)}) {before}" for name in values})
+
+    so_far = f"OVER (PARTITION BY {name_list(slices)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    combine = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}[function]
+    results = {
+        name: combine.format(quote(f"_before{name}"), f"{function}({value}) {so_far}") for name, value in values.items()
+    }
+    return project(lookup(frame, pin(carried), slices, "inner"), *frame.columns, **results)
+
+
 def _window_rank(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     window = Window.partitionBy(*quote_all(keys)).orderBy(*order)
     return frame.withColumn(name, F.row_number().over(window).cast("bigint"))
