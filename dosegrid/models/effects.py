@@ -1,14 +1,15 @@
 """A model that adds up one weight per category, and optionally one per pair of categories."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import aggregate, derive, literal, name_list, project, quote
+from dosegrid.functions.sql import aggregate, derive, literal, name_list, project, quote, unfused
+from dosegrid.operators.columns import union_labelled
 from dosegrid.operators.values import as_labels, label_of
 from dosegrid.plans.joins import lookup_each
-from dosegrid.plans.sized import Sized
+from dosegrid.plans.sized import Sized, pin
 from dosegrid.sources.outputs import Run
 
 Term = tuple[str, ...]
@@ -89,3 +90,18 @@ class EffectsModel:
     def _weights_of(self, term: Term, keys: Sequence[str], weight: str) -> Sized:
         columns = dict(zip(keys, CATEGORY_COLUMNS)) | {weight: "weight"}
         return self.weights.subset(lambda df: project(df.where(f"term = {literal(term_name(term))}"), **columns))
+
+
+def predict_with_each(models: Sequence[EffectsModel], frame: DataFrame) -> tuple[DataFrame, list[str]]:
+    """`frame` with a prediction column per model, from one lookup per term of all their weights at once."""
+    named = {f"_prediction_{index}": model for index, model in enumerate(models)}
+    listed = union_labelled({name: model.weights.frame for name, model in named.items()}, "model")
+    side_by_side = ", ".join(f"sum(weight) FILTER (WHERE model = {literal(name)})" for name in named)
+    arrays = pin(aggregate(listed, ["term", *CATEGORY_COLUMNS], weight=f"array({side_by_side})"))
+    terms = list(dict.fromkeys(term for model in models for term in model.terms))
+    joined, weights = replace(models[0], terms=terms, weights=arrays).with_weights(frame)
+    predictions = {}
+    for index, (name, model) in enumerate(named.items()):
+        added = (f"coalesce({weight}[{index}], 0)" for weight in weights.values())
+        predictions[name] = " + ".join([literal(model.intercept), *added])
+    return derive(unfused(joined), **predictions), list(predictions)

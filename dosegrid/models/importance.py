@@ -1,15 +1,16 @@
 """How much each feature is worth to a linear model: by leaving it out, and by shuffling it."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import aggregate, derive, literal, named, project, quote, unfused
-from dosegrid.models.effects import CATEGORY_COLUMNS, EffectsModel, category_cells
-from dosegrid.models.linear import fit_linear_models
-from dosegrid.operators.columns import stack, union_labelled
+from dosegrid.functions.sql import aggregate, derive, literal, named, project, quote
+from dosegrid.models.effects import EffectsModel, category_cells, predict_with_each
+from dosegrid.models.linear import NormalEquations
+from dosegrid.operators.columns import stack
 from dosegrid.operators.splitting import TEST, TRAIN, training_rows
+from dosegrid.plans.parallel import concurrently
 from dosegrid.plans.sized import pin
 from dosegrid.plans.windows import by_statistic, top_per_group
 
@@ -24,8 +25,9 @@ def compare_feature_sets(
     """
     features = list(dict.fromkeys(feature for used in variants.values() for feature in used))
     cells = pin(category_cells(rows, features, target, missing_label, ["split"]))
-    models = fit_linear_models(cells.subset(training_rows), list(variants.values()), missing_label)
-    scored, predictions = _predict_with_each(dict(zip(variants, models, strict=True)), cells.frame)
+    equations = NormalEquations.of(cells.subset(training_rows), features, missing_label)
+    models = concurrently(rows.sparkSession, *(partial(equations.solve, used) for used in variants.values()))
+    scored, predictions = predict_with_each(models, cells.frame)
 
     totals = {f"n_{split}": f"coalesce(sum(n) FILTER (WHERE split = '{split}'), 0)" for split in (TRAIN, TEST)}
     for index, prediction in enumerate(predictions):
@@ -62,17 +64,3 @@ def permutation_importance(model: EffectsModel, rows: DataFrame, stratum: str, t
     order = [by_statistic("mse_increase", descending=True), "feature"]
     in_order = top_per_group(scopes, ["scope", stratum], order, len(model.terms))
     return project(in_order, "scope", stratum, "feature", "n", "mse", "mse_increase", "rank_no")
-
-
-def _predict_with_each(models: Mapping[str, EffectsModel], frame: DataFrame) -> tuple[DataFrame, list[str]]:
-    """`frame` with a prediction column per model, from one lookup per term of all their weights at once."""
-    listed = union_labelled({name: model.weights.frame for name, model in models.items()}, "model")
-    side_by_side = ", ".join(f"sum(weight) FILTER (WHERE model = {literal(name)})" for name in models)
-    arrays = pin(aggregate(listed, ["term", *CATEGORY_COLUMNS], weight=f"array({side_by_side})"))
-    terms = list(dict.fromkeys(term for model in models.values() for term in model.terms))
-    joined, weights = replace(next(iter(models.values())), terms=terms, weights=arrays).with_weights(frame)
-    predictions = {}
-    for index, model in enumerate(models.values()):
-        added = (f"coalesce({weight}[{index}], 0)" for weight in weights.values())
-        predictions[f"_prediction_{index}"] = " + ".join([literal(model.intercept), *added])
-    return derive(unfused(joined), **predictions), list(predictions)

@@ -1,26 +1,41 @@
-"""Least squares on categorical features: an intercept plus one weight per feature value."""
+"""Ridge regression on categorical features: an intercept plus one weight per feature value.
 
-from collections.abc import Sequence
-from itertools import accumulate, combinations_with_replacement
+The normal equations of one-hot features are just the counts of each two values together. One aggregate
+gives them for any subset of the features and any penalty, and their size depends on the categories, not
+on the rows. They are solved by conjugate gradients, to one tolerance at every size.
+
+The equations of the most frequent values form a dense block, which is inverted to precondition the
+steps. If it holds all values, the first step is the solution. Otherwise the other equations stay on the
+cluster, and each step multiplies them by one vector.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from dosegrid.functions.sql import derive, quote, value_for
+from dosegrid.functions.sql import aggregate, derive, literal_list, project
+from dosegrid.models.additive import ConvergenceError
 from dosegrid.models.effects import EffectsModel, category_cells, pair_totals
-from dosegrid.operators.encoding import ENCODED_SUFFIX, Codebook
-from dosegrid.operators.preparation import sparse_vector
-from dosegrid.plans.parallel import cached
+from dosegrid.plans import limits
+from dosegrid.plans.joins import lookup, lookup_each
 from dosegrid.plans.sized import Sized, pin
+from dosegrid.plans.windows import ranked
 
 # One-hot columns are collinear. A ridge as strong as a twentieth of a row picks the smallest weights
 # among the equally good ones, which also makes 0 a sensible weight for an unseen value.
-_RIDGE_ROWS = 0.05
-_MAX_DIRECT_WEIGHTS = 4096
-_PAIR_ENDS = (("first", "category"), ("second", "second_category"))
-_LABELS = pa.schema({"column_name": pa.string(), "category": pa.string()})
+LIGHT_PENALTY = 0.05
+
+# With billions of rows a penalty has to grow with a value's count, or rounding would swallow it.
+_LEAST_PENALTY_PER_ROW = 1e-10
+_TOLERANCE = 1e-11
+_MAX_STEPS = 10_000
+_VECTOR_ROW_BYTES = 40
+
+Operator = Callable[[np.ndarray], np.ndarray]
 
 
 def training_cells(train: DataFrame, features: Sequence[str], target: str, missing_label: str) -> Sized:
@@ -28,81 +43,109 @@ def training_cells(train: DataFrame, features: Sequence[str], target: str, missi
     return pin(category_cells(train, features, target, missing_label))
 
 
-def fit_linear(cells: Sized, features: Sequence[str], missing_label: str) -> EffectsModel:
+def fit_linear(
+    cells: Sized, features: Sequence[str], missing_label: str, penalty: float = LIGHT_PENALTY
+) -> EffectsModel:
     """Fit one model to `training_cells`."""
-    return fit_linear_models(cells, [features], missing_label)[0]
+    return NormalEquations.of(cells, features, missing_label).solve(penalty=penalty)
 
 
-def fit_linear_models(cells: Sized, feature_sets: Sequence[Sequence[str]], missing_label: str) -> list[EffectsModel]:
-    """Fit a model for each set of features to the same `training_cells`.
+@dataclass(frozen=True)
+class NormalEquations:
+    """The equations of some training cells. Each of the `values` has a `slot`, the most frequent first.
 
-    The normal equations of one-hot features are just the counts of each two values together. One
-    aggregate gives them for all models, and their size depends on the categories, not on the rows.
-    If they are measured to be small they are solved directly; otherwise MLlib iterates on the cells.
+    `dense` counts how often each two of the first slots occur together. `sparse` lists the other counts.
     """
-    features = list(dict.fromkeys(feature for used in feature_sets for feature in used))
-    totals = pair_totals(cells.frame, features, list(combinations_with_replacement(features, 2)))
-    equations = pin(totals, n_weights="count_if(first = second)")
-    if not equations.fits_broadcast or equations.observed["n_weights"] > _MAX_DIRECT_WEIGHTS:
-        solutions = [_solve_iteratively(cells.frame, used) for used in feature_sets]
-    else:
-        solutions = _solve_directly(equations, features, feature_sets)
-    return [
-        EffectsModel(intercept, [(feature,) for feature in used], weights, missing_label)
-        for used, (intercept, weights) in zip(feature_sets, solutions, strict=True)
-    ]
-
-
-def _solve_directly(
-    equations: Sized, features: Sequence[str], feature_sets: Sequence[Sequence[str]]
-) -> list[tuple[float, Sized]]:
-    """Solve normal equations that were measured to be small. A value paired with itself gives its own totals."""
-    pairs = equations.frame.toArrow().to_pydict()
-    ends = [list(zip(pairs[feature], pairs[category], strict=True)) for feature, category in _PAIR_ENDS]
-    slots = {value: slot for slot, value in enumerate(sorted(set(ends[0])))}
-    rows, columns = (np.array([slots[value] for value in end], dtype=int) for end in ends)
-    together, sums = np.zeros((len(slots), len(slots))), np.zeros(len(slots))
-    together[rows, columns] = together[columns, rows] = pairs["n"]
-    sums[rows[rows == columns]] = np.array(pairs["total"])[rows == columns]
-
-    # Centring takes the intercept out of the equations, so that the ridge leaves it alone.
-    counts = together.diagonal()
-    n_rows = max(counts.sum() / len(features), 1)
-    mean = sums.sum() / len(features) / n_rows
-    gram = together - np.outer(counts, counts / n_rows) + np.diag(_ridge(counts))
-    labels = pa.table([[features[index] for index, _ in slots], [category for _, category in slots]], schema=_LABELS)
-
-    solutions = []
-    for used in feature_sets:
-        own = np.flatnonzero([features[index] in used for index, _ in slots])
-        weights = np.linalg.solve(gram[np.ix_(own, own)], (sums - counts * mean)[own])
-        table = equations.frame.sparkSession.createDataFrame(labels.take(own).append_column("weight", [weights]))
-        sized = Sized(_as_weights(table.coalesce(1)), len(own), equations.max_bytes)
-        solutions.append((mean - counts[own] @ weights / n_rows, sized))
-    return solutions
-
-
-def _ridge(counts: np.ndarray) -> np.ndarray:
-    """The ridge per weight. With billions of rows it has to grow, or rounding would swallow it."""
-    return _RIDGE_ROWS + 1e-10 * counts
-
-
-def _solve_iteratively(cells: DataFrame, features: Sequence[str]) -> tuple[float, Sized]:
-    codebook = Codebook.fit(cells, features)
-    *starts, n_slots = accumulate((codebook.vocabularies[feature].n_categories for feature in features), initial=0)
-    first_slots = dict(zip(features, starts, strict=True))
-    slots = ", ".join(f"{first} + {quote(feature + ENCODED_SUFFIX)}" for feature, first in first_slots.items())
-    vector = sparse_vector(n_slots, f"array({slots})", f"array_repeat(1d, {len(features)})")
-    with cached(codebook.encode(cells).select("n", "mean", vector.alias("features"))) as design:
-        ridge = _RIDGE_ROWS / design.groupBy().sum("n").first()[0]
-        solver = LinearRegression(labelCol="mean", weightCol="n", regParam=ridge, standardization=False)
-        solution = solver.setSolver("l-bfgs").setMaxIter(1000).fit(design)
-
-    by_slot = pa.table({"slot": np.arange(n_slots), "weight": solution.coefficients.toArray()})
-    placed = derive(codebook.codes, slot=f"{value_for('column_name', first_slots)} + code")
-    weights = placed.join(cells.sparkSession.createDataFrame(by_slot), "slot")
-    return solution.intercept, pin(_as_weights(weights))
-
-
-def _as_weights(table: DataFrame) -> DataFrame:
-    return table.selectExpr("column_name AS term", "category", "string(NULL) AS second_category", "weight")
+
+    features: Sequence[str]
+    missing_label: str
+    values: Sized
+    feature_of: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    dense: np.ndarray
+    sparse: DataFrame
+
+    @classmethod
+    def of(cls, cells: Sized, features: Sequence[str], missing_label: str) -> "NormalEquations":
+        """Aggregate `training_cells`. A value paired with itself gives its own count and total."""
+        pairs = pin(pair_totals(cells.frame, features, list(combinations_with_replacement(features, 2))))
+        own = pairs.subset(lambda df: project(df.where("first = second"), "first", "category", "total", rarity="-n"))
+        in_order = ranked(own, [], ["rarity", "first", "category"]).frame
+        values = pin(project(in_order, "first", "category", "total", n="-rarity", slot="rank_no - 1"))
+        per_slot = values.frame.drop("category").toArrow().sort_by("slot")
+
+        rows = values.subset(lambda df: project(df, "first", "category", row="slot"))
+        columns = values.subset(lambda df: project(df, second="first", second_category="category", slot="slot"))
+        ends = [(rows, ["first", "category"]), (columns, ["second", "second_category"])]
+        entries = project(lookup_each(pairs.frame.where("first < second"), ends), "row", "slot", "n")
+        entries = pin(entries.selectExpr("n", "stack(2, row, slot, slot, row) AS (row, slot)")).frame
+
+        size = min(values.max_rows, limits.dense_weights(cells.frame.sparkSession))
+        block, dense = entries.where(f"greatest(row, slot) < {size}").toArrow(), np.zeros((size, size))
+        dense[block["row"].to_numpy(), block["slot"].to_numpy()] = block["n"].to_numpy()
+        vectors = (per_slot[name].to_numpy().astype(float) for name in ("first", "n", "total"))
+        return cls(features, missing_label, values, *vectors, dense, entries.where(f"greatest(row, slot) >= {size}"))
+
+    def solve(self, used: Sequence[str] | None = None, penalty: float = LIGHT_PENALTY) -> EffectsModel:
+        """The model on the `used` features with the least squared errors plus `penalty` times squared weights."""
+        if penalty <= 0:
+            raise ValueError("one-hot features are collinear, so the penalty must be positive")
+        used = used or self.features
+        active = np.isin(self.feature_of, [self.features.index(feature) for feature in used])
+        n_rows = max(self.counts.sum() / len(self.features), 1)
+        mean = self.totals.sum() / len(self.features) / n_rows
+        diagonal = self.counts + np.maximum(penalty, _LEAST_PENALTY_PER_ROW * self.counts)
+
+        # Centring takes the intercept out of the equations, so that the penalty leaves it alone.
+        def multiply(vector: np.ndarray) -> np.ndarray:
+            return active * (self._together(vector) + diagonal * vector - self.counts * (self.counts @ vector / n_rows))
+
+        head = np.flatnonzero(active[: len(self.dense)])
+        block = self.dense[np.ix_(head, head)] - np.outer(self.counts[head], self.counts[head] / n_rows)
+        inverse = np.linalg.inv(block + np.diag(diagonal[head]))
+
+        def precondition(vector: np.ndarray) -> np.ndarray:
+            scaled = vector / diagonal
+            scaled[head] = inverse @ vector[head]
+            return scaled
+
+        weights = _conjugate_gradients(multiply, precondition, active * (self.totals - self.counts * mean))
+        labelled = project(
+            lookup(self.values.frame, self._as_table(weights, np.flatnonzero(active)), ["slot"], "inner"),
+            term=f"elt(first + 1, {literal_list(self.features)})",
+            category="category",
+            second_category="string(NULL)",
+            weight="weight",
+        )
+        intercept = float(mean - self.counts @ weights / n_rows)
+        return EffectsModel(intercept, [(feature,) for feature in used], pin(labelled), self.missing_label)
+
+    def _together(self, vector: np.ndarray) -> np.ndarray:
+        """The counts of different values together, as a matrix, times a vector."""
+        product, size = np.zeros_like(vector), len(self.dense)
+        product[:size] = self.dense @ vector[:size]
+        if size < len(vector):
+            terms = lookup(self.sparse, self._as_table(vector, np.arange(len(vector))), ["slot"], "inner")
+            sums = aggregate(derive(terms, term="n * weight"), ["row"], total="sum(term)").toArrow()
+            product[sums["row"].to_numpy()] += sums["total"].to_numpy()
+        return product
+
+    def _as_table(self, vector: np.ndarray, slots: np.ndarray) -> Sized:
+        table = self.values.frame.sparkSession.createDataFrame(pa.table({"slot": slots, "weight": vector[slots]}))
+        return Sized(table, len(slots), _VECTOR_ROW_BYTES * len(slots))
+
+
+def _conjugate_gradients(multiply: Operator, precondition: Operator, wanted: np.ndarray) -> np.ndarray:
+    solution, residual = np.zeros_like(wanted), wanted
+    direction = precondition(residual)
+    norm = first_norm = residual @ direction
+    for _ in range(_MAX_STEPS):
+        if norm <= _TOLERANCE**2 * first_norm:
+            return solution
+        change = multiply(direction)
+        length = norm / (direction @ change)
+        solution, residual = solution + length * direction, residual - length * change
+        scaled = precondition(residual)
+        direction, norm = scaled + (residual @ scaled) / norm * direction, residual @ scaled
+    raise ConvergenceError(f"the weights have not settled after {_MAX_STEPS} steps")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.dosegrid.broadcastBytes"
 TASK_ROWS = "spark.dosegrid.taskRows"
+DENSE_WEIGHTS = "spark.dosegrid.denseWeights"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -20,6 +21,11 @@ def task_rows(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(TASK_ROWS, "500000")))
 
 
+def dense_weights(spark: SparkSession) -> int:
+    """The most weights of a linear model whose equations are held as one square matrix."""
+    return int(spark.conf.get(DENSE_WEIGHTS, "2048"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share work that adaptive execution cannot resize.
 
