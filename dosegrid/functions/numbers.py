@@ -2,6 +2,7 @@
 
 from dosegrid.functions.sql import literal
 
+_BIGINT_DIGITS = 19
 _INTEGER = literal(r"\A[+-]?[0-9]+\z")
 _PLAINLY_WHOLE = literal(r"\A[+-]?[0-9]++(?:\.0*+)?\z")
 _DECIMAL = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
@@ -38,16 +39,19 @@ def parse_double(text: str) -> str:
 def parse_whole_number(text: str) -> str:
     """The bigint that `text` spells in any decimal notation, such as `7.0` or `6.3E7`, or null.
 
-    Wholeness is decided on the digits, so no fraction is ever lost to rounding.
+    Wholeness and size are decided on the digits, so no fraction is ever lost to rounding, and no
+    exponent can make the cast overflow.
     """
     mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
     exponent = f"coalesce(try_cast(regexp_substr({text}, '(?<=[eE]).+') AS double), 0)"
     digits_before_point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
     last_nonzero_digit = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.')))"
+    leading_zeros = f"length(regexp_extract(replace({mantissa}, '.'), '0*', 0))"
     return f"""CASE
         WHEN {text} RLIKE {_PLAINLY_WHOLE} THEN try_cast(substring_index({text}, '.', 1) AS bigint)
         WHEN {text} IS NULL OR {text} NOT RLIKE {_DECIMAL} THEN NULL
         WHEN {last_nonzero_digit} = 0 THEN 0
+        WHEN {digits_before_point} - {leading_zeros} > {_BIGINT_DIGITS} THEN NULL
         WHEN {last_nonzero_digit} <= {digits_before_point}
             THEN try_cast(try_cast({text} AS decimal(20, 0)) AS bigint)
     END"""

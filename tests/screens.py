@@ -148,6 +148,7 @@ def _csv_files(responses: Rows) -> list[bytes]:
     unseen = [row | {"msi": "never seen", "ln_ic50": row["z_score"]} for row in responses[60:90]]
     reordered = csv_bytes(_sheet(RESPONSE_FILES, unseen, RESPONSE_FILES.columns[:0:-1]), "\r\n", csv.QUOTE_ALL)
     ids = ["7.0", "6.3E1", "+8", "1.5", "1e-1", "9223372036854775807", "9223372036854775808", " 7", "NA", "x", "7\n"]
+    ids.append("1e2147483647")
     faulty = [["COSMIC_ID", "Plate [a.b]", "LN_IC50", "TCGA_DESC", "LN_IC50"]]
     faulty += [[text, 1, ".5", "AAA", "x"] for text in ids]
     faulty += [[2], [], [2, 1, "1e999"], [2, 1, "1d"], [2, 1, 3, "N/A", 5, 6], [""]]
