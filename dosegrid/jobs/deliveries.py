@@ -86,10 +86,16 @@ def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame:
 
 
 def _pending_files(files: DataFrame, done: DataFrame) -> Sized:
-    """The files that are not `done`, each flagged `is_first` unless an earlier one has its name and bytes."""
-    identity = ["file_name", "digest"]
-    listed = project(files, "file_id", "file_name", digest="sha2(file_bytes, 256)")
-    new = checkpoint(listed.join(done, "file_id", "left_anti"))
+    """The files that are not `done`, each flagged `is_first` unless an earlier one has its name and bytes.
+
+    They are found by their ids alone. Bytes are read only within the range of those ids, if there are any.
+    """
+    ids = pin(files.select("file_id").join(done, "file_id", "left_anti"), first="min(file_id)", last="max(file_id)")
+    if not ids.max_rows:
+        return ids
+    in_range = files.where(f"file_id BETWEEN {ids.observed['first']}L AND {ids.observed['last']}L")
+    digested = project(in_range, "file_id", "file_name", digest="coalesce(sha2(file_bytes, 256), '')")
+    new, identity = checkpoint(lookup(digested, ids, ["file_id"], "left_semi")), ["file_name", "digest"]
     originals = done.where(f"status != '{RESENT}'")
     firsts = aggregate(new, identity, file_id="min(file_id)").join(originals, identity, "left_anti")
     return pin(new.join(project(firsts, "file_id", is_first="true"), "file_id", "left"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from dosegrid.functions.sql import derive, literal
 from dosegrid.sources.csv_files import CLOSED_RECORD, RECORD, csv_documents, read_documents
-from dosegrid.sources.files import is_lopsided, map_files
+from dosegrid.sources.files import NOT_OPENED, map_files, read_by_size
 from dosegrid.sources.layouts import Layout
 from dosegrid.sources.records import NO_CSV, UNREADABLE, refuse_without
 
@@ -56,9 +56,12 @@ def list_members(files: DataFrame) -> DataFrame:
 
 def read_archives(files: DataFrame, layout: Layout, required: Sequence[str] = ()) -> DataFrame:
     """The typed records of the archives of one layout. One whose header lacks a `required` column is refused."""
-    chosen = archives_of(files, layout)
-    documents = refuse_without(open_archives(chosen), layout, required) if required else open_archives(chosen)
-    return read_documents(documents, layout, rebalance=is_lopsided(chosen))
+
+    def read(some: DataFrame, rebalance: bool) -> DataFrame:
+        documents = refuse_without(open_archives(some), layout, required) if required else open_archives(some)
+        return read_documents(documents, layout, rebalance)
+
+    return read_by_size(archives_of(files, layout), read)
 
 
 def open_archives(files: DataFrame) -> DataFrame:
@@ -73,9 +76,9 @@ def _data_entry(entries: list[zipfile.ZipInfo]) -> zipfile.ZipInfo | None:
     return next((entry for entry in entries if entry.orig_filename.lower().endswith(".csv")), None)
 
 
-def _directory(content: bytes) -> Iterator[dict[str, Any]]:
+def _directory(content: bytes | None) -> Iterator[dict[str, Any]]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             entries = archive.infolist()
     except ARCHIVE_ERRORS:
         yield {"member_no": 0, "selected": False, "status": "broken"}
@@ -89,7 +92,9 @@ def _directory(content: bytes) -> Iterator[dict[str, Any]]:
         yield described | {"selected": entry is chosen, "status": status}
 
 
-def _first_csv(content: bytes) -> Iterable[dict[str, Any]]:
+def _first_csv(content: bytes | None) -> Iterable[dict[str, Any]]:
+    if content is None:
+        return [{"status": UNREADABLE, "reason": NOT_OPENED}]
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         entry = _data_entry(archive.infolist())

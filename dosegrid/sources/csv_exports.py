@@ -1,53 +1,133 @@
-"""Reads a table that was exported as CSV files of any size, all with the same header."""
+"""Reads a table that was exported as CSV files of any size, by the same rules as delivered files.
+
+Files are split among tasks at line feeds. Where a quoted field holds line breaks, the lines of that
+file alone are then put back together, also by many tasks.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import aggregate, derive, literal_list, name_list, project, quote
+from dosegrid.functions.sql import aggregate, derive, derive_once, literal_list, name_list, project, quote, value_for
 from dosegrid.plans.joins import lookup
-from dosegrid.plans.scratch import stage
-from dosegrid.plans.sized import pin
-from dosegrid.sources.csv_files import ends_inside_quotes
+from dosegrid.plans.scratch import checkpoint, stage
+from dosegrid.plans.sized import Sized, pin
+from dosegrid.plans.windows import running
+from dosegrid.sources.csv_files import ends_inside_quotes, split_fields
 from dosegrid.sources.layouts import Columns, Layout
 from dosegrid.sources.records import locate_columns, type_records
 
 _SPLIT = ("_file", "_offset")
+_IS_EMPTY = r"line IN ('', '\r')"
+
+
+class UnreadableExportError(ValueError):
+    """A file of an export cannot be read as a whole."""
 
 
 def read_csv_export(spark: SparkSession, location: str, columns: Columns, headers: Mapping[str, str]) -> DataFrame:
-    """Those of the declared `columns` that the files have, under their own name or their entry in `headers`.
+    """Those of the declared `columns` that any file has, under their own name or their entry in `headers`.
 
-    A field that does not fit its type fails the read. If `row_no` is declared but absent, rows are
-    numbered in file order. The text is parsed once and kept as Parquet, since jobs make several
-    passes over a few columns each.
+    Each file is read by its own header. Nothing is set aside: a bad record, text that is not UTF-8, an
+    unclosed quote or a header without any known column fails the read and names the file. Files without
+    any text, which Spark writes for empty partitions, have no records.
+
+    If `row_no` is declared but absent, rows are numbered in file order. The text is parsed once and
+    kept as Parquet, since jobs make several passes over a few columns each.
     """
-    # Spark can share one file among tasks only if no field has a line break.
-    spans_lines = not spark.read.text(location).where(ends_inside_quotes("value")).isEmpty()
-    texts = spark.read.csv(location, header=True, enforceSchema=False, multiLine=spans_lines, escape='"')
-    spelled = {column: column if column in texts.columns else headers.get(column) for column in columns}
-    found = {column: header for column, header in spelled.items() if header in texts.columns}
-    if not found:
-        raise ValueError(f"{location} has none of the declared columns; its header is {', '.join(texts.columns)}")
-    layout = Layout("export", {column: columns[column] for column in found}, found)
-
-    records = project(
-        texts,
-        _file="_metadata.file_path",
-        _offset="_metadata.file_block_start",
-        _id="monotonically_increasing_id()",
-        header=f"array({literal_list(found.values())})",
-        fields=f"array({name_list(found.values())})",
-        status="string(NULL)",
-        reason="string(NULL)",
-    )
-    typed = type_records(locate_columns(records, layout), layout, refuse_long_records=False)
+    texts = spark.read.text(location, lineSep="\n")
+    lines = project(texts, _file="_metadata.file_path", _offset="_metadata.file_block_start", line="value")
+    records = _with_ids(lines.where(f"NOT {_IS_EMPTY}"))
+    files = _describe_files(records)
+    if files.observed["any_spans_lines"]:
+        spanning = files.subset(lambda df: project(df.where("spans_lines"), "_file", "spans_lines"))
+        plain = lookup(records, spanning, ["_file"]).where("spans_lines IS NULL").drop("spans_lines")
+        records = plain.unionByName(_joined_lines(lookup(_with_ids(lines), spanning, ["_file"], "left_semi")))
+        files = _describe_files(records)
+
+    layout, located = _locate(files, columns, headers, location)
+    body = lookup(records, located, ["_file"], "inner").where("struct(_offset, _id) != header_at")
+    split = derive_once(body, fields=split_fields(_without_line_end("line")))
+    unjudged = project(split, *_SPLIT, "_id", "fields", "_positions", "_width", status="NULL", reason="string(NULL)")
+    typed = type_records(unjudged, layout, refuse_long_records=True)
     complaint = "raise_error(concat(reason, ' in ', _file, ': ', string(fields)))"
     values = {column: f"CAST({quote(column)} AS {kind})" for column, kind in layout.types.items()}
     rows = stage(project(typed, *_SPLIT, _id=f"IF(reason IS NULL, _id, {complaint})", **values))
-    if "row_no" in columns and "row_no" not in found:
-        return project(_numbered_in_file_order(rows), "row_no", *found)
-    return project(rows, *found)
+    if "row_no" in columns and "row_no" not in layout.types:
+        return project(_numbered_in_file_order(rows), "row_no", *layout.columns)
+    return project(rows, *layout.columns)
+
+
+def _with_ids(lines: DataFrame) -> DataFrame:
+    """Add an `_id` that counts up without gaps within each split of a file."""
+    return derive(lines, _id="monotonically_increasing_id()")
+
+
+def _without_line_end(line: str) -> str:
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def _describe_files(records: DataFrame) -> Sized:
+    """Each file's first record and its place, and whether any of its records stops inside quotes."""
+    files = aggregate(
+        records,
+        ["_file"],
+        header_at="min(struct(_offset, _id))",
+        header="min_by(line, struct(_offset, _id))",
+        spans_lines=f"any({ends_inside_quotes('line')})",
+        is_utf8="every(is_valid_utf8(line))",
+    )
+    described = pin(files, any_spans_lines="any(spans_lines)", not_utf8="min(IF(is_utf8, NULL, _file))")
+    if described.observed["not_utf8"]:
+        raise UnreadableExportError(f"the text is not UTF-8 in {described.observed['not_utf8']}")
+    return described
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together.
+
+    A line is tried both ways, as starting outside and inside quotes. Either it ends the same way both
+    times, which settles the state after it, or it keeps or flips the state that it was given. So the
+    state after a line is the last settled one, plus the flips since then.
+    """
+    inside = ends_inside_quotes("""concat('"', line)""")
+    tried = derive_once(lines, _from_outside=ends_inside_quotes("line"), _from_inside=inside)
+    counted = running(tried, _SPLIT, "_id", "sum", _line_no="1L", _flips="bigint(_from_outside AND NOT _from_inside)")
+    settled = "IF(_from_outside = _from_inside, 2 * _line_no + (int(_from_outside) + _flips) % 2, 0)"
+    states = project(
+        running(counted, _SPLIT, "_id", "max", _settled=settled),
+        *_SPLIT,
+        "_line_no",
+        "line",
+        _ends_record="(_settled + _flips) % 2 = 0",
+    )
+    states = checkpoint(states)
+    cut_off = aggregate(states, ["_file"], closed="max_by(_ends_record, _line_no)").where("NOT closed")
+    if first_cut_off := cut_off.orderBy("_file").first():
+        raise UnreadableExportError(f"the text ends inside quotes in {first_cut_off['_file']}")
+
+    ended = running(states, _SPLIT, "_line_no", "sum", _ends="int(_ends_record)")
+    numbered = derive(ended, _no="_ends - int(_ends_record)")
+    text = r"array_join(sort_array(collect_list(struct(_line_no, line))).line, '\n')"
+    records = aggregate(numbered, ["_file", "_no"], _offset="min(_offset)", line=text).where(f"NOT {_IS_EMPTY}")
+    return checkpoint(_with_ids(records.repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "_no")).drop("_no"))
+
+
+def _locate(files: Sized, columns: Columns, headers: Mapping[str, str], location: str) -> tuple[Layout, Sized]:
+    """The layout of the columns that any file has, and where each file has them."""
+    respelled = value_for("name", {header: column for column, header in headers.items()})
+    names = f"transform({split_fields(_without_line_end('header'))}, name -> coalesce({respelled}, name))"
+    known = f"array_intersect(header, array({literal_list(columns)}))"
+    named = pin(
+        project(files.frame, "_file", "header_at", header=names),
+        found=f"flatten(collect_set(array_sort({known})))",
+        stranger=f"min(IF(array_size({known}) = 0, concat(_file, '; its header is ', array_join(header, ', ')), NULL))",
+    )
+    if stranger := named.observed["stranger"] if named.max_rows else location:
+        raise UnreadableExportError(f"there is none of the declared columns in {stranger}")
+    types = {column: kind for column, kind in columns.items() if column in named.observed["found"]}
+    layout = Layout("export", types, {column: column for column in types})
+    return layout, pin(locate_columns(named.frame, layout))
 
 
 def _numbered_in_file_order(rows: DataFrame) -> DataFrame:

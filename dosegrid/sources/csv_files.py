@@ -4,14 +4,23 @@ Spark's CSV source assumes one header for all files, cannot number a file's reco
 read text that sits in a table or an archive. Deliveries need all three.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.numbers import parse_double, parse_integer
-from dosegrid.functions.sql import aggregate, derive, derive_once, distinct_names, literal, quote_all
+from dosegrid.functions.sql import aggregate, derive, derive_once, distinct_names, literal, project, quote_all
 from dosegrid.plans.parallel import spread
-from dosegrid.sources.files import is_lopsided
-from dosegrid.sources.layouts import Layout
-from dosegrid.sources.records import UNREADABLE, locate_columns, reject_files, text_or_null, type_records
+from dosegrid.sources.files import NOT_OPENED, read_by_size
+from dosegrid.sources.layouts import Layout, OwnColumns
+from dosegrid.sources.records import (
+    UNREADABLE,
+    WITHOUT_REPEATED_HEADERS,
+    locate_columns,
+    reject_files,
+    text_or_null,
+    type_records,
+)
 
 # A quote opens quoted text only at the start of a field. All repeats are possessive, so matching
 # takes linear time and no stack, however long a field is.
@@ -28,13 +37,14 @@ _WITHOUT_BYTE_ORDER_MARK = "IF(startswith(file_bytes, X'EFBBBF'), substring(file
 
 def read_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
     """The typed records of CSV files, with `record_no` counting from 1 after each header."""
-    return read_documents(open_csv_files(files), layout, rebalance=is_lopsided(files))
+    return read_by_size(files, lambda some, rebalance: read_documents(open_csv_files(some), layout, rebalance))
 
 
 def open_csv_files(files: DataFrame) -> DataFrame:
     """One document per CSV file."""
-    contents = files.select("file_id", "file_name", "file_bytes")
-    return csv_documents(derive(contents, status="string(NULL)", reason="string(NULL)", records_before="0L"))
+    unjudged = {"status": "string(NULL)", "reason": "string(NULL)", "records_before": "0L"}
+    contents = project(files, "file_id", "file_name", "file_bytes", **unjudged)
+    return csv_documents(reject_files(contents, UNREADABLE, f"IF(file_bytes IS NULL, {literal(NOT_OPENED)}, NULL)"))
 
 
 def csv_documents(contents: DataFrame) -> DataFrame:
@@ -50,7 +60,7 @@ def csv_documents(contents: DataFrame) -> DataFrame:
         WHEN {ends_inside_quotes("element_at(lines, -1)")} THEN 'the text ends inside quotes'
     END"""
     checked = reject_files(split, UNREADABLE, fault)
-    return derive_once(checked, header=f"IF(status IS NULL, {_fields('lines[0]')}, NULL)")
+    return derive_once(checked, header=f"IF(status IS NULL, {split_fields('lines[0]')}, NULL)")
 
 
 def ends_inside_quotes(line: str) -> str:
@@ -61,15 +71,29 @@ def ends_inside_quotes(line: str) -> str:
 
 def read_documents(documents: DataFrame, layout: Layout, rebalance: bool) -> DataFrame:
     """The typed records of CSV documents. With `rebalance`, even one file's records are typed by many tasks."""
-    return type_records(_records(locate_columns(documents, layout), rebalance), layout, refuse_long_records=True)
+    return type_records(raw_records(locate_columns(documents, layout), rebalance), layout, refuse_long_records=True)
+
+
+def raw_records(documents: DataFrame, rebalance: bool) -> DataFrame:
+    """The `fields` of each record of CSV documents, and with `record_no` 0 a row without fields for each file."""
+    carried = quote_all(column for column in documents.columns if column != "lines")
+    lines = documents.selectExpr(*carried, "posexplode(IF(status IS NULL, lines, array(''))) AS (record_no, _line)")
+    if rebalance:
+        lines = spread(lines, "file_id", f"(records_before + record_no) DIV {_RECORDS_PER_BLOCK}")
+    one_header = lines.where("record_no > 0 OR records_before = 0")
+    records = derive_once(one_header, fields=f"IF(record_no = 0, NULL, {split_fields('_line')})")
+    return derive(records, record_no="records_before + record_no").drop("_line", "records_before")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For each header, how many fields of all files are null, integer, decimal or text, and the type that fits."""
-    without_repeats = "transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))"
-    documents = derive(open_csv_files(files), headers=without_repeats).drop("header")
-    records = _records(documents, is_lopsided(files)).where("coalesce(array_size(fields), 0) <= array_size(headers)")
-    cells = records.selectExpr("record_no", "fields", "posexplode(headers) AS (at, header)").where("header IS NOT NULL")
+
+    def read(some: DataFrame, rebalance: bool) -> DataFrame:
+        return raw_records(derive(open_csv_files(some), header=WITHOUT_REPEATED_HEADERS), rebalance)
+
+    records = read_by_size(files, read).where("coalesce(array_size(fields), 0) <= array_size(header)")
+    cells = records.selectExpr("record_no", "fields", "posexplode(header) AS (at, name)").where("name IS NOT NULL")
+    cells = cells.withColumnRenamed("name", "header")
     kind = f"""CASE
         WHEN record_no = 0 THEN 'files'
         WHEN text IS NULL THEN 'null'
@@ -83,28 +107,23 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     return derive(aggregate(kinds, ["header"], **counts), inferred_type=fitting)
 
 
-def infer_layout(files: DataFrame) -> Layout:
-    """A layout for files that have none declared: a column per header, named after it, of the type that fits."""
+def infer_layout(files: DataFrame, own: OwnColumns = OwnColumns(), reserved: Sequence[str] = ()) -> Layout:
+    """A layout for files that have none declared: a column per header, in their order, of the type that fits.
+
+    A column is named after its header, with a number added if that name is `reserved` or taken. Names and
+    types in `own` override the inferred ones.
+    """
     found = infer_column_types(files).select("header", "inferred_type").take(_MAX_INFERRED_COLUMNS + 1)
     if len(found) > _MAX_INFERRED_COLUMNS:
         raise ValueError(f"the files have over {_MAX_INFERRED_COLUMNS} headers; do they all start with a header row?")
-    types = dict(sorted(found))
-    names = distinct_names(types, reserved=["file_id", "file_name", "record_no", "status", "reason", "fields"])
-    headers = {name: header for header, name in names.items()}
-    return Layout("inferred", {name: types[header] for name, header in headers.items()}, headers)
-
-
-def _records(documents: DataFrame, rebalance: bool) -> DataFrame:
-    carried = quote_all(column for column in documents.columns if column != "lines")
-    lines = documents.selectExpr(*carried, "posexplode(IF(status IS NULL, lines, array(''))) AS (record_no, _line)")
-    if rebalance:
-        lines = spread(lines, "file_id", f"record_no DIV {_RECORDS_PER_BLOCK}")
-    one_header = lines.where("record_no > 0 OR records_before = 0")
-    records = derive_once(one_header, fields=f"IF(record_no = 0, NULL, {_fields('_line')})")
-    return derive(records, record_no="records_before + record_no").drop("_line", "records_before")
+    inferred, chosen = dict(sorted(found)), {header: column for column, header in own.headers.items()}
+    taken = ["file_id", "file_name", "record_no", "status", "reason", "fields", *reserved, *own.headers]
+    names = distinct_names((header for header in inferred if header not in chosen), taken) | chosen
+    headers, declared = {names[header]: header for header in inferred}, own.types
+    return Layout("inferred", {name: declared.get(name, inferred[header]) for name, header in headers.items()}, headers)
 
 
-def _fields(line: str) -> str:
+def split_fields(line: str) -> str:
     """The fields of one record, unquoted. Most records have no quote and are simply split."""
     written = f"regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}, 1)"
     unquoted = f"""replace(regexp_replace(field, {_QUOTED_FIELD}, '$1'), '""', '"')"""

@@ -1,6 +1,8 @@
 """Delivered files as rows of `file_id`, `file_name` and `file_bytes`, and a way to open them in tasks."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -10,19 +12,27 @@ from pyspark.sql.types import StructType
 
 from dosegrid.functions.sql import project
 from dosegrid.plans.parallel import leaves_cores_idle
+from dosegrid.plans.scratch import stage
 from dosegrid.sources.storage import Folder
 
 Source = DataFrame | str
 
+# The reason that is given for a file whose `file_bytes` are null.
+NOT_OPENED = "the file was not opened: Spark hides paths with a name that starts with _ or a dot, or ends in ._COPYING_"
+
+LARGE_FILE_BYTES = 16 * 1024 * 1024
 _BYTES_PER_BATCH = 2 * 1024 * 1024
-_LARGE_FILE_BYTES = 16 * 1024 * 1024
+_ROWS_PER_BATCH = 100
+_NAMES_PER_BATCH = 100_000
+_HIDDEN_PATH = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_(/|$)")
 
 
 def open_files(spark: SparkSession, source: Source, extension: str) -> DataFrame:
     """Files from a frame of them, a Parquet table of them, or a folder that is searched in depth.
 
     In a folder a file's name is its relative path and its id a hash of that, so ids stay the same
-    as more files arrive. Spark does not list files of zero bytes.
+    as more files arrive. Every file with the extension gets a row, and its size as `n_bytes`. A file
+    that Spark hides, such as an upload in progress, has null bytes, and readers name it as unreadable.
     """
     if isinstance(source, DataFrame):
         return source
@@ -30,23 +40,33 @@ def open_files(spark: SparkSession, source: Source, extension: str) -> DataFrame
     if folder.holds_parquet():
         return spark.read.parquet(source)
     any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    listed = spark.read.load(source, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
+    scanned = spark.read.load(source, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
     root = folder.qualified().rpartition("/")[0] if folder.is_file() else folder.qualified().rstrip("/")
-    name = f"substring(path, {len(root) + 2})"
-    return project(listed, file_id=f"xxhash64({name})", file_name=name, file_bytes="content")
+    files = project(scanned, file_name=f"substring(path, {len(root) + 2})", file_bytes="content", n_bytes="length")
+    for overlooked in batched(_overlooked(folder, extension), _NAMES_PER_BATCH):
+        listed = stage(spark.createDataFrame(pa.table(list(zip(*overlooked)), names=["file_name", "n_bytes"])))
+        files = files.unionByName(project(listed, "file_name", "n_bytes", file_bytes="IF(n_bytes = 0, X'', NULL)"))
+    return files.selectExpr("xxhash64(file_name) AS file_id", "*")
 
 
-def is_lopsided(files: DataFrame) -> bool:
-    """Whether decoding files where they are read would leave most of the work to a few tasks.
+def read_by_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply a reader, telling it for which files it should spread the records over all tasks.
 
-    That is so if the scan is narrow or some file is large. A stream cannot be measured in advance.
+    That pays if the scan is so narrow that most cores would idle, and for large files. Those are known by
+    the column `n_bytes`, which folders always have, so no bytes are read just to choose. A stream cannot
+    be measured in advance.
     """
     if files.isStreaming:
-        return False
-    return leaves_cores_idle(files) or files.where(f"octet_length(file_bytes) > {_LARGE_FILE_BYTES}").count() > 0
+        return read(files, False)
+    if leaves_cores_idle(files):
+        return read(files, True)
+    is_large = f"n_bytes > {LARGE_FILE_BYTES}"
+    if "n_bytes" not in files.columns or files.where(is_large).isEmpty():
+        return read(files, False)
+    return read(files.where(f"NOT {is_large} OR n_bytes IS NULL"), False).unionByName(read(files.where(is_large), True))
 
 
-def map_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict[str, Any]]], columns: str) -> DataFrame:
+def map_files(files: DataFrame, decode: Callable[[bytes | None], Iterable[dict[str, Any]]], columns: str) -> DataFrame:
     """Replace `file_bytes` by the `columns` of the rows that `decode` yields for it."""
     schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
@@ -55,14 +75,21 @@ def map_files(files: DataFrame, decode: Callable[[bytes], Iterable[dict[str, Any
         rows, size = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
             content = file.pop("file_bytes")
-            size += len(content)
+            size += len(content or b"")
             for row in decode(content):
                 rows.append(file | row)
                 size += sum(len(value) for value in row.values() if isinstance(value, bytes))
-                if size >= _BYTES_PER_BATCH:
+                if size >= _BYTES_PER_BATCH or len(rows) >= _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return files.mapInArrow(decode_batches, schema)
+
+
+def _overlooked(folder: Folder, extension: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file with the extension that Spark's scan skips, for being empty or hidden."""
+    for name, size in folder.walk():
+        if name.lower().endswith(f".{extension}") and (size == 0 or _HIDDEN_PATH.search(name)):
+            yield name, size

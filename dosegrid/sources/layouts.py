@@ -1,7 +1,9 @@
 """The declared schemas of the screen's tables, and how delivered files spell their columns."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from pyspark.sql.types import StructType
 
 Columns = Mapping[str, str]
 
@@ -148,6 +150,24 @@ class Layout:
         return list(self.types)
 
 
+@dataclass(frozen=True)
+class OwnColumns:
+    """Where an input departs from the declared or inferred columns.
+
+    `headers` says how the input spells a column, such as `{"ln_ic50": "LN IC50"}`. `schema` adds columns
+    or changes their types, such as `"ploidy double, drug_id string"`.
+    """
+
+    schema: str | None = None
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def types(self) -> Columns:
+        """The type of each column of `schema`."""
+        columns = StructType.fromDDL(self.schema) if self.schema else []
+        return {column.name: column.dataType.simpleString() for column in columns}
+
+
 def file_layout(table: str, **headers: str) -> Layout:
     """The layout of files that feed `table`. They carry no `row_no`."""
     types = {column: kind for column, kind in TABLES[table].items() if column != "row_no"}

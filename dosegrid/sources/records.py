@@ -25,6 +25,9 @@ NO_CSV = "no_csv"
 NO_SHEET = "no_sheet"
 REFUSED = "refused"
 
+# A header with nulls in place of the names that it repeats, as only the first of those counts.
+WITHOUT_REPEATED_HEADERS = "transform(header, (name, at) -> IF(array_position(header, name) = at + 1, name, NULL))"
+
 _PARSERS = {"bigint": parse_whole_number, "double": parse_double}
 _EXPECTED = {"bigint": "whole number", "double": "finite number"}
 _WORKING_COLUMNS = ("status", "reason", "fields", "_positions", "_width")
@@ -53,7 +56,8 @@ def refuse_without(documents: DataFrame, layout: Layout, columns: Sequence[str])
 
 def locate_columns(documents: DataFrame, layout: Layout) -> DataFrame:
     """Replace each header by where it has the layout's columns, so that is found once per file."""
-    positions = ", ".join(f"int(array_position(header, {literal(header)})) - 1" for header in layout.headers.values())
+    headers = (literal(layout.headers[column]) for column in layout.columns)
+    positions = ", ".join(f"int(array_position(header, {header})) - 1" for header in headers)
     return derive(documents, _positions=f"array({positions})", _width="array_size(header)").drop("header")
 
 

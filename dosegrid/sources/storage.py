@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +37,18 @@ class Folder:
                     return bytes(stream.readNBytes(4)) == b"PAR1"
         return False
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and size of every file at or below the location, one folder's listing at a time."""
+        pending = [("", self._path)]
+        while pending:
+            prefix, folder = pending.pop()
+            for status in self._files.listStatus(folder):
+                name = prefix + (path := status.getPath()).getName()
+                if status.isDirectory():
+                    pending.append((f"{name}/", path))
+                else:
+                    yield name, status.getLen()
+
     def subfolders(self, pattern: str, holding: str | None = None) -> list[str]:
         """The sorted names of subfolders that match `pattern` and, if given, hold a certain file."""
         matches = self._files.globStatus(self._child(f"{pattern}/{holding}" if holding else pattern)) or []

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosegrid.functions.sql import derive, project, quote
 from dosegrid.sources.csv_exports import read_csv_export
 from dosegrid.sources.files import Source
-from dosegrid.sources.layouts import TABLES, ddl, file_layout
+from dosegrid.sources.layouts import TABLES, Columns, OwnColumns, file_layout
 from dosegrid.sources.storage import Folder
 
 
@@ -14,8 +15,9 @@ def table_location(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of a data folder, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[table])).parquet(table_location(data_dir, table))
+    """The declared columns of a data folder's table. One that the files lack is absent, not null."""
+    stored = spark.read.parquet(table_location(data_dir, table))
+    return stored if stored.dtypes == list(TABLES[table].items()) else project(stored, **_casts(stored, TABLES[table]))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
@@ -23,13 +25,20 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
-def open_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+def open_table(spark: SparkSession, source: Source, table: str, own: OwnColumns = OwnColumns()) -> DataFrame:
     """A job's input, given as a frame or as the location of Parquet or CSV files.
 
-    Columns that the files lack stay absent, so that the job can say so.
+    `own` says where the input departs from the declared columns. Columns that it lacks stay absent,
+    so that the job can say so.
     """
-    if isinstance(source, DataFrame):
-        return source
-    if Folder(spark, source).holds_parquet():
-        return spark.read.parquet(source)
-    return read_csv_export(spark, source, TABLES[table], file_layout(table).headers)
+    if isinstance(source, str) and not Folder(spark, source).holds_parquet():
+        headers = {**file_layout(table).headers, **own.headers}
+        return read_csv_export(spark, source, {**TABLES[table], **own.types}, headers)
+    stored = spark.read.parquet(source) if isinstance(source, str) else source
+    if own.headers:
+        stored = stored.withColumnsRenamed({header: column for column, header in own.headers.items()})
+    return derive(stored, **_casts(stored, own.types)) if own.schema else stored
+
+
+def _casts(frame: DataFrame, columns: Columns) -> dict[str, str]:
+    return {name: f"CAST({quote(name)} AS {kind})" for name, kind in columns.items() if name in frame.columns}

@@ -5,6 +5,7 @@ import posixpath
 import zipfile
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched, chain
 from typing import Any
 from xml.etree import ElementTree
 
@@ -13,25 +14,31 @@ from pyspark.sql import DataFrame
 from dosegrid.functions.sql import project, quote_all
 from dosegrid.plans.parallel import leaves_cores_idle, spread
 from dosegrid.sources.archives import ARCHIVE_ERRORS
-from dosegrid.sources.files import map_files
+from dosegrid.sources.files import NOT_OPENED, map_files
 from dosegrid.sources.layouts import Layout
 from dosegrid.sources.records import GOOD, NO_SHEET, READABLE, UNREADABLE, locate_columns, text_or_null, type_records
 
+Row = tuple[int, list[str | None]]
+
 _DOCUMENT = (
     "status string, reason string, header array<string>, rows array<struct<sheet_row: bigint, fields: array<string>>>"
 )
 _MAX_COLUMNS = 16_384
 
+# A sheet may unpack to any size, so it is handed to Spark in parts of this many rows.
+PART_ROWS = 2000
+
 
-def open_sheets(files: DataFrame, sheet: str | None = None) -> DataFrame:
-    """One document per workbook, from the sheet of that exact name or else the first in tab order.
+def open_sheets(files: DataFrame, sheet: str | None = None, blank_header: str = "Unnamed: {}") -> DataFrame:
+    """The documents of each workbook, from the sheet of that exact name or else the first in tab order.
 
-    A blank header is named `Unnamed: i`, counting columns from 0.
+    A long sheet comes in several parts, each with the header. A blank header is named by the pattern
+    `blank_header`, counting columns from 0.
     """
     contents = files.select("file_id", "file_name", "file_bytes")
     if leaves_cores_idle(contents):
         contents = spread(contents, "file_id")
-    return map_files(contents, partial(_document, sheet), _DOCUMENT)
+    return map_files(contents, partial(_documents, sheet, blank_header), _DOCUMENT)
 
 
 def read_sheets(files: DataFrame, layout: Layout, sheet: str | None = None) -> DataFrame:
@@ -54,22 +61,38 @@ def sheet_records(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(*carried, "inline(rows)")
 
 
-def _document(sheet: str | None, content: bytes) -> list[dict[str, Any]]:
+def _documents(sheet: str | None, blank_header: str, content: bytes | None) -> Iterator[dict[str, Any]]:
+    """A broken workbook must give no records, so a long sheet is checked to its end and then read again."""
     own_row = [{"sheet_row": 1, "fields": None}]
+    if content is None:
+        yield {"status": UNREADABLE, "reason": NOT_OPENED, "rows": own_row}
+        return
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as package:
-            sheet_part, strings_part = _find_parts(package, sheet)
-            if sheet_part is None:
-                return [{"status": NO_SHEET, "reason": f"no sheet is named {sheet}", "rows": own_row}]
-            items = _elements(package, strings_part, "si") if strings_part else ()
-            rows = dict(_rows(package, sheet_part, [_rich_text(item) for item in items]))
+        package = zipfile.ZipFile(io.BytesIO(content))
+        sheet_part, strings_part = _find_parts(package, sheet)
+        if sheet_part is None:
+            yield {"status": NO_SHEET, "reason": f"no sheet is named {sheet}", "rows": own_row}
+            return
+        shared = [_rich_text(item) for item in _elements(package, strings_part, "si")] if strings_part else []
+        names, all_rows = _first_pass(_rows(package, sheet_part, shared))
     except (*ARCHIVE_ERRORS, LookupError, ElementTree.ParseError) as error:
-        return [{"status": UNREADABLE, "reason": f"broken workbook: {error}", "rows": own_row}]
-    width = max(map(len, rows.values()), default=0)
-    names = dict(enumerate(rows.pop(1, [])))
-    header = [names.get(index) or f"Unnamed: {index}" for index in range(width)]
-    records = [{"sheet_row": number, "fields": fields} for number, fields in rows.items()]
-    return [{"header": header, "rows": own_row + records}]
+        yield {"status": UNREADABLE, "reason": f"broken workbook: {error}", "rows": own_row}
+        return
+    header = [name or blank_header.format(index) for index, name in enumerate(names)]
+    rows = _rows(package, sheet_part, shared) if all_rows is None else all_rows
+    records = ({"sheet_row": number, "fields": fields} for number, fields in rows if number != 1)
+    for part in batched(chain(own_row, records), PART_ROWS):
+        yield {"header": header, "rows": part}
+
+
+def _first_pass(rows: Iterator[Row]) -> tuple[list[str | None], list[Row] | None]:
+    """A sheet's first row, padded to its widest, and all its rows if they fit one part."""
+    names, width, held = [], 0, []
+    for number, fields in rows:
+        names, width = fields if number == 1 else names, max(width, len(fields))
+        if len(held) <= PART_ROWS:
+            held.append((number, fields))
+    return names + [None] * (width - len(names)), held if len(held) <= PART_ROWS else None
 
 
 def _find_parts(package: zipfile.ZipFile, sheet: str | None) -> tuple[str | None, str | None]:
@@ -111,7 +134,7 @@ def _rich_text(item: ElementTree.Element) -> str:
     return "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
 
 
-def _rows(package: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+def _rows(package: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[Row]:
     """The number and cell texts of each row that has a value. Rows and cells may omit their address."""
     number = 0
     for row in _elements(package, part, "row"):

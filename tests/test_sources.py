@@ -1,6 +1,8 @@
 """Reading files from tables and folders, and writing all-or-nothing outputs."""
 
 import csv
+import random
+import re
 import zipfile
 
 import pytest
@@ -12,15 +14,17 @@ from pyspark.sql import functions as F
 from dosegrid.plans.settings import default_settings
 from dosegrid.sources import archives
 from dosegrid.sources.archives import list_members, read_archives
+from dosegrid.sources.csv_exports import UnreadableExportError, read_csv_export
 from dosegrid.sources.csv_files import infer_layout, read_csv_files
-from dosegrid.sources.files import open_files
-from dosegrid.sources.layouts import Layout
+from dosegrid.sources.files import NOT_OPENED, open_files
+from dosegrid.sources.layouts import CELL_LINE_SHEETS, RESPONSE_FILES, Layout
 from dosegrid.sources.outputs import current_run, new_run
 from dosegrid.sources.records import good_records
-from dosegrid.sources.tables import open_table
+from dosegrid.sources.tables import open_table, read_table
 from dosegrid.sources.workbooks import open_sheets, read_sheets
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.files import csv_bytes, workbook_bytes, zip_bytes
+from tests.screens import read_rows
 
 TEXTS = Layout("texts", {"a": "string", "b": "string"}, {"a": "A", "b": "B"})
 
@@ -60,6 +64,29 @@ def test_one_large_file_is_typed_by_many_tasks(delivered):
     assert per_task.count() > 1
 
 
+def test_only_the_records_of_large_files_are_shuffled(spark, tmp_path, monkeypatch):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_bytes(b"A,B\n" + b"x,y\n" * (5000 if number == 0 else 2))
+    assert "Exchange" not in plan_of(read_csv_files(open_files(spark, str(tmp_path), "csv"), TEXTS))
+    monkeypatch.setattr("dosegrid.sources.files.LARGE_FILE_BYTES", 1000)
+    records = good_records(read_csv_files(open_files(spark, str(tmp_path), "csv"), TEXTS))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(records), re.MULTILINE)) == 1
+    assert "GreaterThan(length,1000)" in plan_of(records)
+    assert records.count() == 5078
+
+
+def test_an_id_with_an_absurd_exponent_is_only_a_bad_record(delivered):
+    ids = Layout("ids", {"id": "bigint"}, {"id": "ID"})
+    # The first three ids are made up to overflow.
+    rows = [["ID"], ["1e2147483647"], ["-1e99999999999"], ["1e19"], ["0.0001e22"]]
+    for records in (
+        read_csv_files(delivered(csv_bytes(rows)), ids),
+        read_archives(delivered(zip_bytes({"ids.csv": csv_bytes(rows)})), ids),
+        read_sheets(delivered(workbook_bytes({"ids": rows})), ids),
+    ):
+        assert_same_rows(records.select("status", "id"), [("readable", None), *[("bad", None)] * 3, ("good", 10**18)])
+
+
 def test_a_bad_record_keeps_its_fields_and_a_reason(delivered):
     numbers = Layout("numbers", {"id": "bigint", "y": "double"}, {"id": "ID", "y": "Y"})
     # The first three records are made up to be faulty.
@@ -114,6 +141,44 @@ def test_cells_without_addresses_formulas_and_blank_headers(delivered):
     assert_same_rows(texts_of(read_sheets(files, TEXTS)), [(0, 2, "1.50", None), (0, 8, None, "1")])
 
 
+def test_a_long_sheet_leaves_python_in_parts_unless_it_is_broken(delivered, monkeypatch):
+    rows = "".join(f"<row><c><v>{number}</v></c></row>" for number in ["A", *range(9)])
+    # The second sheet ends in a cell address that is made up to be faulty.
+    files = delivered(workbook_bytes({"long": rows}), workbook_bytes({"long": f'{rows}<row><c r="1"/></row>'}))
+    whole = rows_of(read_sheets(files, TEXTS))
+    monkeypatch.setattr("dosegrid.sources.workbooks.PART_ROWS", 3)
+    assert_same_rows(open_sheets(files).groupBy("file_id", "status").count(), [(0, None, 4), (1, "unreadable", 1)])
+    assert_same_rows(read_sheets(files, TEXTS), whole)
+
+
+def test_every_file_of_a_folder_is_loaded_or_named(spark, tmp_path):
+    hidden = ["_b.csv", "_lab2/c.csv", ".d.CSV", "lab/_e.csv"]
+    for name in ["a.csv", "_day=1/f.csv", *hidden]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("A\n1\n")
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "_SUCCESS").touch()
+    named = read_csv_files(open_files(spark, str(tmp_path), "csv"), TEXTS).where("record_no = 0")
+    expected = [("a.csv", None), ("_day=1/f.csv", None), ("empty.csv", "there is no header")]
+    assert_same_rows(named.select("file_name", "reason"), expected + [(name, NOT_OPENED) for name in hidden])
+
+
+@pytest.mark.parametrize(
+    ("kind", "read", "layout"),
+    [
+        ("csv", read_csv_files, RESPONSE_FILES),
+        ("zip", read_archives, RESPONSE_FILES),
+        ("xlsx", read_sheets, CELL_LINE_SHEETS),
+    ],
+)
+def test_deliveries_read_the_same_from_a_folder_as_from_a_table(spark, data_dir, tmp_path, kind, read, layout):
+    for file in read_rows(data_dir, f"{kind}_files"):
+        (tmp_path / f"{file['file_id']}.{kind}").write_bytes(file["file_bytes"])
+    stored = read_table(spark, data_dir, f"{kind}_files").drop("layout")
+    expected = read(stored.withColumn("file_name", F.expr(f"concat(file_id, '.{kind}')")), layout).drop("file_id")
+    assert_same_rows(read(open_files(spark, str(tmp_path), kind), layout).drop("file_id"), rows_of(expected))
+
+
 def test_a_folder_gives_relative_names_and_stable_ids(spark, tmp_path):
     folder = tmp_path / "in box"
     (folder / "lab 1").mkdir(parents=True)
@@ -122,7 +187,7 @@ def test_a_folder_gives_relative_names_and_stable_ids(spark, tmp_path):
     before = rows_of(open_files(spark, str(folder), "csv"))
     (folder / "a.csv").write_text("A\n2\n")
     after = rows_of(open_files(spark, str(folder), "csv"))
-    assert sorted(name for _, name, _ in after) == ["a.csv", "lab 1/b%20.CSV"]
+    assert sorted(name for _, name, *_ in after) == ["a.csv", "lab 1/b%20.CSV"]
     assert set(before) < set(after)
     assert open_files(spark, str(folder / "a.csv"), "csv").first().file_name == "a.csv"
 
@@ -152,12 +217,38 @@ def test_an_export_keeps_its_own_row_numbers_flags_and_times(spark, tmp_path):
     assert rows_of(refits.select("withdrawn", F.unix_seconds("sent_at"))) == [(True, 5)]
 
 
-def test_a_field_that_breaks_the_declared_schema_fails_the_read(spark, tmp_path):
-    (tmp_path / "fits.csv").write_text("COSMIC_ID\n1.5\n")
-    with pytest.raises(PySparkException, match=r"cosmic_id is no whole number in .*fits.csv: \[1.5\]"):
+@pytest.mark.parametrize(
+    ("faulty", "complaint"),
+    [
+        (b"COSMIC_ID\n1.5\n", r"cosmic_id is no whole number in .*faulty.csv: \[1.5\]"),
+        (b"DRUG_NAME,PATHWAY_NAME\nMEK1, MEK2,ERK\n", "more fields than the header in .*faulty.csv"),
+        (b'DRUG_NAME\na\n"b\nc\n', "ends inside quotes in .*faulty.csv"),
+        (b"DRUG_NAME\n\xff\n", "not UTF-8 in .*faulty.csv"),
+        (b"1,a\n2,b\n", "none of the declared columns in .*faulty.csv; its header is 1, a"),
+    ],
+)
+def test_a_fault_in_an_export_fails_the_read_and_names_the_file(spark, tmp_path, faulty, complaint):
+    # Each file is made up to be faulty in one way.
+    (tmp_path / "faulty.csv").write_bytes(faulty)
+    (tmp_path / "sound.csv").write_text("DRUG_NAME\na\n")
+    with pytest.raises((PySparkException, UnreadableExportError), match=complaint):
         open_table(spark, str(tmp_path), "curve_fits")
 
 
+def test_an_export_cut_at_any_line_means_the_same_as_delivered_files(spark, delivered, tmp_path):
+    draw = random.Random(5)
+    fields = ["x", "é", "", '5" dish', '"a"b', '""', '"x\r\ny"', '"\n\n"', '",\n"",""\n,"', '"\n""\n"', '"a,b"']
+    body = "".join(",".join(draw.choices(fields, k=2)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(300))
+    contents = [f"\ufeff\nA,B\r\n{body}".encode(), f'B,"A"\n{body}last'.encode(), b"B,A,A\n" + b"1,2,3\r\n" * 300]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        export = read_csv_export(spark, str(tmp_path), {"row_no": "bigint", **TEXTS.types}, TEXTS.headers)
+    records = sorted(rows_of(texts_of(read_csv_files(delivered(*contents), TEXTS))))
+    assert len(records) == 901 and len(export.inputFiles()) > 3
+    assert_same_rows(export, [(row_no, a, b) for row_no, (_, _, a, b) in enumerate(records, start=1)])
+
+
 def test_readers_see_only_the_newest_complete_run(spark, tmp_path):
     output = str(tmp_path / "out")
     with pytest.raises(FileNotFoundError):
