@@ -6,18 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dosegrid.functions.sql import derive, name_list, project, quote_all
 from dosegrid.operators.columns import union_tables
-from dosegrid.operators.joins import latest_per_key
-from dosegrid.sources.outputs import Run, finished_runs, new_run
+from dosegrid.operators.joins import latest_per_key, upsert
+from dosegrid.plans.joins import lookup
+from dosegrid.plans.sized import pin
+from dosegrid.sources.outputs import finished_runs, new_run
 from dosegrid.sources.storage import Folder
 
+_INHERITED = "inherited_files.json"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Changes are appended, and a reader takes each key's row with the greatest `version`.
 
     So a batch costs only its own size, and writing it again after a stop changes nothing. Now and
-    then the changes are folded into a snapshot, which keeps reading cheap.
+    then the changes are folded into a snapshot: a list of files in key order, of which only those that
+    hold a changed key are written anew. Later snapshots therefore rest on the files of earlier ones.
     """
 
     spark: SparkSession
@@ -29,24 +35,61 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's changed rows."""
-        generation = _next_generation(self._snapshot())
+        generation, files = self._snapshot()
         changes.write.mode("append").parquet(f"{self.location}/changes/{generation}")
         if (batch_id + 1) % self.batches_per_snapshot == 0:
-            with new_run(self.spark, f"{self.location}/snapshots") as run:
-                run.write("rows", self.read())
-                run.report(generation=generation)
+            self._fold(generation, files)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot = self._snapshot()
-        parts = [snapshot.read("rows")] if snapshot else []
-        for name in Folder(self.spark, f"{self.location}/changes").subfolders(str(_next_generation(snapshot))):
-            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.location}/changes/{name}"))
-        return latest_per_key(union_tables(self.spark, parts, self.schema.toDDL()), self.keys, self.version)
+        """The current row of every key. Only rows that have changed since the last snapshot are shuffled."""
+        generation, files = self._snapshot()
+        return self._merged(files, self._changes(generation))
+
+    def _fold(self, generation: int, files: list[str]) -> None:
+        changes = self._changes(generation)
+        touched = self._holding_changed_keys(files, changes) if files else set()
+        rows = self._merged(sorted(touched), changes).orderBy(*quote_all(self.keys))
+        with new_run(self.spark, f"{self.location}/snapshots") as run:
+            run.write("rows", rows)
+            inherited = [file.removeprefix(self.location) for file in files if file not in touched]
+            run.write_json(_INHERITED, inherited)
+            run.report(generation=generation, files_kept=len(inherited), files_rewritten=len(touched))
+
+    def _merged(self, files: Sequence[str], changes: Sequence[str]) -> DataFrame:
+        if not changes:
+            return self._rows(files)
+        if not files:
+            return latest_per_key(self._rows(changes), self.keys, self.version)
+        keyed = (derive(self._rows(paths), _key=self._key) for paths in (files, changes))
+        return upsert(*keyed, ["_key"], self.version).drop("_key")
+
+    def _holding_changed_keys(self, files: Sequence[str], changes: Sequence[str]) -> set[str]:
+        """The names of Spark's output files are unique, so they identify a file however its path is spelled."""
+        stored = project(self._rows(files), _key=self._key, name="_metadata.file_name")
+        changed = pin(project(self._rows(changes), _key=self._key).distinct())
+        names = {row.name for row in lookup(stored, changed, ["_key"], "left_semi").select("name").distinct().collect()}
+        return {file for file in files if file.rpartition("/")[2] in names}
+
+    @property
+    def _key(self) -> str:
+        """All keys as one value, in which a null matches a null."""
+        return f"struct({name_list(self.keys)})"
 
-    def _snapshot(self) -> Run | None:
-        return next(finished_runs(self.spark, f"{self.location}/snapshots"), None)
+    def _rows(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return union_tables(self.spark, [], self.schema.toDDL())
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _changes(self, generation: int) -> list[str]:
+        folder = f"{self.location}/changes"
+        return [f"{folder}/{name}" for name in Folder(self.spark, folder).subfolders(str(generation))]
 
-def _next_generation(snapshot: Run | None) -> int:
-    return snapshot.figures["generation"] + 1 if snapshot else 0
+    def _snapshot(self) -> tuple[int, list[str]]:
+        """The generation of changes that follows the newest snapshot, and that snapshot's files."""
+        run = next(finished_runs(self.spark, f"{self.location}/snapshots"), None)
+        if run is None:
+            return 0, []
+        inherited = run.read_json(_INHERITED) if run.figures.get("files_kept") else []
+        own = (name for name, _ in Folder(self.spark, run.path("rows")).walk() if name.endswith(".parquet"))
+        files = [*(self.location + file for file in inherited), *(f"{run.path('rows')}/{name}" for name in own)]
+        return run.figures["generation"] + 1, files

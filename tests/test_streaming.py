@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dosegrid.plans.settings import default_settings
 from dosegrid.queries import streams
+from dosegrid.sources.outputs import current_run
 from dosegrid.sources.tables import read_table, table_location
 from dosegrid.streaming import encoding, refits, summaries
 from dosegrid.streaming.keyed_table import KeyedTable
 from dosegrid.streaming.runner import Pacing
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.screens import read_rows, write_table
 
 FILE_BY_FILE = Pacing(files_per_batch=1, batches_per_snapshot=2)
@@ -67,6 +69,25 @@ def test_a_stream_that_has_seen_no_file_has_an_empty_table(spark, tmp_path, name
     assert STREAMS[name][1](spark, str(tmp_path / "inbox"), str(tmp_path / "output")).finish().count() == 0
 
 
+def test_a_keyed_table_shuffles_and_rewrites_only_what_changed(spark, table, tmp_path):
+    schema = "key bigint, version int"
+    keyed = KeyedTable(spark, str(tmp_path), table(schema, []).schema, ["key"], ["version"], batches_per_snapshot=2)
+    current = dict.fromkeys([None, *range(99)], 1)
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        keyed.upsert(table(schema, current.items()), 1)
+        assert "Exchange" not in plan_of(keyed.read())
+
+        keyed.upsert(table(schema, [(None, 2), (3, 2), (4, 0), (500, 1)]), 2)
+        current |= {None: 2, 3: 2, 500: 1}
+        assert "BroadcastHashJoin" in plan_of(keyed.read()) and "SortMergeJoin" not in plan_of(keyed.read())
+        assert_same_rows(keyed.read(), current.items())
+        for batch_id, key in ((3, 50), (5, 70)):
+            keyed.upsert(table(schema, [(key, 2)]), batch_id)
+    figures = current_run(spark, f"{tmp_path}/snapshots").figures
+    assert figures["files_rewritten"] == 1 and figures["files_kept"] >= 10
+    assert_same_rows(keyed.read(), (current | {50: 2, 70: 2}).items())
+
+
 def test_encoding_resumes_with_its_first_codes_and_sets_faulty_records_aside(spark, awkward_dir, tmp_path):
     responses, output = read_table(spark, awkward_dir, "responses"), str(tmp_path / "output")
     for thirds, wide_table in (([0], responses), ([1, 2], responses.where("tcga_desc = 'aaa'"))):
