@@ -4,6 +4,7 @@ MLlib's ALS has no biases, takes only 32-bit ids, and sends a popular column the
 all rows. Here a key's normal equations are plain sums, so a hot column is reduced before the shuffle.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosegrid.functions.sql import aggregate, derive, literal, project, quote
+from dosegrid.functions.sql import aggregate, derive, derive_once, literal, project, quote
 from dosegrid.models.additive import matrix_cells
 from dosegrid.plans.joins import lookup, lookup_each
-from dosegrid.plans.parallel import cached, concurrently
+from dosegrid.plans.parallel import cached, concurrently, spread
 from dosegrid.plans.sized import Sized, pin
 from dosegrid.sources.outputs import Run
 
@@ -24,6 +25,7 @@ from dosegrid.sources.outputs import Run
 _CELL_WEIGHT = "2 * n / (n + 1)"
 _OFFSET_SHARE = "n / (n + 2)"
 _BIAS_PENALTY = 0.5
+_COLUMNS_PER_BLOCK = 256
 _TABLES = ("row_factors", "column_factors", "pair_offsets")
 
 
@@ -49,6 +51,35 @@ class FactorModel:
         joined = lookup(fitted, self.pair_offsets, ["row_key", "column_key"])
         return project(joined, *frame.columns, prediction=f"{literal(self.mean)} + fit + coalesce(offset, 0)")
 
+    def lowest_unmeasured(self, measured: DataFrame, k: int) -> DataFrame:
+        """For each row, the `k` columns with the lowest `prediction` among its `n_candidates` that `measured` lacks.
+
+        `measured` holds the pairs that the model was fitted on. Columns are scored in blocks, and only each
+        block's best `k` become rows, so the full matrix is never stored or shuffled.
+        """
+        blocks = max(1, math.ceil(self.column_factors.max_rows / _COLUMNS_PER_BLOCK))
+        block = f"int(pmod(xxhash64(column_key), {blocks}))"
+        listed = "collect_list(struct(column_key, factors))"
+        columns = pin(aggregate(derive(self.column_factors.frame, block=block), ["block"], columns=listed))
+
+        pairs = project(measured, row_key=quote(self.row), column_key=quote(self.column)).distinct()
+        visits = derive(self.row_factors.frame, block=f"explode(sequence(0, {blocks - 1}))")
+        both = spread(derive(pairs, block=block).unionByName(visits, allowMissingColumns=True), "row_key")
+        known = aggregate(both, ["row_key", "block"], tested="collect_list(column_key)", own="any_value(factors, true)")
+
+        products = "".join(f" + own[{index}] * c.factors[{index}]" for index in range(1, self.rank + 1))
+        scored = f"struct({literal(self.mean)} + (own[0] + c.factors[0]{products}) AS prediction, c.column_key AS key)"
+        untested = f"transform(filter(columns, c -> NOT array_contains(tested, c.column_key)), c -> {scored})"
+        candidates = derive_once(lookup(known, columns, ["block"], "inner"), scored=untested)
+        best = f"slice(sort_array(flatten(collect_list(slice(sort_array(scored), 1, {k})))), 1, {k})"
+        lists = aggregate(candidates, ["row_key"], n_candidates="sum(array_size(scored))", best=best)
+        return project(
+            lists.selectExpr("row_key", "n_candidates", "posexplode(best) AS (place, pick)"),
+            **{self.row: "row_key", "rank_no": "place + 1L", self.column: "pick.key"},
+            prediction="pick.prediction",
+            n_candidates="n_candidates",
+        )
+
     def save(self, run: Run) -> None:
         """Store the model with a job's output."""
         concurrently(run.spark, *(partial(run.write_sized, name, getattr(self, name)) for name in _TABLES))

@@ -20,6 +20,12 @@ _CELLS_PER_BANDWIDTH = 8
 _KERNEL_REACH = 13
 
 
+def value_ranges(frame: DataFrame, keys: Sequence[str], value: str) -> Sized:
+    """Each group's count `n`, `min_value`, `max_value` and `std`, which a histogram and a density curve can share."""
+    measures = {"n": "count(*)", "min_value": "min(_value)", "max_value": "max(_value)", "std": "stddev_samp(_value)"}
+    return pin(aggregate(_values(frame, keys, value), keys, **measures))
+
+
 def histogram(frame: DataFrame, keys: Sequence[str], value: str, bins: int, ranges: Sized | None = None) -> DataFrame:
     """Count each group's values in `bins` equal bins from its minimum to its maximum, empty ones included.
 
@@ -27,7 +33,7 @@ def histogram(frame: DataFrame, keys: Sequence[str], value: str, bins: int, rang
     Passing `ranges`, each group's `min_value` and `max_value`, saves the scan that finds them.
     """
     values = _values(frame, keys, value)
-    ranges = ranges or pin(aggregate(values, keys, min_value="min(_value)", max_value="max(_value)"))
+    ranges = ranges or value_ranges(frame, keys, value)
     margin = "IF(min_value = max_value, 0.5d, 0d)"
     spans = ranges.subset(lambda df: project(df, *keys, _low=f"min_value - {margin}", _high=f"max_value + {margin}"))
     width, last = f"((_high - _low) / {bins})", bins - 1
@@ -56,7 +62,12 @@ def histogram(frame: DataFrame, keys: Sequence[str], value: str, bins: int, rang
 
 
 def density_curves(
-    frame: DataFrame, keys: Sequence[str], value: str, points: int = 200, terms: int = EXACT_TERMS
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    points: int = 200,
+    terms: int = EXACT_TERMS,
+    ranges: Sized | None = None,
 ) -> DataFrame:
     """Each group's Gaussian kernel density, with Scott's bandwidth, at `points` even steps across its range.
 
@@ -65,18 +76,13 @@ def density_curves(
     a point at `t` the kernel `exp(-t²/2) * sum_k(t^k / k! * d^k * exp(-d²/2))`. The factors in `d`
     are summed per cell in one aggregate, and only cells meet points. As `|d| <= 1/16`, a few
     `terms` of the series are enough. Groups with fewer than two distinct values give no rows.
+    Passing their `value_ranges` as `ranges` saves a scan.
     """
     values = _values(frame, keys, value)
-    spans = aggregate(
-        values,
-        keys,
-        n="count(*)",
-        min_value="min(_value)",
-        max_value="max(_value)",
-        _bandwidth="stddev_samp(_value) * pow(count(*), -0.2)",
-        _step=f"(max(_value) - min(_value)) / {points - 1}",
+    steps = {"_bandwidth": "std * pow(n, -0.2)", "_step": f"(max_value - min_value) / {points - 1}"}
+    curves = (ranges or value_ranges(frame, keys, value)).subset(
+        lambda df: derive(df.where("min_value < max_value AND std > 0"), **steps).drop("std")
     )
-    curves = pin(spans.where("min_value < max_value AND _bandwidth > 0"))
 
     scaled = derive(lookup(values, curves, keys, "inner"), _scaled="(_value - min_value) / _bandwidth")
     cell = f"rint(_scaled * {_CELLS_PER_BANDWIDTH})"
@@ -107,12 +113,14 @@ def density_curves(
     )
 
 
-def density_overlay(frame: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
+def density_overlay(
+    frame: DataFrame, keys: Sequence[str], value: str, bins: int, ranges: Sized | None = None
+) -> DataFrame:
     """Exact density curves with the `height` that lays each over a histogram of `bins` bins.
 
     A density below 1e-15 is given as 0.
     """
-    curves = derive(density_curves(frame, keys, value), density="IF(density < 1e-15, 0, density)")
+    curves = derive(density_curves(frame, keys, value, ranges=ranges), density="IF(density < 1e-15, 0, density)")
     height = f"density * n * (max_value - min_value) / {bins}"
     return project(curves, *keys, "point_no", "x", "density", height=height)
 

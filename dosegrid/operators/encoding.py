@@ -45,8 +45,14 @@ class Codebook:
     missing_label: str | None = None
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str], missing_label: str | None = None) -> "Codebook":
-        """Learn the codes. With a `missing_label`, values are read as text and gaps as that category."""
+    def fit(
+        cls, frame: DataFrame, columns: Sequence[str], missing_label: str | None = None, weight: str = "1L"
+    ) -> "Codebook":
+        """Learn the codes. With a `missing_label`, values are read as text and gaps as that category.
+
+        The expression `weight` says for how many rows each one stands.
+        """
+        frame = derive(frame, _weight=weight)
         if missing_label is not None:
             frame = as_labels(frame, columns)
         types = {column: frame.schema[column].dataType.simpleString() for column in columns}
@@ -128,8 +134,9 @@ class Codebook:
 
 def _number_values(frame: DataFrame, columns: Sequence[str], missing_label: str | None) -> DataFrame:
     """Codes for columns of one type. Only distinct values are sorted, never rows."""
-    values = stack(frame, {column: value_or_null(frame.schema[column]) for column in columns}, "column_name", "_raw")
+    raw = {column: value_or_null(frame.schema[column]) for column in columns}
+    values = stack(frame, raw, "column_name", "_raw", ["_weight"])
     filled = derive(values, _value=f"coalesce(_raw, {literal(missing_label)})").where("_value IS NOT NULL")
-    counts = pin(aggregate(filled, [*COLUMN, "_value"], n="count(*)", n_filled="count_if(_raw IS NULL)"))
+    counts = pin(aggregate(filled, [*COLUMN, "_value"], n="sum(_weight)", n_filled="sum(IF(_raw IS NULL, _weight, 0))"))
     numbered = ranked(counts, COLUMN, ["_value"]).frame
     return numbered.selectExpr("column_name", "string(_value) AS category", "rank_no - 1 AS code", "n", "n_filled")

@@ -7,11 +7,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosegrid.functions.sql import aggregate, derive, distinct_names, literal, project, quote
+from dosegrid.functions.sql import aggregate, derive, distinct_names, literal, project, quote, value_for
 from dosegrid.operators.categories import most_frequent
 from dosegrid.operators.columns import literal_table, stack
 from dosegrid.operators.filters import keep_values
-from dosegrid.operators.values import as_labels
+from dosegrid.operators.values import label_of
 from dosegrid.plans.quantiles import MEDIAN, describe_groups
 from dosegrid.plans.windows import by_statistic, top_per_group
 
@@ -30,6 +30,43 @@ def ranked_bars(summary: DataFrame, label: str, k: int) -> DataFrame:
     return project(in_order, "metric", label, "figure", "rank_no")
 
 
+def rank_by_median(summary: DataFrame, label: str, k: int) -> DataFrame:
+    """The `k` largest groups of a summary, with their `rank_no` from the lowest median to the highest."""
+    return top_per_group(largest_groups(summary, label, k), [], [by_statistic("median"), quote(label)], k)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """All combinations of the most frequent labels of two columns, numbered row by row."""
+
+    row: str
+    column: str
+    row_labels: Sequence[str]
+    column_labels: Sequence[str]
+
+    @classmethod
+    def of(cls, frame: DataFrame, row: str, column: str, n_rows: int, n_columns: int) -> "Grid":
+        """Find both lists of labels in one scan."""
+        top = most_frequent(frame, {row: n_rows, column: n_columns})
+        return cls(row, column, top[row], top[column])
+
+    def cell(self, frame: DataFrame) -> str:
+        """An expression for the number of a row's cell; null outside the grid."""
+        width = len(self.column_labels)
+        down = value_for(label_of(frame, self.row), {label: width * n for n, label in enumerate(self.row_labels)})
+        across = value_for(label_of(frame, self.column), {label: n for n, label in enumerate(self.column_labels)})
+        return f"int({down} + {across})"
+
+    def medians(self, described: DataFrame) -> "MedianMatrix":
+        """The matrix, empty cells included, from a table of `cell`, `n` and `median`."""
+        cells = [(number, *labels) for number, labels in enumerate(product(self.row_labels, self.column_labels))]
+        labelled = literal_table(described.sparkSession, "cell int, _row string, _column string", cells)
+        both = labelled.unionByName(project(described, "n", "median", cell="int(cell)"), allowMissingColumns=True)
+        labels = {self.row: "max(_row)", self.column: "max(_column)"}
+        matrix = aggregate(both, ["cell"], **labels, n="coalesce(max(n), 0)", median="max(median)")
+        return MedianMatrix(matrix.drop("cell"), self.column_labels)
+
+
 @dataclass(frozen=True)
 class MedianMatrix:
     """Medians for all combinations of two lists of labels, as `cells` of both labels, `n` and `median`."""
@@ -50,9 +87,7 @@ class MedianMatrix:
 
 def median_matrix(frame: DataFrame, row: str, column: str, value: str, n_rows: int, n_columns: int) -> MedianMatrix:
     """The median of `value` for the most frequent labels of two columns, empty combinations included."""
-    top = most_frequent(frame, {row: n_rows, column: n_columns})
-    values = as_labels(project(keep_values(frame, top), row, column, value), [row, column])
-    labels = f"{quote(row)} string, {quote(column)} string"
-    every_cell = literal_table(frame.sparkSession, labels, product(top[row], top[column]))
-    cells = describe_groups(values.unionByName(every_cell, allowMissingColumns=True), [row, column], value, MEDIAN)
-    return MedianMatrix(project(cells.frame, row, column, "n", "median"), top[column])
+    grid = Grid.of(frame, row, column, n_rows, n_columns)
+    inside = keep_values(frame, {row: grid.row_labels, column: grid.column_labels})
+    described = describe_groups(project(inside, cell=grid.cell(frame), value=quote(value)), ["cell"], "value", MEDIAN)
+    return grid.medians(described.frame)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from dosegrid.functions.missing import number_or_null
 from dosegrid.functions.sql import aggregate, derive, literal, name_list, project, quote
 from dosegrid.operators.columns import rename_columns, require_columns
-from dosegrid.operators.filters import drop_missing
 from dosegrid.operators.values import null_indicators
 from dosegrid.plans.joins import lookup, salted_join
 from dosegrid.plans.sized import pin
@@ -41,12 +40,19 @@ def join_with_suffixes(
 
 
 def join_null_indicators(
-    left: DataFrame, right: DataFrame, key: str, suffixes: Suffixes, right_key: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    suffixes: Suffixes,
+    right_key: str | None = None,
+    row_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """For each pair of rows with the same `key`, which cells of either are missing. `right` is the smaller table."""
-    right = rename_columns(right, {right_key or key: key})
-    ours, theirs = (null_indicators(side, [key]) for side in suffix_shared_names(left, right, [key], suffixes))
-    return lookup(ours, pin(drop_missing(theirs, [key])), [key], "inner")
+    """For each pair of rows with the same `key`, which cells of either are missing.
+
+    The left table's `row_keys` are kept as they are, so that a flag can be traced to its row.
+    """
+    left, right = suffix_shared_names(left, rename_columns(right, {right_key or key: key}), [key], suffixes)
+    return salted_join(null_indicators(left, [*row_keys, key]), null_indicators(right, [key]), [key])
 
 
 def align_aggregates(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

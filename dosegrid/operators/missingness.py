@@ -16,11 +16,14 @@ from dosegrid.plans.sized import pin
 _BITS_PER_MASK = 63
 
 
-def null_counts(frame: DataFrame, keys: Sequence[str] = (), placeholder: str | None = None) -> DataFrame:
+def null_counts(
+    frame: DataFrame, keys: Sequence[str] = (), placeholder: str | None = None, **aggregates: str
+) -> DataFrame:
     """One row per group and column other than the `keys`, counted in one scan. Works on streams.
 
     Gives `n_rows`, `n_present`, `n_missing`, their percentages, and `n_placeholder`: the present
-    values that only say `placeholder`. A null key is a group like any other.
+    values that only say `placeholder`. A null key is a group like any other. Further `aggregates`
+    of each group share the scan.
     """
     columns = [column for column in frame.schema if column.name not in keys]
     counts, entries = {}, []
@@ -30,9 +33,9 @@ def null_counts(frame: DataFrame, keys: Sequence[str] = (), placeholder: str | N
         counts[f"_placeholder_{index}"] = "0L" if placeholder is None else f"count_if({is_placeholder})"
         entries.append(f"{literal(column.name)}, {index + 1}, _missing_{index}, _placeholder_{index}")
     per_column = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, column_no, n_missing, n_placeholder)"
-    counted = aggregate(frame, keys, n_rows="count(*)", **counts).selectExpr(*quote_all(keys), "n_rows", per_column)
+    counted = aggregate(frame, keys, n_rows="count(*)", **counts, **aggregates)
     return derive(
-        counted,
+        counted.selectExpr(*quote_all([*keys, *aggregates]), "n_rows", per_column),
         n_present="n_rows - n_missing",
         missing_pct=percent("n_missing", "n_rows"),
         coverage_pct=percent("n_rows - n_missing", "n_rows"),
@@ -41,8 +44,13 @@ def null_counts(frame: DataFrame, keys: Sequence[str] = (), placeholder: str | N
 
 def missing_summary(frame: DataFrame) -> DataFrame:
     """The columns that have gaps, the emptiest first, with percentages to two decimals."""
+    return rank_gaps(null_counts(frame))
+
+
+def rank_gaps(counts: DataFrame) -> DataFrame:
+    """The `missing_summary` from a table's `null_counts`."""
     return project(
-        null_counts(frame).where("n_missing > 0"),
+        counts.where("n_missing > 0"),
         "column_name",
         missing_count="n_missing",
         missing_pct=round_half_even("missing_pct", 2),

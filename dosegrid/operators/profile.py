@@ -13,6 +13,8 @@ from dosegrid.plans.quantiles import FOR_A_FEW_GROUPS, FOR_DOZENS_OF_GROUPS, QUA
 from dosegrid.plans.sized import Sized
 
 PERCENTILES: Quantiles = {f"p{pct:02d}": pct / 100 for pct in (1, 5, 25, 50, 75, 95, 99)}
+_SHAPE = ("skewness", "excess_kurtosis")
+DISTRIBUTION_COLUMNS = ("n", "n_missing", "mean", "std", "min_value", *PERCENTILES, "max_value", *_SHAPE)
 
 
 def table_shape(frame: DataFrame) -> DataFrame:
@@ -58,15 +60,22 @@ def describe_columns(frame: DataFrame, columns: Sequence[str], quantiles: Quanti
     return project(described, "column_name", "n", "mean", "std", "min_value", *quantiles, "max_value")
 
 
+def shape_measures(column: str) -> dict[str, str]:
+    """Aggregates for a column's bias-corrected `skewness` and `excess_kurtosis`; both are 0 if it is constant."""
+    value = number_or_null(column)
+    n, varies = f"count({value})", f"min({value}) < max({value})"
+    return {
+        "skewness": sample_skewness(f"IF({varies}, skewness({value}), 0)", n),
+        "excess_kurtosis": f"IF({varies} OR {n} < 4, {sample_excess_kurtosis(f'kurtosis({value})', n)}, 0)",
+    }
+
+
 def distribution_shape(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bias-corrected skewness and excess kurtosis of each numeric column; both are 0 for a constant one."""
+    """The count, gaps and `shape_measures` of each numeric column."""
     shapes = []
     for column in columns:
-        value = number_or_null(column)
-        n, varies = f"count({value})", f"min({value}) < max({value})"
-        skewness = sample_skewness(f"IF({varies}, skewness({value}), 0)", n)
-        kurtosis = f"IF({varies} OR {n} < 4, {sample_excess_kurtosis(f'kurtosis({value})', n)}, 0)"
-        shapes.append(f"struct({literal(column)}, {n}, count(*) - {n}, {skewness}, {kurtosis})")
+        n = f"count({number_or_null(column)})"
+        shapes.append(f"struct({literal(column)}, {n}, count(*) - {n}, {', '.join(shape_measures(column).values())})")
     listed = aggregate(frame, [], shapes=f"array({', '.join(shapes)})")
     return listed.selectExpr("inline(shapes) AS (column_name, n, n_missing, skewness, excess_kurtosis)")
 
@@ -74,11 +83,7 @@ def distribution_shape(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_distribution(frame: DataFrame, column: str) -> DataFrame:
     """One row with a column's gaps, moments, seven exact percentiles and shape."""
     shape = distribution_shape(frame, [column]).drop("n")
-    return (
-        describe_columns(frame, [column], PERCENTILES)
-        .join(shape, "column_name")
-        .select("n", "n_missing", "mean", "std", "min_value", *PERCENTILES, "max_value", "skewness", "excess_kurtosis")
-    )
+    return describe_columns(frame, [column], PERCENTILES).join(shape, "column_name").select(*DISTRIBUTION_COLUMNS)
 
 
 def cardinality(frame: DataFrame) -> DataFrame:

@@ -2,16 +2,24 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosegrid.functions.sql import project, quote
+from dosegrid.functions.sql import derive, project, quote, quote_all
 from dosegrid.operators.boxes import BOX, BOX_COLUMNS, add_whiskers
 from dosegrid.operators.categories import stack_categories
 from dosegrid.operators.filters import drop_missing
 from dosegrid.operators.values import label_of
-from dosegrid.operators.variance import Support, analyse_variance, median_extremes, supported_cells
+from dosegrid.operators.variance import (
+    Support,
+    analyse_variance,
+    median_extremes,
+    moment_measures,
+    supported_cells,
+    with_q_values,
+)
 from dosegrid.plans.joins import lookup
 from dosegrid.plans.quantiles import MEDIAN, Quantiles, describe_groups, describe_small_groups
 from dosegrid.plans.sized import Sized, pin
@@ -21,10 +29,26 @@ log = logging.getLogger(__name__)
 
 SIGNIFICANCE = 0.001
 
+_TEST_COLUMNS = ("n_used", "k_categories", "eta2", "p_value")
+_MEDIAN_COLUMNS = ("median_range", "lowest_median_cat", "highest_median_cat")
+# A smaller effect size than this is only rounding noise.
+_LEAST_EFFECT = "1e-12"
 
-def stack_features(frame: DataFrame, stratum: str, features: Sequence[str], value: str) -> DataFrame:
+
+@dataclass(frozen=True)
+class Drilldown:
+    """How much is drawn: the strongest `pairs` of feature and stratum, and of each the largest `categories`
+    that have at least `min_box_rows` rows.
+    """
+
+    pairs: int = 6
+    categories: int = 8
+    min_box_rows: int = 1
+
+
+def stack_features(frame: DataFrame, strata: Sequence[str], features: Sequence[str], value: str) -> DataFrame:
     """One row per input row and `feature`. A gap in one feature costs the others nothing."""
-    rows = stack_categories(drop_missing(frame, [stratum, value]), features, [stratum, value], name="feature")
+    rows = stack_categories(drop_missing(frame, [*strata, value]), features, [*strata, value], name="feature")
     return rows.where("category IS NOT NULL")
 
 
@@ -39,8 +63,7 @@ def signal_table(cells: Sized, stratum: str) -> DataFrame:
     tests = analyse_variance(cells, ["feature", stratum], **median_extremes("category"))
     order = [*_strongest_first(), by_statistic("p_value"), "feature", quote(stratum)]
     table = ranked(tests, [], order).frame.withColumnRenamed("n", "n_used")
-    figures = "n_used", "k_categories", "eta2", "p_value", "median_range", "lowest_median_cat", "highest_median_cat"
-    signal = pin(project(table, "feature", stratum, *figures, "rank_no"))
+    signal = pin(project(table, "feature", stratum, *_TEST_COLUMNS, *_MEDIAN_COLUMNS, "rank_no"))
     if signal.max_rows == 0:
         log.warning("no %s has enough rows to compare categories; lower min_total or min_per_category", stratum)
     return signal.frame
@@ -50,12 +73,29 @@ def within_group_signal(
     frame: DataFrame, stratum: str, features: Sequence[str], value: str, support: Support = Support()
 ) -> DataFrame:
     """Within each stratum, rank `features` by how much they shift `value`."""
-    rows = stack_features(frame, stratum, features, value)
+    rows = stack_features(frame, [stratum], features, value)
     return signal_table(feature_cells(rows, stratum, value, support), stratum)
 
 
-def summarize_signal(signal: DataFrame) -> DataFrame:
-    """Per feature, how strong and how widespread its signal is. Every stratum weighs the same."""
+def screening_cells(rows: DataFrame, strata: Sequence[str], value: str, support: Support) -> Sized:
+    """The pinned, supported cells of stacked features, with the `BOX` quantiles, where most strata are small."""
+    moments = {name: measure for name, measure in moment_measures(value).items() if name != "n"}
+    cells = describe_small_groups(rows, ["feature", *strata, "category"], value, BOX, **moments)
+    return pin(supported_cells(cells, ["feature", *strata], support).frame)
+
+
+def screening_tests(cells: Sized, strata: Sequence[str]) -> DataFrame:
+    """One test per stratum and feature of `screening_cells`, with a `q_value` that allows for their number."""
+    rounded = cells.subset(lambda df: derive(df, median="round(median, 9)"))
+    tests = analyse_variance(rounded, ["feature", *strata], **median_extremes("category")).frame
+    tests = pin(derive(tests, n_used="n", eta2=f"IF(eta2 < {_LEAST_EFFECT}, 0, eta2)"))
+    if tests.max_rows == 0:
+        log.warning("no stratum has enough rows to compare categories; lower min_total or min_per_category")
+    return project(with_q_values(tests), *strata, "feature", *_TEST_COLUMNS, "q_value", *_MEDIAN_COLUMNS)
+
+
+def summarize_signal(signal: DataFrame, /, **aggregates: str) -> DataFrame:
+    """Per feature, how strong and widespread its signal is, and further `aggregates`. All strata weigh the same."""
     figures = {
         "strata_tested": "count(*)",
         "avg_eta2": "avg(eta2)",
@@ -63,6 +103,7 @@ def summarize_signal(signal: DataFrame) -> DataFrame:
         "avg_median_range": "avg(median_range)",
         "max_median_range": "max(median_range)",
         "frac_sig_p001": f"count_if(p_value < {SIGNIFICANCE}) / count(*)",
+        **aggregates,
     }
     summary = describe_small_groups(signal, ["feature"], "eta2", {"median_eta2": 0.5}, **figures)
     order = [by_statistic("max_eta2", descending=True), by_statistic("max_median_range", descending=True), "feature"]
@@ -71,17 +112,18 @@ def summarize_signal(signal: DataFrame) -> DataFrame:
 
 
 def strongest_signal_boxes(
-    rows: DataFrame, cells: Sized, stratum: str, value: str, pairs: int = 6, categories: int = 8
+    rows: DataFrame, cells: Sized, strata: Sequence[str], value: str, drilldown: Drilldown = Drilldown()
 ) -> DataFrame:
     """Box statistics for the largest categories of the strongest pairs of feature and stratum.
 
-    `cells` are the pinned `feature_cells` of `rows`, with the `BOX` quantiles.
+    `cells` are the pinned, supported cells of `rows`, with the `BOX` quantiles.
     """
-    pair = ["feature", stratum]
+    pair = ["feature", *strata]
     tests = analyse_variance(cells, pair, **median_extremes("category")).frame
-    strongest = top_per_group(tests, [], [*_strongest_first(), "feature", quote(stratum)], pairs, "pair_rank")
-    chosen = lookup(cells.frame, pin(project(strongest, *pair, "pair_rank")), pair, "inner")
-    boxes = add_whiskers(rows, _largest_cells(chosen, pair, categories), [*pair, "category"], value)
+    strongest = top_per_group(tests, [], [*_strongest_first(), *quote_all(pair)], drilldown.pairs, "pair_rank")
+    large_enough = cells.frame.where(f"n >= {int(drilldown.min_box_rows)}")
+    chosen = lookup(large_enough, pin(project(strongest, *pair, "pair_rank")), pair, "inner")
+    boxes = add_whiskers(rows, _largest_cells(chosen, pair, drilldown.categories), [*pair, "category"], value)
     return project(boxes, "pair_rank", *pair, "category", *BOX_COLUMNS)
 
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from dosegrid.functions.sql import aggregate, derive, literal, project, quote
+from dosegrid.plans.scratch import checkpoint
 
 TRAIN = "train"
 TEST = "test"
@@ -15,21 +16,32 @@ _LAST_DIGEST = 16**_DIGEST_DIGITS - 1
 _MAX_PREFIXES = 65_536
 
 
-def split_rows(frame: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+def split_rows(
+    frame: DataFrame, key: str, test_share: float = 0.2, seed: int = 42, key_repeats: bool = False
+) -> DataFrame:
     """Add `split`: `test` for that share of the rows, rounded up, and `train` for the rest.
 
     Test rows are those with the smallest MD5 digests of the seed and the row's unique `key`. Once
     the last such digest is known the split is a plain comparison, with no sort and no shuffle.
+    With `key_repeats` the share is one of the distinct keys, and a key's rows stay together.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share lies between 0 and 1, not at {test_share}")
-    digest = f"md5(concat({literal(f'{seed}:')}, string({quote(key)})))"
-    n_rows = frame.count()
+    digest = _digest(key, seed)
+    keys = checkpoint(project(frame, key).distinct()) if key_repeats else frame
+    n_rows = keys.count()
     n_test = math.ceil(n_rows * Fraction(str(test_share)))
-    cutoff = _cutoff(project(frame, digest=digest), n_test, n_rows) if n_test else ""
+    cutoff = _cutoff(project(keys, digest=digest), n_test, n_rows) if n_test else ""
     return derive(frame, split=f"IF({digest} <= '{cutoff}', '{TEST}', '{TRAIN}')")
 
 
+def assign_folds(frame: DataFrame, key: str, folds: int, seed: int = 42) -> DataFrame:
+    """Add a `fold`, from 0, that depends only on `key`, so all rows of a key are held out together."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    return derive(frame, fold=f"int(bigint(conv(left({_digest(key, seed)}, 8), 16, 10)) % {int(folds)})")
+
+
 def training_rows(frame: DataFrame) -> DataFrame:
     """The rows of a split frame that models and statistics may be fitted on."""
     return frame.where(f"split = '{TRAIN}'").drop("split")
@@ -40,6 +52,10 @@ def held_out_rows(frame: DataFrame) -> DataFrame:
     return frame.where(f"split = '{TEST}'").drop("split")
 
 
+def _digest(key: str, seed: int) -> str:
+    return f"md5(concat({literal(f'{seed}:')}, string({quote(key)})))"
+
+
 def _cutoff(digests: DataFrame, rank: int, n_rows: int) -> str:
     """A text that exactly the `rank` smallest digests do not exceed.
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dosegrid.functions.missing import number_or_null
 from dosegrid.functions.sql import aggregate, derive, project, quote
@@ -15,10 +16,12 @@ from dosegrid.functions.statistics import f_upper_tail
 from dosegrid.operators.categories import stack_categories
 from dosegrid.operators.columns import with_every_name
 from dosegrid.operators.filters import drop_missing
+from dosegrid.plans import limits
 from dosegrid.plans.joins import lookup
 from dosegrid.plans.quantiles import MEDIAN, describe_groups
+from dosegrid.plans.scratch import checkpoint
 from dosegrid.plans.sized import Sized, pin
-from dosegrid.plans.windows import by_statistic, top_per_group, with_totals
+from dosegrid.plans.windows import by_statistic, ranked, running, top_per_group, with_totals
 
 
 @dataclass(frozen=True)
@@ -30,18 +33,21 @@ class Support:
     min_categories: int = 2
 
 
+def moment_measures(value: str) -> dict[str, str]:
+    """The aggregates that make a cell of rows which all have a `value`."""
+    number = number_or_null(value)
+    return {
+        "n": "count(*)",
+        "mean": f"avg({number})",
+        "sum_squares": f"count(*) * var_pop({number})",
+        "min_value": f"min({number})",
+        "max_value": f"max({number})",
+    }
+
+
 def cell_moments(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Cells from the rows in which `keys` and `value` are all present. Works on streams."""
-    number = number_or_null(value)
-    return aggregate(
-        drop_missing(frame, [*keys, value]),
-        keys,
-        n="count(*)",
-        mean=f"avg({number})",
-        sum_squares=f"count(*) * var_pop({number})",
-        min_value=f"min({number})",
-        max_value=f"max({number})",
-    )
+    return aggregate(drop_missing(frame, [*keys, value]), keys, **moment_measures(value))
 
 
 def supported_cells(cells: Sized, strata: Sequence[str], support: Support) -> Sized:
@@ -79,6 +85,19 @@ def analyse_variance(cells: Sized, strata: Sequence[str], /, **aggregates: str)
     return with_totals(cells, strata, _sum="sum(n * mean)", _count="sum(n)").then(analyse)
 
 
+def with_q_values(tests: Sized) -> DataFrame:
+    """Add to pinned tests the `q_value`: their `p_value` adjusted for false discoveries (Benjamini and Hochberg, 1995).
+
+    It is a running minimum from the largest p-value down. Tests without a p-value do not count and get none.
+    """
+    tested = pin(tests.frame.where("p_value IS NOT NULL"))
+    in_order = ranked(tested, [], [F.desc("p_value")], "_place").frame
+    slices = checkpoint(derive(in_order, _slice=f"_place DIV {limits.task_rows(in_order.sparkSession)}"))
+    adjusted = f"p_value * {tested.max_rows} / ({tested.max_rows} + 1 - _place)"
+    with_q = running(slices, ["_slice"], "_place", "min", q_value=adjusted).drop("_slice", "_place")
+    return with_q.unionByName(tests.frame.where("p_value IS NULL"), allowMissingColumns=True)
+
+
 def anova_oneway(frame: DataFrame, stratum: str, category: str, value: str) -> DataFrame:
     """For each stratum that can be tested, whether `value` differs between categories."""
     tests = analyse_variance(pin(cell_moments(frame, [stratum, category], value)), [stratum]).frame

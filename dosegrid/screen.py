@@ -47,8 +47,10 @@ USABLE_REFIT = f"{CURVE} IS NOT NULL AND fitted_at IS NOT NULL"
 REFIT_ORDER = ("fitted_at", "refit_id")
 
 
-def cleaning_rules(line_features: Sequence[str] = LINE_FEATURES, null_is_unknown: bool = False) -> list[Rule]:
-    """Drop rows without a cancer type, then rows whose cell-line annotation failed altogether.
+def cleaning_rules(
+    line_features: Sequence[str] = LINE_FEATURES, null_is_unknown: bool = False, stratum: str = CANCER_TYPE
+) -> list[Rule]:
+    """Drop rows without a cancer type in the column `stratum`, then rows whose cell-line annotation failed altogether.
 
     An annotation that left nulls instead of placeholders counts as failed only with `null_is_unknown`.
     """
@@ -56,8 +58,8 @@ def cleaning_rules(line_features: Sequence[str] = LINE_FEATURES, null_is_unknown
     if null_is_unknown and line_features:
         failed = all_of(f"coalesce({quote(column)} = {literal(UNKNOWN)}, true)" for column in line_features)
     return [
-        Rule("null_cancer_type", f"{CANCER_TYPE} IS NULL"),
-        Rule("unclassified", all_equal([CANCER_TYPE], UNCLASSIFIED)),
+        Rule("null_cancer_type", f"{quote(stratum)} IS NULL"),
+        Rule("unclassified", all_equal([stratum], UNCLASSIFIED)),
         Rule("all_unknown", failed),
     ]
 
