@@ -16,10 +16,12 @@ from dosegrid.jobs import (
     deliveries,
     exploration,
     features,
+    file_reports,
     gaps,
     ingest,
     merging,
     modelling,
+    screening,
 )
 from dosegrid.queries.catalog import all_queries
 from dosegrid.session import build_session
@@ -34,7 +36,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "load-workbooks": ingest.load_workbooks,
     "load-code-sheets": ingest.load_code_sheets,
     "load-deliveries": deliveries.load_deliveries,
+    "profile-deliveries": file_reports.profile_deliveries,
     "explore": exploration.explore,
+    "screen-biomarkers": screening.screen_biomarkers,
     "box-plots": charts.box_plots,
     "heat-map": charts.median_heat_map,
     "correlate-gaps": gaps.correlate_gaps,
@@ -47,10 +51,15 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "upsert-refits": curation.upsert_refits,
     "split": features.split_table,
     "prepare-features": features.prepare_features,
+    "prepare-inferred": features.prepare_inferred,
+    "pool-rare-categories": features.pool_rare_categories,
+    "encode-by-target": features.encode_by_target,
     "transform-files": features.transform_files,
     "encode-refits": features.encode_refits,
     "train": modelling.train_response_model,
+    "select-model": modelling.select_model,
     "complete-matrix": modelling.complete_matrix,
+    "rank-untested-drugs": modelling.rank_untested_drugs,
     "separate-effects": modelling.separate_effects,
     "cluster-cell-lines": modelling.cluster_cell_lines,
     "stream-clean-and-encode": encoding.clean_and_encode,
@@ -62,6 +71,15 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 }
 
 
+class _StoreMapping(argparse.Action):
+    """Turns arguments of the form KEY=VALUE into a dictionary."""
+
+    def __call__(self, parser: argparse.ArgumentParser, options: Any, pairs: Any, name: str | None = None) -> None:
+        if any("=" not in pair for pair in pairs):
+            parser.error(f"{name} takes pairs of the form {self.metavar}")
+        setattr(options, self.dest, dict(pair.split("=", 1) for pair in pairs))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
@@ -116,7 +134,10 @@ def _option_settings(name: str, default: Any) -> dict[str, Any]:
     if isinstance(default, bool):
         return {"default": default, "action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
-        return {"default": default, "nargs": "*", "metavar": "COLUMN", "help": f"default: {' '.join(default)}"}
+        listed = " ".join(map(str, default))
+        return {"default": default, "nargs": "*", "type": type(default[0]), "help": f"default: {listed}"}
+    if isinstance(default, dict):
+        return {"default": default, "nargs": "*", "metavar": "COLUMN=HEADER", "action": _StoreMapping}
     if default is None:
         return {}
     return {"default": default, "type": type(default), "help": f"default: {default}"}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dosegrid.functions.sql import project
 from dosegrid.operators.boxes import BOX, BOX_COLUMNS, add_whiskers, outliers
 from dosegrid.operators.columns import stack
-from dosegrid.operators.groups import largest_groups, median_matrix
+from dosegrid.operators.groups import MedianMatrix, largest_groups, median_matrix
 from dosegrid.plans.quantiles import FOR_DOZENS_OF_GROUPS, describe_groups
 from dosegrid.plans.sized import pin
 from dosegrid.screen import CANCER_NAME, CANCER_TYPE, CURVE, TARGET, with_cancer_names
@@ -18,16 +18,14 @@ from dosegrid.sources.tables import open_table
 GROUP = ("dimension", "category")
 
 
-def by_cancer_and_pathway(curve_fits: DataFrame, cancer_codes: DataFrame) -> DataFrame:
-    """Each curve twice: under its cancer name in the `dimension` `cancer`, and under its `pathway`."""
-    named = with_cancer_names(curve_fits, cancer_codes)
-    keep = [column for column in (CURVE, TARGET) if column in named.columns]
-    return stack(named, {"cancer": CANCER_NAME, "pathway": "pathway_name"}, *GROUP, keep)
+def by_cancer_and_pathway(named: DataFrame, target: str = TARGET, /, **dimensions: str) -> DataFrame:
+    """Each curve with a cancer name once per `dimension`: under its `cancer`, its `pathway` and any further labels."""
+    keep = [column for column in (CURVE, target) if column in named.columns]
+    return stack(named, {"cancer": CANCER_NAME, "pathway": "pathway_name", **dimensions}, *GROUP, keep)
 
 
-def write_median_matrix(run: Run, curve_fits: DataFrame, cancers: int = 5, pathways: int = 8) -> DataFrame:
-    """Write the medians of the most frequent cancer types by pathways, long and wide, and return the long form."""
-    matrix = median_matrix(curve_fits, CANCER_TYPE, "pathway_name", TARGET, cancers, pathways)
+def write_median_matrix(run: Run, matrix: MedianMatrix) -> DataFrame:
+    """Write a matrix of medians, long and wide, and return the long form."""
     cells = run.write("median_cells", matrix.cells)
     run.write("median_matrix", replace(matrix, cells=cells).wide())
     return cells
@@ -37,8 +35,9 @@ def median_heat_map(
     spark: SparkSession, curve_fits: Source, output: str | None = None, cancers: int = 5, pathways: int = 8
 ) -> DataFrame:
     """Tabulate median response for the most frequent cancer types against the most frequent pathways."""
+    fits = open_table(spark, curve_fits, "curve_fits")
     with new_run(spark, output) as run:
-        return write_median_matrix(run, open_table(spark, curve_fits, "curve_fits"), cancers, pathways)
+        return write_median_matrix(run, median_matrix(fits, CANCER_TYPE, "pathway_name", TARGET, cancers, pathways))
 
 
 def box_plots(
@@ -46,7 +45,7 @@ def box_plots(
 ) -> DataFrame:
     """Write box statistics of the most frequent cancer types and pathways, and every outlying curve."""
     fits, codes = open_table(spark, curve_fits, "curve_fits"), open_table(spark, cancer_codes, "cancer_codes")
-    rows = by_cancer_and_pathway(fits, codes)
+    rows = by_cancer_and_pathway(with_cancer_names(fits, codes))
     quartiles = describe_groups(rows, GROUP, TARGET, BOX, resolution=FOR_DOZENS_OF_GROUPS).frame
     boxes = pin(largest_groups(quartiles, "category", groups, ["dimension"]))
     with new_run(spark, output) as run:

@@ -21,26 +21,33 @@ from dosegrid.screen import (
     cleaning_rules,
 )
 from dosegrid.sources.files import Source
+from dosegrid.sources.layouts import OwnColumns
 from dosegrid.sources.outputs import new_run
 from dosegrid.sources.tables import open_table
 
 
 def clean_and_encode(
-    spark: SparkSession, responses: Source, output: str | None = None, features: Sequence[str] = MODEL_FEATURES
+    spark: SparkSession,
+    responses: Source,
+    output: str | None = None,
+    features: Sequence[str] = MODEL_FEATURES,
+    target: str = TARGET,
+    stratum: str = CANCER_TYPE,
+    own: OwnColumns = OwnColumns(),
 ) -> DataFrame:
     """Drop unusable rows with an audit trail, check the target, encode the features and write the model table.
 
-    Absent features are warned of and left out. A kept row without a target fails the job before
-    anything is written.
+    `stratum` is the column with the cancer type. Absent features are warned of and left out. A kept
+    row without a `target` fails the job before anything is written.
     """
-    wide = open_table(spark, responses, "responses")
-    require_columns(wide, [ROW_KEY, CANCER_TYPE, TARGET], "responses")
+    wide = open_table(spark, responses, "responses", own)
+    require_columns(wide, [ROW_KEY, stratum, target], "responses")
     present = existing_columns(wide, features, "warn", "responses")
-    rules = cleaning_rules(existing_columns(wide, LINE_FEATURES, "ignore"))
+    rules = cleaning_rules(existing_columns(wide, LINE_FEATURES, "ignore"), stratum=stratum)
     clean = apply_rules(wide, rules)
-    target, coverage, codebook = concurrently(
+    checked, coverage, codebook = concurrently(
         spark,
-        lambda: require_complete(clean, TARGET, "responses"),
+        lambda: require_complete(clean, target, "responses"),
         lambda: _coverage(wide, existing_columns(wide, DRUG_FEATURES, "ignore")),
         lambda: Codebook.fit(clean, present, UNKNOWN),
     )
@@ -48,10 +55,10 @@ def clean_and_encode(
 
     with new_run(spark, output) as run:
         skipped = [feature for feature in features if feature not in present]
-        run.report(coverage=coverage, target=target, skipped_features=skipped)
+        run.report(coverage=coverage, target=checked, skipped_features=skipped)
         model_table, *_ = concurrently(
             spark,
-            lambda: run.write("model_table", project(codebook.encode(clean), ROW_KEY, *encoded, TARGET)),
+            lambda: run.write("model_table", project(codebook.encode(clean), ROW_KEY, *encoded, target)),
             lambda: run.write("audit", audit_rules(wide, rules)),
             lambda: run.write("encoding_summary", codebook.summary()),
             lambda: codebook.save(run),

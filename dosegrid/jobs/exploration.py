@@ -9,19 +9,36 @@ from dosegrid.functions.sql import derive, literal, project
 from dosegrid.jobs.charts import GROUP, by_cancer_and_pathway, write_median_matrix
 from dosegrid.operators import categories, signal
 from dosegrid.operators.boxes import BOX, BOX_COLUMNS, add_whiskers
-from dosegrid.operators.columns import existing_columns, require_columns, stack, union_labelled
+from dosegrid.operators.columns import existing_columns, literal_table, require_columns, stack, union_labelled
 from dosegrid.operators.distributions import histogram
-from dosegrid.operators.groups import largest_groups, ranked_bars
-from dosegrid.operators.missingness import missing_summary
-from dosegrid.operators.profile import describe_distribution, stack_numbers, summarize_groups
+from dosegrid.operators.groups import Grid, largest_groups, rank_by_median, ranked_bars
+from dosegrid.operators.missingness import null_counts, rank_gaps
+from dosegrid.operators.profile import (
+    DISTRIBUTION_COLUMNS,
+    PERCENTILES,
+    shape_measures,
+    stack_numbers,
+    summarize_groups,
+)
 from dosegrid.operators.variance import Support
 from dosegrid.plans.parallel import concurrently
-from dosegrid.plans.sized import pin
-from dosegrid.screen import CANCER_TYPE, LINE_FEATURES, MISSING, MODEL_FEATURES, RESPONSE_SIDES, TARGET
+from dosegrid.plans.sized import Sized, pin
+from dosegrid.screen import (
+    CANCER_TYPE,
+    LINE_FEATURES,
+    MISSING,
+    MODEL_FEATURES,
+    RESPONSE_SIDES,
+    TARGET,
+    with_cancer_names,
+)
 from dosegrid.sources.files import Source
+from dosegrid.sources.layouts import OwnColumns
 from dosegrid.sources.outputs import Run, new_run
 from dosegrid.sources.tables import open_table
 
+_SUMMARY = ("n_rows", "n", "min_value", "max_value", "mean", "std")
+
 
 def explore(
     spark: SparkSession,
@@ -32,59 +49,76 @@ def explore(
     features: Sequence[str] = MODEL_FEATURES,
     signal_features: Sequence[str] = LINE_FEATURES,
     support: Support = Support(),
+    target: str = TARGET,
+    stratum: str = CANCER_TYPE,
+    drilldown: signal.Drilldown = signal.Drilldown(),
+    own: OwnColumns = OwnColumns(),
 ) -> DataFrame:
-    """Write reports on the target, gaps, groups, categories and signal, and return their key figures.
+    """Write reports on the `target`, gaps, groups, categories and signal, and return their key figures.
 
-    Listed features that the responses lack are skipped and named in the run's report.
+    Signal is sought within each `stratum` of the responses. Listed features that the responses lack are
+    skipped and named in the run's report. `own` applies to both response tables.
     """
-    fits = open_table(spark, curve_fits, "curve_fits")
-    wide = open_table(spark, responses, "responses")
-    require_columns(fits, [TARGET, CANCER_TYPE, "pathway_name"], "curve_fits")
-    require_columns(wide, [TARGET], "responses")
-    listed = list(dict.fromkeys([*features, *signal_features]))
+    fits = open_table(spark, curve_fits, "curve_fits", own)
+    wide = open_table(spark, responses, "responses", own)
+    require_columns(fits, [target, CANCER_TYPE, "pathway_name"], "curve_fits")
+    require_columns(wide, [target], "responses")
+    listed = list(dict.fromkeys([*features, *signal_features, stratum]))
     present = existing_columns(wide, listed, "warn", "responses")
     profiled = [feature for feature in features if feature in present]
-    tested = [feature for feature in signal_features if feature in present and CANCER_TYPE in wide.columns]
+    tested = [feature for feature in signal_features if feature in present and stratum in present]
 
     with new_run(spark, output) as run:
         run.report(skipped_features=[feature for feature in listed if feature not in present])
-        sections = [
-            partial(_write_target_and_gaps, run, fits),
-            partial(_write_groups, run, fits, open_table(spark, cancer_codes, "cancer_codes")),
-            partial(write_median_matrix, run, fits),
-        ]
+        sections = [partial(_write_fits, run, fits, open_table(spark, cancer_codes, "cancer_codes"), target)]
         if profiled:
-            sections.append(partial(_write_categories, run, wide, profiled))
+            sections.append(partial(_write_categories, run, wide, profiled, target))
         if tested:
-            sections.append(partial(_write_signal, run, wide, tested, support))
+            sections.append(partial(_write_signal, run, wide, stratum, tested, target, support, drilldown))
         concurrently(spark, *sections)
-        return run.write("key_figures", _key_figures(run))
+        return run.write("key_figures", _key_figures(run, target))
 
 
-def _write_target_and_gaps(run: Run, fits: DataFrame) -> None:
-    run.write_each(
-        target=lambda: describe_distribution(fits, TARGET),
-        target_histogram=lambda: histogram(stack_numbers(fits, [TARGET]), ["column_name"], "value", bins=60),
-        missing_values=lambda: missing_summary(fits),
+def _write_fits(run: Run, fits: DataFrame, cancer_codes: DataFrame, target: str) -> None:
+    """All reports on the curve fits, from six scans: gaps, top labels, quantiles twice, histogram and whiskers."""
+    named = with_cancer_names(fits, cancer_codes)
+    gaps, (grid, described) = concurrently(
+        run.spark,
+        lambda: pin(null_counts(fits, **shape_measures(target))).frame,
+        partial(_describe_all_groups, fits, named, target),
     )
+    whole = described.subset(lambda df: df.where("dimension = 'whole'").withColumnRenamed("category", "column_name"))
+    groups = described.subset(lambda df: project(df, *GROUP, *_SUMMARY, q1="p25", median="p50", q3="p75"))
+    cancers, pathways, cells = (
+        groups.frame.where(f"dimension = '{name}'").drop("dimension") for name in ("cancer", "pathway", "cell")
+    )
+    boxes = groups.subset(lambda df: largest_groups(df, "category", 15, ["dimension"]))
+    rows = by_cancer_and_pathway(named, target)
+    values, ranges = stack_numbers(fits, [target]), whole.subset(lambda df: df.where("n > 0"))
+    tables = {
+        "target": lambda: whole.frame.join(gaps, "column_name").select(*DISTRIBUTION_COLUMNS),
+        "target_histogram": lambda: histogram(values, ["column_name"], "value", 60, ranges),
+        "missing_values": lambda: rank_gaps(gaps),
+        "cancer_summary": lambda: largest_groups(cancers, "category", 20),
+        "cancer_bars": lambda: ranked_bars(cancers, "category", 10),
+        "pathway_summary": lambda: rank_by_median(pathways, "category", 15),
+        "box_stats": lambda: project(add_whiskers(rows, boxes, GROUP, target), *GROUP, *BOX_COLUMNS),
+    }
+    matrix = grid.medians(cells.withColumnRenamed("category", "cell"))
+    concurrently(run.spark, partial(run.write_each, **tables), partial(write_median_matrix, run, matrix))
 
 
-def _write_groups(run: Run, fits: DataFrame, cancer_codes: DataFrame) -> None:
-    rows = by_cancer_and_pathway(fits, cancer_codes)
-    groups = pin(summarize_groups(rows, GROUP, TARGET, BOX).frame)
-    cancers = groups.frame.where("dimension = 'cancer'").drop("dimension")
-    pathways = groups.frame.where("dimension = 'pathway'").drop("dimension")
-    boxes = groups.subset(lambda df: largest_groups(df, "category", 15, ["dimension"]))
-    run.write_each(
-        cancer_summary=lambda: largest_groups(cancers, "category", 20),
-        cancer_bars=lambda: ranked_bars(cancers, "category", 10),
-        pathway_summary=lambda: largest_groups(pathways, "category", 15),
-        box_stats=lambda: project(add_whiskers(rows, boxes, GROUP, TARGET), *GROUP, *BOX_COLUMNS),
-    )
+def _describe_all_groups(fits: DataFrame, named: DataFrame, target: str) -> tuple[Grid, Sized]:
+    """One search for the percentiles of the whole table, each cancer type, each pathway and each matrix cell."""
+    grid = Grid.of(fits, CANCER_TYPE, "pathway_name", 5, 8)
+    rows = by_cancer_and_pathway(named, target, whole=literal(target), cell=f"string({grid.cell(fits)})")
+    even_if_empty = literal_table(fits.sparkSession, "dimension string, category string", [("whole", target)])
+    rows = rows.unionByName(even_if_empty, allowMissingColumns=True)
+    return grid, pin(summarize_groups(rows, GROUP, target, PERCENTILES).frame)
 
 
-def _write_categories(run: Run, wide: DataFrame, features: Sequence[str]) -> None:
-    profile = pin(categories.category_medians(wide, features, TARGET, MISSING).frame)
+def _write_categories(run: Run, wide: DataFrame, features: Sequence[str], target: str) -> None:
+    profile = pin(categories.category_medians(wide, features, target, MISSING).frame)
     run.write_each(
         category_overview=lambda: categories.categorical_overview(profile, features),
         top_categories=lambda: categories.top_categories(profile, k=25),
@@ -94,20 +128,28 @@ def _write_categories(run: Run, wide: DataFrame, features: Sequence[str]) -> Non
     )
 
 
-def _write_signal(run: Run, wide: DataFrame, features: Sequence[str], support: Support) -> None:
-    rows = signal.stack_features(wide, CANCER_TYPE, features, TARGET)
-    cells = pin(signal.feature_cells(rows, CANCER_TYPE, TARGET, support, BOX).frame)
+def _write_signal(
+    run: Run,
+    wide: DataFrame,
+    stratum: str,
+    features: Sequence[str],
+    target: str,
+    support: Support,
+    drilldown: signal.Drilldown,
+) -> None:
+    rows = signal.stack_features(wide, [stratum], features, target)
+    cells = pin(signal.feature_cells(rows, stratum, target, support, BOX).frame)
 
     def write_and_summarize() -> DataFrame:
-        return signal.summarize_signal(run.write("signal", signal.signal_table(cells, CANCER_TYPE)))
+        return signal.summarize_signal(run.write("signal", signal.signal_table(cells, stratum)))
 
     run.write_each(
         signal_summary=write_and_summarize,
-        signal_drilldown=lambda: signal.strongest_signal_boxes(rows, cells, CANCER_TYPE, TARGET),
+        signal_drilldown=lambda: signal.strongest_signal_boxes(rows, cells, [stratum], target, drilldown),
     )
 
 
-def _key_figures(run: Run) -> DataFrame:
+def _key_figures(run: Run, target: str) -> DataFrame:
     """The headline numbers of the written reports, one row per section, item and metric."""
 
     def figures(table: str, item: str, metrics: Mapping[str, str]) -> DataFrame:
@@ -118,7 +160,7 @@ def _key_figures(run: Run) -> DataFrame:
     spread = {"mean": "mean", "std": "std"}
     extremes = {"min": "min_value", "median": "p50", "max": "max_value"}
     sections = {
-        "target": figures("target", literal(TARGET), sizes | spread | extremes),
+        "target": figures("target", literal(target), sizes | spread | extremes),
         "missing": figures("missing_values", "column_name", {"missing": "missing_count"}),
         "cancer": figures("cancer_summary", "category", {"rows": "n_rows", "median": "median"} | spread),
         "pathway": figures("pathway_summary", "category", {"rows": "n_rows", "median": "median"}),

@@ -1,14 +1,18 @@
 """Jobs that split rows, fit feature transformations and apply saved ones."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import derive
+from dosegrid.functions.numbers import parse_double
+from dosegrid.functions.sql import derive, name_list, project, quote
 from dosegrid.jobs.ingest import store_records
-from dosegrid.operators.categories import top_categories
-from dosegrid.operators.columns import categorical_columns, numeric_columns, require_columns
-from dosegrid.operators.distributions import density_overlay, histogram
+from dosegrid.operators.categories import Rarity, top_categories
+from dosegrid.operators.category_encoders import RarePooling, TargetEncoding
+from dosegrid.operators.columns import MissingColumnError, categorical_columns, numeric_columns, require_columns
+from dosegrid.operators.distributions import density_overlay, histogram, value_ranges
 from dosegrid.operators.encoding import Codebook
 from dosegrid.operators.missingness import missing_summary
 from dosegrid.operators.preparation import Preparation
@@ -16,25 +20,29 @@ from dosegrid.operators.profile import stack_numbers
 from dosegrid.operators.scaling_report import ScalingReport
 from dosegrid.operators.splitting import TEST, TRAIN, split_rows, training_rows
 from dosegrid.plans.parallel import concurrently
+from dosegrid.plans.scratch import stage
 from dosegrid.screen import (
     CANCER_TYPE,
     DRUG,
     IDENTIFIERS,
     LINE,
+    MISSING,
+    MODEL_FEATURES,
     ROW_KEY,
     TARGET,
-    feature_columns,
+    UNKNOWN,
     split_responses,
     training_features,
 )
-from dosegrid.sources.csv_files import read_csv_files
+from dosegrid.sources.csv_files import infer_layout, read_csv_files
 from dosegrid.sources.files import Source, open_files
-from dosegrid.sources.layouts import RESPONSE_FILES
+from dosegrid.sources.layouts import RESPONSE_FILES, OwnColumns
 from dosegrid.sources.outputs import Run, current_run, new_run
 from dosegrid.sources.records import good_records
 from dosegrid.sources.tables import open_table
 
 _TARGET_BINS = 50
+_RECORD_COLUMNS = ("file_id", "record_no", "split", "target")
 
 
 def split_table(
@@ -46,16 +54,102 @@ def split_table(
         return _write_sets(run, rows)
 
 
-def prepare_features(spark: SparkSession, responses: Source, output: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession,
+    responses: Source,
+    output: str | None = None,
+    target: str = TARGET,
+    identifiers: Sequence[str] = IDENTIFIERS,
+    own: OwnColumns = OwnColumns(),
+) -> DataFrame:
     """Split the wide table, fit on the training rows, and write both sets as feature matrices.
 
-    The fitted state, the feature names and diagnostics are written with them.
+    Every column but the `target` and the `identifiers` is a feature. The fitted state, the feature
+    names and diagnostics are written with the sets.
     """
-    wide = open_table(spark, responses, "responses")
-    require_columns(wide, [TARGET, ROW_KEY], "responses")
-    rows = split_responses(wide)
+    wide = open_table(spark, responses, "responses", own)
+    require_columns(wide, [target, ROW_KEY], "responses")
     with new_run(spark, output) as run:
-        return concurrently(spark, partial(_fit_and_apply, run, rows), partial(_describe_input, run, wide))[0]
+        sets, _ = concurrently(
+            spark,
+            partial(_fit_and_apply, run, wide, wide.drop(*identifiers, ROW_KEY, target), target),
+            lambda: run.write("missing_values", missing_summary(wide.drop(*identifiers))),
+        )
+        return sets
+
+
+def prepare_inferred(
+    spark: SparkSession,
+    csv_files: Source,
+    output: str | None = None,
+    target: str = "LN_IC50",
+    identifiers: Sequence[str] = ("COSMIC_ID", "DRUG_ID"),
+    own: OwnColumns = OwnColumns(),
+) -> DataFrame:
+    """Prepare CSV files that have their own columns: infer types, split, fit on training records and write both sets.
+
+    Columns are pooled by header. One that holds only numbers is filled and standardised into the array
+    `scaled`, any other is filled and one-hot encoded into `hot_slots`, and one without training values is
+    left out. The `target` is null where it is no number. The run reports each column's type and role.
+    """
+    files = open_files(spark, csv_files, "csv")
+    layout = infer_layout(files, own, reserved=[*_RECORD_COLUMNS, "record_key", "hot_slots"])
+    named = {header: column for column, header in layout.headers.items()} | {name: name for name in layout.columns}
+    if layout.columns and target not in named:
+        raise MissingColumnError(f"the files lack {target}; their columns are {', '.join(layout.columns)}")
+    label = named.get(target, target)
+    as_read = replace(layout, types={**layout.types, label: "string"}, headers={label: label, **layout.headers})
+    roles = {named[name]: "identifier" for name in identifiers if name in named} | {label: "target"}
+    features = [column for column in layout.columns if column not in roles]
+
+    with new_run(spark, output) as run:
+        records = good_records(store_records(run, "records", read_csv_files(files, as_read)))
+        keyed = derive(records, record_key="concat(file_id, ':', record_no)", target=parse_double(quote(label)))
+        rows = split_rows(keyed, "record_key")
+        fitted = Preparation.fit(project(training_rows(rows), *features))
+        roles |= dict.fromkeys(fitted.scalings, "numeric") | dict.fromkeys(fitted.first_slots, "text")
+        columns = {name: {"type": kind, "role": roles.get(name, "unused")} for name, kind in layout.types.items()}
+        run.report(columns=columns, n_slots=fitted.n_slots)
+
+        numbers = f"CAST(array({name_list(f'{column}_scaled' for column in fitted.scalings)}) AS array<double>)"
+        slots = {"scaled": numbers, "hot_slots": "hot_slots", "n_slots": f"{fitted.n_slots}L"}
+        matrix = project(fitted.transform(rows, _RECORD_COLUMNS), *_RECORD_COLUMNS, **slots)
+        names = partial(run.write_each, feature_names=fitted.feature_names)
+        return concurrently(spark, partial(_write_sets, run, matrix), partial(fitted.save, run), names)[0]
+
+
+def pool_rare_categories(
+    spark: SparkSession,
+    responses: Source,
+    output: str | None = None,
+    features: Sequence[str] = MODEL_FEATURES,
+    rarity: Rarity = Rarity(),
+) -> DataFrame:
+    """Save which categories are common in the training rows, and write both sets with all others as `RARE`."""
+    rows = split_responses(project(open_table(spark, responses, "responses"), ROW_KEY, *features))
+    with new_run(spark, output) as run:
+        RarePooling.fit(training_rows(rows), features, MISSING, rarity).save(run)
+        return _write_sets(run, project(RarePooling.load(run).apply(rows), ROW_KEY, "split", *features, "n_grouped"))
+
+
+def encode_by_target(
+    spark: SparkSession,
+    responses: Source,
+    output: str | None = None,
+    features: Sequence[str] = MODEL_FEATURES,
+    target: str = TARGET,
+    folds: int = 5,
+    min_rows: int = 50,
+) -> DataFrame:
+    """Save each category's mean training `target`, and write both sets with their features as such means.
+
+    A training row gets the means of the other `folds`, so that its own target never leaks into its features.
+    """
+    split = split_responses(project(open_table(spark, responses, "responses"), ROW_KEY, *features, target))
+    rows = derive(split, fold=f"IF(split = '{TRAIN}', int(pmod({ROW_KEY}, {int(folds)})), NULL)")
+    with new_run(spark, output) as run:
+        TargetEncoding.fit(training_rows(rows), features, target, UNKNOWN, folds, min_rows).save(run)
+        return _write_sets(run, TargetEncoding.load(run).apply(rows, fold="fold").drop(*features, target))
 
 
 def fit_preparation(spark: SparkSession, responses: Source, output: str) -> None:
@@ -88,33 +182,37 @@ def _write_sets(run: Run, rows: DataFrame) -> DataFrame:
     return run.write_and_report("sets", rows, ["split"], **sizes)
 
 
-def _fit_and_apply(run: Run, rows: DataFrame) -> DataFrame:
-    """Fit as `Preparation.fit` does, but from the same scans that the scaling diagnostics need."""
-    train = feature_columns(training_rows(rows))
-    numeric = numeric_columns(train)
-    report, codebook = concurrently(
-        run.spark,
-        lambda: ScalingReport.of(train, numeric) if numeric else None,
-        lambda: Codebook.fit(train, categorical_columns(train)),
-    )
+def _fit_and_apply(run: Run, wide: DataFrame, features: DataFrame, target: str) -> DataFrame:
+    """Fit as `Preparation.fit` does, but from the same scans that the scaling diagnostics need.
+
+    Those make several passes over the numbers, so the numbers are staged once together with their split.
+    """
+    rows, numeric = split_responses(wide), numeric_columns(features)
+
+    def describe_numbers() -> tuple[DataFrame, ScalingReport | None]:
+        staged = stage(project(rows, "split", target, *numeric))
+        return staged, ScalingReport.of(training_rows(staged), numeric) if numeric else None
+
+    fit_codes = partial(Codebook.fit, training_rows(rows), categorical_columns(features))
+    (numbers, report), codebook = concurrently(run.spark, describe_numbers, fit_codes)
     preparation = Preparation(numeric, report.scalings() if report else {}, codebook)
-    run.report(n_feature_columns=len(train.columns), n_slots=preparation.n_slots)
+    run.report(n_feature_columns=len(features.columns), n_slots=preparation.n_slots)
 
     tables = {"feature_names": preparation.feature_names, "top_categories": lambda: top_categories(codebook.profile())}
     if report:
         tables |= {"scaling_histograms": report.histograms, "scaling_box_stats": report.box_stats}
 
     def write_matrix() -> DataFrame:
-        matrix = preparation.transform(rows, [ROW_KEY, "split", TARGET]).drop("n_unseen")
+        matrix = preparation.transform(rows, [ROW_KEY, "split", target]).drop("n_unseen")
         return _write_sets(run, derive(matrix, n_slots=f"{preparation.n_slots}L"))
 
-    return concurrently(run.spark, write_matrix, partial(preparation.save, run), partial(run.write_each, **tables))[0]
+    reports = partial(run.write_each, **tables), partial(_describe_target, run, stack_numbers(numbers, [target]))
+    return concurrently(run.spark, write_matrix, partial(preparation.save, run), *reports)[0]
 
 
-def _describe_input(run: Run, wide: DataFrame) -> None:
-    target = stack_numbers(wide, [TARGET])
+def _describe_target(run: Run, values: DataFrame) -> None:
+    ranges = value_ranges(values, ["column_name"], "value")
     run.write_each(
-        target_histogram=lambda: histogram(target, ["column_name"], "value", _TARGET_BINS),
-        target_density=lambda: density_overlay(target, ["column_name"], "value", _TARGET_BINS),
-        missing_values=lambda: missing_summary(wide.drop(*IDENTIFIERS)),
+        target_histogram=lambda: histogram(values, ["column_name"], "value", _TARGET_BINS, ranges),
+        target_density=lambda: density_overlay(values, ["column_name"], "value", _TARGET_BINS, ranges),
     )

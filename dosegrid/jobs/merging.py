@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dosegrid.functions.missing import all_present
-from dosegrid.functions.sql import project, quote
+from dosegrid.functions.sql import aggregate, named, project, quote
 from dosegrid.jobs.ingest import store_records
 from dosegrid.operators.columns import existing_columns, require_columns, resolve_column, union_labelled
 from dosegrid.operators.encoding import Codebook
@@ -41,13 +41,8 @@ def merge_and_encode(
             partial(_load_side, run, right_files, CURVE_FIT_FILES),
             lambda: run.write("members", union_labelled(members, "side")),
         )
-        joined = pair_responses(left, right)
-        usable = all_present(joined, [*_CODES, TARGET])
-        pairs = pin(joined, usable=f"count_if({usable})")
-        run.report(joined_pairs=pairs.max_rows, complete_pairs=pairs.observed["usable"])
-
-        complete = pairs.frame.where(usable)
-        codebook = Codebook.fit(complete, list(_CODES))
+        joined, codebook = concurrently(spark, partial(pair_responses, left, right), partial(_fit, run, left, right))
+        complete = drop_missing(joined, [*_CODES, TARGET])
         encoded = project(codebook.encode(complete, _CODES), *PAIR, CANCER_TYPE, *_CODES.values(), TARGET)
         return concurrently(spark, lambda: run.write("model_table", encoded), lambda: codebook.save(run))[0]
 
@@ -67,6 +62,21 @@ def pair_responses(left: DataFrame, right: DataFrame) -> DataFrame:
     return project(joined, *PAIR, **chosen)
 
 
+def _fit(run: Run, left: DataFrame, right: DataFrame) -> Codebook:
+    """Report the numbers of pairs and fit the codes from each key's counts, so that the join is built only once."""
+    complete = f"count_if({all_present(left, [*_CODES, TARGET])})"
+    ours = aggregate(drop_missing(left, [CANCER_TYPE]), [*PAIR, CANCER_TYPE], records="count(*)", complete=complete)
+    theirs = aggregate(drop_missing(right, [CANCER_TYPE]), PAIR, partners="count(*)")
+    matched = ours.join(theirs, [ours[key].eqNullSafe(theirs[key]) for key in PAIR])
+    counts = pin(
+        matched.select(ours[DRUG], CANCER_TYPE, *named(joined="records * partners", usable="complete * partners")),
+        joined_pairs="coalesce(sum(joined), 0)",
+        complete_pairs="coalesce(sum(usable), 0)",
+    )
+    run.report(**counts.observed)
+    return Codebook.fit(counts.frame.where("usable > 0"), list(_CODES), weight="usable")
+
+
 def _load_side(run: Run, files: DataFrame, layout: Layout) -> DataFrame:
     records = read_archives(files, layout, required=PAIR)
     needed = records.drop(*(column for column in layout.columns if column not in (*PAIR, CANCER_TYPE, TARGET)))

@@ -1,19 +1,24 @@
 """Jobs that train, save and score models of drug response."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dosegrid.functions.sql import literal, project
+from dosegrid.functions.sql import aggregate, literal, project
 from dosegrid.models.additive import fit_additive
 from dosegrid.models.clusters import cluster_profiles
-from dosegrid.models.effects import EffectsModel, term_name
+from dosegrid.models.effects import EffectsModel, category_cells, term_name
 from dosegrid.models.evaluation import error_measures, errors_by_stratum, predict_mean_offsets
 from dosegrid.models.factorization import FactorModel, fit_factors
 from dosegrid.models.interactions import add_interactions
 from dosegrid.models.linear import fit_linear, training_cells
+from dosegrid.models.selection import cross_validate, summarize_sweep
 from dosegrid.operators.columns import union_labelled
 from dosegrid.operators.filters import drop_missing
-from dosegrid.operators.splitting import held_out_rows, training_rows
+from dosegrid.operators.splitting import assign_folds, held_out_rows, training_rows
 from dosegrid.plans.parallel import concurrently
+from dosegrid.plans.scratch import checkpoint
+from dosegrid.plans.sized import pin
 from dosegrid.screen import (
     CANCER_TYPE,
     DRUG,
@@ -23,6 +28,7 @@ from dosegrid.screen import (
     ROW_KEY,
     TARGET,
     UNKNOWN,
+    clean_responses,
     modelling_rows,
     split_responses,
 )
@@ -55,6 +61,51 @@ def train_response_model(
         return predictions
 
 
+def select_model(
+    spark: SparkSession,
+    responses: Source,
+    output: str | None = None,
+    penalties: Sequence[float] = (0.1, 1.0, 10.0, 100.0, 1000.0),
+    folds: int = 5,
+) -> DataFrame:
+    """Cross-validate the linear model's `penalties` on cell lines that it never saw, and return the sweep.
+
+    The best penalty's held-out error is written per cancer type, and a model with that penalty is fitted
+    on all clean rows and saved. With lines in fewer than two folds, nothing can be compared or saved.
+    """
+    clean = drop_missing(clean_responses(open_table(spark, responses, "responses")), [LINE, TARGET])
+    cells = pin(category_cells(assign_folds(clean, LINE, folds), MODEL_FEATURES, TARGET, UNKNOWN, ["fold"]))
+    errors = cross_validate(cells, MODEL_FEATURES, UNKNOWN, sorted(set(penalties)), CANCER_TYPE)
+    sweep, best = summarize_sweep(errors)
+    chosen = errors.where(f"held_out AND penalty = {literal(best)}").withColumnRenamed("stratum", CANCER_TYPE)
+    per_cancer = aggregate(chosen, [CANCER_TYPE], n="sum(n)", rmse="sqrt(sum(squared_error) / sum(n))")
+    with new_run(spark, output) as run:
+        run.report(best_penalty=best)
+        if best is not None:
+            fit_linear(cells, MODEL_FEATURES, UNKNOWN, best).save(run)
+        return run.write_each(sweep=lambda: sweep, held_out_errors=lambda: per_cancer)["sweep"]
+
+
+def rank_untested_drugs(
+    spark: SparkSession, responses: Source, curve_fits: Source, output: str | None = None, list_length: int = 15
+) -> DataFrame:
+    """Shortlist, for each cell line, the drugs that it was not tested on and is predicted to be most sensitive to.
+
+    The curve fits play no part in that. Where they have `measured` a shortlisted pair, the error is reported
+    next to that of a yardstick: the drug's mean plus the line's mean deviation.
+    """
+    rows = drop_missing(project(open_table(spark, responses, "responses"), *PAIR, TARGET))
+    fits = drop_missing(project(open_table(spark, curve_fits, "curve_fits"), *PAIR, TARGET))
+    with new_run(spark, output) as run:
+        fit_factors(rows, LINE, DRUG, TARGET).save(run)
+        lists = checkpoint(FactorModel.load(run).lowest_unmeasured(rows, list_length))
+        compared = predict_mean_offsets(rows, lists, LINE, DRUG, TARGET, "yardstick")
+        checked = compared.join(aggregate(fits, PAIR, measured=f"avg({TARGET})"), list(PAIR), "left")
+        shortlists = project(checked, LINE, "rank_no", DRUG, "prediction", "measured", "n_candidates", "yardstick")
+        errors = {f"{name}_rmse": error_measures("measured", name)["rmse"] for name in ("prediction", "yardstick")}
+        return run.write_and_report("shortlists", shortlists, n_measured="count(measured)", **errors)
+
+
 def complete_matrix(
     spark: SparkSession, responses: Source, output: str | None = None, rank: int = 4, iterations: int = 4
 ) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dosegrid.functions.sql import project
 from dosegrid.jobs import features
+from dosegrid.operators.categories import Rarity
 from dosegrid.operators.columns import categorical_columns, numeric_columns
 from dosegrid.operators.encoding import Codebook
 from dosegrid.operators.preparation import Preparation
 from dosegrid.operators.scaling import fit_fill_values, fit_scalings, impute, scale_columns
-from dosegrid.operators.splitting import training_rows
+from dosegrid.operators.splitting import split_rows, training_rows
 from dosegrid.operators.values import nan_to_null
 from dosegrid.plans.scratch import scratch_location
 from dosegrid.queries.cleaning import LABEL_CODES
@@ -88,19 +89,30 @@ def transform_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.transform_files(spark, read_table(spark, data_dir, "csv_files"), fitted).drop("file_name")
 
 
+def job_prepare_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the preparation job on the delivered CSV files as they are, with whatever columns they have."""
+    return features.prepare_inferred(spark, read_table(spark, data_dir, "csv_files"))
+
+
 def fit_transform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curve fits as a feature matrix: numbers are filled and scaled, texts filled and one-hot encoded."""
-    fits = read_table(spark, data_dir, "curve_fits")
-    return Preparation.fit(feature_columns(fits)).transform(fits, [CURVE]).drop("n_unseen")
+    """The curve fits as a feature matrix, fitted on four fifths of the curves: scaled numbers and one-hot texts.
+
+    The copies of a curve are on the same side of the split, so that no test row is also a training row.
+    """
+    fits = split_rows(read_table(spark, data_dir, "curve_fits"), CURVE, key_repeats=True)
+    return Preparation.fit(feature_columns(training_rows(fits))).transform(fits, [CURVE, "split"]).drop("n_unseen")
 
 
 _FIT_TEXTS = "cell_line_name, tcga_desc, drug_name, putative_target, pathway_name"
-_FIT_SLOTS = f"""
-    numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {FITS}), train AS (FROM numbered),
-    {_SLOTS.format(numbers=", ".join(_FIT_MEASURES), texts=_FIT_TEXTS)}"""
+_FIT_SLOTS = _SLOTS.format(numbers=", ".join(_FIT_MEASURES), texts=_FIT_TEXTS)
 FIT_TRANSFORM_COLUMNS_SQL = f"""
-    WITH {_FIT_SLOTS}
-    SELECT nlme_curve_id, {", ".join(map(_SCALED.format, _FIT_MEASURES))}, coalesce(hot_slots, []) AS hot_slots
+    WITH numbered AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no, if(
+            5 * (dense_rank() OVER (ORDER BY md5('42:' || nlme_curve_id)) - 1) < count(DISTINCT nlme_curve_id) OVER (),
+            'test', 'train') AS split
+        FROM {FITS}),
+    train AS (FROM numbered WHERE split = 'train'), {_FIT_SLOTS}
+    SELECT nlme_curve_id, split, {", ".join(map(_SCALED.format, _FIT_MEASURES))}, coalesce(hot_slots, []) AS hot_slots
     FROM numbered LEFT JOIN {_HOT_SLOTS.format(texts=_FIT_TEXTS)} USING (row_no)"""
 
 
@@ -112,7 +124,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STANDARD_SCALE_SQL = f"""
-    WITH {_FIT_SLOTS} SELECT nlme_curve_id, {", ".join(map(_SCALED.format, _FIT_MEASURES))} FROM numbered"""
+    WITH train AS {FITS}, {_FIT_SLOTS}
+    SELECT nlme_curve_id, {", ".join(map(_SCALED.format, _FIT_MEASURES))} FROM train"""
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,3 +244,32 @@ ORDINAL_ENCODE_SQL = f"""
 
 def _clean_codes(spark: SparkSession, data_dir: str) -> Codebook:
     return Codebook.fit(clean_responses(read_table(spark, data_dir, "responses")), MODEL_FEATURES, UNKNOWN)
+
+
+def group_rare_categories(spark: SparkSession, data_dir: str, rarity: Rarity = Rarity()) -> DataFrame:
+    """The model features of both sets, with the categories that are rare in training pooled as `RARE`."""
+    return features.pool_rare_categories(spark, read_table(spark, data_dir, "responses"), rarity=rarity)
+
+
+_IS_RARE = """count(*) FILTER (split = 'train') OVER (PARTITION BY coalesce({0}, 'MISSING'))
+    < greatest(50, count(*) FILTER (split = 'train') OVER () / 200)"""
+_POOLED = f"if({_IS_RARE}, 'RARE', coalesce({{0}}, 'MISSING')) AS {{0}}"
+GROUP_RARE_CATEGORIES_SQL = f"""
+    SELECT row_no, split, {", ".join(map(_POOLED.format, MODEL_FEATURES))},
+        {" + ".join(map(f"({_IS_RARE})::INT".format, MODEL_FEATURES))} AS n_grouped
+    FROM {SPLIT}"""
+
+
+def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features of both sets as their categories' mean response, never counting a row's own fold."""
+    return features.encode_by_target(spark, read_table(spark, data_dir, "responses"))
+
+
+_DONORS = "FROM folded donor WHERE donor.split = 'train' AND donor.fold IS DISTINCT FROM own.fold"
+_DONORS_MEAN = f"""coalesce(
+    (SELECT if(count(ln_ic50) >= 50, avg(ln_ic50), NULL) {_DONORS}
+        AND coalesce(donor.{{0}}, 'UNKNOWN') = coalesce(own.{{0}}, 'UNKNOWN')),
+    (SELECT avg(ln_ic50) {_DONORS})) AS {{0}}_te"""
+TARGET_ENCODE_SQL = f"""
+    WITH folded AS MATERIALIZED (SELECT *, if(split = 'train', (row_no % 5 + 5) % 5, NULL)::INT AS fold FROM {SPLIT})
+    SELECT row_no, split, fold, {", ".join(map(_DONORS_MEAN.format, MODEL_FEATURES))} FROM folded own"""

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dosegrid.functions.missing import number_or_null
-from dosegrid.functions.sql import aggregate
+from dosegrid.functions.sql import aggregate, project
 from dosegrid.jobs.charts import median_heat_map
 from dosegrid.jobs.exploration import explore
 from dosegrid.operators.filters import drop_missing, drop_placeholder_rows
-from dosegrid.operators.groups import largest_groups, ranked_bars
+from dosegrid.operators.groups import largest_groups, rank_by_median, ranked_bars
 from dosegrid.operators.profile import summarize_groups
 from dosegrid.plans.joins import lookup
-from dosegrid.plans.quantiles import MEDIAN, QUARTILES, Quantiles, describe_small_groups
+from dosegrid.plans.quantiles import MEDIAN, QUARTILES, Quantiles, describe_groups, describe_small_groups
 from dosegrid.plans.sized import pin
 from dosegrid.plans.windows import by_statistic, top_per_group
 from dosegrid.queries.shared_sql import FEATURE_VALUES, FITS, LABELLED_FITS, RESPONSES, all_cells, most_frequent
@@ -51,8 +51,7 @@ JOB_EDA_REPORT_SQL = f"""
 
 def group_quartiles(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Response quartiles of the `k` most frequent cancer types, by readable name, ranked by median."""
-    largest = largest_groups(_per_cancer(spark, data_dir, QUARTILES), "label", k)
-    in_order = top_per_group(largest, [], [by_statistic("median"), "label"], k)
+    in_order = rank_by_median(_per_cancer(spark, data_dir, QUARTILES), "label", k)
     return in_order.selectExpr("label", "n_rows AS n", "median", "mean", "q25", "q75", "rank_no")
 
 
@@ -61,6 +60,20 @@ GROUP_QUARTILES_SQL = f"""
     FROM ({_CANCERS_BY_SIZE} LIMIT 15)"""
 
 
+def pathway_ranking(
+    spark: SparkSession, data_dir: str, group: str = "pathway_name", target: str = TARGET, k: int = 15
+) -> DataFrame:
+    """The `k` most frequent drug pathways, or values of another `group`, from lowest to highest median response."""
+    medians = describe_groups(read_table(spark, data_dir, "curve_fits"), [group], target, MEDIAN).frame
+    return project(rank_by_median(medians, group, k), group, n="n_rows", median="median", rank_no="rank_no")
+
+
+PATHWAY_RANKING_SQL = f"""
+    SELECT pathway_name, count(*) AS n, median(ln_ic50) AS median,
+        row_number() OVER (ORDER BY round(median, 9), pathway_name) AS rank_no
+    FROM {FITS} WHERE pathway_name IN {most_frequent("curve_fits", "pathway_name", 15)} GROUP BY 1"""
+
+
 def group_summary(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Size, mean, median and deviation of response for the `k` most frequent cancer types."""
     largest = largest_groups(_per_cancer(spark, data_dir, MEDIAN), "label", k)

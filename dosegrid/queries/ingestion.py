@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dosegrid.functions.sql import derive, literal, project
-from dosegrid.jobs import deliveries, ingest
+from dosegrid.jobs import deliveries, file_reports, ingest
 from dosegrid.operators.values import as_whole_numbers
 from dosegrid.screen import LINE
 from dosegrid.sources.archives import list_members
@@ -64,3 +64,9 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered file once, and give the ledger of what became of every file."""
     files = (read_table(spark, data_dir, table) for table in ("csv_files", "zip_files", "xlsx_files"))
     return deliveries.load_deliveries(spark, *files).drop("file_name", "digest")
+
+
+def job_profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the reporting job, and give the kind, gaps and statistics of every column of every delivered file."""
+    files = (read_table(spark, data_dir, table) for table in ("csv_files", "zip_files", "xlsx_files"))
+    return file_reports.profile_deliveries(spark, *files).drop("file_name")

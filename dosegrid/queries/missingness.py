@@ -8,7 +8,7 @@ from dosegrid.operators.columns import union_labelled
 from dosegrid.queries.shared_sql import FITS, RESPONSES, all_cells
 from dosegrid.screen import CANCER_TYPE, GAP_SUFFIXES, LINE, MISSING, MODEL_FEATURES, ROW_KEY, UNKNOWN
 from dosegrid.sources import layouts
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 _INPUTS = {"responses": RESPONSES, "curve_fits": FITS, "cell_lines": "cell_lines"}
 
@@ -87,7 +87,8 @@ NULL_INDICATORS_SQL = f"SELECT row_no, COLUMNS(* EXCLUDE (row_no)) IS NULL FROM
 
 def join_null_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each measurement and each listing of its cell line, which cells of either are missing."""
-    return joins.join_null_indicators(*_measurements_and_lines(spark, data_dir), LINE, GAP_SUFFIXES)
+    tables = read_tables(spark, data_dir, "responses", "cell_lines").values()
+    return joins.join_null_indicators(*tables, LINE, GAP_SUFFIXES, row_keys=[ROW_KEY])
 
 
 _INDICATORS = {
@@ -100,13 +101,14 @@ _INDICATORS = {
     if name not in ("row_no", "cosmic_id")
 }
 JOIN_NULL_INDICATORS_SQL = f"""
-    SELECT cosmic_id, {", ".join(f"{flag} AS {name}" for name, flag in _INDICATORS.items())}
+    SELECT row_no, cosmic_id, {", ".join(f"{flag} AS {name}" for name, flag in _INDICATORS.items())}
     FROM {RESPONSES} r JOIN cell_lines c USING (cosmic_id)"""
 
 
 def missingness_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation between the gaps of every two columns of the wide table and the cell-line table."""
-    return missingness.missingness_correlation(*_measurements_and_lines(spark, data_dir), LINE, GAP_SUFFIXES)
+    responses, cell_lines = read_tables(spark, data_dir, "responses", "cell_lines").values()
+    return missingness.missingness_correlation(responses.drop(ROW_KEY), cell_lines, LINE, GAP_SUFFIXES)
 
 
 MISSINGNESS_CORRELATION_SQL = f"""
@@ -122,7 +124,3 @@ MISSINGNESS_CORRELATION_SQL = f"""
         sum(a.n * a.centred * b.centred) / nullif(sqrt(sum(a.n * a.centred ^ 2) * sum(a.n * b.centred ^ 2)), 0)
             AS correlation
     FROM flags a JOIN flags b USING (pattern) GROUP BY 1, 2"""
-
-
-def _measurements_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "responses").drop(ROW_KEY), read_table(spark, data_dir, "cell_lines")

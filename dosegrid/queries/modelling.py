@@ -20,7 +20,7 @@ from dosegrid.screen import (
     modelling_rows,
     split_responses,
 )
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, read_tables
 
 _BASE_FEATURES = (CANCER_TYPE, DRUG)
 
@@ -91,5 +91,16 @@ def cell_line_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.cluster_cell_lines(spark, read_table(spark, data_dir, "responses"))
 
 
+def job_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the tuning job, and give the linear model's errors per penalty and fold of cell lines."""
+    return modelling.select_model(spark, read_table(spark, data_dir, "responses"))
+
+
+def job_rank_untested_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scoring job, and give each cell line's 15 most promising untested drugs."""
+    tables = read_tables(spark, data_dir, "responses", "curve_fits")
+    return modelling.rank_untested_drugs(spark, **tables).drop("yardstick")
+
+
 def _with_cancer_and_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_missing(split_responses(read_table(spark, data_dir, "responses")), [*_BASE_FEATURES, TARGET])

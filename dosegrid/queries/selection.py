@@ -22,7 +22,7 @@ from dosegrid.screen import (
     UNKNOWN,
     most_frequent_cancer_types,
 )
-from dosegrid.sources.tables import read_table
+from dosegrid.sources.tables import read_table, table_location
 
 # What the curve fits call the drug annotations, and what the wide table calls them.
 WIDE_TABLE_NAMES = {"putative_target": "drug_target", "pathway_name": "pathway"}
@@ -75,7 +75,7 @@ RENAME_COLUMNS_SQL = f"SELECT * RENAME (putative_target AS drug_target, pathway_
 
 def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curve's cancer label: the readable name if the table has such a column, else the code."""
-    fits = read_table(spark, data_dir, "curve_fits")
+    fits = spark.read.parquet(table_location(data_dir, "curve_fits"))
     return project(fits, CURVE, label=quote(columns.resolve_column(fits, CANCER_NAME, CANCER_TYPE)))
 
 

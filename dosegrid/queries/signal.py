@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosegrid.jobs.screening import screen_biomarkers
 from dosegrid.operators import signal, variance
 from dosegrid.operators.boxes import BOX
+from dosegrid.operators.correlation import correlate_columns
 from dosegrid.operators.filters import keep_values
 from dosegrid.operators.variance import Support
 from dosegrid.plans.sized import pin
@@ -93,9 +95,9 @@ def top_signal_drilldown(
     spark: SparkSession, data_dir: str, pairs: int = 6, min_total: int = 2000, min_per_category: int = 50
 ) -> DataFrame:
     """Box statistics per category for the strongest `pairs` of cancer type and feature."""
-    rows = signal.stack_features(read_table(spark, data_dir, "responses"), CANCER_TYPE, LINE_FEATURES, TARGET)
+    rows = signal.stack_features(read_table(spark, data_dir, "responses"), [CANCER_TYPE], LINE_FEATURES, TARGET)
     cells = pin(signal.feature_cells(rows, CANCER_TYPE, TARGET, Support(min_total, min_per_category), BOX).frame)
-    return signal.strongest_signal_boxes(rows, cells, CANCER_TYPE, TARGET, pairs)
+    return signal.strongest_signal_boxes(rows, cells, [CANCER_TYPE], TARGET, signal.Drilldown(pairs))
 
 
 TOP_SIGNAL_DRILLDOWN_SQL = f"""
@@ -109,12 +111,19 @@ TOP_SIGNAL_DRILLDOWN_SQL = f"""
 
 
 def stratum_drilldown(
-    spark: SparkSession, data_dir: str, cancer_type: str | None = None, feature: str = "tissue_2"
+    spark: SparkSession,
+    data_dir: str,
+    cancer_type: str | None = None,
+    feature: str = "tissue_2",
+    target: str = TARGET,
+    min_per_category: int = 50,
+    categories: int = 8,
 ) -> DataFrame:
-    """Box statistics for the largest categories of a feature in one cancer type, by default the most frequent."""
+    """Box statistics for the largest `categories` of a feature in one cancer type, by default the most frequent."""
     responses = read_table(spark, data_dir, "responses")
     chosen = most_frequent_cancer_types(responses, 1) if cancer_type is None else [cancer_type]
-    return signal.category_boxes(keep_values(responses, {CANCER_TYPE: chosen}), CANCER_TYPE, feature, TARGET)
+    stratum = keep_values(responses, {CANCER_TYPE: chosen})
+    return signal.category_boxes(stratum, CANCER_TYPE, feature, target, min_per_category, categories)
 
 
 STRATUM_DRILLDOWN_SQL = f"""
@@ -168,3 +177,42 @@ MEDIAN_SPREAD_SQL = f"""
         SELECT pathway, tcga_desc, median(ln_ic50) AS middle FROM {RESPONSES}
         WHERE pathway NOTNULL AND tcga_desc NOTNULL GROUP BY 1, 2 HAVING count(ln_ic50) >= 50)
     GROUP BY 1 HAVING count(*) >= 2"""
+
+
+def job_biomarker_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the screening job: which cell-line features shift each drug's curve area within a cancer type."""
+    return screen_biomarkers(spark, read_table(spark, data_dir, "responses"))
+
+
+_SCREENED_ROWS = f"""(
+    FROM (
+        SELECT drug_id, tcga_desc, feature, category, auc AS y
+        FROM {RESPONSES} UNPIVOT (category FOR feature IN (msi, tissue_1, tissue_2, growth, medium))
+        WHERE drug_id NOTNULL AND tcga_desc NOTNULL AND auc NOTNULL
+        QUALIFY count(*) OVER (PARTITION BY drug_id, tcga_desc, feature) >= 30
+            AND count(*) OVER (PARTITION BY drug_id, tcga_desc, feature, category) >= 5)
+    QUALIFY count(DISTINCT category) OVER (PARTITION BY drug_id, tcga_desc, feature) >= 2)"""
+_SCREENED = EFFECT_SIZES.replace("median(y) OVER own", "round(median(y) OVER own, 9)")
+JOB_BIOMARKER_SCREEN_SQL = f"""
+    SELECT drug_id, tcga_desc, feature, n AS n_used, k AS k_categories, eta2, p_value,
+        if(p_value ISNULL, NULL, min(adjusted) OVER (ORDER BY p_value DESC)) AS q_value,
+        median_range, lowest_median_cat, highest_median_cat
+    FROM (
+        SELECT *, p_value * count(p_value) OVER () / count(p_value) OVER (ORDER BY p_value) AS adjusted
+        FROM (
+            SELECT *, {_P_VALUE} AS p_value
+            FROM {_SCREENED.format(rows=_SCREENED_ROWS, keys="drug_id, tcga_desc, feature")}))"""
+
+
+def drug_response_correlation(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
+    """For every two drugs that share `min_lines` cell lines, how alike those lines respond to them."""
+    pairs = correlate_columns(read_table(spark, data_dir, "responses"), LINE, DRUG, TARGET, min_lines)
+    return pairs.toDF("drug_a", "drug_b", "n_lines", "correlation")
+
+
+DRUG_RESPONSE_CORRELATION_SQL = f"""
+    WITH cells AS (SELECT cosmic_id, drug_id, avg(ln_ic50) AS y FROM {RESPONSES} WHERE ln_ic50 NOTNULL GROUP BY 1, 2)
+    SELECT a.drug_id AS drug_a, b.drug_id AS drug_b, count(*) AS n_lines,
+        if(count(DISTINCT round(a.y, 9)) > 1 AND count(DISTINCT round(b.y, 9)) > 1, corr(a.y, b.y), NULL) AS correlation
+    FROM cells a JOIN cells b ON a.cosmic_id = b.cosmic_id AND a.drug_id < b.drug_id
+    GROUP BY 1, 2 HAVING n_lines >= 3"""

@@ -1,7 +1,9 @@
 """The queries over delivered files, each against a file-by-file computation in plain Python."""
 
+import hashlib
 import io
 import re
+import statistics
 import zipfile
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +15,7 @@ import pytest
 
 from dosegrid.queries import features, ingestion, merging, missingness, streams
 from dosegrid.screen import LINE_FEATURES, MODEL_FEATURES
-from dosegrid.sources.layouts import CELL_LINE_SHEETS, CURVE_FIT_FILES, NULL_WORDS, RESPONSE_FILES
+from dosegrid.sources.layouts import CELL_LINE_SHEETS, CURVE_FIT_FILES, NULL_WORDS, RESPONSE_FILES, Layout
 from tests import files
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.screens import read_rows
@@ -29,6 +31,8 @@ QUERIES = (
     ingestion.infer_csv_schema,
     ingestion.require_columns,
     ingestion.load_deliveries,
+    ingestion.job_profile_deliveries,
+    features.job_prepare_inferred,
     merging.job_merge_encode,
     missingness.job_missingness,
     features.transform_new_files,
@@ -64,6 +68,23 @@ def members(data_dir: str, layout: str) -> dict[int, tuple]:
     return {file["file_id"]: files.first_csv_member(file["file_bytes"]) for file in chosen}
 
 
+def own_columns(header: files.Record, records: dict[int, files.Record]) -> dict[str, dict[int, str | None]]:
+    """For each header, its field in each record that is not too long."""
+    names = {name: name for name in header if name is not None}
+    layout = Layout("own", dict.fromkeys(names, "string"), names)
+    rows = {number: row for number, record in records.items() if (row := files.typed(header, record, layout))}
+    return {name: {number: row[name] for number, row in rows.items()} for name in names}
+
+
+def own_csv_columns(content: bytes | None) -> dict[str, dict[int, str | None]]:
+    header, *records = files.csv_records(content) or [[]]
+    return own_columns(header, dict(enumerate(records, start=1)))
+
+
+def most_frequent(values: list[str]) -> str:
+    return max(sorted(set(values)), key=Counter(values).get)
+
+
 def test_csv_files_become_typed_rows(answer, data_dir):
     expected = [(*position, *row.values()) for position, row in csv_rows(data_dir).items()]
     assert_same_rows(answer(ingestion.scan_csv), expected)
@@ -236,3 +257,64 @@ def test_streamed_files_get_the_codes_of_the_wide_table(answer, data_dir):
         and row["ln_ic50"] is not None
     ]
     assert_same_rows(answer(streams.stream_clean_encode), expected)
+
+
+def test_every_column_of_every_file_is_profiled(answer, data_dir):
+    tables = {("csv_files", f["file_id"]): own_csv_columns(f["file_bytes"]) for f in read_rows(data_dir, "csv_files")}
+    for layout in LAYOUTS:
+        tables |= {("zip_files", file): own_csv_columns(text) for file, (_, text) in members(data_dir, layout).items()}
+    for file in read_rows(data_dir, "xlsx_files"):
+        rows = files.sheet_rows(file["file_bytes"]) or {}
+        tables["xlsx_files", file["file_id"]] = own_columns(rows.pop(1, []), rows)
+
+    def report(fields: list[str | None]) -> tuple:
+        present = [field for field in fields if field is not None]
+        sizes = len(fields), len(fields) - len(present)
+        if not all(map(files.is_number, present)):
+            return "categorical", *sizes, len(set(present)), *[None] * 7, most_frequent(present)
+        numbers = list(map(float, present))
+        mean, std = statistics.mean(numbers) if numbers else None, statistics.stdev(numbers) if numbers[1:] else None
+        quartiles = np.quantile(numbers, [0, 0.25, 0.5, 0.75, 1]).tolist() if numbers else [None] * 5
+        return "numeric", *sizes, len(set(numbers)), mean, std, *quartiles, None
+
+    expected = [
+        (*file, header, *report(list(fields.values())))
+        for file, columns in tables.items()
+        for header, fields in columns.items()
+        if header
+    ]
+    assert_same_rows(answer(ingestion.job_profile_deliveries), expected)
+
+
+def test_files_are_prepared_with_whatever_columns_they_have(answer, data_dir):
+    rows = defaultdict(dict)
+    for file in read_rows(data_dir, "csv_files"):
+        for header, fields in own_csv_columns(file["file_bytes"]).items():
+            for number, field in fields.items():
+                rows[file["file_id"], number] |= {} if field is None else {header: field}
+    by_digest = sorted(rows, key=lambda key: hashlib.md5(b"42:%d:%d" % key).digest())
+    test = set(by_digest[: -(-len(rows) // 5)])
+    train = [row for key, row in rows.items() if key not in test]
+    headers = sorted({header for row in train for header in row} - {"LN_IC50", "COSMIC_ID", "DRUG_ID"})
+    numeric = [name for name in headers if all(files.is_number(row.get(name, "0")) for row in rows.values())]
+
+    scaled, hot, n_slots = defaultdict(list), defaultdict(list), len(numeric)
+    for name in headers:
+        seen = [row[name] for row in train if name in row]
+        if name in numeric:
+            median = statistics.median(map(float, seen))
+            filled = [float(row.get(name, median)) for row in train]
+            centre, scale = statistics.mean(filled), statistics.pstdev(filled) or 1
+            for key, row in rows.items():
+                scaled[key].append((float(row.get(name, median)) - centre) / scale)
+        else:
+            slots, mode = {value: [n_slots + n] for n, value in enumerate(sorted(set(seen)))}, most_frequent(seen)
+            n_slots += len(slots)
+            for key, row in rows.items():
+                hot[key] += slots.get(row.get(name, mode), [])
+    targets = {key: float(row["LN_IC50"]) for key, row in rows.items() if files.is_number(row.get("LN_IC50", ""))}
+    splits = {key: "test" if key in test else "train" for key in rows}
+    assert_same_rows(
+        [(*row[:4], *row[4], *row[5:]) for row in answer(features.job_prepare_inferred)],
+        [(*key, splits[key], targets.get(key), *scaled[key], hot[key], n_slots) for key in rows],
+    )

@@ -1,26 +1,47 @@
 """What the jobs write and report besides their results, and how they fail, repeat and resume."""
 
 import logging
+import shutil
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dosegrid import cli
-from dosegrid.jobs import charts, cleaning, curation, deliveries, exploration, features, gaps, ingest, merging
+from dosegrid.jobs import (
+    charts,
+    cleaning,
+    curation,
+    deliveries,
+    exploration,
+    features,
+    file_reports,
+    gaps,
+    ingest,
+    merging,
+    screening,
+)
 from dosegrid.operators.encoding import Codebook
 from dosegrid.operators.quality import DataQualityError
+from dosegrid.operators.signal import Drilldown
+from dosegrid.operators.variance import Support
+from dosegrid.plans.parallel import concurrently
 from dosegrid.queries import categories, signal
 from dosegrid.queries import charts as chart_queries
 from dosegrid.queries import cleaning as cleaning_queries
+from dosegrid.queries.catalog import all_queries
 from dosegrid.queries.features import FEATURE_NAMES_SQL
+from dosegrid.queries.groups import PATHWAY_RANKING_SQL, PIVOT_MEDIAN_SQL
 from dosegrid.queries.profiling import TARGET_DISTRIBUTION_SQL
+from dosegrid.sources.layouts import OwnColumns
 from dosegrid.sources.outputs import Run, current_run, finished_runs
 from dosegrid.sources.tables import table_location
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.files import csv_bytes
-from tests.screens import read_rows
+from tests.screens import read_rows, write_table
 
 
 @pytest.fixture
@@ -47,6 +68,7 @@ def test_exploration_writes_every_report_and_names_what_it_skips(spark, awkward_
     for table, sql in {
         "target": TARGET_DISTRIBUTION_SQL,
         "box_stats": chart_queries.BOX_STATS_SQL,
+        "median_cells": PIVOT_MEDIAN_SQL,
         "rare_categories": categories.RARE_CATEGORIES_SQL,
         "rarest_categories": categories.RAREST_CATEGORIES_SQL,
         "extreme_categories": categories.EXTREME_CATEGORIES_SQL,
@@ -54,6 +76,9 @@ def test_exploration_writes_every_report_and_names_what_it_skips(spark, awkward_
         "signal_drilldown": signal.TOP_SIGNAL_DRILLDOWN_SQL,
     }.items():
         assert_matches_sql(run.read(table), sql, awkward_dir)
+    pathways = run.read("pathway_summary").selectExpr("category AS pathway_name", "n_rows AS n", "median", "rank_no")
+    assert_matches_sql(pathways, PATHWAY_RANKING_SQL, awkward_dir)
+    assert run.read("target_histogram").groupBy().sum("n").first()[0] == run.read("target").first().n
 
 
 def test_cleaning_reads_csv_and_goes_on_without_absent_features(spark, tmp_path, output, caplog):
@@ -72,6 +97,106 @@ def test_cleaning_reads_csv_and_goes_on_without_absent_features(spark, tmp_path,
     assert Codebook.load(run).vocabularies["drug_target"].n_categories == 2
 
 
+def test_jobs_give_the_same_result_from_a_csv_copy(spark, awkward_dir, tmp_path):
+    def restyled(value: object) -> object:
+        """Line breaks become CRLF. Empty texts and NaN become null, which is how CSV reads them."""
+        if isinstance(value, str):
+            return value.replace("\n", "\r\n") or None
+        return None if pd.isna(value) else value
+
+    for name in ("responses", "curve_fits", "cancer_codes"):
+        rows = [{column: restyled(row[column]) for column in row} for row in read_rows(awkward_dir, name)[:600]]
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+        (tmp_path / f"{name}.csv").write_bytes(csv_bytes([rows[0], *(row.values() for row in rows)], "\r\n"))
+
+    def results(extension: str) -> list[list[tuple]]:
+        fits, codes, wide = (f"{tmp_path}/{name}.{extension}" for name in ("curve_fits", "cancer_codes", "responses"))
+        return concurrently(
+            spark,
+            lambda: rows_of(exploration.explore(spark, fits, codes, wide)),
+            lambda: rows_of(cleaning.clean_and_encode(spark, wide)),
+            lambda: rows_of(features.prepare_features(spark, wide)),
+        )
+
+    for from_csv, from_parquet in zip(results("csv"), results("parquet"), strict=True):
+        assert_same_rows(from_csv, from_parquet)
+
+
+def test_ready_made_queries_see_that_a_column_is_absent(spark, awkward_dir, tmp_path, caplog):
+    def lacking(column: str) -> str:
+        folder = shutil.copytree(awkward_dir, tmp_path / column)
+        path = table_location(folder, "responses")
+        pq.write_table(pq.read_table(path).drop_columns(column).slice(0, 200), path)
+        return str(folder)
+
+    queries = all_queries()
+    with pytest.raises(KeyError, match="the left table lacks cosmic_id"):
+        queries["join_with_suffixes"](spark, lacking("cosmic_id"))
+    with pytest.raises(KeyError, match="lacks ln_ic50; its columns are row_no, cosmic_id"):
+        queries["job_prepare_features"](spark, lacking("ln_ic50"))
+    folder = lacking("msi")
+    with caplog.at_level(logging.WARNING):
+        assert "msi_enc" not in queries["job_clean_encode"](spark, folder).columns
+        assert queries["job_eda_report"](spark, folder).where("section = 'categories'").count() == 7
+    assert caplog.text.count("responses lacks msi") == 2
+
+
+def test_commands_take_their_own_target_stratum_headers_and_schema(spark, tmp_path, output):
+    rows = [["Tumour", "Area", "ploidy"], ["b", 0.5, 4], ["NA", 0.1, 2], ["a", 0.7, 2]]
+    (tmp_path / "own.csv").write_bytes(csv_bytes(rows))
+    arguments = ["--responses", str(tmp_path / "own.csv"), "--output", output, "--target", "auc"]
+    arguments += ["--headers", "auc=Area", "site=Tumour", "--schema", "site string, ploidy bigint"]
+    cli.main(["clean-and-encode", *arguments, "--stratum", "site", "--features", "site", "ploidy"])
+    assert_same_rows(current_run(spark, output).read("model_table"), [(1, 1, 1, 0.5), (3, 0, 0, 0.7)])
+    cli.main(["prepare-features", *arguments])
+    assert current_run(spark, output).read("sets").columns[2:4] == ["auc", "ploidy_scaled"]
+
+
+def test_inferred_preparation_reports_roles_and_yields_to_a_schema(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    records = "1,7,x,2,1,\n>3,7,x,2,2,\n" * 3 + "1,,,,,,\n"
+    (tmp_path / "in" / "a.csv").write_text(f"Y,plate,split,Dose,id,blank\n{records}")
+    own = OwnColumns("plate string", {"dose": "Dose"})
+    sets = features.prepare_inferred(spark, str(tmp_path / "in"), output, "Y", ["id"], own)
+    assert_same_rows(sets.select("target", "scaled", "hot_slots"), [(1.0, [0.0], [1, 2]), (None, [0.0], [1, 2])] * 3)
+    figures = current_run(spark, output).figures
+    roles = {"dose": "numeric", "Y": "target", "blank": "unused", "id": "identifier"}
+    roles |= {"plate": "text", "split (2)": "text"}
+    assert {name: column["role"] for name, column in figures["columns"].items()} == roles
+    assert figures["records"]["bad_records"] == 1
+    with pytest.raises(KeyError, match="lack LN_IC50; their columns are Dose, Y, blank"):
+        features.prepare_inferred(spark, str(tmp_path / "in"), output)
+
+
+def test_screening_by_hand(spark, table, output, caplog):
+    areas = {"a": [1, 2, 3, 7, 8, 9], "b": [1, 2, 3, 2, 3, 4], "constant": [5] * 6}
+    rows = [(site, "xy"[n // 3], float(area)) for site, own in areas.items() for n, area in enumerate(own)]
+    screen = partial(screening.screen_biomarkers, spark, table("site string, msi string, auc double", rows), output)
+    tests = screen(strata=["site"], features=["msi", "ploidy"], support=Support(6, 3), drilldown=Drilldown(pairs=1))
+    found = {row.site: row for row in tests.collect()}
+    assert (found["a"].eta2, found["a"].median_range, found["a"].highest_median_cat) == (pytest.approx(54 / 58), 6, "y")
+    assert [found[site].q_value / found[site].p_value for site in "ab"] == pytest.approx([2, 1])
+    assert found["constant"].q_value is None
+
+    run = current_run(spark, output)
+    assert (run.figures["skipped_features"], run.figures["tests"]["n_discoveries"]) == (["ploidy"], 1)
+    assert_same_rows(run.read("drilldown").select("site", "category", "median"), [("a", "x", 2.0), ("a", "y", 8.0)])
+    with caplog.at_level(logging.WARNING):
+        assert screen(strata=["site"], features=["ploidy"]).collect() == []
+    assert "no stratum has enough rows" in caplog.text
+    with pytest.raises(KeyError, match="lacks drug_id, tcga_desc"):
+        screen()
+
+
+def test_every_file_without_a_report_is_named(spark, at, output):
+    reports = file_reports.profile_deliveries(spark, at("csv_files"), at("zip_files"), at("xlsx_files"), output)
+    files = current_run(spark, output).read("files")
+    assert files.count() == 9 + 9 + 4
+    reported = reports.select("source", "file_name", "file_id").distinct()
+    assert_same_rows(files.where("reason IS NULL").select(reported.columns), rows_of(reported))
+    assert rows_of(files.where("n_bad > 0").select("file_name", "n_bad")) == [("lab/2.csv", 1)]
+
+
 def test_cleaning_writes_nothing_if_a_kept_row_lacks_its_target(spark, table, output):
     rows = table("row_no bigint, tcga_desc string, ln_ic50 double", [(1, "a", float("nan"))])
     with pytest.raises(DataQualityError):
@@ -157,7 +282,9 @@ def test_a_stopped_load_resumes_to_the_same_tables(spark, at, tmp_path, output,
 
     assert_same_rows(deliveries.load_deliveries(spark, *sources, output), expected)
     commits = len(list(finished_runs(spark, output)))
-    assert_same_rows(deliveries.load_deliveries(spark, *sources, output), expected)
+    untouchable = F.expr("CAST(raise_error('bytes were read') AS binary)")
+    listings = (spark.read.parquet(source).withColumn("file_bytes", untouchable) for source in sources)
+    assert_same_rows(deliveries.load_deliveries(spark, *listings, output), expected)
     assert len(list(finished_runs(spark, output))) == commits
     for table in ("responses", "curve_fits", "cell_lines"):
         resumed, in_one_go = (deliveries.read_loaded(spark, place, table) for place in (output, untroubled))
@@ -173,7 +300,7 @@ def test_complete_rows_of_both_tables_are_written_and_counted(spark, sample_dir,
     assert run.read("cell_lines").count() == len(lines.dropna())
 
 
-def test_the_ranking_is_written_in_order(spark, at, output):
+def test_the_ranking_is_written_in_order(spark, at, output, either_plan):
     curation.rank_by_sensitivity(spark, at("curve_fits"), output)
     run = current_run(spark, output)
     parts = sorted(Path(run.path("ranking")).glob("*.parquet"))

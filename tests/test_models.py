@@ -1,9 +1,14 @@
 """Models against exact least squares in NumPy, and by their accuracy on held-out rows."""
 
+import hashlib
 import math
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from dosegrid.jobs import modelling as jobs
@@ -14,12 +19,14 @@ from dosegrid.models.factorization import FactorModel, fit_factors
 from dosegrid.models.importance import permutation_importance
 from dosegrid.models.interactions import add_interactions
 from dosegrid.models.linear import fit_linear, training_cells
+from dosegrid.plans import limits
+from dosegrid.plans.settings import default_settings
 from dosegrid.queries import modelling
 from dosegrid.queries.shared_sql import IS_CLEAN, SPLIT
 from dosegrid.screen import LINE_FEATURES, MODEL_FEATURES
 from dosegrid.sources.outputs import current_run
 from dosegrid.sources.tables import table_location
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
 def split_rows(data_dir: str, condition: str) -> pd.DataFrame:
@@ -80,6 +87,82 @@ def test_a_linear_model_with_more_weights_than_the_direct_solver_takes(spark):
     assert model.predict(rows).selectExpr("max(abs(prediction - y))").first()[0] < 0.1
 
 
+def test_weights_are_the_same_on_both_sides_of_every_limit(spark):
+    features = spark.range(3000).selectExpr("id", "int(sqrt(id) / 9) AS a", "a DIV 2 AS nested_in", "id % 3 AS b")
+    rows = features.selectExpr("*", "a + 2 * b + sin(id) AS y")
+
+    def weights() -> dict:
+        model = fit_linear(training_cells(rows, ["a", "nested_in", "b"], "y", ""), ["a", "nested_in", "b"], "")
+        return {(term, category): weight for term, category, _, weight in rows_of(model.weights.frame)}
+
+    expected = weights()
+    with default_settings(spark, {limits.DENSE_WEIGHTS: "4", limits.TASK_ROWS: "8", limits.BROADCAST_BYTES: "0"}):
+        assert weights() == pytest.approx(expected, abs=1e-7)
+
+
+def test_model_queries_are_the_same_on_both_sides_of_every_limit(spark, awkward_dir):
+    names = ("linear_response_model", "nonlinear_response_model", "feature_ablation", "feature_importance")
+
+    def answers() -> list[pd.DataFrame]:
+        with ThreadPoolExecutor(len(names)) as pool:
+            tables = pool.map(lambda name: to_pandas(getattr(modelling, name)(spark, awkward_dir)), names)
+        return [table.sort_values(list(table.select_dtypes(exclude=float)), ignore_index=True) for table in tables]
+
+    expected = answers()
+    with default_settings(spark, {limits.DENSE_WEIGHTS: "40", limits.TASK_ROWS: "500", limits.BROADCAST_BYTES: "8000"}):
+        for found, wanted in zip(answers(), expected, strict=True):
+            pd.testing.assert_frame_equal(found, wanted, rtol=0, atol=1e-6)
+
+
+def test_the_sweep_is_exact_ridge_regression_on_unseen_cell_lines(spark, awkward_dir, tmp_path):
+    sweep = jobs.select_model(spark, table_location(awkward_dir, "responses"), str(tmp_path), (0.1, 1000), folds=3)
+    rows = split_rows(awkward_dir, f"cosmic_id NOTNULL AND {IS_CLEAN}")
+    folds = rows.cosmic_id.map(lambda line: int(hashlib.md5(b"42:%d" % line).hexdigest()[:8], 16) % 3)
+    design = pd.get_dummies(rows[list(MODEL_FEATURES)].fillna("UNKNOWN")).assign(intercept=True).to_numpy(float)
+
+    def errors(penalty: float, train: pd.Series) -> pd.Series:
+        gram = design[train].T @ design[train] + np.diag([penalty] * (design.shape[1] - 1) + [0])
+        return design @ np.linalg.solve(gram, design[train].T @ rows.ln_ic50[train]) - rows.ln_ic50
+
+    expected = []
+    for penalty, fold in product((0.1, 1000.0), range(3)):
+        test, misses = folds == fold, errors(penalty, folds != fold)
+        expected.append((penalty, fold, int(sum(~test)), int(sum(test)), rmse(misses[~test]), rmse(misses[test])))
+    best = min((0.1, 1000.0), key=lambda penalty: sum(row[-1] for row in expected if row[0] == penalty))
+    assert_same_rows(sweep, [(*row, row[0] == best) for row in expected])
+
+    run = current_run(spark, str(tmp_path))
+    assert run.read("held_out_errors").groupBy().sum("n").first()[0] == len(rows)
+    refitted = to_pandas(EffectsModel.load(run).predict(spark.createDataFrame(pa.table(rows))))
+    assert rmse(refitted.prediction - refitted.ln_ic50) == pytest.approx(rmse(errors(best, folds >= 0)))
+
+
+def test_shortlists_are_the_lowest_predictions_and_beat_the_yardstick(spark, sample_dir, tmp_path):
+    # The error is only telling on a screen large enough for the curve fits to measure hundreds of listed pairs.
+    screen = str(Path(sample_dir).with_name("sf0.1"))
+    sources = (table_location(screen, name) for name in ("responses", "curve_fits"))
+    lists = to_pandas(jobs.rank_untested_drugs(spark, *sources, str(tmp_path)))
+    rows = split_rows(screen, "cosmic_id NOTNULL AND drug_id NOTNULL")
+    pair = ["cosmic_id", "drug_id"]
+    every_pair = pd.MultiIndex.from_product([rows[key].unique() for key in pair], names=pair)
+    untested = every_pair.difference(pd.MultiIndex.from_frame(rows[pair])).to_frame(index=False)
+
+    run = current_run(spark, str(tmp_path))
+    scored = to_pandas(FactorModel.load(run).predict(spark.createDataFrame(pa.table(untested))))
+    scored["n_candidates"] = scored.groupby("cosmic_id").drug_id.transform("size")
+    lowest = scored.sort_values(["cosmic_id", "prediction", "drug_id"]).groupby("cosmic_id").head(15)
+    in_order = lists.sort_values(["cosmic_id", "rank_no"], ignore_index=True)
+    pd.testing.assert_frame_equal(in_order[lowest.columns], lowest.reset_index(drop=True))
+
+    figures = run.figures["shortlists"]
+    assert figures["n_measured"] > 200 and figures["prediction_rmse"] < figures["yardstick_rmse"]
+    measured = pd.read_parquet(table_location(screen, "curve_fits")).groupby(pair).ln_ic50.mean()
+    np.testing.assert_allclose(lists.measured, measured.reindex(pd.MultiIndex.from_frame(lists[pair])))
+    by_drug_mean = untested.assign(mean=untested.drug_id.map(rows.groupby("drug_id").ln_ic50.mean()))
+    plain_lists = by_drug_mean.sort_values("mean").groupby("cosmic_id").head(15)
+    assert lists.measured.mean() < measured.reindex(pd.MultiIndex.from_frame(plain_lists[pair])).mean() + 0.5
+
+
 def test_each_ablation_reaches_its_least_squares_error(spark, data_dir):
     rows = split_rows(data_dir, "tcga_desc NOTNULL AND drug_id NOTNULL")
     train = rows[rows.split == "train"]

@@ -1,7 +1,8 @@
 """The building blocks for scale give the same answers on their small-table and large-table plans."""
 
 import math
-from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,11 +18,26 @@ from dosegrid.plans.quantiles import describe_groups, describe_small_groups
 from dosegrid.plans.scratch import scratch_location, shared_folder
 from dosegrid.plans.settings import default_settings
 from dosegrid.plans.sized import pin
-from dosegrid.plans.windows import number_rows, ranked, top_per_group, with_totals
+from dosegrid.plans.windows import number_rows, ranked, running, top_per_group, with_totals
 from dosegrid.queries.catalog import all_queries, sql_definition
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 QUANTILES = {"low": 0.0, "p10": 0.1, "median": 0.5, "p99": 0.99, "high": 1.0}
+ONE_QUERY_PER_FAMILY = (
+    "job_biomarker_screen",
+    "within_group_signal",
+    "box_stats",
+    "standard_scale",
+    "target_encode",
+    "value_counts",
+    "ordinal_encode",
+    "missingness_correlation",
+    "join_with_suffixes",
+    "upsert_refits",
+    "sensitivity_ranking",
+    "density_curve",
+    "stratified_evaluation",
+)
 
 
 def expected_quantiles(groups: dict[str, list]) -> list[tuple]:
@@ -89,14 +105,25 @@ def test_salting_changes_no_row_of_a_join(table, tight_limits, how, nulls_match)
     assert_same_rows(salted_join(left, right, ["k"], how, nulls_match), rows_of(plain))
 
 
-def test_a_key_that_multiplies_is_shared_among_tasks(spark):
-    left, right = (spark.range(300).selectExpr("id DIV 1000 AS k", f"id AS {name}") for name in "ab")
-    with default_settings(spark, {limits.TASK_ROWS: "1000"}):
-        joined = salted_join(left, right, ["k"], nulls_match=True)
-    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
-    assert plan_of(joined).count("hashpartitioning") == 2
-    assert per_task.total() == 90_000
-    assert max(per_task.values()) < 90_000 * 0.6
+@pytest.mark.parametrize("value", ["id", "0"], ids=["distinct rows", "equal rows"])
+def test_a_key_that_multiplies_is_shared_evenly_among_tasks(spark, value):
+    left, right = (spark.range(0, 3000, 1, 1).selectExpr("id DIV 9000 AS k", f"{value} AS {name}") for name in "ab")
+    joined = salted_join(left, right, ["k"], nulls_match=True)
+    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 9_000_000
+    assert len(per_task) >= 18 and max(per_task) <= limits.task_rows(spark)
+
+
+def test_a_join_without_hot_keys_is_left_to_the_optimizer(spark):
+    joined = salted_join(spark.range(1000), spark.range(5).selectExpr("id", "id AS v"), ["id"])
+    assert "BroadcastHashJoin" in plan_of(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_lookup_changes_no_row(table, tight_limits, how):
+    rows = table("k string, a int", [("hot", n % 7) for n in range(60)] + [(None, 1)] * 20 + [("cold", 1), ("l", 1)])
+    entries = table("k string, b int", [("hot", 0)] * 25 + [(None, 0), ("cold", 2), ("r", 3)])
+    assert_same_rows(lookup(rows, pin(entries), ["k"], how), rows_of(rows.join(entries, "k", how)))
 
 
 def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark):
@@ -128,7 +155,7 @@ def test_ranks_and_totals_per_group(table, either_plan):
     assert_same_rows(ranked(totalled, ["g"], [F.desc("x")]).frame, expected)
 
 
-def test_numbering_spreads_even_identical_rows_over_tasks(spark):
+def test_numbering_spreads_even_identical_rows_over_tasks(spark, either_plan):
     numbered = number_rows(spark.range(0, 9000, 1, 12).selectExpr("IF(id % 3 = 0, id, 4500) AS x"), [], ["x"])
     rows = rows_of(numbered.select("rank_no", "x", F.spark_partition_id()))
     assert [rank for rank, _, _ in rows] == list(range(1, 9001))
@@ -137,16 +164,28 @@ def test_numbering_spreads_even_identical_rows_over_tasks(spark):
     assert "Window" not in plan_of(numbered)
 
 
+@pytest.mark.parametrize(("function", "step"), [("sum", None), ("min", min), ("max", max)])
+def test_running_aggregates_carry_on_across_slices(table, function, step):
+    values = np.random.default_rng(2).integers(-99, 99, 50).tolist()
+    rows = table("slice int, place int, x int", [(place // 7, place, x) for place, x in enumerate(values)])
+    found = running(rows, ["slice"], "place", function, so_far="x").select("place", "so_far")
+    assert_same_rows(found, enumerate(accumulate(values, step)))
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).selectExpr("id % 2 AS g", "id"), ["g"], [F.desc("id")], 2)
     assert "Partial" in plan_of(top)
     assert_same_rows(top, [(0, 98, 1), (0, 96, 2), (1, 99, 1), (1, 97, 2)])
 
 
-@pytest.mark.parametrize("name", ["within_group_signal", "value_counts", "ordinal_encode", "missingness_correlation"])
-def test_whole_queries_on_the_large_table_plans(spark, awkward_dir, tight_limits, name):
-    query = all_queries()[name]
-    assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
+def test_one_query_of_each_operator_family_on_the_large_table_plans(spark, awkward_dir, tight_limits):
+    def check(name: str) -> None:
+        query = all_queries()[name]
+        assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(check, name) for name in ONE_QUERY_PER_FAMILY}
+    assert {name: outcome.exception() for name, outcome in outcomes.items() if outcome.exception()} == {}
 
 
 def test_ranks_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark):
