@@ -123,7 +123,11 @@ def per_shard(sent: DataFrame, work: Callable[[pa.Table], Columns], schema: str)
 
 
 def cogroup(
-    owners: DataFrame, key: str, sent: DataFrame, work: Callable[[pa.Table, pa.Table], Columns], schema: str | StructType
+    owners: DataFrame,
+    key: str,
+    sent: DataFrame,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str | StructType,
 ) -> DataFrame:
     """The rows that `work` makes of each key's rows in `owners` and the rows sent to it. Other mail is dropped."""
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -32,7 +32,8 @@ def overlapping_corpus(seed: int = 1) -> list[Document]:
     rng.shuffle(texts)
     docs: list[Document] = list(zip(rng.sample(range(-50, 10**12), len(texts) - 1) + [-7], texts))
     alone = prose(rng, 30)
-    return [*docs, docs[3], (docs[5][0], alone), (docs[5][0], alone + " more"), (None, texts[9]), (None, prose(rng, 20))]
+    repeated_ids = [docs[3], (docs[5][0], alone), (docs[5][0], alone + " more")]
+    return [*docs, *repeated_ids, (None, texts[9]), (None, prose(rng, 20))]
 
 
 def rank(doc_id: int | None) -> float:

@@ -46,7 +46,8 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(corpus, table):
 
 
 @pytest.mark.parametrize(
-    ("labels", "toxic"), [([], False), ([(5, 0), (6, 0), (7, None), (None, 1), (8, 2)], False), ([(5, 1), (5, 1)], True)]
+    ("labels", "toxic"),
+    [([], False), ([(5, 0), (6, 0), (7, None), (None, 1), (8, 2)], False), ([(5, 1), (5, 1)], True)],
 )
 def test_odd_texts_get_a_score_even_if_there_is_little_to_learn(corpus, table, labels, toxic):
     docs = corpus(list(enumerate(ODD_TEXTS)))

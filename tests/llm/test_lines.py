@@ -32,7 +32,8 @@ def test_the_perfect_hash_takes_under_four_bits_per_key():
 @pytest.mark.parametrize("min_chars", [1, 3])
 def test_common_lines_match_brute_force(corpus, either_size, min_chars):
     rng = random.Random(min_chars)
-    stock = ["Read more", "READ MORE\r", " read more\t", "Éa", "éa", "éab", "", "  ", *(prose(rng, 3) for _ in range(25))]
+    stock = ["Read more", "READ MORE\r", " read more\t", "Éa", "éa", "éab", "", "  "]
+    stock += [prose(rng, 3) for _ in range(25)]
     texts = ["\n".join(rng.choices(stock, k=4) + [prose(rng, 5)] * rng.randint(0, 2)) for _ in range(80)]
     docs = list(enumerate([*texts, *ODD_TEXTS, "\n".join([prose(rng, 4) for _ in range(5000)] + ["only here"] * 50)]))
     docs += [docs[0]] * 12 + [(None, texts[1]), (None, texts[2]), (3, "Read more")]

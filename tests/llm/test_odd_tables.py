@@ -42,7 +42,7 @@ OPERATORS = PASSING_COLUMNS | {
 @pytest.fixture(scope="module")
 def odd_documents(table):
     text = prose(random.Random(1), 40)
-    rows = [(None,) * 5, (1, text, "aa", "s", 1), (1, text, "aa", "s", 1), (2, "", "", "", 0), (3, "x", None, None, None)]
+    rows = [(None,) * 5, *[(1, text, "aa", "s", 1)] * 2, (2, "", "", "", 0), (3, "x", None, None, None)]
     # Bytes that are not UTF-8, corrupted on purpose for the test.
     corrupt = table(DOCUMENTS, rows[1:2]).selectExpr("4L", "string(X'61FF20C3')", "lang", "source", "n_chars")
     extras = [f"{place} AS `{name.replace('`', '``')}`" for place, name in enumerate(WORKING_NAMES + RESULT_NAMES)]

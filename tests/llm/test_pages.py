@@ -51,7 +51,7 @@ def test_markup_alone(page, blocks):
     assert [text for element, text in outline.blocks if not ruled_out[element]] == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &;#!-", "div", "p", "li", "tr", "a", "script", "svg", "class"])).map("".join))
+@given(st.lists(st.sampled_from([*"<>/=\"' &;#!-", *"div p li tr a script svg class".split()])).map("".join))
 def test_any_tag_soup_can_be_read(page):
     outline = Outline(page)
     assert len(declared_surroundings(outline.elements)) == len(outline.elements)
@@ -89,5 +89,6 @@ def test_odd_pages_and_hosts_of_nothing_but_copies(table):
     long_story = [prose(random.Random(number), 40) for number in range(3000)]
     cases = [("https://mirror.test/", "<nav>menu</nav><div><p>the same story</p></div>", "the same story")] * 40
     cases += [(None, None, ""), ("", "", ""), (None, "no markup", "no markup"), ("http://[", "<nav>menu</nav>", "")]
-    cases += [("deep.test", "<div>" * 5000 + "deep", "deep"), ("long.test", "<p>".join(long_story), "\n".join(long_story))]
+    cases.append(("deep.test", "<div>" * 5000 + "deep", "deep"))
+    cases.append(("long.test", "<p>".join(long_story), "\n".join(long_story)))
     assert_extracts(table, cases)

@@ -86,6 +86,7 @@ def test_components_of_chains_and_stars_that_span_many_groups(spark, table):
 def test_exactly_one_row_of_each_group_stays(table, either_plan):
     rng = random.Random(8)
     first, second, third = (prose(rng, 50) for _ in range(3))
-    staying = [(2, first.replace("a", "A"), "x"), (5, second, "x"), (None, third, "x"), (8, None, "x"), (9, "own", None)]
+    staying = [(2, first.replace("a", "A"), "x"), (5, second, "x"), (None, third, "x")]
+    staying += [(8, None, "x"), (9, "own", None)]
     going = [(3, first, "y"), (None, first, "y"), (5, second, "x"), (None, third, "x"), (9, " ", "y")]
     assert_same_rows(drop_near_duplicates(table("doc_id bigint, text string, leads string", going + staying)), staying)
