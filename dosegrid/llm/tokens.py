@@ -1,24 +1,27 @@
 """Token ids for the documents of a block, from a vocabulary file of the `tokenizers` library."""
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from dosegrid.llm.arrays import hash_each, shard_of
-from dosegrid.llm.blocks import Block, Blocks, Columns, entries, numbers, packet_schema, packets, per_shard, reply
+from dosegrid.llm.arrays import hash_each, offsets_of, shard_of
+from dosegrid.llm.blocks import Block, Blocks, Columns, numbers, packet_schema, packets, per_shard
 
 # Ids are kept as bytes in this layout, which training code can map into memory as it is.
 TOKEN_ID = np.dtype("<u4")
 
 _SHARDS_PER_BLOCK = 0.25
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 32
 
 
 @dataclass(frozen=True)
@@ -44,40 +47,74 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each text, without special tokens. Bytes that are not UTF-8 read as U+FFFD."""
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[first : first + _TEXTS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                yield np.array(encoding.ids, TOKEN_ID).tobytes()
+        for text in texts:
+            yield np.array(self._encoding(text.decode(errors="replace")).ids, TOKEN_ID).tobytes()
+
+    def encode_words(self, words: Iterable[bytes]) -> pa.Array:
+        """The same for single words. Each call to the tokenizer is costly, so several words share one."""
+        ids, ends = array("I"), array("i", [0])
+        for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
+            encoding = self._encoding(" ".join(some))
+            starts = [start for start, _ in encoding.offsets]
+            ends.extend(len(ids) + bisect_left(starts, edge) for edge in accumulate(len(word) + 1 for word in some))
+            ids.extend(encoding.ids)
+        return _cut_at(np.asarray(ends) * TOKEN_ID.itemsize, np.asarray(ids, TOKEN_ID).tobytes())
+
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
 
 def encode_distinct_words(blocks: Blocks, vocabulary: Vocabulary) -> DataFrame:
-    """Packets that give each block the ids of its distinct words. A word's shard encodes it once for all."""
+    """Rows that give each block the ids of its distinct words. A word's shard encodes it once for all.
+
+    A block sends each shard its words as one text. The reply has their `ids` end to end, in the same
+    order, and the `sizes` that cut them apart.
+    """
     shards = blocks.shards(_SHARDS_PER_BLOCK)
 
     def ask(block: Block) -> Columns:
         words = pc.unique(_words(block).flatten())
-        recipients = shard_of(hash_each(words.to_pylist()), shards)
-        return packets(block.number, recipients, words=words, places=np.arange(len(words)))
+        sent = packets(block.number, _owners(words, shards), words=words)
+        return {**sent, "words": pc.binary_join(sent["words"], b" ")}
 
     def answer(mail: pa.Table) -> Columns:
-        words = entries(mail, "words").dictionary_encode()
-        ids = pa.array(vocabulary.encode(words.dictionary.to_pylist()), pa.binary())
-        return reply(mail, np.arange(len(words)), ids=ids.take(words.indices), places=entries(mail, "places"))
+        asked = pc.split_pattern(mail["words"].combine_chunks(), b" ")
+        words = asked.flatten().dictionary_encode()
+        ids = vocabulary.encode_words(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        return {
+            "recipient": mail["sender"],
+            "sender": mail["recipient"],
+            "shards": [shards] * mail.num_rows,
+            "ids": pc.binary_join(pa.ListArray.from_arrays(asked.offsets, ids), b""),
+            "sizes": pa.ListArray.from_arrays(asked.offsets, pc.binary_length(ids)),
+        }
 
-    asked = blocks.map(ask, packet_schema(words="binary", places="int"))
-    return per_shard(asked, answer, packet_schema(ids="binary", places="int"))
+    asked = blocks.map(ask, f"{packet_schema()}, words binary")
+    return per_shard(asked, answer, f"shards int, ids binary, {packet_schema(sizes='int')}")
 
 
 def ids_from_words(block: Block, mail: pa.Table) -> Iterable[bytes]:
     """The ids of each document of a block, put together from the replies of `encode_distinct_words`."""
-    words = _words(block)
-    ids_by_place = entries(mail, "ids").take(np.argsort(numbers(mail, "places")))
-    ids = ids_by_place.take(words.flatten().dictionary_encode().indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+    mail, per_document = mail.sort_by("sender"), _words(block)
+    replied = _cut_at(offsets_of(numbers(mail, "sizes")), b"".join(mail["ids"].to_pylist()))
+    words = per_document.flatten().dictionary_encode()
+    place_in_replies = pc.rank(_owners(words.dictionary, mail["shards"][0].as_py()), tiebreaker="first").to_numpy() - 1
+    ids = replied.take(place_in_replies).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(per_document.offsets, ids), b"").to_pylist()
 
 
 def _words(block: Block) -> pa.ListArray:
+    """Each document's words. White space at either end, and an empty text, give an empty word."""
     texts = block.rows["text"].fill_null(b"").combine_chunks().view(pa.string())
     return pc.ascii_split_whitespace(texts).cast(pa.list_(pa.binary()))
+
+
+def _owners(words: pa.Array, shards: int) -> np.ndarray:
+    return shard_of(hash_each(words.to_numpy(zero_copy_only=False)), shards)
+
+
+def _cut_at(offsets: np.ndarray, data: bytes) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -31,29 +31,46 @@ def placed(lengths: list[int]) -> list[list[Piece]]:
 def varied_documents() -> list[tuple[int, str | None]]:
     rng = random.Random(4)
     tricky = ["It's <|endoftext|> x<|startoftext|>y", "e ́ é ΟΔΟΣ İ", "12 345,6 don't　stop"]
-    return list(enumerate([*ODD_TEXTS, *tricky, prose(rng, 9000), *(prose(rng, rng.randint(1, 90)) for _ in range(200))]))
+    short = [prose(rng, rng.randint(1, 90)) for _ in range(200)]
+    return list(enumerate([*ODD_TEXTS, *tricky, prose(rng, 9000), *short]))
 
 
 @given(LENGTHS)
 def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
+    def cost(fills: list[int]) -> tuple[int, int]:
+        return sum(n * n for level, n in Counter(fills).items() if level < 12), -fills[-1]
+
     levels = []
     for length in lengths:
-        options = [(levels[:n] + levels[n + 1 :], level) for n, level in enumerate([*levels, 0]) if level + length <= 12]
-        outcomes = [[*others, level + length] for others, level in options]
-        levels = min(outcomes, key=lambda new: (sum(n * n for level, n in Counter(new).items() if level < 12), -new[-1]))
+        outcomes = [[*levels[:n], *levels[n + 1 :], level + length] for n, level in enumerate([*levels, 0])]
+        levels = min((fills for fills in outcomes if fills[-1] <= 12), key=cost)
     assert sorted(map(fill, placed(lengths))) == sorted(levels)
 
 
 @given(LENGTHS, st.sampled_from([0, 0.1, 1]))
 def test_topping_up_keeps_every_token_and_meets_the_bound(lengths, max_padding):
     sequences = top_up(placed(lengths), 12, max_padding)
-    tokens = [(piece.document, piece.start + n) for sequence in sequences for piece in sequence for n in range(piece.length)]
+    tokens = [(number, start + n) for sequence in sequences for number, start, size in sequence for n in range(size)]
     assert sorted(tokens) == [(number, n) for number, length in enumerate(lengths) for n in range(length)]
     assert all(0 < fill(sequence) <= 12 for sequence in sequences)
     assert 12 * len(sequences) - len(tokens) <= max(11, max_padding * 12 * len(sequences))
     assert max_padding < 1 or sequences == placed(lengths)
 
 
+@pytest.fixture(scope="module")
+def vocabulary() -> Vocabulary:
+    return production_vocabulary()
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \t\n\x0b\x0c\r's\u0301\u0323\u0130\u1100\u1161\u00a0")))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, text):
+    words = text.encode().split()
+    by_word = vocabulary.encode_words(words).to_pylist()
+    assert by_word == list(vocabulary.encode(words))
+    assert [b"".join(by_word)] == list(vocabulary.encode([text.encode()]))
+
+
 @pytest.mark.parametrize(("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_pieces_are_the_tokenizers_ids_in_gapless_sequences(corpus, either_size, file, by_word):
     vocabulary, docs = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / file, by_word), varied_documents()
@@ -74,7 +91,8 @@ def test_the_pieces_are_the_tokenizers_ids_in_gapless_sequences(corpus, either_s
 def test_padding_is_small_and_the_layout_of_the_input_does_not_matter(corpus):
     docs = varied_documents()
     pieces = pack_documents(corpus(docs), production_vocabulary(), 1, capacity=256)
-    assert_same_rows(pack_documents(corpus(docs[::-1]).repartition(5), production_vocabulary(), 1, 256), rows_of(pieces))
+    reordered = corpus(docs[::-1]).repartition(5)
+    assert_same_rows(pack_documents(reordered, production_vocabulary(), 1, capacity=256), rows_of(pieces))
     tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert tokens >= 0.995 * 256 * sequences
 
