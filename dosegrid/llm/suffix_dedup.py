@@ -83,26 +83,25 @@ def remove_repeated_bytes(
 
 
 def tied_suffixes(data: bytes, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Radix-sort suffixes of `data` through `depth` bytes, and return those that are still tied.
+    """Radix-sort the suffixes at some positions of `data` through `depth` bytes, and return those still tied.
 
-    Gives their indices into `suffixes` in sorted order, and whether each opens a group of equal windows.
-    Each pass splits the groups by the next digit, which is as wide as fits beside a group's number in
-    one machine word. A suffix that is left alone in its group is settled and takes no further part.
+    Gives their positions in sorted order, and whether each opens a group of equal windows. A digit is
+    eight bytes. Each pass reorders only the groups whose members differ in the next digit.
     """
-    words = _words_at_each_byte(data, ">u8")
-    members, groups = np.arange(len(suffixes)), np.zeros(len(suffixes), np.uint64)
-    digit_bytes = _WORD_BYTES - (len(suffixes).bit_length() + 7) // 8
-    for done in range(0, depth, digit_bytes):
-        bits = 8 * min(digit_bytes, depth - done)
-        keys = groups << bits | words[suffixes + done].astype(np.uint64) >> (64 - bits)
-        if (keys[1:] < keys[:-1]).any():
-            # After the first passes few groups split, and a stable sort is quick on keys that are nearly in order.
-            order = np.argsort(keys, kind="stable" if done else None)
-            keys, members, suffixes = keys[order], members[order], suffixes[order]
-        opens = first_of_runs(keys)
-        tied = ~(opens & np.roll(opens, -1))
-        members, suffixes, groups = members[tied], suffixes[tied], np.cumsum(opens[tied], dtype=np.uint64)
-    return members, first_of_runs(groups)
+    words, suffixes = _words_at_each_byte(data, ">u8"), suffixes.copy()
+    opens = np.arange(len(suffixes)) == 0
+    for done in range(0, depth, _WORD_BYTES):
+        digits = words[done:][suffixes] >> 8 * max(done + _WORD_BYTES - depth, 0)
+        bounds = np.append(np.flatnonzero(opens), len(opens))
+        splitting = np.searchsorted(bounds, np.flatnonzero(first_of_runs(digits) & ~opens)) - 1
+        splitting = splitting[first_of_runs(splitting)]
+        sizes = bounds[splitting + 1] - bounds[splitting]
+        places = ranges(bounds[splitting], sizes)
+        order = places[_order_within_groups(np.repeat(splitting, sizes), digits[places])]
+        suffixes[places] = suffixes[order]
+        opens[places] |= first_of_runs(digits[order])
+    tied = ~(opens & np.roll(opens, -1))
+    return suffixes[tied], opens[tied]
 
 
 class _Runs:
@@ -183,14 +182,13 @@ class _Search:
         ids, starts, lengths = (numbers(mail, field) for field in ("ids", "starts", "lengths"))
         sizes = pc.binary_length(contents).to_numpy()
         offsets, windows = offsets_of(sizes), np.maximum(sizes - self.depth + 1, 0)
-        suffixes, run = ranges(offsets[:-1], windows), np.repeat(np.arange(len(sizes), dtype=np.int32), windows)
+        suffixes, run_at = ranges(offsets[:-1], windows), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
-        members, opens = tied_suffixes(b"".join(contents.to_pylist()), suffixes, self.depth)
-        holders = ids[run[members]]
-        is_later = np.zeros(len(suffixes), bool)
-        is_later[members] = holders > np.minimum.reduceat(holders, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        tied, opens = tied_suffixes(b"".join(contents.to_pylist()), suffixes, self.depth)
+        holders = ids[run_at[tied]]
+        later = np.sort(tied[holders > np.minimum.reduceat(holders, np.flatnonzero(opens))[np.cumsum(opens) - 1]])
 
-        later, run = suffixes[is_later], run[is_later]
+        run = run_at[later]
         firsts = np.flatnonzero(first_of_runs(later - np.arange(len(later))) | first_of_runs(run))
         found_starts = starts[run[firsts]] + later[firsts] - offsets[run[firsts]]
         found_lengths = np.diff(firsts, append=len(later)) + self.depth - 1
@@ -203,6 +201,12 @@ class _Search:
         )
 
 
+def _order_within_groups(groups: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    """The order by group and then digit. Two plain sorts are several times faster than NumPy's `lexsort`."""
+    by_digit = np.argsort(digits)
+    return by_digit[np.sort(groups[by_digit] << 32 | np.arange(len(digits))) & 0xFFFFFFFF]
+
+
 def _gram_bytes(depth: int) -> int:
     """The length of the substrings that compete for a window's minimizer: about half, in whole words if possible."""
     half = (depth + 1) // 2
