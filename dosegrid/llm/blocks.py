@@ -18,18 +18,20 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dosegrid.functions.sql import aggregate, derive, quote
 from dosegrid.llm.arrays import first_of_runs, offsets_of
 from dosegrid.llm.rows import DOCUMENT_KEY, fold, unfold
+from dosegrid.plans import limits
 
 BLOCK_BYTES = "spark.dosegrid.llm.blockBytes"
 
 # What a row costs a task besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
+_GROUPS_PER_TASK = 16
 
 Columns = Mapping[str, Any]
 
@@ -57,7 +59,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A corpus dealt into `count` blocks. `size` is its volume in full blocks."""
+    """A corpus dealt into `count` blocks. `size` is its volume in full blocks, and `names` are its columns."""
 
     rows: DataFrame
     names: Sequence[str]
@@ -71,15 +73,13 @@ class Blocks:
 
     def map(self, work: Callable[[Block], Columns], schema: str) -> DataFrame:
         """The rows that `work` makes of each block."""
-        result = StructType.fromDDL(schema)
-        layout = to_arrow_schema(result)
-        return self.rows.groupBy("block").applyInArrow(lambda rows: _table(work(Block(rows)), layout), result)
+        return _per_group(_grouped(self.rows, "block", self.count), lambda rows: work(Block(rows)), schema)
 
     def map_with(
         self, replies: DataFrame, work: Callable[[Block, pa.Table], Columns], schema: str | StructType
     ) -> DataFrame:
         """The rows that `work` makes of each block and the replies that name it as their recipient."""
-        return cogroup(self.rows, "block", replies, lambda rows, mail: work(Block(rows), mail), schema)
+        return cogroup(self.rows, "block", self.count, replies, lambda rows, mail: work(Block(rows), mail), schema)
 
     def finish(self, replies: DataFrame, work: Callable[[Block, pa.Table], Sequence], types: Columns) -> DataFrame:
         """The input's rows with the columns that `work` returns, which `types` names in order."""
@@ -115,30 +115,30 @@ def deal(
     return Blocks(rows, docs.columns, count, size, observed)
 
 
-def per_shard(sent: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """The rows that `work` makes of each shard's packets."""
-    result = StructType.fromDDL(schema)
-    layout = to_arrow_schema(result)
-    return sent.groupBy("recipient").applyInArrow(lambda mail: _table(work(mail.sort_by("sender")), layout), result)
+def per_shard(sent: DataFrame, shards: int, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """The rows that `work` makes of the packets of each of so many `shards`."""
+    return _per_group(_grouped(sent, "recipient", shards), lambda mail: work(mail.sort_by("sender")), schema)
 
 
 def cogroup(
     owners: DataFrame,
     key: str,
+    count: int,
     sent: DataFrame,
     work: Callable[[pa.Table, pa.Table], Columns],
     schema: str | StructType,
 ) -> DataFrame:
-    """The rows that `work` makes of each key's rows in `owners` and the rows sent to it. Other mail is dropped."""
+    """The rows that `work` makes of the `owners` of each key below `count` and the rows sent to them.
+
+    Rows that are sent to a key without owners are dropped.
+    """
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(result)
 
     def deliver(rows: pa.Table, mail: pa.Table) -> pa.Table:
         return _table(work(rows, mail), layout) if rows.num_rows else layout.empty_table()
 
-    # What was sent derives from the owners, whose columns need new identities to be told apart from it.
-    renamed = owners.selectExpr(*(f"{quote(name)} AS {quote(name)}" for name in owners.columns))
-    return renamed.groupBy(key).cogroup(sent.groupBy("recipient")).applyInArrow(deliver, result)
+    return _grouped(owners, key, count).cogroup(_grouped(sent, "recipient", count)).applyInArrow(deliver, result)
 
 
 def packet_schema(**fields: str) -> str:
@@ -184,6 +184,20 @@ def totals_from(mail: pa.Table, at_least: int) -> Columns:
     return reply(mail, chosen, keys=keys[chosen], counts=totals[chosen])
 
 
+def _grouped(frame: DataFrame, key: str, count: int) -> GroupedData:
+    """Group by a key that counts from 0. Groups are placed by number, so every task gets equally many, and few."""
+    tasks = min(count, max(limits.shuffle_partitions(frame.sparkSession), math.ceil(count / _GROUPS_PER_TASK)))
+    # Replies derive from the rows that they are grouped with, so columns need new identities to be told apart.
+    renamed = (f"{quote(name)} AS {quote(name)}" for name in frame.columns)
+    return frame.repartitionById(tasks, key).selectExpr(*renamed).groupBy(key)
+
+
+def _per_group(grouped: GroupedData, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    result = StructType.fromDDL(schema)
+    layout = to_arrow_schema(result)
+    return grouped.applyInArrow(lambda rows: _table(work(rows), layout), result)
+
+
 def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     return pa.table([_column(columns[field.name], field.type) for field in layout], schema=layout)
 

@@ -76,7 +76,7 @@ def drop_common_lines(
         common = _counts_in(shard, mail) >= min_documents
         return reply(mail, common, keys=numbers(mail, "keys")[common])
 
-    common = cogroup(index.shards, "shard", probes, probe, packet_schema(keys="bigint"))
+    common = cogroup(index.shards, "shard", n_shards, probes, probe, packet_schema(keys="bigint"))
     return blocks.finish(common, _drop_lines, {text_column: "string", "n_lines": "bigint", "n_dropped": "bigint"})
 
 
@@ -131,7 +131,7 @@ def _index(line_hashes: DataFrame, n_shards: int) -> LineIndex:
             "counts": [np.minimum(counts, MAX_COUNT).astype(_COUNT).tobytes()],
         }
 
-    return LineIndex(per_shard(line_hashes, build_shard, _SHARDS), n_shards)
+    return LineIndex(per_shard(line_hashes, n_shards, build_shard, _SHARDS), n_shards)
 
 
 def _counts_in(shard: pa.Table, mail: pa.Table) -> np.ndarray:

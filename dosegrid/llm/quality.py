@@ -83,7 +83,8 @@ def strip_host_boilerplate(
         return block.with_nulls(texts), *verdicts
 
     fields = packet_schema(keys="bigint", counts="bigint")
-    frequent = per_shard(blocks.map(count_lines, fields), lambda mail: totals_from(mail, max_documents + 1), fields)
+    counted = blocks.map(count_lines, fields)
+    frequent = per_shard(counted, shards, lambda mail: totals_from(mail, max_documents + 1), fields)
     types = {text_column: "string", "n_boilerplate_lines": "bigint", "n_words_left": "bigint", "depleted": "boolean"}
     return blocks.finish(frequent, strip, types)
 

@@ -68,7 +68,8 @@ def extract_main_text(
     blocks = deal(pages, id_column, html_column, roles={"url": url_column})
     shards = blocks.shards(_SHARDS_PER_BLOCK)
     feature_fields = packet_schema(keys="bigint", nodes="bigint", counts="int", chars="int")
-    tallies = per_shard(blocks.map(lambda block: _count_features(block, shards), feature_fields), _tally, _TALLIES)
+    features = blocks.map(lambda block: _count_features(block, shards), feature_fields)
+    tallies = per_shard(features, shards, _tally, _TALLIES)
     wanted = project(tallies, "node", recipient="explode_outer(blocks)").distinct()
     statistics = wanted.join(_node_statistics(tallies).hint("merge"), "node").where("recipient IS NOT NULL")
 

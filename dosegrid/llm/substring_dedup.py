@@ -58,9 +58,9 @@ def remove_repeated_passages(
     blocks = deal(docs, id_column, text_column)
     search = _Search(window_words, blocks.shards(_SHARDS_PER_BLOCK))
     probes = blocks.map(search.probe, packet_schema(probes="int"))
-    hits = per_shard(probes, _match_anchors, packet_schema(probes="int"))
+    hits = per_shard(probes, search.shards, _match_anchors, packet_schema(probes="int"))
     windows = blocks.map_with(hits, search.extend, packet_schema(keys="bigint", ids="bigint", shared="boolean"))
-    repeats = per_shard(windows, _first_holders, packet_schema(keys="bigint", ids="bigint"))
+    repeats = per_shard(windows, search.shards, _first_holders, packet_schema(keys="bigint", ids="bigint"))
     types = {text_column: "string", "n_words": "bigint", "n_removed": "bigint", "removed_spans": SPANS}
     return blocks.finish(repeats, search.remove, types)
 

@@ -11,6 +11,7 @@ its windows are dealt over all shards one by one.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,14 +71,15 @@ def remove_repeated_bytes(
     if depth < 1:
         raise ValueError("depth must be positive")
     blocks = deal(docs, id_column, text_column)
-    shards = blocks.shards(_COUNTING_SHARDS_PER_BLOCK), blocks.shards(_SORTING_SHARDS_PER_BLOCK)
-    search = _Search(depth, *shards, crowd_windows=limits.task_rows(docs.sparkSession))
+    counting, sorting = blocks.shards(_COUNTING_SHARDS_PER_BLOCK), blocks.shards(_SORTING_SHARDS_PER_BLOCK)
+    search = _Search(depth, counting, sorting, crowd_windows=limits.task_rows(docs.sparkSession))
 
     minimizers = blocks.map(search.count_minimizers, packet_schema(keys="int", counts="int"))
-    shared = per_shard(minimizers, lambda mail: totals_from(mail, 2), packet_schema(keys="int", counts="bigint"))
+    totals = partial(totals_from, at_least=2)
+    shared = per_shard(minimizers, counting, totals, packet_schema(keys="int", counts="bigint"))
     run_fields = packet_schema(runs="binary", ids="bigint", starts="int", lengths="int")
     runs = blocks.map_with(shared, search.send_runs, run_fields)
-    repeats = per_shard(runs, search.sort_shard, packet_schema(starts="int", lengths="int"))
+    repeats = per_shard(runs, sorting, search.sort_shard, packet_schema(starts="int", lengths="int"))
     types = {"kept_bytes": "binary", "n_bytes": "bigint", "n_removed": "bigint", "removed_spans": SPANS}
     return blocks.finish(repeats, _cut_repeats, types)
 

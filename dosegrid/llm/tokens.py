@@ -92,7 +92,7 @@ def encode_distinct_words(blocks: Blocks, vocabulary: Vocabulary) -> DataFrame:
         }
 
     asked = blocks.map(ask, f"{packet_schema()}, words binary")
-    return per_shard(asked, answer, f"shards int, ids binary, {packet_schema(sizes='int')}")
+    return per_shard(asked, shards, answer, f"shards int, ids binary, {packet_schema(sizes='int')}")
 
 
 def ids_from_words(block: Block, mail: pa.Table) -> Iterable[bytes]:
