@@ -38,6 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A character reference with more digits than Python converts to a number.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -68,7 +70,7 @@ class Outline:
         self._pending: list[str] = []
         self._silenced_by, self._in_link = "", False
 
-        parts = _MARKUP.split(page.removeprefix("﻿"))
+        parts = _MARKUP.split(page.removeprefix("\ufeff"))
         self._text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:
@@ -129,7 +131,7 @@ class Outline:
         return tag
 
     def _text(self, text: str) -> None:
-        self._pending.append(html.unescape(text))
+        self._pending.append(html.unescape(_ABSURD_REFERENCE.sub("\ufffd", text)))
         if self._in_link:
             self.elements[self._open[-1][1]].link_chars += len(self._pending[-1].strip())
 

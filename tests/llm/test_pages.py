@@ -35,6 +35,7 @@ def assert_extracts(table, cases, **options):
     [
         ("<p>a <b>b</b>c\n\t d<br>e</p>f", ["a bc d", "e", "f"]),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600;&nbsp;&copy</p>", ["<b> &amp; é😀 ©"]),
+        (f"<p>a&#{'9' * 5000};b", ["a\ufffdb"]),
         ('<title>t</title><SCRIPT>x="</p>"</SCRIPT><style>p{}</style><!-- <p>c --><p>a', ["a"]),
         ('<p title="a>b">1 < 2 <3</p><p cut="off', ["1 < 2 <3"]),
         ("<p>a<svg><text>x</text></svg>b<button>x</p><p>c<svg/>d<template><p>x</p></template>", ["ab", "cd"]),
@@ -44,6 +45,7 @@ def assert_extracts(table, cases, **options):
         ("<form><div class='with-sidebar'><h1>a</h1><p>bb</p><aside>x</aside></div></form>", ["a", "bb"]),
         ("<div><a href=/>home</a> | <a href=/>news</a></div><p>see <a href=/>it</a> now", ["see it now"]),
     ],
+    ids=lambda case: str(case)[:30],
 )
 def test_markup_alone(page, blocks):
     outline = Outline(page)
