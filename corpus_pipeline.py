@@ -25,7 +25,7 @@ from dosegrid.llm.queries import (
 from dosegrid.llm.rows import keeping_columns
 from dosegrid.llm.simhash import drop_near_duplicates
 from dosegrid.llm.toxicity import fit_toxicity, score_toxicity
-from dosegrid.plans.scratch import stage
+from dosegrid.sources.outputs import new_run
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +70,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents. Each one's result is kept as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to a data folder's documents, and return the packed pieces.
+
+    Each stage's result is a Parquet table of one run under `output`, by default in the shared folder.
+    The run reports how many rows each stage left.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with new_run(spark, output) as stored:
+        for name, apply in STAGES:
+            docs = stored.write_and_report(name, apply(spark, docs, sf_dir), rows="count(*)")
     return docs

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 Document = tuple[int | None, str | None]
 
 SYLLABLES = ("ka", "lo", "mi", "tren", "sö", "vé", "ur", "ash", "qui", "don", "ße", "ny")
-ODD_TEXTS = (None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "one", "Two words", "a b\x1cc\x85d", "日本語 😀 Ünï\x00code\r\n")
+_UNUSUAL_CHARACTERS = ("a\u00a0b\x1cc\x85d\u2028e", "日本語 😀 Ünï\x00code\r\n")
+ODD_TEXTS = (None, "", " ", "\n\n", " \t\r\n\x0b\x0c", "one", "Two words", *_UNUSUAL_CHARACTERS)
 
 
 def words(rng: random.Random, count: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:

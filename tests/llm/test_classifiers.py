@@ -78,7 +78,7 @@ def test_held_out_texts_get_their_language_in_either_of_its_scripts(table, langu
 
 def test_distant_texts_and_texts_without_letters_are_rejected(corpus, language_model):
     foreign = prose(random.Random(5), 200, ("zu", "bax", "fy", "gog", "ka"))
-    docs = corpus([(1, foreign), (2, None), (3, ""), (4, "12 + 3 ́ 😀")])
+    docs = corpus([(1, foreign), (2, None), (3, ""), (4, "12 + 3 \u0301 😀")])
     found = {row.doc_id: row for row in identify_languages(docs, language_model).collect()}
     assert all(row.rejected and row.language == "und" for row in found.values())
     assert found.pop(1).nearest_language in SCRIPTS

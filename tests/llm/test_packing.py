@@ -30,7 +30,7 @@ def placed(lengths: list[int]) -> list[list[Piece]]:
 
 def varied_documents() -> list[tuple[int, str | None]]:
     rng = random.Random(4)
-    tricky = ["It's <|endoftext|> x<|startoftext|>y", "e ́ é ΟΔΟΣ İ", "12 345,6 don't　stop"]
+    tricky = ["It's <|endoftext|> x<|startoftext|>y", "e \u0301 é ΟΔΟΣ İ", "12 345,6 don't\u3000stop"]
     short = [prose(rng, rng.randint(1, 90)) for _ in range(200)]
     return list(enumerate([*ODD_TEXTS, *tricky, prose(rng, 9000), *short]))
 

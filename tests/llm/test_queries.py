@@ -1,15 +1,23 @@
 """The ready-made corpus queries and the pipeline, on a realistic corpus."""
 
+import hashlib
 import random
-import re
+import struct
+import zlib
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from dosegrid.llm import queries
+from dosegrid.llm.blocks import BLOCK_BYTES
+from dosegrid.plans.limits import shuffle_partitions
+from dosegrid.plans.settings import default_settings
+from dosegrid.sources.outputs import current_run
 from dosegrid.sources.tables import table_location
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import prose
@@ -53,8 +61,34 @@ def test_query_matches_its_sql(spark, sample_dir, query, sql):
 def test_the_texts_are_shuffled_only_once(spark, sample_dir, query):
     result = query(spark, sample_dir)
     assert result.collect()
-    executed = plan_of(result).partition("== Initial Plan ==")[0]
-    assert len(re.findall("Scan parquet", executed)) == 1
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+def test_tasks_grow_with_the_corpus_and_survive_the_loss_of_all_shuffle_files(spark, sample_dir):
+    with default_settings(spark, {BLOCK_BYTES: "12000"}):
+        result = queries.common_lines(spark, sample_dir).withColumn("task", F.spark_partition_id())
+    before = result.collect()
+    assert len({row.task for row in before}) > shuffle_partitions(spark)
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert result.collect() == before
+
+
+def test_digests_of_bytes_fingerprints_and_token_ids_by_hand(spark, tmp_path):
+    shared = "é" + "0123456789" * 5
+    docs = {"doc_id": [1, 2, 3, 4], "text": [shared, f"a{shared} b {shared}", None, "A"]}
+    pq.write_table(pa.table(docs), table_location(tmp_path, "documents"))
+
+    kept = [hashlib.sha256(text.encode()).hexdigest() for text in (shared, "a b ", "", "A")]
+    counts = [(1, 52, 0, 0), (2, 108, 104, 2), (3, 0, 0, 0), (4, 1, 0, 0)]
+    assert_same_rows(queries.repeated_bytes(spark, tmp_path), [(*row, digest) for row, digest in zip(counts, kept)])
+    prints = [(3, "0" * 16, 3), (4, xxh64_hexdigest(b"a", 42), 4)]
+    assert_same_rows(queries.near_duplicates(spark, tmp_path).where("doc_id > 2"), prints)
+    pieces = [(3, 0, 1, zlib.crc32(struct.pack("<I", 1)), 1), (4, 0, 2, zlib.crc32(struct.pack("<II", 320, 1)), 2)]
+    packed = queries.packed_sequences(spark, tmp_path).drop("sequence_id", "offset")
+    assert_same_rows(packed.where("doc_id > 2"), pieces)
 
 
 def test_main_text_is_the_article_of_every_page(spark, sample_dir):
@@ -83,7 +117,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The texts, the insult and the benchmark item are made up for the test.
     rng = random.Random(6)
     item, banner = prose(rng, 25), prose(rng, 60)
-    texts = {number: prose(rng, 40) for number in range(100)}
+    texts = {number: prose(rng, 20_000 if number == 11 else 40) for number in range(100)}
     clean = dict(texts)
     texts |= {number: f"{texts[number]}\n{banner}" for number in range(10)}
     texts |= {number: f"{prose(rng, 40)} zorg" for number in range(100, 130)}
@@ -96,6 +130,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), table_location(tmp_path, name))
 
-    packed = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "doc_tokens").distinct()
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output").select("doc_id", "doc_tokens").distinct()
+    figures = current_run(spark, f"{tmp_path}/output").figures
+    assert [figures[name]["rows"] for name, _ in corpus_pipeline.STAGES[:4]] == [102, 102, 101, 100]
     encoded = queries.production_vocabulary().encode([text.encode() for text in clean.values()])
     assert_same_rows(packed, [(number, len(ids) // 4 + 1) for number, ids in zip(clean, encoded)])
