@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from dosegrid.functions.sql import aggregate, derive, quote
 from dosegrid.llm.arrays import first_of_runs, offsets_of
-from dosegrid.llm.rows import DOCUMENT_KEY, fold, unfold
+from dosegrid.llm.rows import DOCUMENT_KEY, carried_columns, fold, unfold
 from dosegrid.plans import limits
 
 BLOCK_BYTES = "spark.dosegrid.llm.blockBytes"
@@ -84,12 +84,15 @@ class Blocks:
     def finish(self, replies: DataFrame, work: Callable[[Block, pa.Table], Sequence], types: Columns) -> DataFrame:
         """The input's rows with the columns that `work` returns, which `types` names in order."""
         fields = {name: f"result_{position}" for position, name in enumerate(types)}
-        schema = StructType.fromDDL(", ".join(f"{fields[name]} {kind}" for name, kind in types.items()))
+        results = StructType.fromDDL(", ".join(f"{fields[name]} {kind}" for name, kind in types.items()))
+        carried = carried_columns(self.rows)
 
         def with_carried(block: Block, mail: pa.Table) -> Columns:
-            return dict(zip(fields.values(), work(block, mail), strict=True), carried=block.rows["carried"])
+            computed = dict(zip(results.names, work(block, mail), strict=True))
+            return {name: block.rows[name] for name in carried} | computed
 
-        return unfold(self.map_with(replies, with_carried, schema.add(self.rows.schema["carried"])), self.names, fields)
+        schema = StructType([*self.rows.select(*carried).schema, *results])
+        return unfold(self.map_with(replies, with_carried, schema), self.names, fields)
 
 
 def deal(

@@ -15,12 +15,14 @@ from dosegrid.functions.sql import project, quote
 NO_ID = 2**63 - 1
 DOCUMENT_KEY = ("id", "digest")
 
+_CARRIED = "carried_"
+
 
 def fold(docs: DataFrame, id_column: str, text_column: str, **roles: str) -> DataFrame:
     """The rows under fixed names, so that no input column can clash with a working column.
 
     The result has `id`, `text`, the text's `digest`, each of `roles` as a string, and every input column
-    but the text in the struct `carried`. Rows that agree in `DOCUMENT_KEY` are the same document.
+    but the text under the number of its position. Rows that agree in `DOCUMENT_KEY` are the same document.
     """
     if absent := [name for name in (id_column, text_column, *roles.values()) if name not in docs.columns]:
         raise KeyError(f"the corpus lacks the columns {absent}; it has {docs.columns}")
@@ -28,27 +30,32 @@ def fold(docs: DataFrame, id_column: str, text_column: str, **roles: str) -> Dat
     text = slots[docs.columns.index(text_column)]
     return project(
         docs.toDF(*slots),
+        *(slot for slot in slots if slot != text),
         id=f"coalesce(bigint({slots[docs.columns.index(id_column)]}), {NO_ID}L)",
         digest=f"xxhash64(string({text}))",
         text=f"string({text})",
         **{role: f"string({slots[docs.columns.index(name)]})" for role, name in roles.items()},
-        carried=f"struct({', '.join(slot for slot in slots if slot != text)})",
     )
 
 
+def carried_columns(folded: DataFrame) -> list[str]:
+    """The columns of a folded frame that only have to be passed through."""
+    return [name for name in folded.columns if name.startswith(_CARRIED)]
+
+
 def unfold(folded: DataFrame, names: Sequence[str], results: Mapping[str, str]) -> DataFrame:
     """Give the carried columns their `names` back and add `results`, which replace columns of the same name.
 
     The text column returns only if it is among the results.
     """
-    carried, pending = folded.schema["carried"].dataType.names, dict(results)
+    carried, pending = carried_columns(folded), dict(results)
     replaced = {name.lower() for name in results}
     columns = []
     for position, name in enumerate(names):
         if name in pending:
             columns.append((name, pending.pop(name)))
         elif _slot(position) in carried and name.lower() not in replaced:
-            columns.append((name, f"carried.{_slot(position)}"))
+            columns.append((name, _slot(position)))
     return folded.selectExpr(*(f"{value} AS {quote(name)}" for name, value in [*columns, *pending.items()]))
 
 
@@ -57,9 +64,9 @@ def keeping_columns(
 ) -> DataFrame:
     """Let `step` drop rows and edit texts, and return exactly the columns of `docs`.
 
-    The step sees only `doc_id`, `text` and one column to pass through, so nothing that it adds can clash.
+    Besides `doc_id` and `text` the step sees only numbered columns, so nothing that it adds can clash.
     """
-    rows = project(fold(docs, id_column, text_column), "text", "carried", doc_id="id")
+    rows = fold(docs, id_column, text_column).drop("digest").withColumnRenamed("id", "doc_id")
     return unfold(step(rows), docs.columns, {text_column: "text"})
 
 
@@ -75,4 +82,4 @@ def per_text(function: Callable[[bytes], Any], result_type: str, text_column: st
 
 
 def _slot(position: int) -> str:
-    return f"c{position}"
+    return f"{_CARRIED}{position}"

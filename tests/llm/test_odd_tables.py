@@ -20,7 +20,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import prose
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-WORKING_NAMES = ["id", "digest", "block", "carried", "c0", "host", "label", "tokens", "recipient", "a.b `c`"]
+WORKING_NAMES = ["id", "digest", "block", "carried_0", "result_0", "host", "label", "tokens", "recipient", "a.b `c`"]
 RESULT_NAMES = ["n_words", "N_LINES", "n_bytes", "toxicity", "language", "contaminated", "fingerprint", "start"]
 
 PASSING_COLUMNS = {
@@ -47,7 +47,7 @@ def odd_documents(table):
     corrupt = table(DOCUMENTS, rows[1:2]).selectExpr("4L", "string(X'61FF20C3')", "lang", "source", "n_chars")
     extras = [f"{place} AS `{name.replace('`', '``')}`" for place, name in enumerate(WORKING_NAMES + RESULT_NAMES)]
     nested = ["map('k', array(timestamp'2025-01-01 12:00:00')) AS nested", "1 AS twice", "2 AS twice"]
-    return table(DOCUMENTS, rows).union(corrupt).selectExpr("*", *extras, *nested)
+    return table(DOCUMENTS, rows).union(corrupt).selectExpr("*", *nested, *extras)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -66,6 +66,7 @@ def test_odd_rows_all_come_back_and_extra_columns_do_no_harm(odd_documents, name
     kept = ["doc_id", "lang", "nested", *WORKING_NAMES] if name in PASSING_COLUMNS else ["doc_id"]
     found, given = ([[row[column] for column in kept] for row in frame.collect()] for frame in (result, odd_documents))
     assert_same_rows(found, given)
+    assert result.select("doc_id", result.columns[-1]).distinct().count() >= 5
     names = [column.lower() for column in result.columns if column != "twice"]
     assert len(names) == len(set(names))
 
