@@ -53,7 +53,7 @@ def effect_sizes(
     that arrived before their group was large enough count too.
     """
     strata = ["feature", CANCER_TYPE]
-    rows = stack_features(read_stream(spark, responses, "responses", pacing), CANCER_TYPE, LINE_FEATURES, TARGET)
+    rows = stack_features(read_stream(spark, responses, "responses", pacing), [CANCER_TYPE], LINE_FEATURES, TARGET)
     schema = StructType.fromDDL("feature string, tcga_desc string, n_used bigint, k_categories bigint, eta2 double")
     store, read = newest_rows_table(spark, schema, strata, output, pacing)
 
