@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosegrid.functions.missing import all_present
 from dosegrid.functions.sql import project
 from dosegrid.operators.columns import existing_columns, require_columns
 from dosegrid.operators.encoding import ENCODED_SUFFIX, Codebook
-from dosegrid.operators.missingness import null_counts
-from dosegrid.operators.quality import apply_rules, audit_rules, require_complete
+from dosegrid.operators.quality import apply_rules, audit_rules, passes, range_measures, require_no_gaps
 from dosegrid.plans.parallel import concurrently
+from dosegrid.plans.scratch import checkpoint
 from dosegrid.screen import (
     CANCER_TYPE,
     DRUG_FEATURES,
@@ -38,34 +39,39 @@ def clean_and_encode(
     """Drop unusable rows with an audit trail, check the target, encode the features and write the model table.
 
     `stratum` is the column with the cancer type. Absent features are warned of and left out. A kept
-    row without a `target` fails the job before anything is written.
+    row without a `target` fails the job before anything is written. The input is scanned three times:
+    for the audit and the checks, for the codes, and for the model table.
     """
     wide = open_table(spark, responses, "responses", own)
     require_columns(wide, [ROW_KEY, stratum, target], "responses")
     present = existing_columns(wide, features, "warn", "responses")
     rules = cleaning_rules(existing_columns(wide, LINE_FEATURES, "ignore"), stratum=stratum)
     clean = apply_rules(wide, rules)
-    checked, coverage, codebook = concurrently(
+    covered = {f"_present_{name}": name for name in existing_columns(wide, DRUG_FEATURES, "ignore")}
+    counts = {alias: f"count_if({all_present(wide, [name])})" for alias, name in covered.items()}
+    checks = range_measures(target, among=passes(rules))
+    audit, codebook = concurrently(
         spark,
-        lambda: require_complete(clean, target, "responses"),
-        lambda: _coverage(wide, existing_columns(wide, DRUG_FEATURES, "ignore")),
+        lambda: checkpoint(audit_rules(wide, rules, **counts, **checks)),
         lambda: Codebook.fit(clean, present, UNKNOWN),
     )
+    figures = audit.where("step_no = 1").first()
+    checked = require_no_gaps({name: figures[name] for name in checks}, f"responses.{target}")
     encoded = [feature + ENCODED_SUFFIX for feature in present]
 
     with new_run(spark, output) as run:
+        coverage = {name: _coverage(figures[alias], figures.rows_in) for alias, name in covered.items()}
         skipped = [feature for feature in features if feature not in present]
         run.report(coverage=coverage, target=checked, skipped_features=skipped)
         model_table, *_ = concurrently(
             spark,
             lambda: run.write("model_table", project(codebook.encode(clean), ROW_KEY, *encoded, target)),
-            lambda: run.write("audit", audit_rules(wide, rules)),
+            lambda: run.write("audit", audit.drop(*counts, *checks)),
             lambda: run.write("encoding_summary", codebook.summary()),
             lambda: codebook.save(run),
         )
         return model_table
 
 
-def _coverage(frame: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float]]:
-    per_column = null_counts(frame.select(*columns)).collect() if columns else []
-    return {row.column_name: {"n_present": row.n_present, "coverage_pct": row.coverage_pct} for row in per_column}
+def _coverage(n_present: int, n_rows: int) -> dict[str, float | None]:
+    return {"n_present": n_present, "coverage_pct": 100 * n_present / n_rows if n_rows else None}

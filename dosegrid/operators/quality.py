@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dosegrid.functions.missing import number_or_null
 from dosegrid.functions.numbers import percent
-from dosegrid.functions.sql import aggregate, all_of, derive, literal
+from dosegrid.functions.sql import aggregate, all_of, derive, literal, quote_all
 from dosegrid.operators.columns import union_labelled
 
 
@@ -33,31 +33,29 @@ def apply_rules(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return frame.where(passes(rules))
 
 
-def audit_rules(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each rule in turn, the rows it gets, drops and leaves, all counted in one scan."""
+def audit_rules(frame: DataFrame, rules: Sequence[Rule], /, **aggregates: str) -> DataFrame:
+    """For each rule in turn, the rows it gets, drops and leaves. Further `aggregates` share the one scan."""
     left = {f"_after_{step}": f"count_if({passes(rules[:step])})" for step in range(len(rules) + 1)}
     steps = ", ".join(
         f"{step}, {literal(rule.name)}, _after_{step - 1}, _after_{step - 1} - _after_{step}, _after_{step}"
         for step, rule in enumerate(rules, start=1)
     )
-    columns = "step_no, step, rows_in, rows_dropped, rows_left"
-    audit = aggregate(frame, [], **left).selectExpr(f"stack({len(rules)}, {steps}) AS ({columns})")
+    per_step = f"stack({len(rules)}, {steps}) AS (step_no, step, rows_in, rows_dropped, rows_left)"
+    audit = aggregate(frame, [], **left, **aggregates).selectExpr(per_step, *quote_all(aggregates))
     return derive(audit, dropped_pct=percent("rows_dropped", "rows_in"))
 
 
+def range_measures(column: str, among: str | None = None) -> dict[str, str]:
+    """Aggregates for a column's rows, gaps, range, mean and sample deviation, if wanted only `among` some rows."""
+    value, only = number_or_null(column), f" FILTER (WHERE {among})" if among else ""
+    calls = {"min_value": "min", "max_value": "max", "mean": "avg", "std": "stddev_samp"}
+    sizes = {"n_rows": f"count(*){only}", "n_missing": f"count_if({value} IS NULL){only}"}
+    return sizes | {name: f"{call}({value}){only}" for name, call in calls.items()}
+
+
 def range_and_moments(frame: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Rows, gaps, range, mean and sample deviation of a column, overall or per group. Works on streams."""
-    value = number_or_null(column)
-    return aggregate(
-        frame,
-        keys,
-        n_rows="count(*)",
-        n_missing=f"count(*) - count({value})",
-        min_value=f"min({value})",
-        max_value=f"max({value})",
-        mean=f"avg({value})",
-        std=f"stddev_samp({value})",
-    )
+    """The `range_measures` of a column, overall or per group. Works on streams."""
+    return aggregate(frame, keys, **range_measures(column))
 
 
 def check_complete(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
@@ -70,7 +68,11 @@ def check_complete(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
 
 def require_complete(frame: DataFrame, column: str, table: str) -> dict[str, float | None]:
     """Fail if `column` has a null or NaN; otherwise return its range and moments."""
-    figures = range_and_moments(frame, column).first().asDict()
+    return require_no_gaps(range_and_moments(frame, column).first().asDict(), f"{table}.{column}")
+
+
+def require_no_gaps(figures: dict[str, float | None], name: str) -> dict[str, float | None]:
+    """Fail if the `range_measures` of the column `name` show a gap; otherwise return them."""
     if figures["n_missing"]:
-        raise DataQualityError(f"{table}.{column} is missing in {figures['n_missing']} of {figures['n_rows']} rows")
+        raise DataQualityError(f"{name} is missing in {figures['n_missing']} of {figures['n_rows']} rows")
     return figures
