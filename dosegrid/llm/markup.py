@@ -11,30 +11,34 @@ _SURROUNDING_NAMES = frozenset(
     sponsor sponsored subscribe toolbar widget""".split()
 )
 _MAIN_TAGS = frozenset({"article", "main"})
+# Words that mark a header as the article's own, as in the class entry-header.
+_ARTICLE_NAMES = frozenset({"article", "entry", "post", "story"})
 
 
 def declared_surroundings(elements: list[Element]) -> list[bool]:
     """Whether the markup rules out each element's own text as part of the article.
 
-    That holds inside hidden elements and those labelled as menus, adverts, comments and the like. Outside
-    a declared article it also holds for text that is mostly links, and for all text if the declared
-    article has most of what is left.
+    That holds inside hidden elements and those labelled as menus, adverts, comments and the like, and for
+    text outside an `article` that is mostly links. If `article` and `main` elements have most of what is
+    left, it also holds for all text outside them.
     """
     wrappers = _wrappers(elements)
-    labelled, in_main = [False] * len(elements), [False] * len(elements)
+    labelled, in_main, in_article = ([False] * len(elements) for _ in range(3))
     for number, element in enumerate(elements):
         hints = _SURROUNDING_NAMES.intersection(element.names) | _SURROUNDING_TAGS.intersection([element.tag])
-        if in_main[element.parent]:
+        if in_main[element.parent] or _ARTICLE_NAMES.intersection(element.names):
             hints -= {"header"}
         labelled[number] = labelled[element.parent] or element.hidden or (bool(hints) and not wrappers[number])
         in_main[number] = in_main[element.parent] or element.tag in _MAIN_TAGS
+        in_article[number] = in_article[element.parent] or element.tag == "article"
 
-    chars = [0 if is_labelled else element.chars for element, is_labelled in zip(elements, labelled)]
-    main_dominates = 2 * sum(count for count, inside in zip(chars, in_main) if inside) > sum(chars)
-    return [
-        is_labelled or (not inside and (main_dominates or 2 * element.link_chars > element.chars))
-        for element, is_labelled, inside in zip(elements, labelled, in_main)
+    ruled_out = [
+        is_labelled or (not inside and 2 * element.link_chars > element.chars)
+        for element, is_labelled, inside in zip(elements, labelled, in_article)
     ]
+    chars = [0 if out else element.chars for element, out in zip(elements, ruled_out)]
+    main_dominates = 2 * sum(count for count, inside in zip(chars, in_main) if inside) > sum(chars)
+    return [out or (main_dominates and not inside) for out, inside in zip(ruled_out, in_main)]
 
 
 def _wrappers(elements: list[Element]) -> list[bool]:

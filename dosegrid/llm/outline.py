@@ -7,11 +7,11 @@ from dataclasses import dataclass, field
 
 # Elements that structure a page, and elements that only hold a block of text unless they have a class or id.
 _CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset figure footer form header main menu nav section td".split()
+    "article aside center details dialog div fieldset figure footer form header main menu nav ol section td ul".split()
 )
 _TEXT_BLOCKS = frozenset(
-    """address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li ol p pre summary table
-    tbody tfoot th thead tr ul""".split()
+    """address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li p pre summary table
+    tbody tfoot th thead tr""".split()
 )
 _BREAKS = frozenset({"body", "br", "hr"})
 # Elements whose content is not prose, although it is written as markup.
@@ -56,6 +56,11 @@ class Element:
     chars: int = 0
     link_chars: int = 0
 
+    @property
+    def label(self) -> str:
+        """What identifies the element's kind on all pages of a host."""
+        return ".".join((self.tag, *self.names))
+
 
 class Outline:
     """A page's `elements`, each after its parent, and its `blocks` as pairs of element number and text.

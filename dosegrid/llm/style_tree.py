@@ -30,10 +30,13 @@ _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 _SHARDS_PER_BLOCK = 0.25
 # How much of a branch's importance each further style leaves to its descendants.
 _ATTENUATION = 0.9
-# Entropies are measured against this many more pages than were seen, so that two or three prove little.
-_UNSEEN_PAGES = 4
+# A text's entropy over pages counts in full from this many on. Scaling it by all of a host's pages instead
+# would let adverts that are drawn from a pool pass for content.
+_TEMPLATE_PAGES = 3
 # Lets sheer length choose the main node on a host whose pages are all the same.
 _LEAST_IMPORTANCE = 0.05
+# A list counts as a feed once it has been seen with this many different lengths.
+_FEED_STYLES = 3
 _TALLIES = """node bigint, pages double, styles double, style_spread double, chars double, text_spread double,
     blocks array<int>"""
 
@@ -49,7 +52,7 @@ class NodeStatistics(NamedTuple):
 
 def extract_main_text(
     pages: DataFrame,
-    min_importance: float = 0.5,
+    min_importance: float = 0.6,
     use_markup: bool = True,
     id_column: str = "page_id",
     url_column: str = "url",
@@ -58,9 +61,9 @@ def extract_main_text(
     """Replace each page's HTML by its main `text`: blocks in page order, one per line, with single spaces.
 
     A branch is removed if its importance is below `min_importance` times that of the page's main node,
-    the one that carries most new text on its host. With `use_markup`, what a page itself labels as a menu,
-    advert or comment has no importance. That covers hosts with too few pages to compare, and reader
-    comments, which differ on every page.
+    the one that carries most new text on its host. So is a later list of like items whose length varies
+    across the host, such as reader comments. With `use_markup`, what a page itself labels as a menu, advert
+    or comment has no importance, which covers hosts with too few pages to compare.
 
     Null or empty HTML gives an empty text, and broken markup is read leniently. Pages whose URL is null
     or has no host form one host. Rows that agree in id and HTML are one page.
@@ -89,9 +92,8 @@ class _Page:
         self.elements, self.blocks = outline.elements, outline.blocks
         host = _HOST.match((url or b"").decode(errors="replace").lower())[1]
         self.nodes, self.styles = [xxh3_64_intdigest(host.encode())] * len(self.elements), []
-        labels = [".".join((element.tag, *element.names)) for element in self.elements]
         for number, element in enumerate(self.elements):
-            style = " ".join(labels[child] for child in element.children)
+            style = " ".join(self.elements[child].label for child in element.children)
             self.styles.append(xxh3_64_intdigest(f"\n{style}".encode(), self.nodes[number]))
             for position, child in enumerate(element.children):
                 self.nodes[child] = xxh3_64_intdigest(position.to_bytes(4), self.styles[number])
@@ -117,6 +119,8 @@ class _Page:
         cutoff = min_importance * known[main].content_importance
 
         stays = [importance >= cutoff for importance in self._branch_importance(known, ruled_out)]
+        for number in self._feeds_after(main, known):
+            stays[number] = False
         stays[0] = True
         while main:
             stays[main], main = True, elements[main].parent
@@ -128,6 +132,20 @@ class _Page:
             if stays[number] and not ruled_out[number] and known[number].content_importance >= cutoff
         )
 
+    def _feeds_after(self, main: int, known: list[NodeStatistics]) -> Iterator[int]:
+        """The branches after the main one that list like items, in numbers that vary from page to page.
+
+        Comments and teasers are new on every page, so only this regularity of their styles gives them away.
+        """
+        elements = self.elements
+        after = next((number for number in range(main + 1, len(elements)) if elements[number].parent < main), None)
+        for number in range(after or len(elements), len(elements)):
+            kinds = {elements[child].label for child in elements[number].children}
+            node = known[number]
+            has_own_news = node.chars_per_page * node.content_importance > known[main].chars_per_page / 10
+            if len(kinds) == 1 and node.styles >= _FEED_STYLES and not has_own_news:
+                yield number
+
     def _branch_importance(self, known: list[NodeStatistics], ruled_out: list[bool]) -> list[float]:
         """The composite importance of each element's branch.
 
@@ -168,13 +186,13 @@ def _tally(mail: pa.Table) -> Columns:
     nodes, node = np.unique(numbers(mail, "nodes"), return_inverse=True)
     lengths = numbers(mail, "chars")
     pages, chars = np.bincount(feature, numbers(mail, "counts")), lengths[first]
-    is_style, spread = chars == 0, pages * np.log(pages)
+    is_style, entropy = chars == 0, np.log(pages)
     sums = {
         "pages": is_style * pages,
         "styles": is_style,
-        "style_spread": is_style * spread,
+        "style_spread": is_style * pages * entropy,
         "chars": chars * pages,
-        "text_spread": chars * spread,
+        "text_spread": chars * pages * np.minimum(entropy / np.log(_TEMPLATE_PAGES), 1),
     }
     holders = [set() for _ in nodes]
     for number, block in zip(node[lengths == 0].tolist(), senders(mail)[lengths == 0].tolist()):
@@ -186,16 +204,15 @@ def _tally(mail: pa.Table) -> Columns:
 def _node_statistics(tallies: DataFrame) -> DataFrame:
     """The statistics of the nodes that several pages have.
 
-    Presentation importance is the entropy of a node's styles. Content importance is one minus the mean
-    entropy with which its blocks of text are spread over its pages. Both are scaled by the log of the pages.
+    Presentation importance is the entropy of a node's styles, as a share of the most that its pages allow.
+    Content importance is one minus the mean entropy with which its blocks of text are spread over pages.
     """
     sums = {name: f"sum({name})" for name in ("pages", "styles", "style_spread", "chars", "text_spread")}
-    scale = f"ln(pages + {_UNSEEN_PAGES})"
     return project(
         aggregate(tallies, ["node"], **sums).where("pages > 1"),
         "node",
         "styles",
-        presentation_importance=f"round((ln(pages) - style_spread / pages) / {scale}, 9)",
-        content_importance=f"round(1 - coalesce(try_divide(text_spread, chars), 0) / {scale}, 9)",
+        presentation_importance="round(1 - style_spread / pages / ln(pages), 9)",
+        content_importance="round(1 - coalesce(try_divide(text_spread, chars), 0), 9)",
         chars_per_page="chars / pages",
     )

@@ -18,8 +18,10 @@ PAGES = "page_id bigint, url string, html string"
 
 def unlabelled_page(rng: random.Random, paragraphs: list[str]) -> str:
     """A page on which nothing but the comparison with others tells the template from the article."""
-    offer = rng.choice(["Buy the red one today", "Two for the price of one"])
+    offer = prose(random.Random(rng.randrange(12)), 8)
+    comments = "".join(f"<div><b>{prose(rng, 1)}</b><p>{prose(rng, 12)}</div>" for _ in range(rng.randint(0, 5)))
     return f"""<body><div>Home News Contact</div><div><div>{"".join(f"<p>{text}" for text in paragraphs)}</div>
+        <div><h3>Have your say</h3>{comments}</div>
         <div><div>{offer}</div><div>Our shop is open on all days of the week, in summer as in winter.</div>
         <div>{prose(rng, 1)}</div></div></div><div>Served in {rng.randint(100, 999)} ms</div>All rights reserved"""
 
@@ -44,6 +46,7 @@ def assert_extracts(table, cases, **options):
         ("<p>the story<section id='userComments'><article>a much longer comment</article></section>", ["the story"]),
         ("<form><div class='with-sidebar'><h1>a</h1><p>bb</p><aside>x</aside></div></form>", ["a", "bb"]),
         ("<div><a href=/>home</a> | <a href=/>news</a></div><p>see <a href=/>it</a> now", ["see it now"]),
+        ("<ul><li><a href=/>home</a></ul><div class=entry-header><h1>a</h1></div><ol><li>bb", ["a", "bb"]),
     ],
     ids=lambda case: str(case)[:30],
 )
