@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from dosegrid.llm.arrays import (
@@ -38,7 +39,6 @@ from dosegrid.llm.blocks import (
     Block,
     Columns,
     deal,
-    entries,
     numbers,
     packet_schema,
     packets,
@@ -54,6 +54,7 @@ _SORTING_SHARDS_PER_BLOCK = 4
 # Minimizers are found this many bytes at a time, which keeps the working arrays in the processor's cache.
 _SLICE_BYTES = 1 << 15
 _WORD_BYTES = 8
+_WORTH_COMPRESSING = 400
 
 
 def remove_repeated_bytes(
@@ -77,8 +78,8 @@ def remove_repeated_bytes(
     minimizers = blocks.map(search.count_minimizers, packet_schema(keys="int", counts="int"))
     totals = partial(totals_from, at_least=2)
     shared = per_shard(minimizers, counting, totals, packet_schema(keys="int", counts="bigint"))
-    run_fields = packet_schema(runs="binary", ids="bigint", starts="int", lengths="int")
-    runs = blocks.map_with(shared, search.send_runs, run_fields)
+    run_fields = packet_schema(is_copy="boolean", ids="bigint", starts="int", lengths="int")
+    runs = blocks.map_with(shared, search.send_runs, f"contents binary, {run_fields}")
     repeats = per_shard(runs, sorting, search.sort_shard, packet_schema(starts="int", lengths="int"))
     types = {"kept_bytes": "binary", "n_bytes": "bigint", "n_removed": "bigint", "removed_spans": SPANS}
     return blocks.finish(repeats, _cut_repeats, types)
@@ -175,18 +176,18 @@ class _Search:
 
         is_copy = ids > ids[pc.index_in(contents, value_set=contents).to_numpy()]
         recipients = shard_of(np.where(is_copy, mix(starts.astype(np.uint64)), routes), self.sorting_shards)
-        contents = pc.if_else(is_copy, b"", contents)
-        return packets(block.number, recipients, runs=contents, ids=ids, starts=starts, lengths=lengths)
+        described = {"is_copy": is_copy, "ids": ids, "starts": starts, "lengths": lengths}
+        sent = packets(block.number, recipients, contents=pc.if_else(is_copy, b"", contents), **described)
+        return {**sent, "contents": list(map(_compressed, pc.binary_join(sent["contents"], b"").to_pylist()))}
 
     def sort_shard(self, mail: pa.Table) -> Columns:
         """Sort the windows of a shard's runs, and tell the blocks which bytes an earlier document has."""
-        contents = entries(mail, "runs")
-        ids, starts, lengths = (numbers(mail, field) for field in ("ids", "starts", "lengths"))
-        sizes = pc.binary_length(contents).to_numpy()
+        is_copy, ids, starts, lengths = (numbers(mail, field) for field in ("is_copy", "ids", "starts", "lengths"))
+        sizes = np.where(is_copy, 0, lengths)
         offsets, windows = offsets_of(sizes), np.maximum(sizes - self.depth + 1, 0)
         suffixes, run_at = ranges(offsets[:-1], windows), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
-        tied, opens = tied_suffixes(b"".join(contents.to_pylist()), suffixes, self.depth)
+        tied, opens = tied_suffixes(b"".join(map(_restored, mail["contents"].to_pylist())), suffixes, self.depth)
         holders = ids[run_at[tied]]
         later = np.sort(tied[holders > np.minimum.reduceat(holders, np.flatnonzero(opens))[np.cumsum(opens) - 1]])
 
@@ -194,7 +195,7 @@ class _Search:
         firsts = np.flatnonzero(first_of_runs(later - np.arange(len(later))) | first_of_runs(run))
         found_starts = starts[run[firsts]] + later[firsts] - offsets[run[firsts]]
         found_lengths = np.diff(firsts, append=len(later)) + self.depth - 1
-        copies = np.flatnonzero(sizes == 0)
+        copies = np.flatnonzero(is_copy)
         return reply(
             mail,
             np.concatenate([run[firsts], copies]),
@@ -209,6 +210,15 @@ def _order_within_groups(groups: np.ndarray, digits: np.ndarray) -> np.ndarray:
     return by_digit[np.sort(groups[by_digit] << 32 | np.arange(len(digits))) & 0xFFFFFFFF]
 
 
+def _compressed(contents: bytes) -> bytes:
+    """A packet's runs behind a flag, compressed if they are long enough. Spark's own codec gains little on text."""
+    return b"\1" + zstandard.compress(contents, 1) if len(contents) >= _WORTH_COMPRESSING else b"\0" + contents
+
+
+def _restored(packed: bytes) -> bytes:
+    return zstandard.decompress(packed[1:]) if packed[0] else packed[1:]
+
+
 def _gram_bytes(depth: int) -> int:
     """The length of the substrings that compete for a window's minimizer: about half, in whole words if possible."""
     half = (depth + 1) // 2
