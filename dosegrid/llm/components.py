@@ -16,9 +16,9 @@ from dosegrid.plans.sized import pin
 def component_labels(links: DataFrame) -> DataFrame:
     """For each `node` that a link from `a` to another node `b` touches, a node of its component as `label`.
 
-    Each round deals the links into groups of bounded size and merges the nodes that a group connects.
-    The links between merged nodes go into the next round. Nodes are ranked anew at random each time, so
-    even a long chain needs only logarithmically many rounds. A node with very many links is spread over
+    Each pass deals the links into groups of bounded size and merges the nodes that a group connects.
+    The links between merged nodes go into the next pass. Nodes are ranked anew at random each time, so
+    even a long chain needs only logarithmically many passes. A node with very many links is spread over
     all groups, and the joins are left in the plain form that adaptive execution splits when skewed.
     """
     task_rows = limits.task_rows(links.sparkSession)

@@ -25,7 +25,7 @@ _SLOT_BITS = 14
 _SLOTS = 1 << _SLOT_BITS
 # An odd number close to 2^32 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CLUSTERING_ROUNDS = 8
+_CLUSTERING_STEPS = 8
 # Examples are cut to these numbers of characters to learn how close a text of each length usually comes.
 _PROBE_CHARS = (8, 32, 128, 512, 2048)
 _PROBES_PER_LANGUAGE = 100
@@ -141,7 +141,7 @@ def _vectors(examples: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
 def _cluster(vectors: np.ndarray, count: int) -> np.ndarray:
     """At most `count` unit centroids by spherical k-means. The vectors come in random order, so the first seed it."""
     centroids = vectors[:count]
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         centroids = np.array([_unit(vectors[nearest == cluster].sum(axis=0)) for cluster in np.unique(nearest)])
     return centroids
