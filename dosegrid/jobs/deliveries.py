@@ -8,7 +8,6 @@ Only one instance of the job may write to an output at a time.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,7 +89,8 @@ def _pending_files(files: DataFrame, done: DataFrame) -> Sized:
 
     They are found by their ids alone. Bytes are read only within the range of those ids, if there are any.
     """
-    ids = pin(files.select("file_id").join(done, "file_id", "left_anti"), first="min(file_id)", last="max(file_id)")
+    ends = {"first": "min(file_id)", "last": "max(file_id)"}
+    ids = pin(files.select("file_id").join(done, "file_id", "left_anti"), **ends)
     if not ids.max_rows:
         return ids
     in_range = files.where(f"file_id BETWEEN {ids.observed['first']}L AND {ids.observed['last']}L")
@@ -98,20 +98,20 @@ def _pending_files(files: DataFrame, done: DataFrame) -> Sized:
     new, identity = checkpoint(lookup(digested, ids, ["file_id"], "left_semi")), ["file_name", "digest"]
     originals = done.where(f"status != '{RESENT}'")
     firsts = aggregate(new, identity, file_id="min(file_id)").join(originals, identity, "left_anti")
-    return pin(new.join(project(firsts, "file_id", is_first="true"), "file_id", "left"))
+    return pin(new.join(project(firsts, "file_id", is_first="true"), "file_id", "left"), **ends)
 
 
 def _id_ranges(pending: Sized, files_per_commit: int) -> Iterator[str]:
     """Conditions that cut the pending files into steps of about `files_per_commit`, by ranges that a scan can prune."""
     steps = math.ceil(pending.max_rows / files_per_commit)
-    if steps == 1:
-        yield "true"
-    elif steps > 1:
-        shares = f"array({literal_list(step / steps for step in range(1, steps + 1))})"
-        ends = sorted(set(aggregate(pending.frame, [], ends=f"percentile_approx(file_id, {shares})").first().ends))
-        for after, last in pairwise([None, *ends[:-1], None]):
-            bounds = [f"file_id {test} {end}" for test, end in ((">", after), ("<=", last)) if end is not None]
-            yield " AND ".join(bounds) or "true"
+    ends = [pending.observed["last"]] if steps else []
+    if steps > 1:
+        shares = f"array({literal_list(step / steps for step in range(1, steps))})"
+        ends += aggregate(pending.frame, [], ends=f"percentile_approx(file_id, {shares})").first().ends
+    first = pending.observed["first"]
+    for last in sorted(set(ends)):
+        yield f"file_id BETWEEN {first}L AND {last}L"
+        first = last + 1
 
 
 def _commit(source: str, files: DataFrame, pending: Sized, output: str) -> None:

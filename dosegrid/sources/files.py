@@ -24,7 +24,8 @@ LARGE_FILE_BYTES = 16 * 1024 * 1024
 _BYTES_PER_BATCH = 2 * 1024 * 1024
 _ROWS_PER_BATCH = 100
 _NAMES_PER_BATCH = 100_000
-_HIDDEN_PATH = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_(/|$)")
+# The paths that Spark's file sources skip. They do enter partition folders and those named like Parquet summaries.
+_HIDDEN_PATH = re.compile(r"(^|/)(\.|_(?!(common_)?metadata[^/]*/)[^/=]*(/|$))|\._COPYING_(/|$)")
 
 
 def open_files(spark: SparkSession, source: Source, extension: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 Columns = Mapping[str, str]
 
@@ -163,9 +163,15 @@ class OwnColumns:
 
     @property
     def types(self) -> Columns:
-        """The type of each column of `schema`."""
+        """The type of each column of `schema`. Numbers are widened to the two kinds that files can hold."""
+
+        def widened(kind: DataType) -> str:
+            if isinstance(kind, NumericType):
+                return "bigint" if isinstance(kind, IntegralType) else "double"
+            return kind.simpleString()
+
         columns = StructType.fromDDL(self.schema) if self.schema else []
-        return {column.name: column.dataType.simpleString() for column in columns}
+        return {column.name: widened(column.dataType) for column in columns}
 
 
 def file_layout(table: str, **headers: str) -> Layout:

@@ -145,7 +145,7 @@ def test_commands_take_their_own_target_stratum_headers_and_schema(spark, tmp_pa
     rows = [["Tumour", "Area", "ploidy"], ["b", 0.5, 4], ["NA", 0.1, 2], ["a", 0.7, 2]]
     (tmp_path / "own.csv").write_bytes(csv_bytes(rows))
     arguments = ["--responses", str(tmp_path / "own.csv"), "--output", output, "--target", "auc"]
-    arguments += ["--headers", "auc=Area", "site=Tumour", "--schema", "site string, ploidy bigint"]
+    arguments += ["--headers", "auc=Area", "site=Tumour", "--schema", "site string, ploidy int"]
     cli.main(["clean-and-encode", *arguments, "--stratum", "site", "--features", "site", "ploidy"])
     assert_same_rows(current_run(spark, output).read("model_table"), [(1, 1, 1, 0.5), (3, 0, 0, 0.7)])
     cli.main(["prepare-features", *arguments])

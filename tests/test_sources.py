@@ -152,14 +152,15 @@ def test_a_long_sheet_leaves_python_in_parts_unless_it_is_broken(delivered, monk
 
 
 def test_every_file_of_a_folder_is_loaded_or_named(spark, tmp_path):
-    hidden = ["_b.csv", "_lab2/c.csv", ".d.CSV", "lab/_e.csv"]
-    for name in ["a.csv", "_day=1/f.csv", *hidden]:
+    hidden = ["_b.csv", "_lab2/c.csv", ".d.CSV", "lab/_e.csv", "_metadata.csv"]
+    visible = ["a.csv", "_day=1/f.csv", "_metadata/g.csv"]
+    for name in visible + hidden:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("A\n1\n")
     (tmp_path / "empty.csv").touch()
     (tmp_path / "_SUCCESS").touch()
     named = read_csv_files(open_files(spark, str(tmp_path), "csv"), TEXTS).where("record_no = 0")
-    expected = [("a.csv", None), ("_day=1/f.csv", None), ("empty.csv", "there is no header")]
+    expected = [("empty.csv", "there is no header"), *((name, None) for name in visible)]
     assert_same_rows(named.select("file_name", "reason"), expected + [(name, NOT_OPENED) for name in hidden])
 
 
