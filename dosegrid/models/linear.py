@@ -22,6 +22,7 @@ from dosegrid.models.additive import ConvergenceError
 from dosegrid.models.effects import EffectsModel, category_cells, pair_totals
 from dosegrid.plans import limits
 from dosegrid.plans.joins import lookup, lookup_each
+from dosegrid.plans.parallel import MATRIX_LOCK
 from dosegrid.plans.sized import Sized, pin
 from dosegrid.plans.windows import ranked
 
@@ -99,15 +100,17 @@ class NormalEquations:
 
         # Centring takes the intercept out of the equations, so that the penalty leaves it alone.
         def multiply(vector: np.ndarray) -> np.ndarray:
-            return active * (self._together(vector) + diagonal * vector - self.counts * (self.counts @ vector / n_rows))
+            centring = self.counts * _dot(self.counts, vector) / n_rows
+            return active * (self._together(vector) + diagonal * vector - centring)
 
         head = np.flatnonzero(active[: len(self.dense)])
         block = self.dense[np.ix_(head, head)] - np.outer(self.counts[head], self.counts[head] / n_rows)
-        inverse = np.linalg.inv(block + np.diag(diagonal[head]))
+        with MATRIX_LOCK:
+            inverse = np.linalg.inv(block + np.diag(diagonal[head]))
 
         def precondition(vector: np.ndarray) -> np.ndarray:
             scaled = vector / diagonal
-            scaled[head] = inverse @ vector[head]
+            scaled[head] = _dot(inverse, vector[head])
             return scaled
 
         weights = _conjugate_gradients(multiply, precondition, active * (self.totals - self.counts * mean))
@@ -118,13 +121,13 @@ class NormalEquations:
             second_category="string(NULL)",
             weight="weight",
         )
-        intercept = float(mean - self.counts @ weights / n_rows)
+        intercept = float(mean - _dot(self.counts, weights) / n_rows)
         return EffectsModel(intercept, [(feature,) for feature in used], pin(labelled), self.missing_label)
 
     def _together(self, vector: np.ndarray) -> np.ndarray:
         """The counts of different values together, as a matrix, times a vector."""
         product, size = np.zeros_like(vector), len(self.dense)
-        product[:size] = self.dense @ vector[:size]
+        product[:size] = _dot(self.dense, vector[:size])
         if size < len(vector):
             terms = lookup(self.sparse, self._as_table(vector, np.arange(len(vector))), ["slot"], "inner")
             sums = aggregate(derive(terms, term="n * weight"), ["row"], total="sum(term)").toArrow()
@@ -136,16 +139,22 @@ class NormalEquations:
         return Sized(table, len(slots), _VECTOR_ROW_BYTES * len(slots))
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    with MATRIX_LOCK:
+        return left @ right
+
+
 def _conjugate_gradients(multiply: Operator, precondition: Operator, wanted: np.ndarray) -> np.ndarray:
     solution, residual = np.zeros_like(wanted), wanted
     direction = precondition(residual)
-    norm = first_norm = residual @ direction
+    norm = first_norm = _dot(residual, direction)
     for _ in range(_MAX_STEPS):
         if norm <= _TOLERANCE**2 * first_norm:
             return solution
         change = multiply(direction)
-        length = norm / (direction @ change)
+        length = norm / _dot(direction, change)
         solution, residual = solution + length * direction, residual - length * change
         scaled = precondition(residual)
-        direction, norm = scaled + (residual @ scaled) / norm * direction, residual @ scaled
+        norm, previous_norm = _dot(residual, scaled), norm
+        direction = scaled + norm / previous_norm * direction
     raise ConvergenceError(f"the weights have not settled after {_MAX_STEPS} steps")

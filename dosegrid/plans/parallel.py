@@ -1,5 +1,6 @@
 """Ways to keep the whole cluster busy."""
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from dosegrid.plans.limits import shuffle_partitions
 
 _MAX_CONCURRENT_STEPS = 8
 
+# Hold this around NumPy's matrix routines. OpenBLAS can stall for good when several threads call it at once.
+MATRIX_LOCK = threading.Lock()
+
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
