@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from dosegrid.functions.sql import project, quote
 from dosegrid.llm.rows import fold, per_text, unfold
 from dosegrid.llm.sampling import SampleBound, collect_sample, thin
+from dosegrid.plans.parallel import MATRIX_LOCK
 
 UNDETERMINED = "und"
 
@@ -82,7 +83,7 @@ def fit_languages(
         centroids.append(_cluster(_vectors(own, idf), centroids_per_language))
         languages += [language] * len(centroids[-1])
         probes = (_vectors([letters[:chars] for letters in own[:_PROBES_PER_LANGUAGE]], idf) for chars in _PROBE_CHARS)
-        usual = [np.median((vectors @ centroids[-1].T).max(axis=1)) for vectors in probes]
+        usual = [np.median(_cosines(vectors, centroids[-1]).max(axis=1)) for vectors in probes]
         floors[language] = min_share_of_usual * np.array(usual)
     return LanguageModel(tuple(languages), np.concatenate(centroids), idf, floors, kinds)
 
@@ -138,10 +139,15 @@ def _vectors(examples: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     return np.array([_unit(_term_frequencies(letters) * idf) for letters in examples])
 
 
+def _cosines(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    with MATRIX_LOCK:
+        return vectors @ centroids.T
+
+
 def _cluster(vectors: np.ndarray, count: int) -> np.ndarray:
     """At most `count` unit centroids by spherical k-means. The vectors come in random order, so the first seed it."""
     centroids = vectors[:count]
     for _ in range(_CLUSTERING_STEPS):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
+        nearest = _cosines(vectors, centroids).argmax(axis=1)
         centroids = np.array([_unit(vectors[nearest == cluster].sum(axis=0)) for cluster in np.unique(nearest)])
     return centroids
