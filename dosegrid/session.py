@@ -8,6 +8,9 @@ def build_session(app_name: str = "dosegrid", local_cores: int | None = None, lo
     settings = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # Broadcast by measured size only. Estimates from compressed files can be ten times too low.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A job compiles several hundred classes and meets most of them again; Spark keeps only 100.
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -14,7 +14,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark.sparkContext._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path.getFileSystem(self._settings)
 
     def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")
@@ -29,13 +30,30 @@ class Folder:
 
     def holds_parquet(self) -> bool:
         """Whether the first data file at or below the location is Parquet, whatever its name."""
+        if (path := self._first_data_file()) is None:
+            return False
+        with closing(self._files.open(path)) as stream:
+            return bytes(stream.readNBytes(4)) == b"PAR1"
+
+    def parquet_columns(self) -> list[str] | None:
+        """The columns of the first data file, if there is one. Unlike Spark's inference this starts no job."""
+        if (path := self._first_data_file()) is None:
+            return None
+        parquet = self._jvm.org.apache.parquet
+        schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._settings, path, schema_only)
+        schema = footer.getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+    def _first_data_file(self) -> JavaObject | None:
+        if self.is_file():
+            return self._path
         listing, root = self._files.listFiles(self._path, True), self.qualified()
         while listing.hasNext():
             path = listing.next().getPath()
             if not re.search("/[_.]", path.toString().removeprefix(root)):
-                with closing(self._files.open(path)) as stream:
-                    return bytes(stream.readNBytes(4)) == b"PAR1"
-        return False
+                return path
+        return None
 
     def walk(self) -> Iterator[tuple[str, int]]:
         """The relative path and size of every file at or below the location, one folder's listing at a time."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dosegrid.functions.sql import derive, project, quote
 from dosegrid.sources.csv_exports import read_csv_export
 from dosegrid.sources.files import Source
-from dosegrid.sources.layouts import TABLES, Columns, OwnColumns, file_layout
+from dosegrid.sources.layouts import TABLES, Columns, OwnColumns, ddl, file_layout
 from dosegrid.sources.storage import Folder
 
 
@@ -16,8 +16,13 @@ def table_location(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The declared columns of a data folder's table. One that the files lack is absent, not null."""
-    stored = spark.read.parquet(table_location(data_dir, table))
-    return stored if stored.dtypes == list(TABLES[table].items()) else project(stored, **_casts(stored, TABLES[table]))
+    location, declared = table_location(data_dir, table), TABLES[table]
+    in_files = Folder(spark, location).parquet_columns()
+    if in_files is None or set(declared) <= set(in_files):
+        return spark.read.schema(ddl(declared)).parquet(location)
+    # Some columns may yet be in the names of partition folders.
+    stored = spark.read.parquet(location)
+    return project(stored, **_casts(stored, declared))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:

@@ -116,6 +116,7 @@ def test_a_key_that_multiplies_is_shared_evenly_among_tasks(spark, value):
 
 def test_a_join_without_hot_keys_is_left_to_the_optimizer(spark):
     joined = salted_join(spark.range(1000), spark.range(5).selectExpr("id", "id AS v"), ["id"])
+    assert len(joined.collect()) == 5
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
