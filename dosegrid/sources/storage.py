@@ -37,7 +37,7 @@ class Folder:
 
     def parquet_columns(self) -> list[str] | None:
         """The columns of the first data file, if there is one. Unlike Spark's inference this starts no job."""
-        if (path := self._first_data_file()) is None:
+        if not self._files.exists(self._path) or (path := self._first_data_file()) is None:
             return None
         parquet = self._jvm.org.apache.parquet
         schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
